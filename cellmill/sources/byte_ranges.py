@@ -1,0 +1,86 @@
+"""Sharing one large file among many tasks, whatever its record separator.
+
+A reader that starts in the middle of a file can't trust the first ``###`` it sees: within
+``#####`` it depends on where the run began which three characters are the separator. Spark's text
+source gets this wrong and invents records. But an occurrence that no earlier occurrence overlaps
+is a separator whatever came before it. So each byte range is moved forward to the end of the next
+such *certain* separator, at both ends. Neighbouring ranges then meet exactly, between two records,
+without knowing of each other.
+
+Python only fetches the bytes, a few megabytes to a row. Spark cuts them into records.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cellmill.functions.text import overlap_shifts
+from cellmill.runtime.storage import task_file_system
+
+_SEARCH_BYTES = 2**16
+
+
+def read_in_ranges(files: DataFrame, record_sep: str, range_bytes: int, tasks: int) -> DataFrame:
+    """Read the files with the given ``source`` and ``size`` as chunks of whole records.
+
+    A chunk has ``content`` and ``bytes_before``, and its file's other columns. Only the list of
+    ranges is shuffled; each byte is read by the task that goes on to parse it.
+    """
+    separator = record_sep.encode()
+    kept = files.drop("size").schema
+    names = kept.names
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, item in enumerate(batch.to_pylist()):
+                file_system, path = task_file_system(item["source"])
+                about = batch.slice(index, 1).select(names)
+                with file_system.open_input_file(path) as file:
+                    for offset, data in range_chunks(file, item["start"], range_bytes, separator):
+                        chunk = about.append_column("bytes_before", pa.array([offset], pa.int64()))
+                        yield chunk.append_column("content", pa.array([data], pa.binary()))
+
+    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))
+    ranges = files.withColumn("start", F.explode(starts)).repartition(tasks)
+    schema = StructType(list(kept)).add("bytes_before", "long").add("content", "binary")
+    return ranges.mapInArrow(read, schema)
+
+
+def range_chunks(
+    file: pa.NativeFile, start: int, length: int, separator: bytes
+) -> Iterator[tuple[int, bytes]]:
+    """The offsets and bytes of the records that belong to one range of a file.
+
+    That is one chunk as a rule. A range that runs on through a very long run of separators is
+    handed over in several, so that memory is bounded by the range and the longest record.
+    """
+    offset = _next_boundary(file, start, start + length, separator) if start else 0
+    if offset is None:
+        return
+    end = _next_boundary(file, start + length, file.size(), separator) or file.size()
+    unfinished = b""
+    for position in range(offset, end, 2 * length):
+        stop = min(position + 2 * length, end)
+        data = unfinished + file.read_at(stop - position, position)
+        unfinished = data.split(separator)[-1] if stop < end else b""
+        if len(data) > len(unfinished):
+            yield stop - len(data), data[: len(data) - len(unfinished)]
+
+
+def _next_boundary(file: pa.NativeFile, start: int, stop: int, separator: bytes) -> int | None:
+    """The end of the first certain separator that begins from ``start`` and before ``stop``."""
+    guards = (b"(?<!%b)" % re.escape(separator[:shift]) for shift in overlap_shifts(separator))
+    certain = re.compile(b"".join(guards) + re.escape(separator))
+    margin = len(separator) - 1
+    for position in range(start, min(stop, file.size()), _SEARCH_BYTES):
+        first = max(0, position - margin)
+        last = min(position + _SEARCH_BYTES, stop) + margin
+        if found := certain.search(file.read_at(last - first, first), position - first):
+            return first + found.end()
+    return None
