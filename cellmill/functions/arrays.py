@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,3 +37,27 @@ def count_not_above(ascending: Column, size: int, key: Column) -> Column:
 
     steps = [2**bit for bit in reversed(range(size.bit_length()))]
     return F.aggregate(constant_array(steps, "int"), F.lit(0), advance)
+
+
+def tally(items: Column) -> Column:
+    """The distinct elements of an array, as structs of a count, ``uses``, and the ``item``."""
+
+    def count_runs(ascending: Column) -> Column:
+        def end_of_run(item: Column, index: Column) -> Column:
+            return F.when(~item.eqNullSafe(F.get(ascending, index + 1)), index)
+
+        def describe(ends: Column) -> Column:
+            def run(end: Column, number: Column) -> Column:
+                uses = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+                return F.struct(uses.alias("uses"), F.get(ascending, end).alias("item"))
+
+            return F.transform(ends, run)
+
+        return _once(F.array_compact(F.transform(ascending, end_of_run)), describe)
+
+    return _once(F.sort_array(items), count_runs)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often lambdas in ``use`` read it."""
+    return F.transform(F.array(value), use)[0]

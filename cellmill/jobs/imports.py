@@ -98,8 +98,9 @@ def import_raw_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_custom_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load records from the message queue, which has cut them already, instead of from files."""
     queue = read_dataset(spark, data_dir, "queue_records")
+    records = from_source(queue, position="record_id", ts="ts").distinct()
     table = empty_table(spark, QUEUE)
-    run_import(spark, from_source(queue, position="record_id", ts="ts").distinct(), QUEUE, table)
+    run_import(spark, spread(records, "position"), QUEUE, table)
     return table.scan()
 
 

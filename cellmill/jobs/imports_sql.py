@@ -29,6 +29,10 @@ HOLDINGS_TABLE = imported(feed_cells("holdings"))
 QUEUE_TABLE = imported(QUEUE_CELLS)
 LIBRARY_WITH_CATALOG = f"SELECT {CELLS} FROM ({upserted(CURRENT_CELLS, CATALOG_TABLE)})"
 
+PAIRS_IGNORING_STAMPS = f"""
+    SELECT row_key, value
+    FROM ({first(feed_cells("pairs"), "row_key", "source_id DESC, record_no DESC")})"""
+
 _DUMP_QUALIFIERS = "cat im main talk us us_talk oth exter templ comm minor textdata".split()
 _DUMP_LAYOUT = Layout("\n\n", "\n", (None, *(f"m:{name}" for name in _DUMP_QUALIFIERS)), " ")
 DUMP_TABLE_BY_POSITION = imported(cells(DUMP_RECORDS, _DUMP_LAYOUT))

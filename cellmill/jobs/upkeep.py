@@ -11,6 +11,7 @@ from cellmill.operators.audits import diff_tables, preview_undo
 from cellmill.operators.versions import newest_versions
 from cellmill.plans.feeds import read_families
 from cellmill.plans.text_export import export_text, read_text_export
+from cellmill.runtime.session import spread
 from cellmill.runtime.workspace import new_folder
 from cellmill.sources.datasets import read_dataset
 from cellmill.tables.indexes import build_index
@@ -35,7 +36,8 @@ def table_batch_put(spark: SparkSession, data_dir: str) -> DataFrame:
         "o:date": F.col("o_orderdate").cast("date"),
     }
     table = create_table(spark, new_folder(spark, "table"), ["o"])
-    put_rows(table, read_dataset(spark, data_dir, "orders"), "o_orderkey", columns, ts=1000)
+    orders = spread(read_dataset(spark, data_dir, "orders"), "o_orderkey")
+    put_rows(table, orders, "o_orderkey", columns, ts=1000)
     return table.scan()
 
 

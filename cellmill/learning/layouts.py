@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.functions.text import split_on
+from cellmill.functions.arrays import tally
+from cellmill.functions.text import split_on, words
 from cellmill.operators.joins import salted_join
 from cellmill.operators.records import cut_records, split_fields
+from cellmill.options import ReadOptions
 from cellmill.runtime.workspace import checkpoint
 
 # Letters, digits, spaces and the punctuation that occurs inside words, dates and identifiers.
@@ -76,76 +78,55 @@ def _best_layouts(files: DataFrame) -> DataFrame:
     )
 
 
-def _layout_fits(files: DataFrame) -> DataFrame:
-    """How well each plausible ``pair`` of separators fits each file, from 0 to 1."""
+def _candidate_pairs(files: DataFrame) -> DataFrame:
+    """Each file's plausible pairs of separators, with the share of its marks that they explain."""
     # The skeleton is the file with each stretch of text reduced to a space. It is cut in the same
     # places as the file, and is far shorter.
     skeleton = F.regexp_replace("content", f"[{_TEXT}]+", " ")
 
     def with_share(least: float) -> Column:
-        frequent = F.filter("tally", lambda entry: entry.uses >= least * F.size("marks"))
-        return frequent.item
+        return F.filter("tally", lambda mark: mark.uses >= least * F.col("mark_count"))
 
-    marked = (
+    # A file of one record may lack its separator, so the default one is always a candidate.
+    unseen_default = F.struct(F.lit(0).alias("uses"), F.lit(ReadOptions.record_sep).alias("item"))
+    return (
         files.select("file_id", skeleton.alias("skeleton"))
-        .withColumn("marks", F.sort_array(F.array_remove(split_on(F.col("skeleton"), " "), "")))
-        .withColumn("tally", _tally(F.col("marks")))
-        .select(
+        .withColumn("marks", words(F.col("skeleton")))
+        .withColumns({"tally": tally(F.col("marks")), "mark_count": F.size("marks")})
+        .withColumn("field", F.explode(with_share(_FIELD_SHARE)))
+        .withColumn("record", F.explode(F.array_append(with_share(_RECORD_SHARE), unseen_default)))
+        .where("record.item <> field.item")
+        .selectExpr(
             "file_id",
             "skeleton",
-            F.size("marks").alias("mark_count"),
-            F.array_union(with_share(_RECORD_SHARE), F.array(F.lit("\n"))).alias("record_seps"),
-            F.explode(with_share(_FIELD_SHARE)).alias("field_sep"),
+            "struct(record.item AS record_sep, field.item AS field_sep) AS pair",
+            "(record.uses + field.uses) / mark_count AS explained",
         )
-        .withColumn("record_sep", F.explode(F.array_remove("record_seps", F.col("field_sep"))))
     )
-    records = F.array_remove(split_on(F.col("skeleton"), F.col("record_sep")), "")
-    widths = F.transform(records, lambda record: F.size(split_on(record, F.col("field_sep"))))
-    usual = F.array_max(F.filter(_tally(F.sort_array("widths")), lambda entry: entry.item > 1))
-    agreement = F.col("usual.uses") / F.size("widths")
-    field_total = F.aggregate("widths", F.lit(0), lambda total, width: total + width)
-    explained = F.least(field_total / F.col("mark_count"), F.lit(1))
-    # Marks that take turns fit either way about, but a file begins with a whole record.
-    begins_whole = F.when(F.get("widths", 0) > 1, 1.0).otherwise(0.5)
+
+
+def _layout_fits(files: DataFrame) -> DataFrame:
+    """How well each candidate ``pair`` of separators fits each file, from 0 to 1."""
+    records = F.array_remove(split_on(F.col("skeleton"), F.col("pair.record_sep")), "")
+    widths = F.transform(records, lambda record: F.size(split_on(record, F.col("pair.field_sep"))))
+    usual = F.array_max(F.filter(tally(F.col("widths")), lambda width: width.item > 1))
+    regularity = F.col("usual.uses") / (F.size("widths") + 1)
+    # Marks that take turns fit either way about, but a file begins and ends with a whole record.
+    begins, ends = (F.when(F.element_at("widths", at) > 1, 1.0).otherwise(0.25) for at in (1, -1))
     return (
-        marked.withColumn("widths", widths)
+        _candidate_pairs(files)
+        .withColumn("widths", widths)
         .withColumn("usual", F.explode(F.array_compact(F.array(usual))))
         .select(
             "file_id",
-            F.struct("record_sep", "field_sep").alias("pair"),
+            "pair",
             F.col("usual.item").alias("field_count"),
-            agreement.alias("agreement"),
-            (agreement * explained * begins_whole).alias("fit"),
+            (F.col("usual.uses") / F.size("widths")).alias("agreement"),
+            (regularity * F.sqrt("explained") * begins * ends).alias("fit"),
         )
     )
 
 
-def _tally(ascending: Column) -> Column:
-    """The distinct elements of a sorted array as ``item``, each with its number of ``uses``."""
-
-    def count_runs(items: Column) -> Column:
-        def end_of_run(item: Column, i: Column) -> Column:
-            return F.when(~item.eqNullSafe(F.get(items, i + 1)), i)
-
-        def runs(ends: Column) -> Column:
-            return F.transform(
-                ends,
-                lambda end, n: F.struct(
-                    (end - F.coalesce(F.get(ends, n - 1), F.lit(-1))).alias("uses"),
-                    F.get(items, end).alias("item"),
-                ),
-            )
-
-        return _let(F.array_compact(F.transform(items, end_of_run)), runs)
-
-    return _let(ascending, count_runs)
-
-
-def _let(value: Column, body) -> Column:
-    """``body(value)``, with the value computed once however often lambdas in the body use it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _key_positions(fields: DataFrame) -> DataFrame:
     """Per layout, the place whose values look most like identifiers: varied, long and unbroken."""
     field = F.col("field")

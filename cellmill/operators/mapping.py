@@ -94,13 +94,14 @@ def to_cells_and_rejects(mutations: DataFrame) -> DataFrame:
 
     With both in one frame, a load stores its cells and its rejects in a single pass.
     """
-    bad = F.col("reason").isNotNull()
+    bad = F.isnotnull("reason")
+    kept = {name: F.col(name) for name in mutations.columns if name not in ("fields", "cells")}
+    kept["record"] = F.when(bad, F.col("record")).alias("record")
+    cells = F.posexplode_outer(F.when(~bad, F.col("cells"))).alias("cell_no", "_cell")
     return (
-        mutations.withColumn("record", F.when(bad, F.col("record")))
-        .select("*", F.posexplode_outer(F.when(~bad, F.col("cells"))).alias("cell_no", "_cell"))
-        .where(bad | F.col("cell_no").isNotNull())
-        .select("*", "_cell.*")
-        .drop("fields", "cells", "_cell")
+        mutations.select(*kept.values(), cells)
+        .where(bad | F.isnotnull("cell_no"))
+        .select(*kept, "cell_no", "_cell.*")
     )
 
 

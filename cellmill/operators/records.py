@@ -6,49 +6,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.functions.arrays import running_sums
-from cellmill.functions.text import byte_size, is_binary, split_bytes_on, split_on
+from cellmill.functions.text import is_binary, split_bytes_on, split_on
 
+PROGRESS_COLUMNS = ("bytes_before", "records_before")
 
-def cut_records(chunks: DataFrame, record_sep: Column | str, offsets: bool = False) -> DataFrame:
+
+def cut_records(
+    chunks: DataFrame, record_sep: Column | str, offsets: bool = False, outer: bool = False
+) -> DataFrame:
     """Replace the ``content`` of each row by one row per ``record``, numbered by ``record_no``.
 
     Adjacent separators enclose an empty record, a final separator adds none, and null or empty
-    content has none. With ``offsets``, a record also gets the bytes before it as ``start_offset``
-    and the position just past its separator as ``end_offset``.
-
-    A row may be a whole file, or a part of one that begins and ends between records. A part says
-    what precedes it in the optional columns ``bytes_before`` and ``records_before``. All other
-    columns are passed through, and nothing is shuffled.
+    content has none. A row may be a whole file, or a part of one that begins and ends between
+    records. A part says what precedes it in the optional columns ``bytes_before`` and
+    ``records_before``. All other columns are passed through, and nothing is shuffled.
+
+    Args:
+        offsets: Add the bytes before each record as ``start_offset``, and the position just past
+            its separator as ``end_offset``.
+        outer: Keep rows that have no records, with a null ``record``.
     """
     split = split_bytes_on if is_binary(chunks, "content") else split_on
+    explode = F.posexplode_outer if outer else F.posexplode
+    others = [name for name in chunks.columns if name not in ("content", *PROGRESS_COLUMNS)]
     bytes_before, records_before = (
-        F.col(name) if name in chunks.columns else F.lit(0).cast("bigint")
-        for name in ("bytes_before", "records_before")
+        F.col(name) if name in chunks.columns else F.expr("0L") for name in PROGRESS_COLUMNS
     )
-    pieces = F.col("_pieces")
     cut = chunks.withColumns(
-        {"_pieces": split(F.col("content"), record_sep), "_size": byte_size("content")}
+        {"_pieces": split(F.col("content"), record_sep), "_size": F.octet_length("content")}
     )
-    count = F.size(pieces) - (byte_size(F.element_at(pieces, -1)) == 0).cast("int")
-    results = {"record_no": records_before + F.col("_index") + 1, "record": F.col("_item")}
-    items = pieces
+    count = F.expr("size(_pieces) - int(octet_length(element_at(_pieces, -1)) = 0)")
+    items, results = F.col("_pieces"), [F.col("_item").alias("record")]
     if offsets:
-        sep_size = byte_size(F.lit(record_sep))
-        sizes = F.transform(pieces, lambda piece: byte_size(piece) + sep_size)
+        sep_size = F.octet_length(F.lit(record_sep))
+        sizes = F.transform("_pieces", lambda piece: F.octet_length(piece) + sep_size)
         cut = cut.withColumn("_ends", running_sums(sizes))
-        items = F.arrays_zip("_pieces", "_ends")
         record, end = F.col("_item._pieces"), F.col("_item._ends")
-        results |= {
-            "record": record,
-            "start_offset": bytes_before + end - sep_size - byte_size(record),
-            "end_offset": bytes_before + F.least(end, F.col("_size")),
-        }
-    return (
-        cut.select("*", F.posexplode(F.slice(items, 1, count)).alias("_index", "_item"))
-        .withColumns(results)
-        .drop("content", "bytes_before", "records_before")
-        .drop("_pieces", "_size", "_ends", "_index", "_item")
-    )
+        items = F.arrays_zip("_pieces", "_ends")
+        results = [
+            record.alias("record"),
+            (bytes_before + end - sep_size - F.octet_length(record)).alias("start_offset"),
+            (bytes_before + F.least(end, "_size")).alias("end_offset"),
+        ]
+    exploded = cut.select("*", explode(F.slice(items, 1, count)).alias("_index", "_item"))
+    record_no = records_before + F.col("_index") + 1
+    return exploded.select(*others, record_no.alias("record_no"), *results)
 
 
 def split_fields(records: DataFrame, field_sep: Column | str, limit: int = -1) -> DataFrame:

@@ -19,6 +19,9 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
     """A single-machine session for tests and trials. On a cluster, use ``spark-submit``'s own."""
     defaults = {
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -43,6 +46,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def file_count(scan: DataFrame) -> int:
+    """The number of files behind a scan. Unlike ``inputFiles``, it doesn't fetch their names."""
+    return len(scan._jdf.inputFiles())
+
+
 def tasks_for(spark: SparkSession, byte_count: int) -> int:
     """A task count that keeps every core busy and gives no task much over ``TASK_BYTES``."""
     return max(core_count(spark), math.ceil(byte_count / TASK_BYTES))

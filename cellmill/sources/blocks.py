@@ -7,24 +7,24 @@ large for a task. So consecutive blocks are joined into *segments* of bounded si
    of an unfinished separator that precede it.
 2. A window over these few numbers per segment finds the state that each really begins in, and
    the bytes and records before it.
-3. The whole records inside a segment stay where they are. Only the two fragments at its ends are
-   shuffled again, to be joined with the other parts of their record.
+3. Each segment is divided after its first and its last separator. The middle holds whole records;
+   the two ends are joined with the other parts of their record.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmill.functions.text import byte_size
+from cellmill.operators.records import PROGRESS_COLUMNS
 from cellmill.runtime.session import core_count
 from cellmill.sources.frames import from_contents
 
 MAX_SEGMENT_BYTES = 2 * 2**20
 
 _SEGMENT = ["source_id", "segment"]
-_PROGRESS = ["bytes_before", "records_before"]
 _OUTCOMES = "array<struct<matches: int, first_end: int, last_end: int, next_state: int>>"
 
 
@@ -49,24 +49,28 @@ def align_blocks(
     ``segment_blocks`` is the number of blocks to a segment. Giving it saves a pass that measures
     the blocks.
     """
-    segments = _segments(blocks, segment_blocks or _segment_blocks(blocks))
-    placed = segments.join(_layout(segments, record_sep.encode()), _SEGMENT)
+    if segment_blocks is None:
+        segment_blocks = blocks.agg(blocks_per_segment(blocks.sparkSession)).first()[0]
+    segments = _segments(blocks, segment_blocks)
     first_end, last_end, matches = F.col("first_end"), F.col("last_end"), F.col("matches")
 
-    def part(start: Column, stop: Column, records: Column, closed: Column) -> Column:
+    def part(start: Column, stop: Column, records: Column, closed: bool) -> Column:
         return F.struct(
             (F.col("bytes_before") + start).alias("bytes_before"),
             (F.col("records_before") + records).alias("records_before"),
             F.substr("data", start + 1, stop - start).alias("content"),
-            closed.alias("closed"),
+            F.lit(closed).alias("closed"),
         )
 
-    head = part(F.lit(0), first_end, F.lit(0), matches > 0)
-    body = part(first_end, last_end, F.lit(1), F.lit(True))
-    tail = part(last_end, F.octet_length("data"), matches, F.lit(False))
-    bodies = placed.select("source_id", "last_block", F.inline(F.array(body)))
-    stitched = (
-        placed.select("source_id", "last_block", F.inline(F.array(head, tail)))
+    parts = F.array(
+        F.when(matches > 0, part(F.lit(0), first_end, F.lit(0), closed=True)),
+        F.when(matches > 1, part(first_end, last_end, F.lit(1), closed=True)),
+        part(last_end, F.octet_length("data"), matches, closed=False),
+    )
+    return (
+        segments.join(_layout(segments, record_sep.encode()), _SEGMENT)
+        .select("source_id", "last_block", F.inline(parts))
+        .where("closed IS NOT NULL")
         .groupBy("source_id", "records_before")
         .agg(
             F.min("bytes_before").alias("bytes_before"),
@@ -75,20 +79,17 @@ def align_blocks(
             F.max("last_block").alias("last_block"),
         )
     )
-    return bodies.unionByName(stitched)
 
 
-def _segment_blocks(blocks: DataFrame) -> int:
-    """As many of the largest block as fit a segment, or fewer if that would leave cores idle."""
-    total, largest = blocks.agg(F.sum(byte_size("payload")), F.max(byte_size("payload"))).first()
-    if not largest:
-        return 1
-    share = total // (4 * core_count(blocks.sparkSession))
-    return max(1, min(share, MAX_SEGMENT_BYTES) // largest)
+def blocks_per_segment(spark: SparkSession) -> Column:
+    """An aggregate over blocks: as many of the largest as fit a segment and leave no core idle."""
+    size = byte_size("payload")
+    segment_bytes = F.least(F.sum(size) / (4 * core_count(spark)), F.lit(MAX_SEGMENT_BYTES))
+    return F.greatest(F.floor(F.try_divide(segment_bytes, F.max(size))), F.lit(1))
 
 
 def _segments(blocks: DataFrame, segment_blocks: int) -> DataFrame:
-    unstated = {name: F.lit(0) for name in _PROGRESS if name not in blocks.columns}
+    unstated = {name: F.lit(0) for name in PROGRESS_COLUMNS if name not in blocks.columns}
     distinct_blocks = F.collect_set(F.struct("block_no", F.col("payload").alias("content")))
     return (
         blocks.withColumns({"segment": F.expr(f"block_no div {segment_blocks}"), **unstated})
@@ -96,7 +97,7 @@ def _segments(blocks: DataFrame, segment_blocks: int) -> DataFrame:
         .agg(
             _join_bytes(distinct_blocks).alias("data"),
             F.max("block_no").alias("last_block"),
-            *(F.max(name).alias(f"stated_{name}") for name in _PROGRESS),
+            *(F.max(name).alias(f"stated_{name}") for name in PROGRESS_COLUMNS),
         )
     )
 

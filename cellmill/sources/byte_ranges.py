@@ -27,13 +27,13 @@ _SEARCH_BYTES = 2**16
 
 
 def read_in_ranges(files: DataFrame, record_sep: str, range_bytes: int, tasks: int) -> DataFrame:
-    """Read the files with the given ``source`` and ``size`` as chunks of whole records.
+    """Read the files with the given ``source`` and ``file_size`` as chunks of whole records.
 
     A chunk has ``content`` and ``bytes_before``, and its file's other columns. Only the list of
     ranges is shuffled; each byte is read by the task that goes on to parse it.
     """
     separator = record_sep.encode()
-    kept = files.drop("size").schema
+    kept = files.drop("file_size").schema
     names = kept.names
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +46,7 @@ def read_in_ranges(files: DataFrame, record_sep: str, range_bytes: int, tasks: i
                         chunk = about.append_column("bytes_before", pa.array([offset], pa.int64()))
                         yield chunk.append_column("content", pa.array([data], pa.binary()))
 
-    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))
+    starts = F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(range_bytes))
     ranges = files.withColumn("start", F.explode(starts)).repartition(tasks)
     schema = StructType(list(kept)).add("bytes_before", "long").add("content", "binary")
     return ranges.mapInArrow(read, schema)

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.options import ReadOptions
-from cellmill.runtime.session import core_count, estimated_bytes, tasks_for
+from cellmill.runtime.session import core_count, estimated_bytes, file_count, tasks_for
 from cellmill.sources.byte_ranges import read_in_ranges
 from cellmill.sources.frames import from_contents
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_TINY_FILE_BYTES = 2**19
 
 # monotonically_increasing_id() keeps a row's number within its task in this many low bits.
 _ROW_BITS = 33
@@ -32,10 +33,22 @@ def read_records(
     """
     exact = options.reader == "exact"
     scan = _scan_files(spark, path) if exact else _scan_text(spark, path, options)
-    tasks = tasks_for(spark, estimated_bytes(scan))
+    total_bytes = estimated_bytes(scan)
+    tasks = tasks_for(spark, total_bytes)
+    # Spark gives a task only a few dozen files however small they are, and every task of a load
+    # writes files of its own. Tiny files are regrouped so that they don't yield tiny Parquet files.
+    regroup = total_bytes < _TINY_FILE_BYTES * file_count(scan)
     if only is not None:
         scan = scan.where(only(F.col("_metadata.file_path")))
-    return _exact_records(scan, options, tasks) if exact else _text_records(scan, options, tasks)
+    if not exact:
+        records = _text_records(scan, options)
+        return records.repartition(tasks, "source", "position") if regroup else records
+    chunks = _whole_files(scan, options)
+    if regroup:
+        chunks = chunks.repartition(tasks, "source")
+    if total_bytes > options.chunk_bytes:
+        chunks = _with_large_files(chunks, scan, options, tasks)
+    return from_contents(chunks, options.record_sep, options.binary)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -48,7 +61,9 @@ def watch_records(spark: SparkSession, folder: str, options: ReadOptions) -> Dat
     if options.reader != "exact":
         raise ValueError("a watched folder is read with the exact reader")
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _exact_records(reader.load(folder, recursiveFileLookup=True), options, core_count(spark))
+    files = reader.load(folder, recursiveFileLookup=True)
+    chunks = _with_large_files(_whole_files(files, options), files, options, core_count(spark))
+    return from_contents(chunks, options.record_sep, options.binary)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -74,20 +89,23 @@ def _file_columns(options: ReadOptions) -> list[Column]:
     ]
 
 
-def _exact_records(files: DataFrame, options: ReadOptions, tasks: int) -> DataFrame:
-    """Small files are read whole and large ones in ranges. The listing tells which is which."""
+def _whole_files(files: DataFrame, options: ReadOptions) -> DataFrame:
+    """The files that are small enough to be read in one piece. The listing alone tells which."""
+    small = files.where(F.col("_metadata.file_size") <= options.chunk_bytes)
+    return small.select(*_file_columns(options), "content", F.lit(0).alias("bytes_before"))
+
+
+def _with_large_files(
+    chunks: DataFrame, files: DataFrame, options: ReadOptions, tasks: int
+) -> DataFrame:
     size = F.col("_metadata.file_size")
-    about = _file_columns(options)
-    # Spark packs few small files into a task, and each task of a load writes files of its own.
-    chunks = files.where(size <= options.chunk_bytes).select(*about, "content").coalesce(tasks)
-    large = files.where(size > options.chunk_bytes).select(*about, size.alias("size"))
-    if files.isStreaming or not large.isEmpty():
-        ranges = read_in_ranges(large, options.record_sep, options.chunk_bytes, tasks)
-        chunks = chunks.withColumn("bytes_before", F.lit(0)).unionByName(ranges)
-    return from_contents(chunks, options.record_sep, options.binary)
+    large = files.where(size > options.chunk_bytes).select(*_file_columns(options), size)
+    if not files.isStreaming and large.isEmpty():
+        return chunks
+    return chunks.unionByName(read_in_ranges(large, options.record_sep, options.chunk_bytes, tasks))
 
 
-def _text_records(lines: DataFrame, options: ReadOptions, tasks: int) -> DataFrame:
+def _text_records(lines: DataFrame, options: ReadOptions) -> DataFrame:
     """The text source knows no offsets, so a position is the split's number, then the row's."""
     split_no = F.least(
         F.expr("_metadata.file_block_start div _metadata.file_block_length"),
@@ -98,4 +116,4 @@ def _text_records(lines: DataFrame, options: ReadOptions, tasks: int) -> DataFra
         *_file_columns(options),
         F.col("value").cast("binary" if options.binary else "string").alias("record"),
         (F.shiftleft(split_no, _ROW_BITS) + row_no).alias("position"),
-    ).coalesce(tasks)
+    )

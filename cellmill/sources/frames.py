@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellmill.functions.text import is_binary
 from cellmill.operators.records import cut_records
 
 
@@ -30,6 +31,8 @@ def from_source(
 
 def from_contents(chunks: DataFrame, record_sep: str, binary: bool = False) -> DataFrame:
     """Records from the ``content`` of files or parts of files, positioned by their end offset."""
-    typed = chunks.withColumn("content", F.col("content").cast("binary" if binary else "string"))
-    records = cut_records(typed, record_sep, offsets=True)
+    if is_binary(chunks, "content") != binary:
+        content = F.col("content").cast("binary" if binary else "string")
+        chunks = chunks.withColumn("content", content)
+    records = cut_records(chunks, record_sep, offsets=True)
     return records.withColumnRenamed("end_offset", "position").drop("record_no", "start_offset")

@@ -10,20 +10,21 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cellmill.operators.records import cut_records
+from cellmill.operators.records import PROGRESS_COLUMNS, cut_records
 from cellmill.runtime.session import empty_frame
 from cellmill.runtime.workspace import checkpoint
-from cellmill.sources.blocks import align_blocks
+from cellmill.sources.blocks import align_blocks, blocks_per_segment
 from cellmill.tables.journal import Journal
 
 _RECORDS = "source_id bigint, record_no bigint, end_offset bigint, record string"
 _HELD = (
     "source_id bigint, block_no bigint, payload binary, bytes_before bigint, records_before bigint"
 )
+_IS_CURSOR = "bytes_before IS NOT NULL"
 
 
 class UploadCutter:
@@ -46,26 +47,23 @@ class UploadCutter:
         Records and held blocks are published in one step. Blocks that have been used before are
         ignored, so a batch that is repeated after a crash adds nothing.
         """
+        if arrived.isEmpty():
+            return
         held = self._read(self._journal.entries()[-1:], "held", _HELD)
         blocks = held.unionByName(arrived, allowMissingColumns=True)
-        blocks = blocks.join(checkpoint(_usable_ranges(blocks)), "source_id")
-        block_no, is_cursor = F.col("block_no"), F.col("bytes_before").isNotNull()
-        usable = blocks.where(is_cursor | block_no.between(F.col("first"), F.col("gap") - 1))
-        early = blocks.where(block_no > F.col("gap")).select(held.columns)
-
-        chunks = align_blocks(usable, self._record_sep)
-        cursors = chunks.where("NOT closed").withColumnsRenamed(
-            {"last_block": "block_no", "content": "payload"}
+        sizes = Observation()
+        measured = blocks.observe(sizes, blocks_per_segment(self._spark).alias("segment_blocks"))
+        blocks = blocks.join(checkpoint(_usable_ranges(measured, held)), "source_id")
+        usable = blocks.where(f"{_IS_CURSOR} OR (block_no >= first AND block_no < gap)")
+        early = blocks.where("block_no > gap").select(held.columns)
+
+        chunks = align_blocks(usable, self._record_sep, sizes.get["segment_blocks"])
+        output = _records_and_cursors(chunks, self._record_sep).unionByName(
+            early, allowMissingColumns=True
         )
-        texts = chunks.where("closed").withColumn("content", F.col("content").cast("string"))
-        records = cut_records(texts, self._record_sep, offsets=True).select(
-            "source_id", "record_no", "end_offset", "record", F.lit("records").alias("part")
-        )
-        to_hold = early.union(cursors.select(held.columns)).withColumn("part", F.lit("held"))
-
+        part = F.when(F.isnull("record"), "held").otherwise("records")
         folder = f"batch={uuid.uuid4().hex}"
-        output = records.unionByName(to_hold, allowMissingColumns=True)
-        output.write.partitionBy("part").parquet(f"{self._path}/{folder}")
+        output.withColumn("part", part).write.partitionBy("part").parquet(f"{self._path}/{folder}")
         self._journal.append({"folder": folder})
 
     def records(self) -> DataFrame:
@@ -81,24 +79,33 @@ class UploadCutter:
         return batches.where(F.col("part") == part).drop("batch", "part")
 
 
-def _usable_ranges(blocks: DataFrame) -> DataFrame:
-    """Per upload, the ``first`` block number not yet used, and the next missing one as ``gap``."""
-    block_no = F.col("block_no")
+def _records_and_cursors(chunks: DataFrame, record_sep: str) -> DataFrame:
+    """A row for each record of the closed chunks, and a cursor for each chunk that isn't closed."""
+    closed, content = F.col("closed"), F.col("content")
+    cursor = F.struct(
+        F.col("last_block").alias("block_no"), content.alias("payload"), *PROGRESS_COLUMNS
+    )
+    sorted_out = chunks.withColumns(
+        {"cursor": F.when(~closed, cursor), "content": F.when(closed, content.cast("string"))}
+    )
+    rows = cut_records(sorted_out, record_sep, offsets=True, outer=True)
+    return rows.select("source_id", "record_no", "end_offset", "record", "cursor.*")
 
-    def mark(number: Column, present: bool) -> Column:
-        return F.struct(number.alias("number"), F.lit(present).alias("present"))
 
-    marks = F.array(mark(block_no, True), mark(block_no + 1, False), mark(F.lit(0), False))
+def _usable_ranges(blocks: DataFrame, held: DataFrame) -> DataFrame:
+    """Per upload, the ``first`` block number not yet used, and the next missing one as ``gap``."""
+    # A block shows that its own number is present, and that its successor and 0 are needed.
+    marks = "stack(3, block_no, true, block_no + 1, false, 0L, false) AS (number, present)"
     missing = (
-        blocks.select("source_id", F.inline(marks))
+        blocks.selectExpr("source_id", marks)
         .groupBy("source_id", "number")
         .agg(F.max("present").alias("present"))
         .where("NOT present")
     )
-    cursors = blocks.where(F.col("bytes_before").isNotNull()).select("source_id", "block_no")
+    cursors = held.where(_IS_CURSOR).selectExpr("source_id", "block_no + 1 AS first")
     return (
         missing.join(cursors, "source_id", "left")
-        .withColumn("first", F.coalesce(block_no + 1, F.lit(0)))
+        .fillna(0, ["first"])
         .where("number >= first")
         .groupBy("source_id", "first")
         .agg(F.min("number").alias("gap"))

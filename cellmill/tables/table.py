@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellmill.errors import TableError
 from cellmill.model import CELL_COLUMNS, CELL_KEY, RECORD_ORIGIN, Family, column_types, schema_of
@@ -123,8 +124,10 @@ class CellTable:
         own = [load for load in loads if not load.attached]
         written = {name for load in self.loads() for name in load.columns}
         optional = [name for name in _OPTIONAL_COLUMNS if name in written]
-        frames = [self._read([load.cells_folder for load in own], [*_WRITE_COLUMNS, *optional])]
-        frames += [self._read_attached(load) for load in loads if load.attached]
+        columns = [*_WRITE_COLUMNS, *optional]
+        frames = [self._read_attached(load) for load in loads if load.attached]
+        if own or not frames:
+            frames.append(self._read([load.cells_folder for load in own], columns))
         writes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
         # A partition folder can't tell the empty name from null.
         return writes.fillna("", ["family"]) if "" in self.families else writes
@@ -136,9 +139,8 @@ class CellTable:
             origin: Further columns of each winning write, such as ``load_id`` or ``position``.
             ordered: Sort by key, family and qualifier.
         """
-        wanted = empty_frame(self.spark, schema_of([*CELL_COLUMNS, *origin], self.binary))
-        writes = wanted.unionByName(self.writes(), allowMissingColumns=True)
-        cells = (versions if all_versions else latest_cells)(writes).select(wanted.columns)
+        cells = (versions if all_versions else latest_cells)(self.writes())
+        cells = cells.to(StructType.fromDDL(schema_of([*CELL_COLUMNS, *origin], self.binary)))
         return cells.orderBy(*CELL_KEY, F.desc("ts")) if ordered else cells
 
     def rejects(self, loads: Sequence[Load] | None = None) -> DataFrame:
@@ -207,27 +209,18 @@ class CellTable:
         load_id = self.next_load_id(run)
         rows = self._conform(rows, load_id)
         columns = rows.columns
-        if key_order:
-            rows = rows.repartitionByRange("family", "row_key", "qualifier", F.desc("ts"))
-
-        bad = F.col("reason").isNotNull() if "reason" in columns else F.lit(False)
-        opens_record = F.col("cell_no") == 0 if "reason" in columns else F.lit(False)
-        incomplete = ~bad & reduce(Column.__or__, map(F.isnull, CELL_COLUMNS))
+        is_cell = F.isnull("reason") if "reason" in columns else F.lit(True)
+        rows = rows.withColumn("part", F.when(is_cell, "cells").otherwise("rejects"))
         counts = Observation()
+        if key_order:
+            order = ["family", "row_key", "qualifier", F.desc("ts")]
+            rows = self._counted(rows.repartitionByRange(*order), counts)
+            rows = rows.sortWithinPartitions("part", *order)
+        else:
+            rows = self._counted(rows, counts)
         folder = f"batch={uuid.uuid4().hex}"
-        (
-            rows.withColumn("part", F.when(bad, "rejects").otherwise("cells"))
-            .observe(
-                counts,
-                *_metrics(~bad),
-                F.count_if(bad).alias("bad_count"),
-                F.count_if(bad | opens_record).alias("record_count"),
-                F.count_if(incomplete).alias("incomplete"),
-            )
-            .sortWithinPartitions("part", "family", "row_key", "qualifier", F.desc("ts"))
-            .write.partitionBy("part", "family")
-            .parquet(f"{self.path}/{folder}")
-        )
+        rows.write.partitionBy("part", "family").parquet(f"{self.path}/{folder}")
+
         found = {name: load_id if value is None else value for name, value in counts.get.items()}
         self.require_families(found.pop("families"))
         if nulls := found.pop("incomplete"):
@@ -261,10 +254,24 @@ class CellTable:
         return entries
 
     def _conform(self, rows: DataFrame, load_id: int) -> DataFrame:
-        types = column_types(self.binary)
-        if "load_id" not in rows.columns:
-            rows = rows.withColumn("load_id", F.lit(load_id))
-        return rows.select(*(F.col(n).cast(kind) for n, kind in types.items() if n in rows.columns))
+        """The rows' model columns in the table's types, with ``load_id`` unless they have one."""
+        given = {"load_id": str(load_id)} | {name: name for name in rows.columns}
+        types = column_types(self.binary).items()
+        return rows.selectExpr(
+            *(f"CAST({given[name]} AS {kind}) AS {name}" for name, kind in types if name in given)
+        )
+
+    def _counted(self, rows: DataFrame, counts: Observation) -> DataFrame:
+        """Count rows on their way into files. No shuffle may follow, or retries would add up."""
+        first_cell = "cell_no = 0" if {"reason", "cell_no"} <= set(rows.columns) else "false"
+        has_null = " OR ".join(f"{name} IS NULL" for name in CELL_COLUMNS)
+        return rows.observe(
+            counts,
+            *_load_metrics("part = 'cells'"),
+            F.expr("count_if(part = 'rejects') AS bad_count"),
+            F.expr(f"count_if(part = 'rejects' OR {first_cell}) AS record_count"),
+            F.expr(f"count_if(part = 'cells' AND ({has_null})) AS incomplete"),
+        )
 
     def _read(self, folders: Sequence[str], columns: Sequence[str]) -> DataFrame:
         schema = schema_of(columns, self.binary)
@@ -296,14 +303,14 @@ def _replaced(loads: Iterable[Load]) -> set[str]:
     return {folder for load in loads for folder in load.replaces}
 
 
-def _metrics(is_cell: Column) -> list[Column]:
+def _load_metrics(is_cell: str) -> list[Column]:
     return [
-        F.count_if(is_cell).alias("cell_count"),
-        F.min("load_id").alias("first_load_id"),
-        F.max("load_id").alias("load_id"),
-        F.collect_set("family").alias("families"),
+        F.expr(f"count_if({is_cell}) AS cell_count"),
+        F.expr("min(load_id) AS first_load_id"),
+        F.expr("max(load_id) AS load_id"),
+        F.expr("collect_set(family) AS families"),
     ]
 
 
 def _measure(writes: DataFrame) -> dict:
-    return writes.agg(*_metrics(F.lit(True))).first().asDict()
+    return writes.agg(*_load_metrics("true")).first().asDict()
