@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from itertools import accumulate
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -29,6 +31,22 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
 
+def write_files(folder: Path, contents: dict[str, str | bytes]) -> str:
+    """Make a folder of files, and return its path."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def cut(content: bytes, separator: bytes) -> list[tuple[int, bytes]]:
+    """The end offset and the bytes of each record of a file, found the obvious way."""
+    pieces = content.split(separator)
+    ends = accumulate(len(piece) + len(separator) for piece in pieces)
+    records = [(min(end, len(content)), piece) for end, piece in zip(ends, pieces)]
+    return records if pieces[-1] else records[:-1]
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows, or some of their columns, as tuples in a fixed order."""
     return in_order(map(tuple, (result.select(*columns) if columns else result).collect()))

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives exactly that result, with the same column types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cellmill.jobs import (
@@ -95,6 +97,21 @@ STATED_RESULTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Start all selected jobs on a data folder. They are too small to fill the cores one by one."""
+
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), STATED_RESULTS[job], data_dir)
+
+    selected = dict.fromkeys(
+        item.callspec.params["job"] for item in request.session.items if item.path == request.path
+    )
+    pool = ThreadPoolExecutor(5)
+    yield {job: pool.submit(compare, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATED_RESULTS, ids=lambda job: job.__name__)
-def test_job_gives_the_stated_result(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), STATED_RESULTS[job], data_dir)
+def test_job_gives_the_stated_result(comparisons, job):
+    comparisons[job].result()
