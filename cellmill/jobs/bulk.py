@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmill.jobs.inputs import FEEDS, import_feed, library_regions, stored_table
 from cellmill.model import CELL_COLUMNS
-from cellmill.operators.joins import narrow_to_keys, salted_join
-from cellmill.operators.versions import latest_cells
+from cellmill.operators.reads import cells_of_rows
 from cellmill.runtime.workspace import new_folder
 from cellmill.sources.datasets import read_dataset
 from cellmill.tables.bulk import BulkOutput, write_bulk
@@ -32,9 +31,7 @@ def bulk_load_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     output = _bulk_import(spark, data_dir, "notes")
     table = stored_table(spark, data_dir, FEEDS["notes"].spec.families)
     load = output.load_into(table)
-    keys = output.cells().select("row_key")
-    current = latest_cells(narrow_to_keys(table.writes(), keys))
-    touched = salted_join(current, keys.distinct(), "row_key", "qualifier", "inner")
+    touched = cells_of_rows(table.writes(), output.cells())
     return touched.select(*CELL_COLUMNS, (F.col("load_id") == load.load_id).alias("from_bulk"))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
+from dataclasses import asdict, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,7 @@ from cellmill.plans.importing import run_import
 from cellmill.plans.quarantine import replay_quarantine
 from cellmill.plans.resumable import import_in_loads
 from cellmill.runtime.session import empty_frame, spread
+from cellmill.runtime.storage import publish_json
 from cellmill.runtime.workspace import new_folder, session_folder
 from cellmill.sources.blocks import from_blocks
 from cellmill.sources.datasets import read_dataset
@@ -182,7 +183,8 @@ def import_configured_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, families in declared.items()
     }
     feeds = read_feeds(read_dataset(spark, data_dir, "feeds"))
-    import_feeds(read_dataset(spark, data_dir, "drop_files"), feeds, tables)
+    outcomes = import_feeds(read_dataset(spark, data_dir, "drop_files"), feeds, tables)
+    publish_json(spark, f"{new_folder(spark, 'report')}/feeds.json", [*map(asdict, outcomes)])
     scans = (table.scan().select(F.lit(name), "*") for name, table in tables.items())
     no_cells = empty_frame(spark, f"target_table string, {schema_of(CELL_COLUMNS)}")
     return reduce(DataFrame.union, scans, no_cells)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.jobs.inputs import FEEDS, QUEUE, deliveries, feed_mutations, queue_messages
+from cellmill.operators.joins import lookup_join
 from cellmill.operators.mapping import map_columns, positional_mapper, strip_labels, to_cells
 from cellmill.operators.records import cut_records, split_fields
 from cellmill.operators.validation import keep_valid
@@ -21,7 +22,7 @@ def read_records_with_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     record_sep = F.coalesce("record_sep", F.lit(ReadOptions.record_sep)).alias("record_sep")
     feeds = read_dataset(spark, data_dir, "feeds").select("feed", record_sep)
     files = spread(read_dataset(spark, data_dir, "drop_files"), "file_id")
-    readable = files.join(feeds.where("record_sep <> ''"), "feed")
+    readable = lookup_join(files, feeds.where("record_sep <> ''"), "feed", "file_id")
     records = cut_records(readable, F.col("record_sep"), offsets=True)
     return records.select("file_id", "record_no", "start_offset", "end_offset", "record")
 

@@ -13,7 +13,7 @@ from cellmill.operators.validation import classify
 from cellmill.plans.feeds import feed_files
 from cellmill.runtime.workspace import new_folder, scratch_folder
 from cellmill.sources.datasets import read_dataset
-from cellmill.sources.files import watch_records
+from cellmill.sources.files import few_listing_tasks, watch_records
 from cellmill.sources.frames import from_source
 from cellmill.sources.landing import land_files
 from cellmill.streaming.backfill import arrival_waves, backfill, drain
@@ -31,7 +31,8 @@ def stream_import_folder(spark: SparkSession, data_dir: str) -> DataFrame:
         writer = stream_import(watch_records(spark, inbox, options), options, table, progress)
         for wave in arrival_waves(files, "arrived_at"):
             land_files(feed_files(wave, "tagged"), inbox)
-            drain(writer)
+            with few_listing_tasks(spark):
+                drain(writer)
     return table.scan()
 
 

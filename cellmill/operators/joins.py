@@ -10,7 +10,7 @@ from cellmill.runtime.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-# What a broadcast hash table needs for each key besides the key's own bytes.
+# What a broadcast hash table needs for each row besides the row's own bytes.
 _ENTRY_BYTES = 64
 
 
@@ -26,14 +26,28 @@ def salted_join(many: DataFrame, few: DataFrame, key: str, salt_by: str, how: st
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a frame of flat columns, and tell whether every executor can hold a copy of it."""
+    sizes = [
+        F.coalesce(byte_size(name), F.lit(0)) if kind in ("string", "binary") else F.lit(8)
+        for name, kind in frame.dtypes
+    ]
+    size = frame.agg(F.sum(sum(sizes, F.lit(_ENTRY_BYTES)))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def lookup_join(many: DataFrame, few: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """An inner join that broadcasts ``few`` if it measures small enough, and is salted if not."""
+    if fits_broadcast(few):
+        return many.join(F.broadcast(few), key)
+    return salted_join(many, few, key, salt_by, "inner")
+
+
 def narrow_to_keys(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop cells whose ``row_key`` isn't among ``keys``, if that can be done without a shuffle.
 
-    The keys are measured, and broadcast only if they are small. Otherwise all cells are returned,
-    and the caller's own join, after it has aggregated them, does the work.
+    When the keys are too many to broadcast, all cells are returned. The caller's own join then
+    does the work, after it has aggregated them.
     """
     keys = keys.select("row_key")
-    size = keys.agg(F.sum(byte_size("row_key") + _ENTRY_BYTES)).first()[0] or 0
-    if size > MAX_BROADCAST_BYTES:
-        return cells
-    return cells.join(F.broadcast(keys), "row_key", "left_semi")
+    return cells.join(F.broadcast(keys), "row_key", "left_semi") if fits_broadcast(keys) else cells

@@ -66,21 +66,27 @@ class Slices:
         """Choose the cuts. Any frame with about the right distribution will do: use a cheap one."""
         columns = [*group, *order]
         parts = min(_SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession), _MAX_SLICES)
+        key_type = frame.select(columns).schema
+
+        def parsed(text: Column) -> Column:
+            return F.sort_array(F.from_json(text, ArrayType(key_type)))
 
         def group_hash(key: Column) -> Column:
             return F.xxhash64(F.lit(0), *(key[name] for name in group))
 
         cuts_json, hashes = (
             sample_quantiles(frame, columns, parts, parts * _SAMPLE_PER_SLICE)
-            .select(F.to_json("quantiles"), F.transform("quantiles", group_hash))
+            .select(F.to_json("quantiles").alias("cuts"))
+            .select("cuts", F.transform(parsed(F.col("cuts")), group_hash))
             .first()
         )
         if cuts_json is None:
             return cls(tuple(group), tuple(order), F.lit(0), F.lit(False))
-        cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(frame.select(columns).schema)))
-        hashed = ", ".join(["0", *(f"`{name}`" for name in group)])
-        is_divided = F.expr(f"xxhash64({hashed}) IN ({', '.join(f'{h}L' for h in set(hashes))})")
-        number = count_not_above(cuts, parts - 1, F.struct(*columns))
+        number = count_not_above(parsed(F.lit(cuts_json)), parts - 1, F.struct(*columns))
+        # As SQL text, thousands of hashes reach the JVM in one call rather than one each.
+        typed = (f"CAST(`{name}` AS {key_type[name].dataType.simpleString()})" for name in group)
+        listed = ", ".join(f"{value}L" for value in set(hashes))
+        is_divided = F.expr(f"xxhash64({', '.join(['0', *typed])}) IN ({listed})")
         return cls(tuple(group), tuple(order), number, is_divided)
 
 

@@ -13,6 +13,7 @@ from cellmill.model import CELL_KEY
 from cellmill.operators.joins import salted_join
 from cellmill.operators.reads import cells_per_row
 from cellmill.operators.versions import latest_cells
+from cellmill.runtime.workspace import checkpoint
 
 _STAMP_BYTES = 8
 _PADDING = " \t\r\n"
@@ -87,7 +88,8 @@ def clean_key(row_key: Column) -> Column:
 
 def key_variants(writes: DataFrame) -> DataFrame:
     """The row keys that share their ``clean_key`` with another key."""
-    keys = cells_per_row(writes).withColumn("clean_key", clean_key(F.col("row_key")))
+    # Without the checkpoint, the join's null test would take the cleaning down to every write.
+    keys = checkpoint(cells_per_row(writes).withColumn("clean_key", clean_key(F.col("row_key"))))
     shared = (
         keys.groupBy("clean_key")
         .agg(F.count("*").alias("variant_count"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.model import CELL_COLUMNS, CELL_KEY, ColumnName
-from cellmill.operators.joins import narrow_to_keys, salted_join
+from cellmill.operators.joins import fits_broadcast, narrow_to_keys, salted_join
 from cellmill.operators.ordering import Slices, number_rows, running
 from cellmill.operators.versions import aggregate_by, latest_cells, versions, winner
 
@@ -55,6 +55,14 @@ def to_wide(writes: DataFrame, columns: Sequence[str], *extra: Column) -> DataFr
     return aggregate_by(writes, ["row_key"], *values, *extra)
 
 
+def cells_of_rows(writes: DataFrame, keys: DataFrame) -> DataFrame:
+    """All current cells of the rows whose ``row_key`` is among ``keys``."""
+    keys = keys.select("row_key")
+    if fits_broadcast(keys):
+        return latest_cells(writes.join(F.broadcast(keys), "row_key", "left_semi"))
+    return salted_join(latest_cells(writes), keys.distinct(), "row_key", "qualifier", "inner")
+
+
 def get_rows(writes: DataFrame, requests: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Answer each ``request_id`` and ``row_key`` with the named columns' current values.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cellmill.model import CELL_KEY, PRECEDENCE, VERSION_KEY, Family
 from cellmill.operators.ordering import SLICE, Slices, number_rows
+from cellmill.runtime.workspace import checkpoint
 
 _DAY_MILLIS = 86_400_000
 
@@ -117,19 +118,20 @@ def retained_versions(writes: DataFrame, families: Iterable[Family], now: int) -
         most = max(most, family.max_versions)
         if family.ttl_days is not None:
             alive &= ~member | (F.col("ts") >= now - family.ttl_days * _DAY_MILLIS)
-    return newest_versions(writes.where(alive), most).where(F.col("version_no") <= limit)
+    kept = newest_versions(versions(writes.where(alive)), most)
+    return kept.where(F.col("version_no") <= limit)
 
 
-def newest_versions(writes: DataFrame, most: int) -> DataFrame:
-    """Up to ``most`` versions of each cell, with ``version_no`` counting from the newest."""
-    threshold = writes.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+def newest_versions(settled: DataFrame, most: int) -> DataFrame:
+    """Of distinct versions, each cell's newest ``most``, with ``version_no`` counting from 1."""
+    threshold = settled.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     if most <= int(threshold):
         # Up to this threshold Spark applies the limit in every task before the shuffle.
         newest_first = Window.partitionBy(F.hash(*CELL_KEY), *CELL_KEY).orderBy(F.desc("ts"))
-        numbered = versions(writes).withColumn("version_no", F.row_number().over(newest_first))
+        numbered = settled.withColumn("version_no", F.row_number().over(newest_first))
     else:
-        age = {"_age": F.bitwise_not("ts")}
-        slices = Slices.sample(writes.withColumns(age), CELL_KEY, ["_age"])
-        numbered = number_rows(versions(writes).withColumns(age), slices, "version_no").drop("_age")
+        aged = checkpoint(settled.withColumn("_age", F.bitwise_not("ts")))
+        slices = Slices.sample(aged, CELL_KEY, ["_age"])
+        numbered = number_rows(aged, slices, "version_no").drop("_age")
     kept = numbered.where(F.col("version_no") <= most)
     return kept.withColumn("version_no", F.col("version_no").cast("int"))

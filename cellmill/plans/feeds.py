@@ -134,8 +134,11 @@ def check_feeds(
 def classify_deliveries(
     deliveries: DataFrame, layouts: DataFrame, offsets: bool = False
 ) -> DataFrame:
-    """The records of all feeds in one pass, each cut and checked under its own feed's layout."""
-    files = spread(deliveries, "file_id").join(layouts, "feed")
+    """The records of all feeds in one pass, each cut and checked under its own feed's layout.
+
+    ``layouts`` comes from ``feed_layouts``, and so is of bounded size.
+    """
+    files = spread(deliveries, "file_id").join(F.broadcast(layouts), "feed")
     records = split_fields(cut_records(files, F.col("record_sep"), offsets), F.col("field_sep"))
     reason = bad_record_reason(F.col("fields"), F.col("expected_fields"), F.col("key_position"))
     return records.withColumn("reason", reason)
@@ -186,5 +189,5 @@ def import_feeds(
         futures = [pool.submit(in_thread(import_feed), feed) for feed in feeds]
         outcomes = [future.result() for future in futures]
     for outcome in outcomes:
-        log.info("%s", outcome)
+        log.log(logging.INFO if outcome.report else logging.WARNING, "%s", outcome)
     return outcomes

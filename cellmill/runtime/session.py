@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -30,6 +31,17 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    original = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, original)
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at a time."""
     return spark.sparkContext.defaultParallelism
@@ -82,6 +94,6 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def settings_frame(spark: SparkSession, rows: Iterable[tuple], schema: pa.Schema) -> DataFrame:
-    """A frame of a few given rows. Its size is known, so joins with it need no shuffle."""
+    """A frame of a few given rows, which become part of the plan and need no task to be read."""
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return spark.createDataFrame(table)

@@ -27,19 +27,19 @@ _SEARCH_BYTES = 2**16
 
 
 def read_in_ranges(files: DataFrame, record_sep: str, range_bytes: int, tasks: int) -> DataFrame:
-    """Read the files with the given ``source`` and ``file_size`` as chunks of whole records.
+    """Read the files with the given ``file_path`` and ``file_size`` as chunks of whole records.
 
     A chunk has ``content`` and ``bytes_before``, and its file's other columns. Only the list of
     ranges is shuffled; each byte is read by the task that goes on to parse it.
     """
     separator = record_sep.encode()
-    kept = files.drop("file_size").schema
+    kept = files.drop("file_path", "file_size").schema
     names = kept.names
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, item in enumerate(batch.to_pylist()):
-                file_system, path = task_file_system(item["source"])
+                file_system, path = task_file_system(item["file_path"])
                 about = batch.slice(index, 1).select(names)
                 with file_system.open_input_file(path) as file:
                     for offset, data in range_chunks(file, item["start"], range_bytes, separator):

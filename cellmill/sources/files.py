@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.options import ReadOptions
-from cellmill.runtime.session import core_count, estimated_bytes, file_count, tasks_for
+from cellmill.runtime.session import (
+    core_count,
+    estimated_bytes,
+    file_count,
+    session_setting,
+    tasks_for,
+)
 from cellmill.sources.byte_ranges import read_in_ranges
 from cellmill.sources.frames import from_contents
 
@@ -27,9 +34,9 @@ def read_records(
 ) -> DataFrame:
     """Cut a file, a glob or a folder with its subfolders into records, in parallel.
 
-    Each record has its file's path as ``source`` and its place in the file as ``position``.
-    ``only`` is a test of that path; files that fail it aren't opened. As everywhere in Spark,
-    files whose names begin with ``_`` or ``.`` are passed over.
+    Each record has its place in its file as ``position``, and the file's path as ``source``, or
+    just its name if files are numbered. ``only`` is a test of the path; files that fail it aren't
+    opened. As everywhere in Spark, files whose names begin with ``_`` or ``.`` are passed over.
     """
     exact = options.reader == "exact"
     scan = _scan_files(spark, path) if exact else _scan_text(spark, path, options)
@@ -46,8 +53,7 @@ def read_records(
     chunks = _whole_files(scan, options)
     if regroup:
         chunks = chunks.repartition(tasks, "source")
-    if total_bytes > options.chunk_bytes:
-        chunks = _with_large_files(chunks, scan, options, tasks)
+    chunks = _with_large_files(chunks, scan, options, tasks)
     return from_contents(chunks, options.record_sep, options.binary)
 
 
@@ -66,6 +72,12 @@ def watch_records(spark: SparkSession, folder: str, options: ReadOptions) -> Dat
     return from_contents(chunks, options.record_sep, options.binary)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a stream looks its new files up with one task per core, not one per file."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_setting(spark, setting, core_count(spark))
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``source`` of every non-empty file that ``read_records`` would read."""
     return _scan_files(spark, path).select(F.col("_metadata.file_path").alias("source"))
@@ -82,7 +94,8 @@ def _scan_text(spark: SparkSession, path: str, options: ReadOptions) -> DataFram
 
 def _file_columns(options: ReadOptions) -> list[Column]:
     patterns = {"source_id": options.id_pattern, "ts": options.ts_pattern}
-    return [F.col("_metadata.file_path").alias("source")] + [
+    source = "_metadata.file_name" if options.id_pattern else "_metadata.file_path"
+    return [F.col(source).alias("source")] + [
         F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("bigint").alias(name)
         for name, pattern in patterns.items()
         if pattern
@@ -99,7 +112,8 @@ def _with_large_files(
     chunks: DataFrame, files: DataFrame, options: ReadOptions, tasks: int
 ) -> DataFrame:
     size = F.col("_metadata.file_size")
-    large = files.where(size > options.chunk_bytes).select(*_file_columns(options), size)
+    listed = *_file_columns(options), "_metadata.file_path", size
+    large = files.where(size > options.chunk_bytes).select(*listed)
     if not files.isStreaming and large.isEmpty():
         return chunks
     return chunks.unionByName(read_in_ranges(large, options.record_sep, options.chunk_bytes, tasks))

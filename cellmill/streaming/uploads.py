@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cellmill.operators.joins import lookup_join
 from cellmill.operators.records import PROGRESS_COLUMNS, cut_records
 from cellmill.runtime.session import empty_frame
 from cellmill.runtime.workspace import checkpoint
@@ -53,7 +54,8 @@ class UploadCutter:
         blocks = held.unionByName(arrived, allowMissingColumns=True)
         sizes = Observation()
         measured = blocks.observe(sizes, blocks_per_segment(self._spark).alias("segment_blocks"))
-        blocks = blocks.join(checkpoint(_usable_ranges(measured, held)), "source_id")
+        ranges = checkpoint(_usable_ranges(measured, held))
+        blocks = lookup_join(blocks, ranges, "source_id", "block_no")
         usable = blocks.where(f"{_IS_CURSOR} OR (block_no >= first AND block_no < gap)")
         early = blocks.where("block_no > gap").select(held.columns)
 

@@ -7,6 +7,10 @@ written last to show that the folder is complete.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from cellmill.functions.text import byte_size, is_binary
 from cellmill.model import CELL_COLUMNS, schema_of
 from cellmill.operators.regions import Regions
 from cellmill.operators.versions import versions
+from cellmill.runtime.session import empty_frame
 from cellmill.runtime.storage import exists, publish_json, read_json
 from cellmill.tables.table import REJECT_COLUMNS, CellTable, Load
 
@@ -22,6 +27,7 @@ MAX_CELLS_PER_FILE = 5_000_000
 
 _DESCRIPTION = "_bulk.json"
 _REJECTS = "_quarantine/rejects"
+_FILE = ["family", "region", "file"]
 
 
 def write_bulk(
@@ -84,16 +90,19 @@ class BulkOutput:
 
     def rejects(self) -> DataFrame:
         """The records that the import behind this output skipped."""
-        reader = self.spark.read.schema(schema_of(REJECT_COLUMNS, self.binary))
-        return reader.parquet(f"{self.path}/{_REJECTS}")
+        folder, schema = f"{self.path}/{_REJECTS}", schema_of(REJECT_COLUMNS, self.binary)
+        if not exists(self.spark, folder):
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(folder)
 
     def numbered_cells(self) -> DataFrame:
         """The versions with their ``pos`` in their family and region, as the files have them."""
         cells = self.cells()
+        first = F.min(F.when(F.col("index") == 0, _sort_key()))
+        files = cells.groupBy(_FILE).agg(F.count("*").alias("size"), first.alias("first"))
         in_region = Window.partitionBy("family", "region").orderBy("first")
         before = F.sum("size").over(in_region) - F.col("size")
-        files = _file_extents(cells).select("family", "region", "file", before.alias("before"))
-        return cells.join(files, ["family", "region", "file"]).select(
+        return cells.join(files.select(*_FILE, before.alias("before")), _FILE).select(
             "family",
             self.regions.start_of(F.col("region")).alias("region_start"),
             (F.col("before") + F.col("index") + 1).alias("pos"),
@@ -102,22 +111,29 @@ class BulkOutput:
 
     def verify(self) -> None:
         """Raise ``IntegrityError`` if a file is unsorted, overlaps another or leaves its region."""
-        in_file = Window.partitionBy("family", "region", "file").orderBy("index")
-        in_region = Window.partitionBy("family", "region").orderBy("first")
-        descends = F.lag(_sort_key()).over(in_file) >= _sort_key()
-        files = _file_extents(
-            self.cells().withColumn("descends", descends), F.max("descends").alias("unsorted")
+        keys = self.cells().drop("value")
+        in_file = Window.partitionBy(_FILE).orderBy("index")
+        files = (
+            keys.mapInArrow(_ends_of_sorted_runs, keys.schema)
+            .withColumn("descends", F.lag(_sort_key()).over(in_file) >= _sort_key())
+            .groupBy(_FILE)
+            .agg(
+                F.max("descends").alias("unsorted"),
+                F.min(_sort_key()).alias("first"),
+                F.max(_sort_key()).alias("last"),
+            )
         )
-        first_region, last_region = (
-            self.regions.number_of(F.col(end).row_key) for end in ("first", "last")
+        begins_outside, ends_outside = (
+            self.regions.number_of(F.col(end).row_key) != F.col("region")
+            for end in ("first", "last")
         )
+        in_region = Window.partitionBy("family", "region").orderBy("first")
         fault = (
             F.when(F.col("unsorted"), "is out of key order")
-            .when(first_region != F.col("region"), "crosses a region boundary")
-            .when(last_region != F.col("region"), "crosses a region boundary")
+            .when(begins_outside | ends_outside, "crosses a region boundary")
             .when(F.lag("last").over(in_region) >= F.col("first"), "overlaps another file")
         )
-        faulty = files.select("family", "region", "file", fault.alias("fault")).dropna().first()
+        faulty = files.select(*_FILE, fault.alias("fault")).dropna(subset="fault").first()
         if faulty is not None:
             family, region, file, what = faulty
             raise IntegrityError(f"{self.path}: family {family!r}, region {region}: {file} {what}")
@@ -160,10 +176,18 @@ def _sort_key() -> Column:
     return F.struct("row_key", "qualifier", F.bitwise_not("ts").alias("age"))
 
 
-def _file_extents(cells: DataFrame, *extra: Column) -> DataFrame:
-    return cells.groupBy("family", "region", "file").agg(
-        F.count("*").alias("size"),
-        F.min(_sort_key()).alias("first"),
-        F.max(_sort_key()).alias("last"),
-        *extra,
-    )
+def _ends_of_sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the rows that are in order with both their neighbours, so that they aren't shuffled."""
+    for batch in batches:
+        if batch.num_rows < 3:
+            yield batch
+            continue
+        earlier, later = batch[:-1], batch[1:]
+        in_order = pc.greater(earlier["ts"], later["ts"])
+        for name in ("qualifier", "row_key"):
+            left, right = earlier[name], later[name]
+            in_order = pc.if_else(pc.equal(left, right), in_order, pc.less(left, right))
+        for name in _FILE:
+            in_order = pc.and_(in_order, pc.equal(earlier[name], later[name]))
+        at_break = pc.invert(pc.and_(in_order[:-1], in_order[1:]))
+        yield batch.filter(pa.concat_arrays([pa.array([True]), at_break, pa.array([True])]))

@@ -79,7 +79,8 @@ def create_table(
     for family in families:
         family = Family(family) if isinstance(family, str) else family
         declared.setdefault(family.name, asdict(family))
-    journal.append({"create": {"families": list(declared.values()), "binary": binary}})
+    definition = {"id": uuid.uuid4().hex, "families": list(declared.values()), "binary": binary}
+    journal.append({"create": definition})
     return CellTable(spark, path)
 
 
@@ -114,7 +115,11 @@ class CellTable:
         self.spark = spark
         self.path = qualified(spark, path)
         self._journal = Journal(spark, self.path)
-        definition = self._entries()[0]["create"]
+        entries = _since_creation(self._journal)
+        if not entries:
+            raise TableError(f"there is no table at {self.path}")
+        definition = entries[0]["create"]
+        self._id = definition["id"]
         self.families = {item["name"]: Family(**item) for item in definition["families"]}
         self.binary: bool = definition["binary"]
 
@@ -249,8 +254,8 @@ class CellTable:
 
     def _entries(self) -> list[dict]:
         entries = _since_creation(self._journal)
-        if not entries:
-            raise TableError(f"there is no table at {self.path}")
+        if not entries or entries[0]["create"]["id"] != self._id:
+            raise TableError(f"the table at {self.path} has been dropped")
         return entries
 
     def _conform(self, rows: DataFrame, load_id: int) -> DataFrame:

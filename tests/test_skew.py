@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellmill.operators import joins
 from cellmill.operators.audits import sample_groups
 from cellmill.operators.ordering import Slices, running
-from cellmill.operators.versions import latest_cells, newest_versions
+from cellmill.operators.versions import latest_cells, newest_versions, versions
 from tests.helpers import CELLS, frame, in_order, physical_plan, rows_of
 
 EVENTS = "key string, time int, amount int"
@@ -78,7 +78,7 @@ def test_keys_are_broadcast_only_while_they_are_small(spark, monkeypatch):
 @pytest.mark.parametrize("most", [3, 1500])
 def test_newest_versions_below_and_above_sparks_limit_threshold(spark, most):
     writes = frame(spark, [("k", "f", "q", ts // 2, str(ts)) for ts in range(-2000, 2000)], CELLS)
-    found = rows_of(newest_versions(writes, most), "version_no", "ts")
+    found = rows_of(newest_versions(versions(writes), most), "version_no", "ts")
     assert found == [(number, 1000 - number) for number in range(1, most + 1)]
 
 

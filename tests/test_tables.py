@@ -53,8 +53,10 @@ def test_a_dropped_table_is_gone_but_no_file_is_deleted(spark, table):
         create_table(spark, table.path, ["g"])
     assert drop_table(spark, table.path) and not drop_table(spark, table.path)
     with pytest.raises(TableError, match="no table"):
-        table.scan()
+        CellTable(spark, table.path)
     again = create_table(spark, table.path, ["g"])
+    with pytest.raises(TableError, match="dropped"):
+        table.scan()
     assert (list(again.families), again.scan().count()) == (["g"], 0)
     (retired,) = again.retired_folders()
     assert list(Path(retired.removeprefix("file:")).rglob("*.parquet"))
