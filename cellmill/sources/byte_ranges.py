@@ -6,8 +6,6 @@ source gets this wrong and invents records. But an occurrence that no earlier oc
 is a separator whatever came before it. So each byte range is moved forward to the end of the next
 such *certain* separator, at both ends. Neighbouring ranges then meet exactly, between two records,
 without knowing of each other.
-
-Python only fetches the bytes, a few megabytes to a row. Spark cuts them into records.
 """
 
 from __future__ import annotations
@@ -15,7 +13,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,13 +24,14 @@ from cellmill.functions.text import overlap_shifts
 from cellmill.runtime.storage import task_file_system
 
 _SEARCH_BYTES = 2**16
+_CHUNK = "records array<struct<record: binary, position: bigint>>"
 
 
 def read_in_ranges(files: DataFrame, record_sep: str, range_bytes: int, tasks: int) -> DataFrame:
-    """Read the files with the given ``file_path`` and ``file_size`` as chunks of whole records.
+    """Cut the files with the given ``file_path`` and ``file_size`` into records.
 
-    A chunk has ``content`` and ``bytes_before``, and its file's other columns. Only the list of
-    ranges is shuffled; each byte is read by the task that goes on to parse it.
+    Each binary ``record`` has its end offset as ``position``, and its file's other columns. Only
+    the list of ranges is shuffled; each byte is read by the task that goes on to parse it.
     """
     separator = record_sep.encode()
     kept = files.drop("file_path", "file_size").schema
@@ -43,13 +44,22 @@ def read_in_ranges(files: DataFrame, record_sep: str, range_bytes: int, tasks: i
                 about = batch.slice(index, 1).select(names)
                 with file_system.open_input_file(path) as file:
                     for offset, data in range_chunks(file, item["start"], range_bytes, separator):
-                        chunk = about.append_column("bytes_before", pa.array([offset], pa.int64()))
-                        yield chunk.append_column("content", pa.array([data], pa.binary()))
+                        yield about.append_column("records", _cut_chunk(data, offset, separator))
 
     starts = F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(range_bytes))
     ranges = files.withColumn("start", F.explode(starts)).repartition(tasks)
-    schema = StructType(list(kept)).add("bytes_before", "long").add("content", "binary")
-    return ranges.mapInArrow(read, schema)
+    chunks = ranges.mapInArrow(read, StructType([*kept, *StructType.fromDDL(_CHUNK)]))
+    return chunks.select(*names, F.inline("records"))
+
+
+def _cut_chunk(data: bytes, offset: int, separator: bytes) -> pa.ListArray:
+    """A chunk's records and their end offsets, as a single list."""
+    pieces = pc.split_pattern(pa.array([data], pa.binary()), separator).flatten()
+    records = pieces if pieces[-1].as_py() else pieces[:-1]
+    ends = np.cumsum(pc.binary_length(records).to_numpy() + len(separator), dtype=np.int64)
+    positions = pa.array(offset + np.minimum(ends, len(data)))
+    rows = pa.StructArray.from_arrays([records, positions], ["record", "position"])
+    return pa.ListArray.from_arrays([0, len(rows)], rows)
 
 
 def range_chunks(

@@ -50,11 +50,10 @@ def read_records(
     if not exact:
         records = _text_records(scan, options)
         return records.repartition(tasks, "source", "position") if regroup else records
-    chunks = _whole_files(scan, options)
+    small = _small_files(scan, options)
     if regroup:
-        chunks = chunks.repartition(tasks, "source")
-    chunks = _with_large_files(chunks, scan, options, tasks)
-    return from_contents(chunks, options.record_sep, options.binary)
+        small = small.repartition(tasks, "source")
+    return _exact_records(small, _large_files(scan, options), options, tasks)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -68,8 +67,8 @@ def watch_records(spark: SparkSession, folder: str, options: ReadOptions) -> Dat
         raise ValueError("a watched folder is read with the exact reader")
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.load(folder, recursiveFileLookup=True)
-    chunks = _with_large_files(_whole_files(files, options), files, options, core_count(spark))
-    return from_contents(chunks, options.record_sep, options.binary)
+    small, large = _small_files(files, options), _large_files(files, options)
+    return _exact_records(small, large, options, core_count(spark))
 
 
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
@@ -102,21 +101,29 @@ def _file_columns(options: ReadOptions) -> list[Column]:
     ]
 
 
-def _whole_files(files: DataFrame, options: ReadOptions) -> DataFrame:
-    """The files that are small enough to be read in one piece. The listing alone tells which."""
+def _small_files(files: DataFrame, options: ReadOptions) -> DataFrame:
+    """The content of the files that can be read in one piece. The listing alone tells which."""
     small = files.where(F.col("_metadata.file_size") <= options.chunk_bytes)
-    return small.select(*_file_columns(options), "content", F.lit(0).alias("bytes_before"))
+    return small.select(*_file_columns(options), _typed("content", options).alias("content"))
 
 
-def _with_large_files(
-    chunks: DataFrame, files: DataFrame, options: ReadOptions, tasks: int
+def _large_files(files: DataFrame, options: ReadOptions) -> DataFrame:
+    large = files.where(F.col("_metadata.file_size") > options.chunk_bytes)
+    return large.select(*_file_columns(options), "_metadata.file_path", "_metadata.file_size")
+
+
+def _exact_records(
+    small: DataFrame, large: DataFrame, options: ReadOptions, tasks: int
 ) -> DataFrame:
-    size = F.col("_metadata.file_size")
-    listed = *_file_columns(options), "_metadata.file_path", size
-    large = files.where(size > options.chunk_bytes).select(*listed)
-    if not files.isStreaming and large.isEmpty():
-        return chunks
-    return chunks.unionByName(read_in_ranges(large, options.record_sep, options.chunk_bytes, tasks))
+    records = from_contents(small, options.record_sep, options.binary)
+    if not large.isStreaming and large.isEmpty():
+        return records
+    ranged = read_in_ranges(large, options.record_sep, options.chunk_bytes, tasks)
+    return records.unionByName(ranged.withColumn("record", _typed("record", options)))
+
+
+def _typed(column: str, options: ReadOptions) -> Column:
+    return F.col(column).cast("binary" if options.binary else "string")
 
 
 def _text_records(lines: DataFrame, options: ReadOptions) -> DataFrame:
@@ -128,6 +135,6 @@ def _text_records(lines: DataFrame, options: ReadOptions) -> DataFrame:
     row_no = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
     return lines.select(
         *_file_columns(options),
-        F.col("value").cast("binary" if options.binary else "string").alias("record"),
+        _typed("value", options).alias("record"),
         (F.shiftleft(split_no, _ROW_BITS) + row_no).alias("position"),
     )
