@@ -49,6 +49,10 @@ REJECTED_RECORDS = f"""
     SELECT feed, file_id, end_offset, reason, record
     FROM ({CONFIGURED_RECORDS}) WHERE reason IS NOT NULL"""
 
+RECORD_VERDICTS = f"""
+    SELECT file_id, record_no, feed, coalesce(reason, 'ok') AS verdict, record
+    FROM ({CONFIGURED_RECORDS})"""
+
 DAILY_FIELD_COUNTS = f"""
     SELECT *, record_count / sum(record_count) OVER (PARTITION BY feed, arrival_day) AS share
     FROM (

@@ -12,6 +12,7 @@ CELL = "row_key, family, qualifier"
 CELLS = f"{CELL}, ts, value"
 IMPORT_ORDER = "ts DESC, source_id DESC, record_no DESC, pos DESC"
 STORED_ORDER = "ts DESC, load_id DESC, value DESC"
+WEIGHT = "strlen(row_key || family || qualifier || value) + 8"
 
 
 class Layout(NamedTuple):

@@ -1,8 +1,14 @@
-"""What the exact planning jobs return, in DuckDB's SQL."""
+"""What the planning jobs return, and the exact figures behind the estimates, in DuckDB's SQL."""
 
-from cellmill.jobs.inputs_sql import CURRENT_CELLS, QUEUE_RECORDS, REGION_START
-
-_WEIGHT = "strlen(row_key || family || qualifier || value) + 8"
+from cellmill.jobs.inputs_sql import (
+    CURRENT_CELLS,
+    LAYOUTS,
+    QUEUE_RECORDS,
+    REGION_START,
+    WEIGHT,
+    checked,
+    feed_records,
+)
 
 COLUMN_PROFILES = f"""
     SELECT family, qualifier, count(*) AS row_count,
@@ -16,7 +22,7 @@ LARGEST_ROWS = f"""
            stored_bytes, write_count, column_count,
            stored_bytes / sum(stored_bytes) OVER () AS share
     FROM (
-        SELECT row_key, CAST(sum({_WEIGHT}) AS BIGINT) AS stored_bytes, count(*) AS write_count,
+        SELECT row_key, CAST(sum({WEIGHT}) AS BIGINT) AS stored_bytes, count(*) AS write_count,
                count(DISTINCT (family, qualifier)) AS column_count
         FROM stored_cells GROUP BY row_key)
     QUALIFY place <= 100"""
@@ -52,7 +58,7 @@ EVEN_REGIONS = f"""
            max(row_key) AS last_key, count(*) AS row_count, CAST(sum(size) AS BIGINT) AS byte_count
     FROM (
         SELECT *, sum(size) OVER (ORDER BY row_key) AS reach, sum(size) OVER () AS total
-        FROM (SELECT row_key, sum({_WEIGHT}) AS size FROM ({CURRENT_CELLS}) GROUP BY row_key))
+        FROM (SELECT row_key, sum({WEIGHT}) AS size FROM ({CURRENT_CELLS}) GROUP BY row_key))
     GROUP BY region_no"""
 
 DAILY_REGION_LOAD = f"""
@@ -68,3 +74,18 @@ DAILY_REGION_LOAD = f"""
            count(DISTINCT row_key) AS key_count, count(row_key) / total AS share
     FROM grid LEFT JOIN placed USING (arrival_day, region_start)
     GROUP BY arrival_day, region_start, total"""
+
+FAMILY_COUNTS = """
+    SELECT family, count(*), count(DISTINCT row_key), count(DISTINCT qualifier),
+           count(DISTINCT (row_key, qualifier))
+    FROM stored_cells GROUP BY family"""
+
+FAMILY_VALUE_SIZES = "SELECT family, list_sort(list(strlen(value))) FROM stored_cells GROUP BY 1"
+
+CATALOG_KEYS = f"""
+    SELECT row_key FROM ({checked(feed_records("catalog"), LAYOUTS["catalog"])})
+    WHERE reason IS NULL"""
+
+QUEUE_KEYS = f"""
+    SELECT row_key FROM ({checked("FROM queue_records", LAYOUTS["queue"])})
+    WHERE record IS NOT NULL AND reason IS NULL"""

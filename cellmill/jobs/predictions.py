@@ -9,20 +9,32 @@ from cellmill.jobs.inputs import dump_records
 from cellmill.learning.file_feed import predict_feeds
 from cellmill.learning.layouts import propose_options
 from cellmill.learning.minor_edits import score_minor_edits
-from cellmill.plans.feeds import read_feeds
+from cellmill.operators.validation import import_stats
+from cellmill.plans.feeds import Feed, classify_deliveries, feed_layouts, read_feeds
 from cellmill.runtime.session import spread
 from cellmill.sources.datasets import read_dataset
 
 
 def learn_file_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the feed of files without a known one, and of held-out files to measure accuracy."""
-    known = [feed.name for feed in read_feeds(read_dataset(spark, data_dir, "feeds"))]
     files = _files_with_content(spark, data_dir)
-    is_example = F.col("feed").isin(known).eqNullSafe(True) & ~_held_out("file_id")
+    feeds = read_feeds(read_dataset(spark, data_dir, "feeds"))
+    is_example = _belongs_to(feeds) & ~_held_out("file_id")
     predicted = predict_feeds(files.where(is_example), files.where(~is_example))
     return predicted.select("file_id", F.col("feed").alias("given_feed"), "predicted_feed")
 
 
+def route_unnamed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a feed for each file without a known one, and count its bad records in a dry run."""
+    files = _files_with_content(spark, data_dir)
+    feeds = read_feeds(read_dataset(spark, data_dir, "feeds"))
+    examples = files.where(_belongs_to([feed for feed in feeds if feed.options]))
+    routed = predict_feeds(examples, files.where(~_belongs_to(feeds)))
+    renamed = routed.select("file_id", "content", F.col("predicted_feed").alias("feed"))
+    records = classify_deliveries(renamed, feed_layouts(spark, feeds))
+    return import_stats(records, "file_id", "feed").withColumnRenamed("feed", "suggested_feed")
+
+
 def learn_minor_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely an edit is minor where the dump doesn't say, and for held-out revisions."""
     return score_minor_edits(dump_records(spark, data_dir), _held_out("rev_id"))
@@ -33,6 +45,10 @@ def infer_import_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return propose_options(_files_with_content(spark, data_dir))
 
 
+def _belongs_to(feeds: list[Feed]) -> Column:
+    return F.col("feed").isin([feed.name for feed in feeds]).eqNullSafe(True)
+
+
 def _held_out(id_column: str) -> Column:
     """Every fifth labelled row is predicted rather than learnt from, to show a model's quality."""
     return F.col(id_column) % 5 == 0

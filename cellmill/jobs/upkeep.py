@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmill.jobs.inputs import FEEDS, stored_table
+from cellmill.jobs.inputs import FEEDS, library_regions, stored_table
 from cellmill.model import CELL_COLUMNS
 from cellmill.operators.audits import diff_tables, preview_undo
-from cellmill.operators.versions import newest_versions
+from cellmill.operators.profiles import load_history
+from cellmill.operators.regions import compare_region_digests
 from cellmill.plans.feeds import read_families
 from cellmill.plans.text_export import export_text, read_text_export
 from cellmill.runtime.session import spread
@@ -65,8 +66,12 @@ def table_compact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = read_families(read_dataset(spark, data_dir, "table_families")).get("library", {})
     table = stored_table(spark, data_dir, declared.values())
     compact_table(table, now=COMPACTION_TIME)
-    most = max((family.max_versions for family in table.families.values()), default=0)
-    return newest_versions(table.writes(), most).select(*CELL_COLUMNS, "version_no")
+    return table.writes(extra=["version_no"]).select(*CELL_COLUMNS, "version_no")
+
+
+def table_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the library's loads wrote and how much still shows, to time a compaction."""
+    return load_history(read_dataset(spark, data_dir, "stored_cells"))
 
 
 def undo_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +86,13 @@ def undo_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replica_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells in which the standby table differs from the library."""
-    source, replica = (
-        read_dataset(spark, data_dir, name).where(F.col("family") == REPLICATED_FAMILY)
-        for name in ("stored_cells", "replica_cells")
-    )
-    return diff_tables(source, replica).drop("family")
+    return diff_tables(*_source_and_standby(spark, data_dir)).drop("family")
+
+
+def replica_region_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions in which the standby is in step with the library, from one digest of each."""
+    source, standby = _source_and_standby(spark, data_dir)
+    return compare_region_digests(source, standby, library_regions(spark, data_dir))
 
 
 def replica_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +111,10 @@ def build_secondary_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a table that finds works and their titles by author, and scan it."""
     writes = read_dataset(spark, data_dir, "stored_cells")
     return build_index(writes, new_folder(spark, "table"), "m:authors", ";", "m:title").scan()
+
+
+def _source_and_standby(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [
+        read_dataset(spark, data_dir, name).where(F.col("family") == REPLICATED_FAMILY)
+        for name in ("stored_cells", "replica_cells")
+    ]

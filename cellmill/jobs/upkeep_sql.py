@@ -4,8 +4,10 @@ from cellmill.jobs.inputs_sql import (
     CELL,
     CELLS,
     CURRENT_CELLS,
+    REGION_START,
     STORED_ORDER,
     STORED_VERSIONS,
+    WEIGHT,
     first,
     upserted,
 )
@@ -41,6 +43,15 @@ RETAINED_VERSIONS = f"""
     QUALIFY version_no <= coalesce(max_versions, 3)
         AND (ttl_days IS NULL OR ts >= 1710460800000 - CAST(ttl_days AS BIGINT) * 86400000)"""
 
+LOAD_HISTORY = f"""
+    SELECT load_id, min(ts) AS min_ts, max(ts) AS max_ts, count(*) AS write_count,
+           CAST(sum({WEIGHT}) AS BIGINT) AS stored_bytes,
+           count(*) FILTER (place = 1) AS current_count,
+           CAST(sum(if(place = 1, {WEIGHT}, 0)) AS BIGINT) AS current_bytes
+    FROM (SELECT *, row_number() OVER (PARTITION BY {CELL} ORDER BY {STORED_ORDER}) AS place
+          FROM stored_cells)
+    GROUP BY load_id"""
+
 _LAST_LOAD = "(SELECT max(load_id) FROM stored_cells)"
 UNDONE_CELLS = f"""
     SELECT {CELL},
@@ -64,6 +75,13 @@ REPLICA_DIFFERENCES = f"""
     FULL JOIN (FROM ({_REPLICA_CELLS}) WHERE family = 'm') AS r USING (row_key, qualifier)
     WHERE s.ts IS DISTINCT FROM r.ts OR s.value <> r.value"""
 
+REGIONS_IN_STEP = f"""
+    SELECT {REGION_START} AS region_start, count(s.load_id) AS source_cells,
+           count(r.load_id) AS replica_cells,
+           least(source_cells, replica_cells) = count(*) AS in_step
+    FROM ({CURRENT_CELLS}) AS s FULL JOIN ({_REPLICA_CELLS}) AS r USING ({CELLS})
+    WHERE family = 'm' GROUP BY region_start"""
+
 _MISSED = "FROM stored_cells WHERE family = 'm' AND ts >= 1706745600000 AND ts < 1709769600000"
 CAUGHT_UP_REPLICA = f"""
     SELECT {CELLS}, is_new AS restored

@@ -42,6 +42,7 @@ def column_types(binary: bool = False) -> dict[str, str]:
         "source": "string",
         "position": "bigint",
         "cell_no": "int",
+        "version_no": "int",
         "record": content,
         "reason": "string",
     }

@@ -73,6 +73,22 @@ def heaviest_rows(writes: DataFrame, count: int) -> DataFrame:
     )
 
 
+def load_history(writes: DataFrame) -> DataFrame:
+    """Per load: its writes and their bytes, and how many of them are still current cells."""
+    written = writes.groupBy("load_id").agg(
+        F.min("ts").alias("min_ts"),
+        F.max("ts").alias("max_ts"),
+        F.count("*").alias("write_count"),
+        F.sum(cell_bytes()).alias("stored_bytes"),
+    )
+    current = (
+        latest_cells(writes)
+        .groupBy("load_id")
+        .agg(F.count("*").alias("current_count"), F.sum(cell_bytes()).alias("current_bytes"))
+    )
+    return written.join(current, "load_id", "left").fillna(0)
+
+
 def clean_key(row_key: Column) -> Column:
     """A key without padding or line breaks at its ends, in Unicode form NFC and in lower case."""
 

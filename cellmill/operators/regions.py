@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmill.functions.arrays import constant_array, count_not_above
+from cellmill.model import CELL_COLUMNS
 from cellmill.operators.ordering import Slices, running
 from cellmill.operators.profiles import cell_bytes
 from cellmill.operators.versions import latest_cells
@@ -62,6 +63,32 @@ def daily_write_load(writes: DataFrame, regions: Regions) -> DataFrame:
     )
 
 
+def region_digests(writes: DataFrame, regions: Regions) -> DataFrame:
+    """Per region, the number of current cells and a ``digest`` of them that ignores their order."""
+    region_start = regions.start_of(regions.number_of(F.col("row_key")))
+    digest = F.bit_xor(F.xxhash64(*CELL_COLUMNS))
+    return (
+        latest_cells(writes)
+        .groupBy(region_start.alias("region_start"))
+        .agg(F.count("*").alias("cell_count"), digest.alias("digest"))
+    )
+
+
+def compare_region_digests(source: DataFrame, replica: DataFrame, regions: Regions) -> DataFrame:
+    """Whether two tables are ``in_step`` in each region where either has cells.
+
+    No cell of one table meets a cell of the other, so each can be digested where it is kept, and
+    only the regions that differ need a full comparison.
+    """
+    ours = region_digests(source, regions).toDF("region_start", "source_cells", "ours")
+    theirs = region_digests(replica, regions).toDF("region_start", "replica_cells", "theirs")
+    return (
+        ours.join(theirs, "region_start", "full")
+        .selectExpr("region_start", "source_cells", "replica_cells", "ours <=> theirs AS in_step")
+        .fillna(0)
+    )
+
+
 def even_regions(writes: DataFrame, count: int) -> DataFrame:
     """Divide a table's keys into ``count`` ranges that hold about equally many current bytes.
 

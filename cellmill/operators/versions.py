@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmill.model import CELL_KEY, PRECEDENCE, VERSION_KEY, Family
+from cellmill.operators.joins import fits_broadcast
 from cellmill.operators.ordering import SLICE, Slices, number_rows
 from cellmill.runtime.workspace import checkpoint
 
@@ -47,6 +48,21 @@ def _winning_writes(writes: DataFrame, key: Sequence[str]) -> DataFrame:
     return aggregate_by(writes, key, best).select(*key, "_winner.*")
 
 
+def apply_writes(current: DataFrame, writes: DataFrame) -> DataFrame:
+    """The current cells after some more writes.
+
+    If the writes' keys measure small enough to broadcast, only the rows that they touch are
+    shuffled, however large the rest is.
+    """
+    keys = writes.select("row_key")
+    if not fits_broadcast(keys):
+        return latest_cells(current.unionByName(writes))
+    touched, untouched = (
+        current.join(F.broadcast(keys), "row_key", how) for how in ("left_semi", "left_anti")
+    )
+    return untouched.unionByName(latest_cells(touched.unionByName(writes)))
+
+
 def compare_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every cell of either frame of writes, with the current stamp and value on both sides."""
     both = old.withColumn("_new", F.lit(False)).unionByName(

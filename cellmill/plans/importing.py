@@ -22,7 +22,8 @@ from cellmill.operators.validation import keep_valid, raising_bad_records, rejec
 from cellmill.options import ImportOptions
 from cellmill.sources.files import read_records
 from cellmill.tables.bulk import write_bulk
-from cellmill.tables.table import CellTable, Load
+from cellmill.tables.loads import Load
+from cellmill.tables.table import CellTable
 
 log = logging.getLogger(__name__)
 

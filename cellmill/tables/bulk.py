@@ -21,7 +21,8 @@ from cellmill.operators.regions import Regions
 from cellmill.operators.versions import versions
 from cellmill.runtime.session import empty_frame
 from cellmill.runtime.storage import exists, publish_json, read_json
-from cellmill.tables.table import REJECT_COLUMNS, CellTable, Load
+from cellmill.tables.loads import Load
+from cellmill.tables.table import REJECT_COLUMNS, CellTable
 
 MAX_CELLS_PER_FILE = 5_000_000
 

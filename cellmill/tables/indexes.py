@@ -9,6 +9,7 @@ from cellmill.functions.text import split_on
 from cellmill.model import ColumnName
 from cellmill.operators.reads import in_columns
 from cellmill.operators.versions import aggregate_by, winner
+from cellmill.tables.loads import as_settled
 from cellmill.tables.table import CellTable, create_table
 
 INDEX_FAMILY = "i"
@@ -37,5 +38,5 @@ def build_index(writes: DataFrame, path: str, column: str, item_sep: str, shown:
         F.explode(F.array_distinct(F.array_remove(items, ""))).alias("item"),
     )
     index = create_table(writes.sparkSession, path, [INDEX_FAMILY])
-    index.append(entries.withColumnRenamed("item", "row_key"), key_order=True)
+    index.append(as_settled(entries.withColumnRenamed("item", "row_key")), key_order=True)
     return index

@@ -7,14 +7,15 @@ import time
 from pyspark.sql import functions as F
 
 from cellmill.operators.versions import retained_versions
-from cellmill.tables.table import CellTable, Load
+from cellmill.tables.loads import Load
+from cellmill.tables.table import CellTable
 
 
 def compact_table(table: CellTable, now: int | None = None) -> Load:
     """Replace all loads by the versions that retention keeps at ``now``, in key order.
 
-    Kept versions remember their load and origin, so later ties are settled as they would have
-    been without the compaction.
+    Afterwards a scan needs no shuffle, and a lookup skips all but a few files. Kept versions
+    remember their load and origin, so later ties are settled as they would have been before.
     """
     now = time.time_ns() // 1_000_000 if now is None else now
     loads = table.live_loads()

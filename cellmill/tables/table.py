@@ -1,8 +1,7 @@
-"""Wide-column tables, kept as Parquet.
+"""Wide-column tables, kept as folders of Parquet loads.
 
-Each load is a folder ``batch=<id>/part=cells/family=<name>`` of writes, with the records that it
-skipped beside them in ``part=rejects``. An upsert is a plain append, without a shuffle and without
-reading what is there. Readers settle which write wins.
+An upsert is a plain append, without a shuffle and without reading what is there. Readers settle
+which write wins, and compaction spares them that work.
 
 Nothing here deletes a file. Dropping a table or replacing loads only adds to the journal, so
 running readers are safe; ``CellTable.retired_folders`` lists what may be cleared away afterwards.
@@ -12,60 +11,24 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cellmill.errors import TableError
 from cellmill.model import CELL_COLUMNS, CELL_KEY, RECORD_ORIGIN, Family, column_types, schema_of
-from cellmill.operators.versions import latest_cells, versions
+from cellmill.operators.versions import apply_writes, latest_cells, versions
 from cellmill.runtime.session import empty_frame
 from cellmill.runtime.storage import qualified
 from cellmill.tables.journal import Journal
+from cellmill.tables.loads import Contents, Load, measure_writes, write_load
 
-_WRITE_COLUMNS = (*CELL_COLUMNS, "load_id")
-_OPTIONAL_COLUMNS = (*RECORD_ORIGIN, "cell_no")
 REJECT_COLUMNS = (*RECORD_ORIGIN, "ts", "reason", "record")
 
-
-@dataclass(frozen=True)
-class Load:
-    """The journal's note of one finished write to a table.
-
-    Attributes:
-        folder: Where the files are: within the table, or anywhere if ``attached``.
-        columns: The model columns that the files have.
-        first_load_id, load_id: The lowest and highest load id of its writes. They differ only for
-            writes that brought their own ids, as those of a compaction do.
-        run, step: Names given by the caller. All steps of a run share one load id, and a step
-            that has finished isn't written again.
-        replaces: The folders of cells or rejects that stopped counting with this load.
-    """
-
-    folder: str
-    columns: list[str]
-    first_load_id: int
-    load_id: int
-    cell_count: int
-    record_count: int = 0
-    bad_count: int = 0
-    attached: bool = False
-    run: str | None = None
-    step: str | None = None
-    replaces: list[str] = field(default_factory=list)
-
-    @property
-    def cells_folder(self) -> str:
-        """The folder of this load's writes."""
-        return self.folder if self.attached else f"{self.folder}/part=cells"
-
-    @property
-    def rejects_folder(self) -> str:
-        """The folder of this load's bad records."""
-        return f"{self.folder}/part=rejects"
+_WRITE_COLUMNS = (*CELL_COLUMNS, "load_id")
+_ORIGIN_COLUMNS = (*RECORD_ORIGIN, "cell_no")
 
 
 def create_table(
@@ -76,8 +39,8 @@ def create_table(
     if _since_creation(journal):
         raise TableError(f"there is a table at {path} already")
     declared = {}
-    for family in families:
-        family = Family(family) if isinstance(family, str) else family
+    for given in families:
+        family = Family(given) if isinstance(given, str) else given
         declared.setdefault(family.name, asdict(family))
     definition = {"id": uuid.uuid4().hex, "families": list(declared.values()), "binary": binary}
     journal.append({"create": definition})
@@ -100,11 +63,12 @@ def adopt_table(
 
     Families that occur in them are declared with default settings unless listed in ``families``.
     """
-    found = _measure(spark.read.schema(schema_of(_WRITE_COLUMNS)).parquet(writes_path))
-    table = create_table(spark, path, [*families, *sorted(found.pop("families"))])
-    if found["cell_count"]:
-        folder = qualified(spark, writes_path)
-        table.commit(Load(folder, list(_WRITE_COLUMNS), attached=True, **found))
+    folder = qualified(spark, writes_path)
+    writes = spark.read.schema(schema_of(_WRITE_COLUMNS)).parquet(folder)
+    found = measure_writes(writes.select(*_WRITE_COLUMNS))
+    table = create_table(spark, path, [*families, *sorted(found.families)])
+    if found.cell_count:
+        table.commit(Load(**asdict(found), folder=folder, attached=True))
     return table
 
 
@@ -123,20 +87,6 @@ class CellTable:
         self.families = {item["name"]: Family(**item) for item in definition["families"]}
         self.binary: bool = definition["binary"]
 
-    def writes(self, loads: Sequence[Load] | None = None) -> DataFrame:
-        """Every write in the table, or in some of its loads, old versions and repeats included."""
-        loads = self.live_loads() if loads is None else loads
-        own = [load for load in loads if not load.attached]
-        written = {name for load in self.loads() for name in load.columns}
-        optional = [name for name in _OPTIONAL_COLUMNS if name in written]
-        columns = [*_WRITE_COLUMNS, *optional]
-        frames = [self._read_attached(load) for load in loads if load.attached]
-        if own or not frames:
-            frames.append(self._read([load.cells_folder for load in own], columns))
-        writes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-        # A partition folder can't tell the empty name from null.
-        return writes.fillna("", ["family"]) if "" in self.families else writes
-
     def scan(self, *origin: str, ordered: bool = False, all_versions: bool = False) -> DataFrame:
         """The current cells, or all versions. Filters on key, family and qualifier reach the files.
 
@@ -144,57 +94,42 @@ class CellTable:
             origin: Further columns of each winning write, such as ``load_id`` or ``position``.
             ordered: Sort by key, family and qualifier.
         """
-        cells = (versions if all_versions else latest_cells)(self.writes())
-        cells = cells.to(StructType.fromDDL(schema_of([*CELL_COLUMNS, *origin], self.binary)))
+        loads = self.live_loads()
+        settled = [load for load in loads if load.is_settled]
+        if all_versions or not settled:
+            cells = (versions if all_versions else latest_cells)(self.writes(loads, origin))
+        else:
+            base = max(settled, key=lambda load: load.cell_count)
+            numbered = self.writes([base], [*origin, "version_no"])
+            cells = numbered.where("version_no = 1").drop("version_no")
+            if others := [load for load in loads if load is not base]:
+                cells = apply_writes(cells, self.writes(others, origin))
+        cells = cells.select(*CELL_COLUMNS, *origin)
         return cells.orderBy(*CELL_KEY, F.desc("ts")) if ordered else cells
 
+    def writes(self, loads: Sequence[Load] | None = None, extra: Sequence[str] = ()) -> DataFrame:
+        """Every write in the table, or in some of its loads, old versions and repeats included.
+
+        Writes come with their load id, with as much of their origin as any load has recorded, and
+        with any ``extra`` model columns. What a load lacks is null.
+        """
+        loads = self.live_loads() if loads is None else loads
+        recorded = {name for load in self.loads() for name in load.columns}
+        origin = (name for name in _ORIGIN_COLUMNS if name in recorded)
+        columns = list(dict.fromkeys([*_WRITE_COLUMNS, *origin, *extra]))
+        frames = [self._read_attached(load, columns) for load in loads if load.attached]
+        own = [load.cells_folder for load in loads if not load.attached]
+        if own or not frames:
+            frames.append(self._read(own, columns))
+        writes = reduce(DataFrame.union, frames)
+        # A partition folder can't tell the empty name from null.
+        return writes.fillna("", ["family"]) if "" in self.families else writes
+
     def rejects(self, loads: Sequence[Load] | None = None) -> DataFrame:
         """The quarantine: every skipped record with its origin, stamp, reason and load."""
         loads = self.quarantined_loads() if loads is None else loads
         return self._read([load.rejects_folder for load in loads], [*REJECT_COLUMNS, "load_id"])
 
-    def loads(self, run: str | None = None) -> list[Load]:
-        """All finished loads, or those of one run, oldest first and whether replaced or not."""
-        loads = [Load(**entry["load"]) for entry in self._entries()[1:]]
-        return [load for load in loads if run in (None, load.run)]
-
-    def live_loads(self) -> list[Load]:
-        """The loads whose cells make up the table."""
-        loads = self.loads()
-        gone = _replaced(loads)
-        return [load for load in loads if load.cell_count and load.cells_folder not in gone]
-
-    def quarantined_loads(self) -> list[Load]:
-        """The loads whose bad records make up the quarantine."""
-        loads = self.loads()
-        gone = _replaced(loads)
-        return [load for load in loads if load.bad_count and load.rejects_folder not in gone]
-
-    def retired_folders(self) -> list[str]:
-        """The folders under the table's path that no new reader will open."""
-        ever = [Load(**entry["load"]) for entry in self._journal.entries() if "load" in entry]
-        written = [load.cells_folder for load in ever if load.cell_count and not load.attached]
-        written += [load.rejects_folder for load in ever if load.bad_count]
-        used = {load.cells_folder for load in self.live_loads()}
-        used |= {load.rejects_folder for load in self.quarantined_loads()}
-        return [f"{self.path}/{folder}" for folder in written if folder not in used]
-
-    def next_load_id(self, run: str | None = None) -> int:
-        """The load id that a run has already, or else one above all that the table has had."""
-        if run is not None and (earlier := self.loads(run)):
-            return earlier[0].load_id
-        return max((load.load_id for load in self.loads()), default=0) + 1
-
-    def finished(self, run: str | None, step: str | None = None) -> Load | None:
-        """The load that a step of a run has left, if it has finished."""
-        steps = self.loads(run) if run is not None else []
-        return next((load for load in steps if load.step == step), None)
-
-    def require_families(self, names: Iterable[str]) -> None:
-        """Raise ``TableError`` unless all these families are declared."""
-        if missing := sorted(set(names) - set(self.families)):
-            raise TableError(f"families {missing} aren't declared in {self.path}")
-
     def append(
         self,
         rows: DataFrame,
@@ -207,30 +142,16 @@ class CellTable:
         """Add cells as one load, which becomes visible whole or not at all.
 
         Rows that have a ``reason`` go to the quarantine. Rows that bring a ``load_id`` keep it.
-        With ``key_order`` the files hold disjoint ranges of keys, at the price of a shuffle.
+        With ``key_order`` the files hold disjoint ranges of keys, at the price of a shuffle. The
+        other keywords are described at ``Load``.
         """
         if done := self.finished(run, step):
             return done
         load_id = self.next_load_id(run)
-        rows = self._conform(rows, load_id)
-        columns = rows.columns
-        is_cell = F.isnull("reason") if "reason" in columns else F.lit(True)
-        rows = rows.withColumn("part", F.when(is_cell, "cells").otherwise("rejects"))
-        counts = Observation()
-        if key_order:
-            order = ["family", "row_key", "qualifier", F.desc("ts")]
-            rows = self._counted(rows.repartitionByRange(*order), counts)
-            rows = rows.sortWithinPartitions("part", *order)
-        else:
-            rows = self._counted(rows, counts)
+        columns = [name for name in column_types() if name in (*rows.columns, "load_id")]
         folder = f"batch={uuid.uuid4().hex}"
-        rows.write.partitionBy("part", "family").parquet(f"{self.path}/{folder}")
-
-        found = {name: load_id if value is None else value for name, value in counts.get.items()}
-        self.require_families(found.pop("families"))
-        if nulls := found.pop("incomplete"):
-            raise TableError(f"{nulls} cells have a null in one of {CELL_COLUMNS}")
-        return self.commit(Load(folder, columns, run=run, step=step, replaces=[*replaces], **found))
+        found = write_load(self._typed(rows, columns, load_id), f"{self.path}/{folder}", key_order)
+        return self._add(found, load_id, folder=folder, run=run, step=step, replaces=[*replaces])
 
     def attach(self, path: str) -> Load:
         """Add a Parquet folder of cells as one load, without copying it. It must stay in place.
@@ -240,42 +161,74 @@ class CellTable:
         folder = qualified(self.spark, path)
         if done := self.finished(folder):
             return done
-        cells = self.spark.read.schema(schema_of(CELL_COLUMNS, self.binary)).parquet(folder)
         load_id = self.next_load_id()
-        found = _measure(cells.withColumn("load_id", F.lit(load_id)))
-        self.require_families(found["families"])
-        counts = load_id, load_id, found["cell_count"]
-        return self.commit(Load(folder, list(CELL_COLUMNS), *counts, attached=True, run=folder))
+        cells = self.spark.read.schema(schema_of(CELL_COLUMNS, self.binary)).parquet(folder)
+        found = measure_writes(self._typed(cells, _WRITE_COLUMNS, load_id))
+        found = replace(found, columns=list(CELL_COLUMNS))
+        return self._add(found, load_id, folder=folder, attached=True, run=folder)
 
     def commit(self, load: Load) -> Load:
         """Make written files part of the table."""
         self._journal.append({"load": asdict(load)})
         return load
 
-    def _entries(self) -> list[dict]:
+    def require_families(self, names: Iterable[str]) -> None:
+        """Raise ``TableError`` unless all these families are declared."""
+        if missing := sorted(set(names) - set(self.families)):
+            raise TableError(f"families {missing} aren't declared in {self.path}")
+
+    def loads(self, run: str | None = None) -> list[Load]:
+        """All finished loads, or those of one run, oldest first and whether replaced or not."""
         entries = _since_creation(self._journal)
         if not entries or entries[0]["create"]["id"] != self._id:
             raise TableError(f"the table at {self.path} has been dropped")
-        return entries
+        loads = [Load(**entry["load"]) for entry in entries[1:]]
+        return [load for load in loads if run in (None, load.run)]
+
+    def live_loads(self) -> list[Load]:
+        """The loads whose cells make up the table."""
+        loads = self.loads()
+        gone = _replaced(loads)
+        return [load for load in loads if load.cell_count and load.cells_folder not in gone]
+
+    def quarantined_loads(self) -> list[Load]:
+        """The loads whose bad records make up the quarantine."""
+        loads = self.loads()
+        gone = _replaced(loads)
+        return [load for load in loads if load.bad_count and load.rejects_folder not in gone]
+
+    def finished(self, run: str | None, step: str | None = None) -> Load | None:
+        """The load that a step of a run has left, if it has finished."""
+        steps = self.loads(run) if run is not None else []
+        return next((load for load in steps if load.step == step), None)
+
+    def next_load_id(self, run: str | None = None) -> int:
+        """The load id that a run has already, or else one above all that the table has had."""
+        if run is not None and (earlier := self.loads(run)):
+            return earlier[0].load_id
+        return max((load.load_id for load in self.loads()), default=0) + 1
 
-    def _conform(self, rows: DataFrame, load_id: int) -> DataFrame:
-        """The rows' model columns in the table's types, with ``load_id`` unless they have one."""
+    def retired_folders(self) -> list[str]:
+        """The folders of replaced and dropped loads under the table's path."""
+        ever = [Load(**entry["load"]) for entry in self._journal.entries() if "load" in entry]
+        written = [load.cells_folder for load in ever if load.cell_count and not load.attached]
+        written += [load.rejects_folder for load in ever if load.bad_count]
+        used = {load.cells_folder for load in self.live_loads()}
+        used |= {load.rejects_folder for load in self.quarantined_loads()}
+        return [f"{self.path}/{folder}" for folder in written if folder not in used]
+
+    def _add(self, found: Contents, load_id: int, **details) -> Load:
+        self.require_families(found.families)
+        if found.load_id is None:
+            found = replace(found, first_load_id=load_id, load_id=load_id)
+        return self.commit(Load(**asdict(found), **details))
+
+    def _typed(self, rows: DataFrame, columns: Sequence[str], load_id: int) -> DataFrame:
+        """These model columns in the table's types. Missing ones are null, or ``load_id``."""
+        types = column_types(self.binary)
         given = {"load_id": str(load_id)} | {name: name for name in rows.columns}
-        types = column_types(self.binary).items()
         return rows.selectExpr(
-            *(f"CAST({given[name]} AS {kind}) AS {name}" for name, kind in types if name in given)
-        )
-
-    def _counted(self, rows: DataFrame, counts: Observation) -> DataFrame:
-        """Count rows on their way into files. No shuffle may follow, or retries would add up."""
-        first_cell = "cell_no = 0" if {"reason", "cell_no"} <= set(rows.columns) else "false"
-        has_null = " OR ".join(f"{name} IS NULL" for name in CELL_COLUMNS)
-        return rows.observe(
-            counts,
-            *_load_metrics("part = 'cells'"),
-            F.expr("count_if(part = 'rejects') AS bad_count"),
-            F.expr(f"count_if(part = 'rejects' OR {first_cell}) AS record_count"),
-            F.expr(f"count_if(part = 'cells' AND ({has_null})) AS incomplete"),
+            *(f"CAST({given.get(name, 'NULL')} AS {types[name]}) AS {name}" for name in columns)
         )
 
     def _read(self, folders: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -286,11 +239,9 @@ class CellTable:
         paths = (f"{self.path}/{folder}" for folder in folders)
         return reader.option("basePath", self.path).parquet(*paths).select(*columns)
 
-    def _read_attached(self, load: Load) -> DataFrame:
+    def _read_attached(self, load: Load, columns: Sequence[str]) -> DataFrame:
         cells = self.spark.read.schema(schema_of(load.columns, self.binary)).parquet(load.folder)
-        if "load_id" not in load.columns:
-            cells = cells.withColumn("load_id", F.lit(load.load_id).cast("bigint"))
-        return cells.select(*_WRITE_COLUMNS)
+        return self._typed(cells, columns, load.load_id)
 
 
 def _since_creation(journal: Journal) -> list[dict]:
@@ -306,16 +257,3 @@ def _since_creation(journal: Journal) -> list[dict]:
 
 def _replaced(loads: Iterable[Load]) -> set[str]:
     return {folder for load in loads for folder in load.replaces}
-
-
-def _load_metrics(is_cell: str) -> list[Column]:
-    return [
-        F.expr(f"count_if({is_cell}) AS cell_count"),
-        F.expr("min(load_id) AS first_load_id"),
-        F.expr("max(load_id) AS load_id"),
-        F.expr("collect_set(family) AS families"),
-    ]
-
-
-def _measure(writes: DataFrame) -> dict:
-    return writes.agg(*_load_metrics("true")).first().asDict()

@@ -12,7 +12,8 @@ from cellmill.model import CELL_COLUMNS, Family, schema_of
 from cellmill.operators.mapping import rows_to_cells, with_timestamp
 from cellmill.operators.versions import latest_cells, versions
 from cellmill.runtime.storage import publish_json, read_json
-from cellmill.tables.table import CellTable, Load, create_table
+from cellmill.tables.loads import Load, as_settled
+from cellmill.tables.table import CellTable, create_table
 
 _DESCRIPTION = "_export.json"
 
@@ -32,7 +33,7 @@ def copy_table(source: CellTable, target: CellTable | str) -> CellTable:
     """Copy current cells, with their stamps, into a table, or into a new one at a path."""
     if isinstance(target, str):
         target = create_table(source.spark, target, source.families.values(), source.binary)
-    target.append(source.scan())
+    target.append(as_settled(source.scan()))
     return target
 
 
@@ -43,10 +44,16 @@ def export_table(
 
     ``where`` limits the export to some writes, for instance by family or by range of stamps.
     """
-    writes = table.writes() if where is None else table.writes().where(where)
-    settle = versions if all_versions else latest_cells
-    settle(writes).select(*CELL_COLUMNS).write.parquet(path)
-    description = {"families": [*map(asdict, table.families.values())], "binary": table.binary}
+    if where is None:
+        cells = table.scan(all_versions=all_versions)
+    else:
+        cells = (versions if all_versions else latest_cells)(table.writes().where(where))
+    cells.select(*CELL_COLUMNS).write.parquet(path)
+    description = {
+        "families": [asdict(family) for family in table.families.values()],
+        "binary": table.binary,
+        "all_versions": all_versions,
+    }
     publish_json(table.spark, f"{path}/{_DESCRIPTION}", description)
 
 
@@ -59,5 +66,6 @@ def restore_table(spark: SparkSession, path: str, target: CellTable | str) -> Ce
     if isinstance(target, str):
         families = (Family(**family) for family in description["families"])
         target = create_table(spark, target, families, binary)
-    target.append(spark.read.schema(schema_of(CELL_COLUMNS, binary)).parquet(path))
+    cells = spark.read.schema(schema_of(CELL_COLUMNS, binary)).parquet(path)
+    target.append(cells if description["all_versions"] else as_settled(cells))
     return target

@@ -9,6 +9,7 @@ from cellmill.functions.text import after_marker
 from cellmill.operators.graphs import connected_components, page_rank, transitive_closure
 from cellmill.operators.joins import salted_join
 from cellmill.runtime.workspace import checkpoint
+from cellmill.tables.loads import as_settled
 from cellmill.tables.table import create_table
 from cellmill.wiki.revisions import edits_in_order, pages
 
@@ -37,8 +38,7 @@ def link_changes(records: DataFrame) -> DataFrame:
 def build_backlinks(records: DataFrame, path: str) -> DataFrame:
     """Create a table with a row per link target and a column per linking page, and list it."""
     current = checkpoint(pages(records, "links"))
-    table = create_table(records.sparkSession, path, [_BACKLINK_FAMILY])
-    table.append(
+    cells = (
         current.select(
             F.explode("links").alias("row_key"),
             F.lit(_BACKLINK_FAMILY).alias("family"),
@@ -48,6 +48,8 @@ def build_backlinks(records: DataFrame, path: str) -> DataFrame:
         .groupBy("row_key", "family", "qualifier", "ts")
         .agg(F.count("*").alias("value"))
     )
+    table = create_table(records.sparkSession, path, [_BACKLINK_FAMILY])
+    table.append(as_settled(cells))
     titles = current.select(F.col("title").alias("row_key"), F.lit(True).alias("exists"))
     return salted_join(table.scan(), titles, "row_key", "qualifier", "left").select(
         F.col("row_key").alias("target"),

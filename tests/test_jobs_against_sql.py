@@ -71,8 +71,10 @@ STATED_RESULTS = {
     upkeep.table_export_restore: upkeep_sql.LIBRARY_CELLS,
     upkeep.export_delimited_text: upkeep_sql.NOTES_AS_TEXT,
     upkeep.table_compact_versions: upkeep_sql.RETAINED_VERSIONS,
+    upkeep.table_load_history: upkeep_sql.LOAD_HISTORY,
     upkeep.undo_last_load: upkeep_sql.UNDONE_CELLS,
     upkeep.replica_diff: upkeep_sql.REPLICA_DIFFERENCES,
+    upkeep.replica_region_digests: upkeep_sql.REGIONS_IN_STEP,
     upkeep.replica_catch_up: upkeep_sql.CAUGHT_UP_REPLICA,
     upkeep.build_secondary_index: upkeep_sql.AUTHOR_INDEX,
     planning.column_profile: planning_sql.COLUMN_PROFILES,

@@ -10,8 +10,18 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
-from cellmill.jobs import audits, imports, imports_sql, inputs_sql, planning, predictions, wiki_sql
-from tests.helpers import query, rows_of
+from cellmill.jobs import (
+    audits,
+    audits_sql,
+    imports,
+    imports_sql,
+    planning,
+    planning_sql,
+    predictions,
+    predictions_sql,
+)
+from cellmill.sources.datasets import dataset_path
+from tests.helpers import cut, in_order, query, rows_of
 
 
 @pytest.fixture(params=["larger", "odd", "empty"])
@@ -19,8 +29,8 @@ def folder(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
-def column(sql, folder):
-    return [value for (value,) in query(sql, folder).fetchall()]
+def fetch(sql, folder):
+    return in_order(query(sql, folder).fetchall())
 
 
 def assert_near_quantile(ascending, value, share, error):
@@ -30,9 +40,9 @@ def assert_near_quantile(ascending, value, share, error):
 
 
 def test_line_files(spark, folder):
-    sql = "SELECT file_name, ts, payload FROM byte_files WHERE kind = 'lines' ORDER BY ts, blob_id"
+    files = pd.read_parquet(dataset_path(folder, "byte_files")).sort_values(["ts", "blob_id"])
     expected = {}
-    for name, ts, payload in query(sql, folder).fetchall():
+    for _, _, name, ts, payload in files[files.kind == "lines"].itertuples(index=False):
         data = gzip.decompress(payload or b"") if name.endswith(".gz") else payload or b""
         for line in re.split("\r\n|\r|\n", data.decode("utf-8-sig")):
             key, *values = line.split("$")
@@ -46,15 +56,13 @@ def test_all_cells_get_one_import_time(spark, folder):
     found = rows_of(imports.stamp_import_time(spark, folder))
     stamps = {ts for _, ts, _ in found}
     assert len(stamps) <= 1 and all(started <= ts <= time.time() * 1000 for ts in stamps)
-    expected = query(imports_sql.PAIRS_IGNORING_STAMPS, folder).fetchall()
-    assert [(key, value) for key, _, value in found] == sorted(expected)
+    expected = fetch(imports_sql.PAIRS_IGNORING_STAMPS, folder)
+    assert [(key, value) for key, _, value in found] == expected
 
 
 def test_samples_are_full_fair_and_repeatable(spark, folder):
-    sql = f"""SELECT file_id, record_no, feed, coalesce(reason, 'ok'), record
-              FROM ({inputs_sql.CONFIGURED_RECORDS}) ORDER BY ALL"""
     groups = defaultdict(list)
-    for record in query(sql, folder).fetchall():
+    for record in fetch(audits_sql.RECORD_VERDICTS, folder):
         groups[record[2:4]].append(record)
     drawn = rows_of(audits.sample_feed_records(spark, folder))
     assert drawn == rows_of(audits.sample_feed_records(spark, folder))
@@ -66,28 +74,23 @@ def test_samples_are_full_fair_and_repeatable(spark, folder):
 
 
 def test_estimated_counts(spark, folder):
-    sql = """SELECT family, count(*), count(DISTINCT row_key), count(DISTINCT qualifier),
-                    count(DISTINCT (row_key, qualifier))
-             FROM stored_cells GROUP BY family ORDER BY family"""
     found = rows_of(planning.approx_row_counts(spark, folder))
-    for estimated, exact in zip(found, query(sql, folder).fetchall(), strict=True):
+    for estimated, exact in zip(found, fetch(planning_sql.FAMILY_COUNTS, folder), strict=True):
         assert estimated[:2] == exact[:2]
         assert estimated[2:] == pytest.approx(exact[2:], rel=0.03)
 
 
 def test_estimated_value_sizes(spark, folder):
-    sql = "SELECT family, list_sort(list(strlen(value))) FROM stored_cells GROUP BY family"
-    sizes = dict(query(sql, folder).fetchall())
+    sizes = dict(fetch(planning_sql.FAMILY_VALUE_SIZES, folder))
     found = rows_of(planning.approx_value_sizes(spark, folder))
-    assert [row[:2] for row in found] == [(f, pct) for f in sorted(sizes) for pct in (50, 90, 99)]
+    assert [row[:2] for row in found] == [(family, pct) for family in sizes for pct in (50, 90, 99)]
     for family, pct, size, count, largest in found:
         assert (count, largest) == (len(sizes[family]), sizes[family][-1])
         assert_near_quantile(sizes[family], size, pct / 100, 0.002)
 
 
 def test_estimated_split_points(spark, folder):
-    records = inputs_sql.checked(inputs_sql.feed_records("catalog"), inputs_sql.LAYOUTS["catalog"])
-    keys = column(f"SELECT row_key FROM ({records}) WHERE reason IS NULL ORDER BY 1", folder)
+    keys = [key for (key,) in fetch(planning_sql.CATALOG_KEYS, folder)]
     found = rows_of(planning.approx_split_points(spark, folder))
     assert [number for number, _ in found] == (list(range(1, 16)) if keys else [])
     for number, key in found:
@@ -95,9 +98,7 @@ def test_estimated_split_points(spark, folder):
 
 
 def test_estimated_hot_keys(spark, folder):
-    records = inputs_sql.checked("FROM queue_records", inputs_sql.LAYOUTS["queue"])
-    good = f"SELECT row_key FROM ({records}) WHERE record IS NOT NULL AND reason IS NULL"
-    writes = Counter(column(good, folder))
+    writes = Counter(key for (key,) in fetch(planning_sql.QUEUE_KEYS, folder))
     found = dict(rows_of(planning.approx_hot_keys(spark, folder)))
     assert {key for key, count in writes.items() if count >= 0.01 * writes.total()} <= set(found)
     for key, estimate in found.items():
@@ -105,22 +106,37 @@ def test_estimated_hot_keys(spark, folder):
 
 
 def test_feeds_are_predicted_for_all_files_not_learnt_from(spark, folder, larger_dir):
-    known = column("SELECT feed FROM feeds", folder)
-    files = query("SELECT file_id, feed FROM drop_files WHERE content <> '' ORDER BY 1", folder)
+    files = fetch(predictions_sql.FILES_WITH_CONTENT, folder)
+    learnt = {number: feed for number, feed, labelled, _ in files if labelled and number % 5}
     found = rows_of(predictions.learn_file_feed(spark, folder))
-    assert [row[:2] for row in found] == [
-        (number, feed) for number, feed in files.fetchall() if number % 5 == 0 or feed not in known
-    ]
-    assert all(predicted in known for _, _, predicted in found)
+    assert [row[:2] for row in found] == [file[:2] for file in files if file[0] not in learnt]
+    assert {predicted for _, _, predicted in found} <= set(learnt.values())
     if folder == larger_dir:
-        right = [given == predicted for _, given, predicted in found if given in known]
+        held_out = {number for number, _, labelled, _ in files if labelled} - set(learnt)
+        right = [given == predicted for number, given, predicted in found if number in held_out]
         assert sum(right) / len(right) >= 0.85
 
 
+def test_unnamed_files_are_tried_under_their_suggested_feed(spark, folder, larger_dir):
+    layouts = {feed: layout for feed, *layout in fetch(predictions_sql.FEED_LAYOUTS, folder)}
+    files = fetch(predictions_sql.FILES_WITH_CONTENT, folder)
+    unnamed = {number: content for number, _, labelled, content in files if not labelled}
+    routed = predictions.route_unnamed_files(spark, folder)
+    found = rows_of(routed, "file_id", "suggested_feed", "record_count", "bad_count")
+    assert [row[0] for row in found] == list(unnamed)
+    for number, feed, record_count, bad_count in found:
+        record_sep, field_sep, _, key, width = layouts[feed]
+        records = cut(unnamed[number].encode(), record_sep.encode())
+        split = [record.split(field_sep.encode()) for _, record in records]
+        good = [row for row in split if max(1, key) < len(row) <= width and len(row[key]) <= 32767]
+        assert (record_count, bad_count) == (len(records), len(records) - len(good))
+    if folder == larger_dir:
+        assert sum(row[3] for row in found) < 0.25 * sum(row[2] for row in found)
+
+
 def test_minor_edits_are_scored_for_all_revisions_not_learnt_from(spark, folder, larger_dir):
-    sql = f"SELECT rev_id, minor FROM ({wiki_sql.REVISIONS}) WHERE rev_id % 5 = 0 OR minor IS NULL"
     found = rows_of(predictions.learn_minor_edits(spark, folder))
-    assert [row[:2] for row in found] == sorted(query(sql, folder).fetchall())
+    assert [row[:2] for row in found] == fetch(predictions_sql.REVISIONS_TO_SCORE, folder)
     assert all(0 <= score <= 1 for _, _, score in found)
     if folder == larger_dir:
         labelled = pd.DataFrame(found, columns=["rev_id", "minor", "score"]).dropna()
@@ -130,13 +146,14 @@ def test_minor_edits_are_scored_for_all_revisions_not_learnt_from(spark, folder,
 
 
 def test_proposed_options_agree_with_the_configured_ones(spark, folder, larger_dir):
-    found = predictions.infer_import_options(spark, folder).collect()
-    proposed = {row[0]: row[1:5] for row in found}
-    with_content = column("SELECT file_id FROM drop_files WHERE content <> '' ORDER BY 1", folder)
-    assert sorted(row.file_id for row in found) == with_content
+    files = fetch(predictions_sql.FILES_WITH_CONTENT, folder)
+    found = rows_of(predictions.infer_import_options(spark, folder))
+    assert [row[0] for row in found] == [file[0] for file in files]
     if folder == larger_dir:
-        sql = f"""SELECT file_id, record_sep, field_sep, label_marker, key_place - 1
-                  FROM drop_files JOIN ({inputs_sql.WELL_FORMED_FEEDS}) USING (feed)
-                  WHERE content <> ''"""
-        right = [proposed[row[0]] == row[1:] for row in query(sql, folder).fetchall()]
+        configured = {row[0]: row[1:5] for row in fetch(predictions_sql.FEED_LAYOUTS, folder)}
+        right = [
+            proposal[1:5] == configured[feed]
+            for proposal, (_, feed, _, _) in zip(found, files)
+            if feed in configured
+        ]
         assert sum(right) / len(right) >= 0.9

@@ -19,6 +19,7 @@ from cellmill import (
     export_table,
     restore_table,
 )
+from cellmill.operators import joins
 from cellmill.operators.mapping import positional_mapper
 from cellmill.plans.importing import load_mutations
 from cellmill.plans.reconciliation import reconcile
@@ -118,6 +119,20 @@ def test_compaction_keeps_what_it_should_even_if_it_dies(spark, table, monkeypat
     assert (len(table.live_loads()), len(table.retired_folders())) == (1, 3)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_a_compacted_table_scans_without_a_shuffle_and_takes_more_loads(
+    table, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    put(table, *((key, "f", "a", ts, f"old {ts}") for key in "jkl" for ts in (1, 2)))
+    compact_table(table)
+    assert "Exchange" not in physical_plan(table.scan())
+    put(table, ("k", "f", "a", 2, "new"), ("l", "f", "a", 0, "stale"), ("m", "f", "a", 0, "added"))
+    found = rows_of(table.scan(), "row_key", "value")
+    assert found == [("j", "old 2"), ("k", "new"), ("l", "old 2"), ("m", "added")]
+    assert table.scan(all_versions=True).count() == 8
+
+
 def test_undo_removes_one_load_and_leaves_adopted_files_alone(spark, tmp_path):
     source = str(tmp_path / "writes")
     frame(spark, [("k", "f", "a", 1, f"v{n}", n) for n in (3, 7, 7)], WRITES).write.parquet(source)
