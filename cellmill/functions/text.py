@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-# Latin-1 maps every byte to one character and back, so string functions can work on any bytes.
 _BYTEWISE = "ISO-8859-1"
 _REGEX_SYNTAX = r"[\\.\[\]{}()*+?^$|]"
 
@@ -31,8 +30,8 @@ def split_on(text: Column, separator: Column | str, limit: int = -1) -> Column:
 
 def split_bytes_on(data: Column, separator: Column | str, limit: int = -1) -> Column:
     """``split_on`` for binary data, which need not be valid in any encoding."""
-    pieces = split_on(_as_characters(data), _as_characters(F.lit(separator)), limit)
-    return F.transform(pieces, lambda piece: F.encode(piece, _BYTEWISE))
+    pieces = split_on(bytes_as_text(data), bytes_as_text(F.lit(separator)), limit)
+    return F.transform(pieces, text_as_bytes)
 
 
 def after_marker(text: Column, marker: Column | str) -> Column:
@@ -43,7 +42,7 @@ def after_marker(text: Column, marker: Column | str) -> Column:
 
 def bytes_after_marker(data: Column, marker: str) -> Column:
     """``after_marker`` for binary data."""
-    return F.encode(after_marker(_as_characters(data), _as_characters(F.lit(marker))), _BYTEWISE)
+    return text_as_bytes(after_marker(bytes_as_text(data), bytes_as_text(F.lit(marker))))
 
 
 def words(text: Column) -> Column:
@@ -61,5 +60,11 @@ def byte_size(value: Column | str) -> Column:
     return F.octet_length(value).cast("bigint")
 
 
-def _as_characters(data: Column) -> Column:
+def bytes_as_text(data: Column) -> Column:
+    """One character for each byte, so that string functions can work on any bytes."""
     return F.decode(data.cast("binary"), _BYTEWISE)
+
+
+def text_as_bytes(text: Column) -> Column:
+    """The inverse of ``bytes_as_text``."""
+    return F.encode(text, _BYTEWISE)

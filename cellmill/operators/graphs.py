@@ -7,7 +7,7 @@ the partition of a hub with very many edges.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cellmill.runtime.workspace import checkpoint, scratch_folder, write_and_read
@@ -22,20 +22,18 @@ def page_rank(
     in a row; its incoming ones may be any number, since they are summed before the shuffle.
     """
     node_count = max(1, nodes.count())
-    targets = edges.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("targets"))
     received = nodes.select("id", F.lit(0.0).alias("received")).limit(0)
+    inherited = damping * F.coalesce("received", F.lit(0.0))
     common = 1 / node_count
-
-    def score() -> Column:
-        return common + damping * F.coalesce("received", F.lit(0.0))
-
-    targets.persist()
+    # The edges are shuffled and sorted once. After that only scores move.
+    outgoing = edges.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("targets"))
+    outgoing = outgoing.sortWithinPartitions("id").persist()
     try:
         for _ in range(iterations):
+            part = (inherited + common) / F.size("targets")
             passed_on = Observation()
-            part = score() / F.size("targets")
             received = checkpoint(
-                targets.join(received, "id", "left")
+                outgoing.join(received.hint("merge"), "id", "left")
                 .select(F.explode("targets").alias("id"), part.alias("part"))
                 .groupBy("id")
                 .agg(F.sum("part").alias("received"))
@@ -44,8 +42,9 @@ def page_rank(
             # Whatever didn't travel along an edge is shared equally by all nodes.
             common = (1 - damping * (passed_on.get["total"] or 0.0)) / node_count
     finally:
-        targets.unpersist()
-    return nodes.join(received, "id", "left").select(*nodes.columns, score().alias("score"))
+        outgoing.unpersist()
+    score = (inherited + common).alias("score")
+    return nodes.join(received, "id", "left").select(*nodes.columns, score)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

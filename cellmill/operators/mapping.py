@@ -17,7 +17,7 @@ from cellmill.functions.arrays import constant_array
 from cellmill.functions.text import after_marker, bytes_after_marker, is_binary
 from cellmill.model import ColumnName, ColumnSpec
 from cellmill.operators.records import split_fields
-from cellmill.operators.validation import classify
+from cellmill.operators.validation import classify, storable_record
 from cellmill.options import ImportOptions
 
 Mapper = Callable[[DataFrame, ImportOptions], DataFrame]
@@ -96,7 +96,7 @@ def to_cells_and_rejects(mutations: DataFrame) -> DataFrame:
     """
     bad = F.isnotnull("reason")
     kept = {name: F.col(name) for name in mutations.columns if name not in ("fields", "cells")}
-    kept["record"] = F.when(bad, F.col("record")).alias("record")
+    kept["record"] = F.when(bad, storable_record(mutations)).alias("record")
     cells = F.posexplode_outer(F.when(~bad, F.col("cells"))).alias("cell_no", "_cell")
     return (
         mutations.select(*kept.values(), cells)

@@ -26,15 +26,13 @@ def cut_records(
             its separator as ``end_offset``.
         outer: Keep rows that have no records, with a null ``record``.
     """
-    split = split_bytes_on if is_binary(chunks, "content") else split_on
     explode = F.posexplode_outer if outer else F.posexplode
     others = [name for name in chunks.columns if name not in ("content", *PROGRESS_COLUMNS)]
     bytes_before, records_before = (
         F.col(name) if name in chunks.columns else F.expr("0L") for name in PROGRESS_COLUMNS
     )
-    cut = chunks.withColumns(
-        {"_pieces": split(F.col("content"), record_sep), "_size": F.octet_length("content")}
-    )
+    pieces = _pieces(chunks, record_sep, keep_sizes=offsets)
+    cut = chunks.withColumns({"_pieces": pieces, "_size": F.octet_length("content")})
     count = F.expr("size(_pieces) - int(octet_length(element_at(_pieces, -1)) = 0)")
     items, results = F.col("_pieces"), [F.col("_item").alias("record")]
     if offsets:
@@ -53,6 +51,17 @@ def cut_records(
     return exploded.select(*others, record_no.alias("record_no"), *results)
 
 
+def _pieces(chunks: DataFrame, record_sep: Column | str, keep_sizes: bool) -> Column:
+    content = F.col("content")
+    if is_binary(chunks, "content"):
+        return split_bytes_on(content, record_sep)
+    if not keep_sizes:
+        return split_on(content, record_sep)
+    # Splitting text replaces invalid UTF-8, which would shift every offset after it.
+    bytewise = split_bytes_on(content, record_sep).cast("array<string>")
+    return F.when(F.is_valid_utf8(content), split_on(content, record_sep)).otherwise(bytewise)
+
+
 def split_fields(records: DataFrame, field_sep: Column | str, limit: int = -1) -> DataFrame:
     """Add the array ``fields``: all pieces of ``record``, or at most ``limit`` of them."""
     split = split_bytes_on if is_binary(records, "record") else split_on

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.errors import BadRecordError
+from cellmill.functions.text import is_binary
 from cellmill.model import MAX_KEY_BYTES, RECORD_ORIGIN, ColumnSpec
 
 # The reasons for which a record is bad, in the order in which they are tested.
@@ -27,6 +28,7 @@ _REASON_COUNTERS = {
     "key_too_long": KEY_TOO_LONG,
 }
 _STRICT_FAILURE = "Bad record in strict import: "
+_RAISED = re.compile(rf"\[USER_RAISED_EXCEPTION\] {_STRICT_FAILURE}(.*?)(?: SQLSTATE|\n|$)")
 
 
 def bad_record_reason(fields: Column, width: Column | int, key_position: Column | int) -> Column:
@@ -64,15 +66,21 @@ def raising_bad_records() -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        found = re.search(f"{_STRICT_FAILURE}(.*?)(?: SQLSTATE|$)", str(error), re.MULTILINE)
+        found = _RAISED.search(str(error))
         if found is None:
             raise
         raise BadRecordError(found[1]) from error
 
 
 def rejects(classified: DataFrame) -> DataFrame:
-    """The bad records."""
-    return classified.where(F.col("reason").isNotNull())
+    """The bad records, fit to be written out."""
+    bad = classified.where(F.col("reason").isNotNull())
+    return bad.withColumn("record", storable_record(classified))
+
+
+def storable_record(records: DataFrame) -> Column:
+    """A record's bytes, or its text made valid UTF-8, as a Parquet string has to be."""
+    return F.col("record") if is_binary(records, "record") else F.make_valid_utf8("record")
 
 
 def import_stats(classified: DataFrame, *by: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellmill.functions.text import byte_size
+from cellmill.functions.text import byte_size, bytes_as_text, text_as_bytes
 from cellmill.operators.records import PROGRESS_COLUMNS
 from cellmill.runtime.session import core_count
 from cellmill.sources.frames import from_contents
@@ -67,6 +67,7 @@ def align_blocks(
         F.when(matches > 1, part(first_end, last_end, F.lit(1), closed=True)),
         part(last_end, F.octet_length("data"), matches, closed=False),
     )
+    in_file_order = F.sort_array(F.collect_list(F.struct("bytes_before", "content")))
     return (
         segments.join(_layout(segments, record_sep.encode()), _SEGMENT)
         .select("source_id", "last_block", F.inline(parts))
@@ -74,7 +75,7 @@ def align_blocks(
         .groupBy("source_id", "records_before")
         .agg(
             F.min("bytes_before").alias("bytes_before"),
-            _join_bytes(F.collect_list(F.struct("bytes_before", "content"))).alias("content"),
+            _join_bytes(in_file_order).alias("content"),
             F.max("closed").alias("closed"),
             F.max("last_block").alias("last_block"),
         )
@@ -89,23 +90,27 @@ def blocks_per_segment(spark: SparkSession) -> Column:
 
 
 def _segments(blocks: DataFrame, segment_blocks: int) -> DataFrame:
+    """Each segment's ``data``, its ``last_block``, and what its first block says precedes it."""
     unstated = {name: F.lit(0) for name in PROGRESS_COLUMNS if name not in blocks.columns}
-    distinct_blocks = F.collect_set(F.struct("block_no", F.col("payload").alias("content")))
+    block = F.struct("block_no", F.col("payload").alias("content"), *PROGRESS_COLUMNS)
+    # With a single aggregate, both users of the segments share one shuffle whatever they prune.
     return (
         blocks.withColumns({"segment": F.expr(f"block_no div {segment_blocks}"), **unstated})
         .groupBy(_SEGMENT)
-        .agg(
-            _join_bytes(distinct_blocks).alias("data"),
-            F.max("block_no").alias("last_block"),
-            *(F.max(name).alias(f"stated_{name}") for name in PROGRESS_COLUMNS),
+        .agg(F.sort_array(F.collect_set(block)).alias("blocks"))
+        .select(
+            *_SEGMENT,
+            _join_bytes(F.col("blocks")).alias("data"),
+            F.array_max("blocks.block_no").alias("last_block"),
+            *(F.get(f"blocks.{name}", 0).alias(f"stated_{name}") for name in PROGRESS_COLUMNS),
         )
     )
 
 
 def _join_bytes(parts: Column) -> Column:
-    """Concatenate the ``content`` of structs in the order of their first field."""
-    characters = F.transform(F.sort_array(parts), lambda part: F.decode(part.content, "ISO-8859-1"))
-    return F.encode(F.array_join(characters, ""), "ISO-8859-1")
+    """Concatenate the binary ``content`` of an array of structs."""
+    characters = F.transform(parts, lambda part: bytes_as_text(part.content))
+    return text_as_bytes(F.array_join(characters, ""))
 
 
 def _layout(segments: DataFrame, separator: bytes) -> DataFrame:

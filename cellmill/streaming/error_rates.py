@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cellmill.streaming.repeats import drop_repeats
+
 _HOUR_MILLIS = 3_600_000
 _TOTALS = "sender string, hour_start bigint, record_count bigint, bad_count bigint"
 
@@ -18,9 +20,9 @@ def track_error_rates(classified: DataFrame, path: str, progress_path: str) -> D
     Totals only grow, so a batch that is written twice, or in part, does no harm.
     """
     hour_start = F.try_subtract("ts", F.pmod("ts", F.lit(_HOUR_MILLIS)))
+    verdicts = classified.select("record_id", "sender", hour_start.alias("hour_start"), "reason")
     totals = (
-        classified.select("record_id", "sender", hour_start.alias("hour_start"), "reason")
-        .dropDuplicates(["record_id"])
+        drop_repeats(verdicts, ["record_id"])
         .groupBy("sender", "hour_start")
         .agg(F.count("*").alias("record_count"), F.count("reason").alias("bad_count"))
     )

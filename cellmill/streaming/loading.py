@@ -11,6 +11,7 @@ from cellmill.operators.mapping import Mapper, positional_mapper, to_cells_and_r
 from cellmill.operators.validation import keep_valid, rejects
 from cellmill.options import ImportOptions
 from cellmill.plans.importing import check_target, map_records
+from cellmill.streaming.repeats import drop_repeats
 from cellmill.tables.table import CellTable
 
 
@@ -41,7 +42,7 @@ def stream_import(
         origin = [name for name in RECORD_ORIGIN if name in records.columns]
         if "position" not in origin:
             raise ValueError("redelivered records can only be recognised by their position")
-        bad = to_cells_and_rejects(rejects(mutations)).dropDuplicates(origin)
+        bad = drop_repeats(to_cells_and_rejects(rejects(mutations)), origin)
         rows = to_cells_and_rejects(keep_valid(mutations)).union(bad)
     return stream_into_table(rows, table, progress_path)
 

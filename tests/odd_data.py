@@ -17,10 +17,10 @@ from tests.helpers import arrow_table
 LONGEST_KEY = "é" * 16383 + "k"
 KEYS = [
     *("", "a", "A", " a", "a\n", "a.", "#a", "b", "k::1", "hot", "hot", "hot", "NULL"),
-    *("é", "é", "ｚ", "😀", "ΟΔΟΣ", "οδος", "İ", "i̇", "a\x00"),
+    *("é", "e\u0301", "ｚ", "😀", "ΟΔΟΣ", "οδος", "İ", "i\u0307", "a\x00"),
 ]
 FRAGMENTS = [
-    *("", "x", "y", "Zż", "😀", " ", "A; b;A", '"', "\\", "\\E", "T::", ":", "%%", " "),
+    *("", "x", "y", "Zż", "😀", " ", "A; b;A", '"', "\\", "\\E", "T::", ":", "%%", "\u2028"),
     *("\r", "\n", "\t", ".", "..", "#", "##", "$", "$$", "|", ","),
 ]
 STAMPS = [
@@ -126,10 +126,10 @@ class _Draw(random.Random):
 
     def byte_files(self) -> list[tuple]:
         files = [("lines", "a.gz", None), ("lines", "b.gz", b""), ("legacy", "c.bin", b"")]
-        files += [("lines", "mark.txt", "﻿".encode()), ("other", "d.txt", b"k$v")]
+        files += [("lines", "mark.txt", "\ufeff".encode()), ("other", "d.txt", b"k$v")]
         for _ in range(12):
             lines = (self.record("$", 2) + self.choice(["\n", "\r\n", "\r"]) for _ in range(12))
-            text = self.choice(["", "﻿"]) + "".join(lines) + self.record("$", 2)
+            text = self.choice(["", "\ufeff"]) + "".join(lines) + self.record("$", 2)
             plain, packed = ("x.gz.txt", text.encode()), ("_x.gz", gzip.compress(text.encode()))
             files.append(("lines", *self.choice([plain, packed])))
             raw = bytes(self.choices(b"##$$\x00\xfe\xff\xc3a\n", k=60))
@@ -174,7 +174,7 @@ class _Draw(random.Random):
         lines = [
             f"REVISION {page} {rev} {title} {time} {editor}",
             *(f"CATEGORY {parents}", "IMAGE", f"MAIN {links}", "TALK", "USER x", "USER_TALK"),
-            *("OTHER", "EXTERNAL", "TEMPLATE", self.choice(["COMMENT", "COMMENT  a\rb "])),
+            *("OTHER", "EXTERNAL", "TEMPLATE", self.choice(["COMMENT", "COMMENT  a\rb\u2028"])),
             self.choice(["MINOR 0", "MINOR 1", "MINOR", "MINOR 1 ", "MINOR 01"]),
             self.choice(["TEXTDATA 12", "TEXTDATA", "TEXTDATA ٣", "TEXTDATA -1", "TEXTDATA 5\r"]),
         ]

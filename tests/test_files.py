@@ -78,9 +78,9 @@ def test_positions_of_the_text_reader_keep_file_order(spark, tmp_path, setting,
 
 
 def test_lines_end_in_any_way_and_may_be_compressed(spark, tmp_path):
-    content = "﻿a\r\nb\rc d\n\ne".encode()
+    content = "\ufeffa\r\nb\rc\u2028d\n\ne".encode()
     folder = write_files(tmp_path, {"a.txt": content, "b.txt.gz": gzip.compress(content)})
-    assert texts(read_lines(spark, folder)) == ["a", "b", "c d", "", "e"] * 2
+    assert texts(read_lines(spark, folder)) == ["a", "b", "c\u2028d", "", "e"] * 2
 
 
 def test_a_damaged_archive_fails_the_read(spark, tmp_path):

@@ -70,6 +70,17 @@ def test_bad_records_are_skipped_counted_and_logged(spark, tmp_path, table):
     ]
 
 
+@pytest.mark.parametrize("chunk_bytes", [4, 1000])
+def test_positions_count_the_bytes_of_invalid_text(spark, tmp_path, table, chunk_bytes):
+    # The stray bytes are made up for the test.
+    folder = write_files(tmp_path / "in", {"a": b"k.\xfe\xff#b\xe9d#l.1"})
+    run_import(spark, folder, replace(PAIRS, chunk_bytes=chunk_bytes), table)
+    assert values(table) == [("k", "a", "\ufffd\ufffd"), ("l", "a", "1")]
+    assert table.rejects().select("position", "record").toArrow().to_pylist() == [
+        {"position": 9, "record": "b\ufffdd"}
+    ]
+
+
 def test_a_strict_import_that_fails_leaves_the_table_as_it_was(spark, tmp_path, table):
     folder = write_files(tmp_path / "in", {"a": "k.1#" * 50, "b": "k.1#l"})
     with pytest.raises(BadRecordError, match='No delimiter at .*/b","position":5'):
