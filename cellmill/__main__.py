@@ -8,6 +8,7 @@ import sys
 from collections.abc import Sequence
 from dataclasses import asdict, fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from cellmill.errors import CellmillError
@@ -24,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     try:
         _run(SparkSession.builder.getOrCreate(), args)
-    except CellmillError as error:
+    except (CellmillError, AnalysisException) as error:
         print(f"{args.command} failed: {error}", file=sys.stderr)
         return 1
     return 0

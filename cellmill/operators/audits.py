@@ -23,7 +23,7 @@ def preview_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .when(F.col("new_value") == F.col("old_value"), "same")
         .otherwise("update")
     )
-    touched = compare_cells(stored, incoming).where(F.col("new_ts").isNotNull())
+    touched = compare_cells(narrow_to_keys(stored, incoming), incoming).where(F.isnotnull("new_ts"))
     return touched.select(*CELL_KEY, action.alias("action"), *_BOTH_SIDES)
 
 

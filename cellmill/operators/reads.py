@@ -71,10 +71,10 @@ def get_rows(writes: DataFrame, requests: DataFrame, columns: Sequence[str]) ->
     requests = requests.select("request_id", "row_key")
     wanted = in_columns(map(ColumnName.parse, columns))
     light = narrow_to_keys(writes, requests).withColumn("value", F.when(wanted, F.col("value")))
-    rows = to_wide(light, columns)
-    return salted_join(
-        requests, rows.withColumn("found", F.lit(True)), "row_key", "request_id", "left"
-    ).select("request_id", "row_key", F.col("found").isNotNull().alias("found"), *rows.columns[1:])
+    rows = to_wide(light, columns, F.lit(True).alias("found"))
+    values = (f"`{label}`" for label in rows.columns[1:-1])
+    answers = salted_join(requests, rows, "row_key", "request_id", "left")
+    return answers.select("request_id", "row_key", F.isnotnull("found").alias("found"), *values)
 
 
 def get_as_of(writes: DataFrame, requests: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep its rows where the loss of an executor can't touch them."""
     shared_root(frame.sparkSession)
-    return frame.checkpoint()
+    # Naming the columns anew keeps Spark from confusing them with the original's in a join.
+    return frame.checkpoint().toDF(*frame.columns)
 
 
 def write_and_read(frame: DataFrame, path: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.errors import TableError
+from cellmill.functions.text import is_binary
 from cellmill.model import CELL_COLUMNS, CELL_KEY, RECORD_ORIGIN, Family, column_types, schema_of
 from cellmill.operators.versions import apply_writes, latest_cells, versions
 from cellmill.runtime.session import empty_frame
@@ -147,6 +148,8 @@ class CellTable:
         """
         if done := self.finished(run, step):
             return done
+        if is_binary(rows, "value") and not self.binary:
+            raise TableError(f"{self.path} holds text and can't take binary cells")
         load_id = self.next_load_id(run)
         columns = [name for name in column_types() if name in (*rows.columns, "load_id")]
         folder = f"batch={uuid.uuid4().hex}"

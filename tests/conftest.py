@@ -1,25 +1,18 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from cellmill.runtime.session import local_session
+from cellmill.runtime.session import local_session, session_setting
 from tests.odd_data import odd_datasets, write_datasets
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(
-        settings={
-            # Short jobs on tiny data end before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
-            # No result may depend on the time zone, so the tests don't run in UTC.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        }
-    )
+    # No result may depend on the time zone, so the tests don't run in UTC.
+    session = local_session(settings={"spark.sql.session.timeZone": "America/Los_Angeles"})
     session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -29,15 +22,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def setting(spark):
     """Change a session setting for the length of a test."""
-    original = {}
-
-    def change(name, value):
-        original.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in original.items():
-        spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda name, value: stack.enter_context(session_setting(spark, name, value))
 
 
 @pytest.fixture(scope="session")

@@ -175,6 +175,7 @@ def test_command_line(spark, tmp_path, capsys):
     load = ["import", table, folder, "--columns=HBASE_ROW_KEY,f", "--record-sep=###"]
     assert main(load) == 1
     assert main(["create", table, "f"]) == 0
+    assert main(["import", table, f"{folder}/missing", "--columns=HBASE_ROW_KEY,f"]) == 1
     assert main([*load, "--field-sep=...", "--strict"]) == 1
     assert "No delimiter" in capsys.readouterr().err
     assert main([*load, "--field-sep=...", "--bulk-output", bulk, "--region-start=h"]) == 0

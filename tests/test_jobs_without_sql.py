@@ -6,6 +6,7 @@ import re
 import time
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pytest
@@ -24,11 +25,25 @@ from cellmill.sources.datasets import dataset_path
 from tests.helpers import cut, in_order, query, rows_of
 
 
-@pytest.fixture(params=["larger", "odd", "empty"])
+@pytest.fixture(scope="module", params=["larger", "odd", "empty"])
 def folder(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def predicted(spark, folder):
+    """The rows of a learning job. These jobs are the slowest, so they run side by side."""
+    jobs = (
+        predictions.learn_file_feed,
+        predictions.route_unnamed_files,
+        predictions.learn_minor_edits,
+        predictions.infer_import_options,
+    )
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        futures = {job: pool.submit(lambda job=job: rows_of(job(spark, folder))) for job in jobs}
+        yield lambda job: futures[job].result()
+
+
 def fetch(sql, folder):
     return in_order(query(sql, folder).fetchall())
 
@@ -105,26 +120,25 @@ def test_estimated_hot_keys(spark, folder):
         assert abs(estimate - writes[key]) <= 0.005 * writes.total() <= writes[key]
 
 
-def test_feeds_are_predicted_for_all_files_not_learnt_from(spark, folder, larger_dir):
+def test_feeds_are_predicted_for_all_files_not_learnt_from(predicted, folder, larger_dir):
     files = fetch(predictions_sql.FILES_WITH_CONTENT, folder)
     learnt = {number: feed for number, feed, labelled, _ in files if labelled and number % 5}
-    found = rows_of(predictions.learn_file_feed(spark, folder))
+    found = predicted(predictions.learn_file_feed)
     assert [row[:2] for row in found] == [file[:2] for file in files if file[0] not in learnt]
-    assert {predicted for _, _, predicted in found} <= set(learnt.values())
+    assert {guess for _, _, guess in found} <= set(learnt.values())
     if folder == larger_dir:
         held_out = {number for number, _, labelled, _ in files if labelled} - set(learnt)
-        right = [given == predicted for number, given, predicted in found if number in held_out]
+        right = [given == guess for number, given, guess in found if number in held_out]
         assert sum(right) / len(right) >= 0.85
 
 
-def test_unnamed_files_are_tried_under_their_suggested_feed(spark, folder, larger_dir):
+def test_unnamed_files_are_tried_under_their_suggested_feed(predicted, folder, larger_dir):
     layouts = {feed: layout for feed, *layout in fetch(predictions_sql.FEED_LAYOUTS, folder)}
     files = fetch(predictions_sql.FILES_WITH_CONTENT, folder)
     unnamed = {number: content for number, _, labelled, content in files if not labelled}
-    routed = predictions.route_unnamed_files(spark, folder)
-    found = rows_of(routed, "file_id", "suggested_feed", "record_count", "bad_count")
+    found = predicted(predictions.route_unnamed_files)
     assert [row[0] for row in found] == list(unnamed)
-    for number, feed, record_count, bad_count in found:
+    for number, feed, record_count, bad_count, *_ in found:
         record_sep, field_sep, _, key, width = layouts[feed]
         records = cut(unnamed[number].encode(), record_sep.encode())
         split = [record.split(field_sep.encode()) for _, record in records]
@@ -134,8 +148,8 @@ def test_unnamed_files_are_tried_under_their_suggested_feed(spark, folder, large
         assert sum(row[3] for row in found) < 0.25 * sum(row[2] for row in found)
 
 
-def test_minor_edits_are_scored_for_all_revisions_not_learnt_from(spark, folder, larger_dir):
-    found = rows_of(predictions.learn_minor_edits(spark, folder))
+def test_minor_edits_are_scored_for_all_revisions_not_learnt_from(predicted, folder, larger_dir):
+    found = predicted(predictions.learn_minor_edits)
     assert [row[:2] for row in found] == fetch(predictions_sql.REVISIONS_TO_SCORE, folder)
     assert all(0 <= score <= 1 for _, _, score in found)
     if folder == larger_dir:
@@ -145,9 +159,9 @@ def test_minor_edits_are_scored_for_all_revisions_not_learnt_from(spark, folder,
         assert area_under_roc >= 0.8
 
 
-def test_proposed_options_agree_with_the_configured_ones(spark, folder, larger_dir):
+def test_proposed_options_agree_with_the_configured_ones(predicted, folder, larger_dir):
     files = fetch(predictions_sql.FILES_WITH_CONTENT, folder)
-    found = rows_of(predictions.infer_import_options(spark, folder))
+    found = predicted(predictions.infer_import_options)
     assert [row[0] for row in found] == [file[0] for file in files]
     if folder == larger_dir:
         configured = {row[0]: row[1:5] for row in fetch(predictions_sql.FEED_LAYOUTS, folder)}

@@ -6,11 +6,12 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from cellmill.jobs import bulk, bulk_sql, reads, reads_sql, records, records_sql
 from cellmill.operators import joins
 from cellmill.operators.audits import sample_groups
 from cellmill.operators.ordering import Slices, running
 from cellmill.operators.versions import latest_cells, newest_versions, versions
-from tests.helpers import CELLS, frame, in_order, physical_plan, rows_of
+from tests.helpers import CELLS, assert_matches_sql, frame, in_order, physical_plan, rows_of
 
 EVENTS = "key string, time int, amount int"
 
@@ -87,3 +88,20 @@ def test_hot_groups_shrink_before_they_are_shuffled(spark):
     assert "partial_max" in physical_plan(latest_cells(writes))
     for limited in newest_versions(writes, 3), sample_groups(writes, ["family"], ["ts"], 3):
         assert "row_number(), 3, Partial" in physical_plan(limited)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (reads.table_get_rows, reads_sql.REQUESTED_ROWS),
+        (bulk.bulk_load_into_table, bulk_sql.BULK_LOADED_ROWS),
+        (records.read_records_with_offsets, records_sql.RECORDS_WITH_OFFSETS),
+    ],
+    ids=["lookups", "whole rows", "feed settings"],
+)
+def test_jobs_give_the_same_result_when_nothing_fits_a_broadcast(
+    spark, odd_dir, monkeypatch, setting, job, sql
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)

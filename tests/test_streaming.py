@@ -4,6 +4,7 @@ import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cellmill import CellTable, ImportOptions, create_table, from_source
 from cellmill.sources.files import watch_records
@@ -14,6 +15,7 @@ from cellmill.streaming.uploads import UploadCutter
 from tests.helpers import frame, rows_of, write_files
 
 OPTIONS = ImportOptions("HBASE_ROW_KEY,f", record_sep="##", field_sep=".", chunk_bytes=12)
+BLOCKS = "source_id long, block_no long, payload binary"
 
 
 @pytest.fixture
@@ -91,9 +93,18 @@ def test_error_rates_are_up_to_date_after_every_batch(spark, tmp_path, progress)
 def test_upload_records_appear_in_the_batch_that_completes_them(spark, tmp_path):
     def add(*blocks):
         cutter = UploadCutter(spark, str(tmp_path / "uploads"), "###")
-        cutter.add(frame(spark, blocks, "source_id long, block_no long, payload binary"))
+        cutter.add(frame(spark, blocks, BLOCKS))
         return rows_of(cutter.records(), "record_no", "end_offset", "record")
 
     assert add((1, 0, b"a###\xc5"), (1, 2, b"###c#")) == [(1, 4, "a")]
     assert add((1, 1, b"\xbc#"), (1, 0, b"a###\xc5")) == [(1, 4, "a"), (2, 9, "ż")]
     assert add((1, 2, b"###c#"), (1, 3, b"##d"))[1:] == [(2, 9, "ż"), (3, 14, "#c")]
+
+
+def test_uploads_are_cut_without_adaptive_execution_too(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.enabled", False)
+    blocks = frame(spark, [(1, 0, b"a#b")], BLOCKS).withColumn("sender", F.lit("desk"))
+    cutter = UploadCutter(spark, str(tmp_path / "uploads"), "#")
+    # A checkpoint has the same kind of plan as the batches that a stream hands over.
+    cutter.add(blocks.checkpoint())
+    assert rows_of(cutter.records()) == [(1, 1, 2, "a")]

@@ -19,8 +19,10 @@ from cellmill import (
     export_table,
     restore_table,
 )
+from cellmill.model import CELL_COLUMNS, schema_of
 from cellmill.operators import joins
 from cellmill.operators.mapping import positional_mapper
+from cellmill.operators.reads import get_rows
 from cellmill.plans.importing import load_mutations
 from cellmill.plans.reconciliation import reconcile
 from cellmill.plans.text_export import export_text, read_text_export
@@ -68,9 +70,18 @@ def test_unfit_cells_never_become_visible(table):
         put(table, ("k", "f", "a", 1, "x"), ("k", "F", "a", 1, "x"))
     with pytest.raises(TableError, match="null"):
         put(table, ("k", "f", "a", 1, None))
+    with pytest.raises(TableError, match="binary"):
+        table.append(frame(table.spark, [(b"k", "f", "a", 1, b"x")], schema_of(CELL_COLUMNS, True)))
     assert table.writes().count() == 0
 
 
+def test_rows_are_looked_up_by_any_qualifier(spark, table):
+    put(table, ("k", "f", "a.b c", 1, "x"), ("l", "007", "", 1, "y"))
+    requests = frame(spark, enumerate("klm"), "request_id long, row_key string")
+    found = rows_of(get_rows(table.writes(), requests, ["f:a.b c"]))
+    assert found == [(0, "k", True, "x"), (1, "l", True, None), (2, "m", False, None)]
+
+
 def test_reads_skip_other_families_and_keys(table):
     put(table, ("k", "f", "a", 1, "x"), ("k", "007", "a", 1, "y"))
     lookup = table.scan().where("family = '007' AND row_key = 'k'")
