@@ -14,9 +14,10 @@ def drop_repeats(stream: DataFrame, key: list[str]) -> DataFrame:
     On a stream, ``dropDuplicates`` shuffles every row, so a flood of copies of one row would all
     go to one task. Here each task first drops the copies that it can see for itself.
     """
-    return stream.mapInArrow(_distinct_rows, stream.schema).dropDuplicates(key)
+    return stream.mapInArrow(distinct_within_batches, stream.schema).dropDuplicates(key)
 
 
-def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the rows that equal an earlier row of the same Arrow batch."""
     for batch in batches:
         yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()

@@ -3,6 +3,7 @@
 import random
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from cellmill.operators import joins
 from cellmill.operators.audits import sample_groups
 from cellmill.operators.ordering import Slices, running
 from cellmill.operators.versions import latest_cells, newest_versions, versions
+from cellmill.streaming.repeats import distinct_within_batches
 from tests.helpers import CELLS, assert_matches_sql, frame, in_order, physical_plan, rows_of
 
 EVENTS = "key string, time int, amount int"
@@ -105,3 +107,9 @@ def test_jobs_give_the_same_result_when_nothing_fits_a_broadcast(
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state_store():
+    flood = pa.record_batch({"id": [2**62 + 1] * 5000 + [2], "sender": [None] * 5000 + ["desk"]})
+    thinned = pa.Table.from_batches(distinct_within_batches(iter([flood]))).sort_by("id")
+    assert thinned.to_pydict() == {"id": [2, 2**62 + 1], "sender": ["desk", None]}
