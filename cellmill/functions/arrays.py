@@ -31,12 +31,16 @@ def running_sums(numbers: Column) -> Column:
 
 def count_not_above(ascending: Column, size: int, key: Column) -> Column:
     """How many of the ``size`` elements of a sorted array are at most ``key``, by bisection."""
+    steps = constant_array([2**bit for bit in reversed(range(size.bit_length()))], "int")
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= key, count + step).otherwise(count)
+    def search(sought: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            further = count + step
+            return F.when(F.get(ascending, further - 1) <= sought, further).otherwise(count)
 
-    steps = [2**bit for bit in reversed(range(size.bit_length()))]
-    return F.aggregate(constant_array(steps, "int"), F.lit(0), advance)
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return _once(key, search)
 
 
 def tally(items: Column) -> Column:

@@ -78,6 +78,15 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(
     assert rows_of(reopened.rejects(), "position") == [(6,), (7,)]
 
 
+def test_a_new_stream_is_not_taken_for_a_repeat_of_an_earlier_one(spark, tmp_path, table):
+    for name, record in [("first", "k.z"), ("second", "k.a")]:
+        queue = Queue(spark, tmp_path / name, "ts long, record string")
+        queue.send((1, record))
+        progress = str(tmp_path / f"{name} progress")
+        drain(stream_import(from_source(queue.stream, ts="ts"), OPTIONS, table, progress))
+    assert rows_of(table.scan("load_id"), "value", "load_id") == [("a", 2)]
+
+
 def test_error_rates_are_up_to_date_after_every_batch(spark, tmp_path, progress):
     schema = "record_id long, sender string, ts long, reason string"
     queue = Queue(spark, tmp_path / "queue", schema)
