@@ -40,7 +40,7 @@ def count_not_above(ascending: Column, size: int, key: Column) -> Column:
 
         return F.aggregate(steps, F.lit(0), advance)
 
-    return _once(key, search)
+    return once(key, search)
 
 
 def tally(items: Column) -> Column:
@@ -57,11 +57,11 @@ def tally(items: Column) -> Column:
 
             return F.transform(ends, run)
 
-        return _once(F.array_compact(F.transform(ascending, end_of_run)), describe)
+        return once(F.array_compact(F.transform(ascending, end_of_run)), describe)
 
-    return _once(F.sort_array(items), count_runs)
+    return once(F.sort_array(items), count_runs)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often lambdas in ``use`` read it."""
     return F.transform(F.array(value), use)[0]

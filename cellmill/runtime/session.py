@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from cellmill.errors import CellmillError
 
 TASK_BYTES = 128 * 2**20
-MAX_SETTINGS_ROWS = 100_000
+
+# The session setting that bounds the tables which are read into the application's own memory.
+MAX_SETTINGS_ROWS = "spark.cellmill.maxSettingsRows"
 
 
 def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
@@ -34,12 +36,15 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change one of the session's settings for the length of a block."""
-    original = spark.conf.get(name)
+    original = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, original)
+        if original is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, original)
 
 
 def core_count(spark: SparkSession) -> int:
@@ -79,11 +84,16 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(cores, key)
 
 
-def collect_settings(frame: DataFrame) -> list[Row]:
-    """All rows of a table of settings, such as feeds or regions. Refuses a large table."""
-    rows = frame.take(MAX_SETTINGS_ROWS + 1)
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise CellmillError(f"a table of settings can have at most {MAX_SETTINGS_ROWS} rows")
+def collect_settings(frame: DataFrame, max_rows: int | None = None) -> list[Row]:
+    """All rows of a table of settings, such as feeds or regions. Refuses a larger table.
+
+    ``max_rows`` defaults to the setting ``spark.cellmill.maxSettingsRows``, or else a million.
+    """
+    if max_rows is None:
+        max_rows = int(frame.sparkSession.conf.get(MAX_SETTINGS_ROWS, "1000000"))
+    rows = frame.take(max_rows + 1)
+    if len(rows) > max_rows:
+        raise CellmillError(f"the settings {frame.columns} may have at most {max_rows} rows")
     return rows
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmill.errors import CellmillError
+from cellmill.runtime.session import session_setting
 from cellmill.runtime.storage import hadoop_path
 
 
@@ -48,6 +49,13 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a block a function that stores a frame as a table, which lasts until the block ends."""
+    with scratch_folder(spark, label) as folder:
+        yield lambda frame: write_and_read(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep its rows where the loss of an executor can't touch them."""
     shared_root(frame.sparkSession)
@@ -56,6 +64,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    """Write a frame to a new Parquet folder and return the rows read back from there."""
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Write a frame to a new Parquet folder and return the rows read back from there.
+
+    The shuffle files that led to it are released at once, not at the next garbage collection.
+    """
+    spark = frame.sparkSession
+    with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

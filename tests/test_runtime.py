@@ -27,8 +27,9 @@ def test_a_second_writer_cannot_overwrite_a_journal_entry(spark, tmp_path, monke
     assert read_json(spark, f"{tmp_path}/_journal/0000000000.json") == {"by": "first"}
 
 
-def test_a_large_table_is_refused_as_settings(spark, monkeypatch):
-    monkeypatch.setattr(session, "MAX_SETTINGS_ROWS", 5)
+def test_a_large_table_is_refused_as_settings(spark, setting):
+    setting(session.MAX_SETTINGS_ROWS, 5)
+    assert len(session.collect_settings(spark.range(7), max_rows=7)) == 7
     assert len(session.collect_settings(spark.range(5))) == 5
     with pytest.raises(CellmillError, match="at most 5"):
         session.collect_settings(spark.range(6))
