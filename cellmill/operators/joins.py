@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.functions.text import byte_size
+from cellmill.operators.bloom import thin
 from cellmill.runtime.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# The most rows that a broadcast Bloom filter has. They take about 40 bytes each.
+MAX_FILTER_WORDS = 2**21
 
 # What a broadcast hash table needs for each row besides the row's own bytes.
 _ENTRY_BYTES = 64
@@ -27,27 +30,42 @@ def salted_join(many: DataFrame, few: DataFrame, key: str, salt_by: str, how: st
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a frame of flat columns, and tell whether every executor can hold a copy of it."""
-    sizes = [
-        F.coalesce(byte_size(name), F.lit(0)) if kind in ("string", "binary") else F.lit(8)
-        for name, kind in frame.dtypes
-    ]
+    """Measure a frame, and tell whether every executor can hold a copy of it."""
+    sizes = [F.coalesce(_value_bytes(name, kind), F.lit(0)) for name, kind in frame.dtypes]
     size = frame.agg(F.sum(sum(sizes, F.lit(_ENTRY_BYTES)))).first()[0]
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
-def lookup_join(many: DataFrame, few: DataFrame, key: str, salt_by: str) -> DataFrame:
-    """An inner join that broadcasts ``few`` if it measures small enough, and is salted if not."""
+def _value_bytes(name: str, kind: str) -> Column:
+    if kind in ("string", "binary"):
+        return byte_size(name)
+    if kind.startswith(("array", "struct", "map")):
+        # A nested number takes eight bytes in memory, and two at least in JSON.
+        return 4 * byte_size(F.to_json(name))
+    return F.lit(8)
+
+
+def lookup_join(
+    many: DataFrame, few: DataFrame, key: str, salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """A join that broadcasts ``few`` if it measures small enough, and is salted if not."""
     if fits_broadcast(few):
-        return many.join(F.broadcast(few), key)
-    return salted_join(many, few, key, salt_by, "inner")
+        return many.join(F.broadcast(few), key, how)
+    return salted_join(many, few, key, salt_by, how)
 
 
 def narrow_to_keys(cells: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop cells whose ``row_key`` isn't among ``keys``, if that can be done without a shuffle.
+    """Drop cells whose ``row_key`` isn't among ``keys``, without shuffling any.
 
-    When the keys are too many to broadcast, all cells are returned. The caller's own join then
-    does the work, after it has aggregated them.
+    Keys that are too many to broadcast are represented by a Bloom filter. That lets some other
+    rows through, whole, which the caller's own join then drops.
     """
-    keys = keys.select("row_key")
-    return cells.join(F.broadcast(keys), "row_key", "left_semi") if fits_broadcast(keys) else cells
+    keys = keys.select("row_key").distinct()
+    if fits_broadcast(keys):
+        return cells.join(F.broadcast(keys), "row_key", "left_semi")
+    return thin_by_keys(cells, keys)
+
+
+def thin_by_keys(cells: DataFrame, keys: DataFrame) -> DataFrame:
+    """The cells whose ``row_key`` passes a Bloom filter of any number of keys."""
+    return thin(cells, keys, F.xxhash64("row_key"), MAX_FILTER_WORDS)

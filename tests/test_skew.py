@@ -75,7 +75,9 @@ def test_keys_are_broadcast_only_while_they_are_small(spark, monkeypatch):
     keys = frame(spark, [("a",), ("a",), (None,)], "row_key string")
     assert rows_of(joins.narrow_to_keys(cells, keys), "row_key") == [("a",)]
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
-    assert joins.narrow_to_keys(cells, keys) is cells
+    thinned = joins.narrow_to_keys(cells, keys)
+    assert "bit_or" in physical_plan(thinned)
+    assert rows_of(thinned, "row_key") == [("a",)]
 
 
 @pytest.mark.parametrize("most", [3, 1500])
