@@ -1,16 +1,18 @@
 """Graph algorithms over frames of edges from ``src`` to ``dst``.
 
 Every pass is written to the shared folder, which keeps plans short and survives lost executors.
-It also makes both sides of each join plain shuffles, the shape in which adaptive execution splits
-the partition of a hub with very many edges.
+Only the result stays there. The edges of a hub are summed before a shuffle or salted in a join.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cellmill.runtime.workspace import checkpoint, scratch_folder, write_and_read
+from cellmill.operators.joins import lookup_join
+from cellmill.runtime.workspace import checkpoint, scratch_folder, scratch_tables, write_and_read
 
 
 def page_rank(
@@ -28,23 +30,24 @@ def page_rank(
     # The edges are shuffled and sorted once. After that only scores move.
     outgoing = edges.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("targets"))
     outgoing = outgoing.sortWithinPartitions("id").persist()
-    try:
-        for _ in range(iterations):
-            part = (inherited + common) / F.size("targets")
-            passed_on = Observation()
-            received = checkpoint(
-                outgoing.join(received.hint("merge"), "id", "left")
-                .select(F.explode("targets").alias("id"), part.alias("part"))
-                .groupBy("id")
-                .agg(F.sum("part").alias("received"))
-                .observe(passed_on, F.sum("received").alias("total"))
-            )
-            # Whatever didn't travel along an edge is shared equally by all nodes.
-            common = (1 - damping * (passed_on.get["total"] or 0.0)) / node_count
-    finally:
-        outgoing.unpersist()
-    score = (inherited + common).alias("score")
-    return nodes.join(received, "id", "left").select(*nodes.columns, score)
+    with scratch_tables(nodes.sparkSession, "ranks") as store:
+        try:
+            for _ in range(iterations):
+                part = (inherited + common) / F.size("targets")
+                passed_on = Observation()
+                received = store(
+                    outgoing.join(received.hint("merge"), "id", "left")
+                    .select(F.explode("targets").alias("id"), part.alias("part"))
+                    .groupBy("id")
+                    .agg(F.sum("part").alias("received"))
+                    .observe(passed_on, F.sum("received").alias("total"))
+                )
+                # Whatever didn't travel along an edge is shared equally by all nodes.
+                common = (1 - damping * (passed_on.get["total"] or 0.0)) / node_count
+        finally:
+            outgoing.unpersist()
+        score = (inherited + common).alias("score")
+        return checkpoint(nodes.join(received, "id", "left").select(*nodes.columns, score))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,18 +57,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges into its neighbourhood's node of least hash, so the graph shrinks by a constant factor
     and the number of passes is logarithmic even for one long path.
     """
-    with scratch_folder(edges.sparkSession, "components") as scratch:
+    with scratch_tables(edges.sparkSession, "components") as store:
         merges: list[DataFrame] = []
         while not merges or not edges.isEmpty():
-            merge = checkpoint(_least_neighbours(edges, seed=len(merges)))
-            merges.append(merge)
-            edges = write_and_read(_contract(edges, merge), f"{scratch}/{len(merges)}")
+            merges.append(store(_least_neighbours(edges, seed=len(merges))))
+            edges = store(relabel(edges, merges[-1]).where("src <> dst").distinct())
         labels = merges.pop()
-        for merge in reversed(merges):
+        while merges:
             later = labels.toDF("label", "final")
-            labels = merge.join(later, "label", "left").select(
-                "id", F.coalesce("final", "label").alias("label")
-            )
+            labels = lookup_join(merges.pop(), later, "label", "id", "left")
+            labels = labels.select("id", F.coalesce("final", "label").alias("label"))
+            if merges:
+                labels = store(labels)
         return checkpoint(labels)
 
 
@@ -78,31 +81,31 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    return (
-        edges.join(merge.toDF("src", "a"), "src")
-        .join(merge.toDF("dst", "b"), "dst")
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
-        .distinct()
-    )
+def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace both ends of each edge by the ``label`` of that ``id``, the lesser one first."""
+    half = lookup_join(edges, labels.toDF("src", "a"), "src", "dst")
+    both = lookup_join(half, labels.toDF("dst", "b"), "dst", "src")
+    return both.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every ``dst`` that another node ``src`` can reach, and the fewest steps to it as ``depth``.
 
-    Once all pairs up to some depth are known, those at exactly that depth are extended by all
-    known pairs. That doubles the depth with each pass, and it ends on graphs with cycles too.
+    This is a breadth-first search from all nodes at once, with one pass for each depth. A pair is
+    extended only once, by single edges, so even on a dense graph with cycles the joins make no
+    more rows than the result has, times the edges that leave a node.
     """
-    paths = edges.select("src", "dst", F.lit(1).alias("depth"))
-    reach = 1
-    with scratch_folder(edges.sparkSession, "closure") as scratch:
-        while True:
-            shortest = paths.where("src <> dst").groupBy("src", "dst").agg(F.min("depth"))
-            known = write_and_read(shortest.toDF(*paths.columns), f"{scratch}/{reach}")
-            frontier = known.where(F.col("depth") == reach).select("src", F.col("dst").alias("via"))
+    spark = edges.sparkSession
+    with scratch_folder(spark, "closure") as scratch:
+        direct = edges.where("src <> dst").select("src", "dst").distinct()
+        frontier = write_and_read(direct, f"{scratch}/depth=1")
+        steps = frontier.toDF("via", "dst")
+        schema = direct.withColumn("depth", F.lit(1)).schema
+        for depth in itertools.count(2):
+            known = spark.read.schema(schema).parquet(scratch)
             if frontier.isEmpty():
                 return checkpoint(known)
-            longer = frontier.join(known.withColumnRenamed("src", "via"), "via")
-            paths = known.union(longer.select("src", "dst", F.col("depth") + reach))
-            reach *= 2
+            longer = lookup_join(frontier.toDF("src", "via"), steps, "via", "src")
+            pairs = longer.where("src <> dst").select("src", "dst").distinct()
+            new = pairs.join(known, ["src", "dst"], "left_anti")
+            frontier = write_and_read(new, f"{scratch}/depth={depth}")
