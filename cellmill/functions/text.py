@@ -68,3 +68,8 @@ def bytes_as_text(data: Column) -> Column:
 def text_as_bytes(text: Column) -> Column:
     """The inverse of ``bytes_as_text``."""
     return F.encode(text, _BYTEWISE)
+
+
+def join_bytes(parts: Column) -> Column:
+    """Concatenate an array of binary values. Casts to text and back change no byte."""
+    return F.array_join(parts.cast("array<string>"), "").cast("binary")

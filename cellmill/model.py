@@ -7,7 +7,9 @@ highest stamp is the *current* cell.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import chain, count
 from typing import NamedTuple
 
 from cellmill.errors import OptionsError
@@ -41,6 +43,7 @@ def column_types(binary: bool = False) -> dict[str, str]:
         "source_id": "bigint",
         "source": "string",
         "position": "bigint",
+        "line_no": "bigint",
         "cell_no": "int",
         "version_no": "int",
         "record": content,
@@ -77,10 +80,24 @@ class ColumnName(NamedTuple):
 
     @property
     def label(self) -> str:
-        """The column's name in a wide DataFrame, such as ``m_title``."""
+        """The column's usual name in a wide DataFrame, such as ``m_title``."""
         return f"{self.family}_{self.qualifier}" if self.qualifier else self.family
 
 
+def wide_names(columns: Iterable[ColumnName], taken: Iterable[str]) -> dict[ColumnName, str]:
+    """A name of its own for each distinct column, beside the names that are ``taken``.
+
+    It is the column's label, with ``_2``, ``_3`` and so on if that is in use already. Spark ignores
+    case in names, so ``m:title`` and ``m:Title`` become ``m_title`` and ``m_Title_2``.
+    """
+    used, names = {name.casefold() for name in taken}, {}
+    for column in dict.fromkeys(columns):
+        choices = chain([column.label], (f"{column.label}_{number}" for number in count(2)))
+        names[column] = next(name for name in choices if name.casefold() not in used)
+        used.add(names[column].casefold())
+    return names
+
+
 @dataclass(frozen=True)
 class ColumnSpec:
     """What each field of a record means: one is the row key, the others go to ``columns``."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from cellmill.operators.bloom import thin
 from cellmill.runtime.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-# The most rows that a broadcast Bloom filter has. They take about 40 bytes each.
-MAX_FILTER_WORDS = 2**21
+# The most keys that are written into a plan, and the most rows of a broadcast Bloom filter.
+MAX_PUSHED_KEYS = 1000
+MAX_FILTER_WORDS = 2**20
 
 # What a broadcast hash table needs for each row besides the row's own bytes.
 _ENTRY_BYTES = 64
@@ -54,18 +57,24 @@ def lookup_join(
     return salted_join(many, few, key, salt_by, how)
 
 
+def has_key(keys: Iterable[str | bytes | None], kind: str = "string") -> Column:
+    """Whether a ``row_key`` of that type is among the keys, as a filter that Parquet can apply."""
+    given = (key for key in keys if key is not None)
+    encoded = {key.encode() if isinstance(key, str) else bytes(key) for key in given}
+    # As SQL text, all keys reach the JVM in one call rather than one each.
+    listed = ", ".join(f"{kind}(X'{key.hex()}')" for key in sorted(encoded))
+    return F.expr(f"row_key IN ({listed})") if encoded else F.lit(False)
+
+
 def narrow_to_keys(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop cells whose ``row_key`` isn't among ``keys``, without shuffling any.
 
-    Keys that are too many to broadcast are represented by a Bloom filter. That lets some other
-    rows through, whole, which the caller's own join then drops.
+    A few keys are pushed into the scan, which then skips the parts of files that can't hold them.
+    More are represented by a Bloom filter of bounded size. That lets some other rows through,
+    whole, which the caller's own join then drops.
     """
-    keys = keys.select("row_key").distinct()
-    if fits_broadcast(keys):
-        return cells.join(F.broadcast(keys), "row_key", "left_semi")
-    return thin_by_keys(cells, keys)
-
-
-def thin_by_keys(cells: DataFrame, keys: DataFrame) -> DataFrame:
-    """The cells whose ``row_key`` passes a Bloom filter of any number of keys."""
+    keys = keys.select("row_key")
+    few = keys.distinct().take(MAX_PUSHED_KEYS + 1)
+    if len(few) <= MAX_PUSHED_KEYS:
+        return cells.where(has_key((row.row_key for row in few), dict(cells.dtypes)["row_key"]))
     return thin(cells, keys, F.xxhash64("row_key"), MAX_FILTER_WORDS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cellmill.functions.arrays import constant_array
 from cellmill.functions.text import after_marker, bytes_after_marker, is_binary
-from cellmill.model import ColumnName, ColumnSpec
+from cellmill.model import ColumnName, ColumnSpec, wide_names
 from cellmill.operators.records import split_fields
 from cellmill.operators.validation import classify, storable_record
 from cellmill.options import ImportOptions
@@ -62,26 +62,32 @@ def with_row_key(classified: DataFrame, spec: ColumnSpec) -> DataFrame:
 
 
 def map_columns(records: DataFrame, spec: ColumnSpec) -> DataFrame:
-    """Add each column of the spec, named like ``m_title`` and null if its field is absent.
+    """Add each column of the spec, named by ``wide_names`` and null if its field is absent.
 
     Of the fields that go to a column named twice, the rightmost one present is taken.
     """
-    sources: dict[str, list[Column]] = {}
+    sources: dict[ColumnName, list[Column]] = {}
     for index, column in enumerate(spec.columns):
         field = F.get("fields", index + (index >= spec.key_position))
-        sources.setdefault(column.label, []).insert(0, field)
-    return records.withColumns({label: F.coalesce(*found) for label, found in sources.items()})
+        sources.setdefault(column, []).insert(0, field)
+    names = wide_names(sources, ["row_key", *records.columns])
+    return records.select("*", *(F.coalesce(*sources[own]).alias(names[own]) for own in names))
 
 
-def with_timestamp(frame: DataFrame, ts: int | None = None) -> DataFrame:
-    """Stamp every row with ``ts``; failing that keep its own stamp; failing that use the time.
+def clock_stamp() -> int:
+    """The time in epoch milliseconds."""
+    return time.time_ns() // 1_000_000
 
-    The clock is read here, once, so that all tasks and their retries agree on the stamp.
+
+def with_timestamp(frame: DataFrame, ts: int | None = None, now: int | None = None) -> DataFrame:
+    """Stamp every row with ``ts``; failing that keep its own stamp; failing that use ``now``.
+
+    Without ``now`` the clock is read here, once, so that all tasks and their retries agree.
     """
     if ts is not None:
         return frame.withColumn("ts", F.lit(ts).cast("bigint"))
-    now = F.lit(time.time_ns() // 1_000_000)
-    return frame.withColumn("ts", F.coalesce("ts", now) if "ts" in frame.columns else now)
+    fallback = F.lit(clock_stamp() if now is None else now).cast("bigint")
+    return frame.withColumn("ts", F.coalesce("ts", fallback) if "ts" in frame.columns else fallback)
 
 
 def to_cells(mutations: DataFrame) -> DataFrame:
@@ -97,6 +103,8 @@ def to_cells_and_rejects(mutations: DataFrame) -> DataFrame:
     bad = F.isnotnull("reason")
     kept = {name: F.col(name) for name in mutations.columns if name not in ("fields", "cells")}
     kept["record"] = F.when(bad, storable_record(mutations)).alias("record")
+    if "line_no" in kept:
+        kept["line_no"] = F.when(bad, kept["line_no"]).alias("line_no")
     cells = F.posexplode_outer(F.when(~bad, F.col("cells"))).alias("cell_no", "_cell")
     return (
         mutations.select(*kept.values(), cells)

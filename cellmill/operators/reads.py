@@ -7,10 +7,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.model import CELL_COLUMNS, CELL_KEY, ColumnName
-from cellmill.operators.joins import fits_broadcast, narrow_to_keys, salted_join
+from cellmill.model import CELL_COLUMNS, CELL_KEY, ColumnName, wide_names
+from cellmill.operators.joins import lookup_join, narrow_to_keys, salted_join
 from cellmill.operators.ordering import Slices, number_rows, running
 from cellmill.operators.versions import aggregate_by, latest_cells, versions, winner
+from cellmill.runtime.workspace import checkpoint
 
 _END_OF_TIME = 2**63 - 1
 
@@ -25,15 +26,15 @@ def in_columns(columns: Iterable[ColumnName]) -> Column:
 
 def numbered_scan(writes: DataFrame) -> DataFrame:
     """The current cells, with ``pos`` giving their place in order of key, family and qualifier."""
-    cells = latest_cells(writes).select(*CELL_COLUMNS)
-    numbered = number_rows(cells, Slices.sample(writes, [], CELL_KEY), "pos")
+    cells = checkpoint(latest_cells(writes).select(*CELL_COLUMNS))
+    numbered = number_rows(cells, Slices.sample(cells, [], CELL_KEY), "pos")
     return numbered.select("pos", *CELL_COLUMNS)
 
 
 def scan_rows(writes: DataFrame, piece_size: int = 1000) -> DataFrame:
     """Whole rows as ordered arrays of current ``cells``, wide rows in numbered pieces."""
-    cells = latest_cells(writes).select(*CELL_COLUMNS)
-    slices = Slices.sample(writes, ["row_key"], ["family", "qualifier"])
+    cells = checkpoint(latest_cells(writes).select(*CELL_COLUMNS))
+    slices = Slices.sample(cells, ["row_key"], ["family", "qualifier"])
     cell = F.struct("family", "qualifier", "ts", "value")
     return (
         running(cells, slices, sums={"cells_before": F.lit(1)})
@@ -43,24 +44,26 @@ def scan_rows(writes: DataFrame, piece_size: int = 1000) -> DataFrame:
     )
 
 
-def to_wide(writes: DataFrame, columns: Sequence[str], *extra: Column) -> DataFrame:
+def to_wide(writes: DataFrame, columns: Sequence[str], **extra: Column) -> DataFrame:
     """One row per key with the current value of each named column, and any ``extra`` aggregates.
 
-    ``"m:title"`` comes out as ``m_title``. It is null for a row without that cell.
+    ``"m:title"`` comes out as ``m_title``; see ``wide_names``. It is null for a row without it.
     """
-    values = [
-        winner(writes, in_columns([column])).value.alias(column.label)
-        for column in map(ColumnName.parse, columns)
-    ]
-    return aggregate_by(writes, ["row_key"], *values, *extra)
+    names = wide_names(map(ColumnName.parse, columns), ["row_key", *extra])
+    return _current_values(writes, names, *extra.values()).toDF("row_key", *names.values(), *extra)
+
+
+def _current_values(writes: DataFrame, columns: Iterable[ColumnName], *extra: Column) -> DataFrame:
+    """The columns of ``to_wide``, named by their places so that no qualifier can clash."""
+    values = [*(winner(writes, in_columns([column])).value for column in columns), *extra]
+    named = (value.alias(f"value_{place}") for place, value in enumerate(values))
+    return aggregate_by(writes, ["row_key"], *named)
 
 
 def cells_of_rows(writes: DataFrame, keys: DataFrame) -> DataFrame:
-    """All current cells of the rows whose ``row_key`` is among ``keys``."""
-    keys = keys.select("row_key")
-    if fits_broadcast(keys):
-        return latest_cells(writes.join(F.broadcast(keys), "row_key", "left_semi"))
-    return salted_join(latest_cells(writes), keys.distinct(), "row_key", "qualifier", "inner")
+    """All current cells of the rows whose ``row_key`` is among ``keys``, however many they are."""
+    keys = checkpoint(keys.select("row_key").distinct())
+    return lookup_join(latest_cells(narrow_to_keys(writes, keys)), keys, "row_key", "qualifier")
 
 
 def get_rows(writes: DataFrame, requests: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -69,12 +72,14 @@ def get_rows(writes: DataFrame, requests: DataFrame, columns: Sequence[str]) ->
     ``found`` tells whether the row has any cell at all.
     """
     requests = requests.select("request_id", "row_key")
-    wanted = in_columns(map(ColumnName.parse, columns))
-    light = narrow_to_keys(writes, requests).withColumn("value", F.when(wanted, F.col("value")))
-    rows = to_wide(light, columns, F.lit(True).alias("found"))
-    values = (f"`{label}`" for label in rows.columns[1:-1])
+    names = wide_names(map(ColumnName.parse, columns), [*requests.columns, "found"])
+    wanted = F.when(in_columns(names), F.col("value"))
+    light = narrow_to_keys(writes, requests).withColumn("value", wanted)
+    rows = _current_values(light, names, F.lit(True))
+    *values, present = rows.columns[1:]
     answers = salted_join(requests, rows, "row_key", "request_id", "left")
-    return answers.select("request_id", "row_key", F.isnotnull("found").alias("found"), *values)
+    answers = answers.select(*requests.columns, F.isnotnull(present), *values)
+    return answers.toDF(*requests.columns, "found", *names.values())
 
 
 def get_as_of(writes: DataFrame, requests: DataFrame) -> DataFrame:
@@ -90,19 +95,16 @@ def get_as_of(writes: DataFrame, requests: DataFrame) -> DataFrame:
         "request_id",
     )
     no_request = {"is_request": F.lit(False), "request_id": F.lit(0).cast("bigint")}
-    writes = narrow_to_keys(writes, requests)
+    settled = checkpoint(versions(narrow_to_keys(writes, requests)).select(*CELL_COLUMNS))
     slices = Slices.sample(
-        requests.union(writes.withColumns(no_request).select(requests.columns)),
+        requests.union(settled.withColumns(no_request).select(requests.columns)),
         ["row_key"],
         ["ts", "is_request", "request_id"],
     )
-    cells = writes.groupBy(*CELL_KEY).agg(F.min("ts").alias("first_ts"))
+    cells = settled.groupBy(*CELL_KEY).agg(F.min("ts").alias("first_ts"))
     probes = salted_join(requests, cells, "row_key", "request_id", "inner")
-    timeline = (
-        versions(writes)
-        .select(*CELL_COLUMNS)
-        .withColumns(no_request)
-        .unionByName(probes.where("ts >= first_ts").drop("first_ts"), allowMissingColumns=True)
+    timeline = settled.withColumns(no_request).unionByName(
+        probes.where("ts >= first_ts").drop("first_ts"), allowMissingColumns=True
     )
     version = F.when(~F.col("is_request"), F.struct("ts", "value"))
     return (
@@ -130,12 +132,12 @@ def summarise_ranges(writes: DataFrame, scans: DataFrame) -> DataFrame:
     end = F.struct(*point(stop, "end", F.col("request_id"), stop == ""))
     bounds = scans.select(F.inline(F.array(begin, end)))
     row = point(F.col("row_key"), "row", F.lit(0), F.lit(False))
-    rows = cells_per_row(writes).select(*row, "cell_count")
+    rows = checkpoint(cells_per_row(writes)).select(*row, "cell_count")
 
     row_key = F.when(F.col("kind") == "row", F.col("key"))
     passed = running(
         bounds.unionByName(rows, allowMissingColumns=True),
-        Slices.sample(bounds.union(writes.select(row)), [], bounds.columns),
+        Slices.sample(bounds.union(rows.drop("cell_count")), [], bounds.columns),
         sums={"rows": row_key.isNotNull().cast("int"), "cells": F.col("cell_count")},
         previous={"key_before": row_key},
         following={"key_after": row_key},

@@ -19,9 +19,14 @@ from cellmill.runtime.workspace import checkpoint
 _DAY_MILLIS = 86_400_000
 
 
+def precedence(writes: DataFrame) -> list[str]:
+    """Those of a frame's columns that decide between two writes to a cell, in order."""
+    return [name for name in PRECEDENCE if name in writes.columns]
+
+
 def winner(writes: DataFrame, among: Column | None = None) -> Column:
     """The aggregate that picks a group's winning write, as a struct with ``ts`` and ``value``."""
-    rank = F.struct(*(name for name in PRECEDENCE if name in writes.columns))
+    rank = F.struct(*precedence(writes))
     return F.max(rank if among is None else F.when(among, rank))
 
 
@@ -54,7 +59,7 @@ def apply_writes(current: DataFrame, writes: DataFrame) -> DataFrame:
     If the writes' keys measure small enough to broadcast, only the rows that they touch are
     shuffled, however large the rest is.
     """
-    keys = writes.select("row_key")
+    keys = writes.select("row_key").distinct()
     if not fits_broadcast(keys):
         return latest_cells(current.unionByName(writes))
     touched, untouched = (
@@ -90,8 +95,9 @@ def value_periods(writes: DataFrame) -> DataFrame:
     Neighbouring versions with equal values are merged, first within slices of the history and
     then across the cuts between slices.
     """
-    slices = Slices.sample(writes, CELL_KEY, ["ts"])
-    singles = versions(writes).select(
+    settled = checkpoint(versions(writes).select(*VERSION_KEY, "value"))
+    slices = Slices.sample(settled, CELL_KEY, ["ts"])
+    singles = settled.select(
         slices.number.alias(SLICE),
         *CELL_KEY,
         F.col("ts").alias("valid_from"),

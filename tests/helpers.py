@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import codecs
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,6 +49,29 @@ def cut(content: bytes, separator: bytes) -> list[tuple[int, bytes]]:
     return records if pieces[-1] else records[:-1]
 
 
+def lines_of(content: bytes) -> list[tuple[int, int, str]]:
+    """The number, start offset and text of each line of a file, found the obvious way."""
+    unmarked = content.removeprefix(codecs.BOM_UTF8)
+    lines = unmarked.splitlines(keepends=True)
+    starts = accumulate(map(len, lines), initial=len(content) - len(unmarked))
+    return [
+        (number, start if number > 1 else 0, line.rstrip(b"\r\n").decode())
+        for number, (start, line) in enumerate(zip(starts, lines), 1)
+    ]
+
+
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them Spark has computed so far."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows, or some of their columns, as tuples in a fixed order."""
     return in_order(map(tuple, (result.select(*columns) if columns else result).collect()))

@@ -4,8 +4,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from cellmill.operators.graphs import connected_components, page_rank, transitive_closure
+from cellmill.operators import graphs, joins
+from cellmill.operators.graphs import connected_components, page_rank, relabel, transitive_closure
 from tests.helpers import frame, rows_of
 
 EDGES = "src long, dst long"
@@ -41,6 +43,37 @@ def test_closure_finds_shortest_depths_despite_cycles(spark):
     )
 
 
+def test_closure_of_a_dense_cyclic_graph_joins_rows_in_proportion_to_its_result(spark, monkeypatch):
+    draw, joined = random.Random(7), []
+    edges = [(node, draw.randrange(150)) for node in range(150) for _ in range(3)]
+
+    def counted_join(*arguments):
+        result = joins.lookup_join(*arguments)
+        joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(graphs, "lookup_join", counted_join)
+    found = rows_of(transitive_closure(frame(spark, edges, EDGES)))
+    assert found == sorted(
+        (start, node, depth)
+        for start in range(150)
+        for node, depth in distances(edges, start).items()
+        if depth
+    )
+    assert 0 < sum(joined) <= 3 * len(found)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_the_edges_of_a_hub_are_spread_over_tasks(spark, setting, monkeypatch, broadcast_bytes):
+    setting("spark.sql.adaptive.enabled", False)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    star = spark.range(1, 4001, 1, 8).selectExpr("id AS src", "id div 5000 AS dst")
+    relabelled = relabel(star, spark.range(4001).selectExpr("id", "id AS label"))
+    assert max(n for _, n in relabelled.groupBy(F.spark_partition_id()).count().collect()) < 2000
+    assert rows_of(connected_components(star).groupBy("label").count(), "count") == [(4001,)]
+
+
 def test_a_node_without_edges_shares_its_score_with_all(spark):
     ranked = page_rank(spark.range(3), frame(spark, [(0, 1)], EDGES), iterations=1, damping=0.5)
     assert dict(rows_of(ranked)) == pytest.approx({0: 5 / 18, 1: 8 / 18, 2: 5 / 18})

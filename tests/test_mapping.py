@@ -63,6 +63,20 @@ def test_wide_columns_tell_missing_from_empty(spark):
     assert rows_of(wide, "row_key", "f_a", "c") == [("k", "1", None), ("l", "", "")]
 
 
+@pytest.mark.parametrize(
+    ("columns", "names"),
+    [
+        ("a_b:c,a:b_c", ["a_b_c", "a_b_c_2"]),
+        ("row:key,record", ["row_key_2", "record_2"]),
+        ("m:title,m:Title", ["m_title", "m_Title_2"]),
+    ],
+)
+def test_wide_columns_with_like_names_keep_every_value(spark, columns, names):
+    options = ImportOptions(f"HBASE_ROW_KEY,{columns}")
+    wide = mapping.map_columns(mutations(spark, ["k...1...2"], options.columns), options.spec)
+    assert rows_of(wide, "row_key", "record", *names) == [("k", "k...1...2", "1", "2")]
+
+
 def test_stamps_come_from_the_option_the_record_or_the_clock(spark):
     records = frame(spark, [(5,), (None,), (None,)], "ts bigint")
     assert rows_of(mapping.with_timestamp(records, 0)) == [(0,)] * 3
