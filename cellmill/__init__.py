@@ -13,7 +13,8 @@ from cellmill.sources.blocks import from_blocks
 from cellmill.sources.files import read_lines, read_records
 from cellmill.sources.frames import from_source
 from cellmill.tables.bulk import BulkOutput, read_bulk, write_bulk
-from cellmill.tables.table import CellTable, adopt_table, create_table, drop_table
+from cellmill.tables.purging import PurgeReport, purge_table
+from cellmill.tables.table import CellTable, adopt_table, create_table, drop_table, retired_folders
 from cellmill.tables.transfer import copy_table, export_table, put_rows, restore_table
 
 # The few helpers that run in Python workers travel with their tasks, so the package needn't be
@@ -31,6 +32,7 @@ __all__ = [
     "ImportReport",
     "IntegrityError",
     "OptionsError",
+    "PurgeReport",
     "ReadOptions",
     "Regions",
     "TableError",
@@ -41,11 +43,13 @@ __all__ = [
     "export_table",
     "from_blocks",
     "from_source",
+    "purge_table",
     "put_rows",
     "read_bulk",
     "read_lines",
     "read_records",
     "restore_table",
+    "retired_folders",
     "run_import",
     "write_bulk",
 ]

@@ -17,7 +17,7 @@ from cellmill.operators.regions import Regions
 from cellmill.options import READERS, ImportOptions
 from cellmill.plans.importing import run_import
 from cellmill.tables.bulk import BulkOutput
-from cellmill.tables.table import CellTable, create_table, drop_table
+from cellmill.tables.table import CellTable, create_table, drop_table, retired_folders
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -46,6 +46,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
             BulkOutput(spark, args.folder).load_into(CellTable(spark, args.table))
         case "scan":
             CellTable(spark, args.table).scan(ordered=True).show(args.limit, truncate=False)
+        case "get":
+            CellTable(spark, args.table).get(args.keys).show(args.limit, truncate=False)
+        case "retired":
+            print(*retired_folders(spark, args.table), sep="\n")
         case "count":
             count_rows(CellTable(spark, args.table).writes()).show(1000, truncate=False)
 
@@ -67,6 +71,10 @@ def _parser() -> argparse.ArgumentParser:
     command("count", "count a table's rows")
     scan = command("scan", "show a table's first cells in key order")
     scan.add_argument("--limit", type=int, default=100)
+    get = command("get", "show the cells of some rows")
+    get.add_argument("keys", nargs="+")
+    get.add_argument("--limit", type=int, default=100)
+    command("retired", "list the folders that a table, or a dropped one, no longer uses")
 
     load = command("import", "import files into a table, or turn them into bulk output for it")
     load.add_argument("input", help="a file, folder or glob")

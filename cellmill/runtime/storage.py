@@ -25,8 +25,28 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as an escaped URI, the form that ``task_file_system`` takes."""
-    return hadoop_path(spark, path)[1].toUri().toASCIIString()
+    """An existing path, with any mount resolved, as the URI that ``task_file_system`` takes."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.resolvePath(location).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, unless they exist."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder. A missing folder holds nothing."""
+    file_system, location = hadoop_path(spark, folder)
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(status.getPath().getName() for status in found)
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = hadoop_path(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -13,6 +13,9 @@ from cellmill.errors import CellmillError
 from cellmill.runtime.session import session_setting
 from cellmill.runtime.storage import hadoop_path
 
+# The folders that this process has written under names of its own making. No others are removed.
+_own_folders: set[str] = set()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session may go without the setting."""
@@ -37,6 +40,35 @@ def session_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/cellmill/{spark.sparkContext.applicationId}/{name}"
 
 
+@contextmanager
+def own_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Give a block the name of a new folder to write. If the block fails, the folder is removed.
+
+    Once the block has ended well, ``remove_own`` accepts the folder and what lies directly in it.
+    """
+    name = f"{prefix}{uuid.uuid4().hex}"
+    try:
+        yield name
+    except Exception:
+        file_system, location = hadoop_path(spark, f"{parent}/{name}")
+        file_system.delete(location, True)
+        raise
+    _own_folders.add(f"{parent}/{name}")
+
+
+def is_own(path: str) -> bool:
+    """Whether this process has written a folder, under ``own_folder``."""
+    return path in _own_folders or path.rpartition("/")[0] in _own_folders
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process has written. Any other is refused."""
+    file_system, location = hadoop_path(spark, path)
+    if not is_own(location.toString()):
+        raise CellmillError(f"{path} wasn't written by this process")
+    file_system.delete(location, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a new folder for intermediate files, and remove it when the block ends."""

@@ -44,6 +44,8 @@ class Load(Contents):
         run, step: Names given by the caller. All steps of a run share one load id, and a step
             that has finished isn't written again.
         replaces: The folders of cells or rejects that stopped counting with this load.
+        undoes: The load id that this load takes back. The steps that had it may be run again.
+        started: The import time that all steps of the run share.
     """
 
     folder: str
@@ -51,6 +53,8 @@ class Load(Contents):
     run: str | None = None
     step: str | None = None
     replaces: list[str] = field(default_factory=list)
+    undoes: int | None = None
+    started: int | None = None
 
     @property
     def cells_folder(self) -> str:

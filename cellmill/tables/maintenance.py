@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import time
+from collections.abc import Callable
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellmill.operators.versions import retained_versions
+from cellmill.model import CELL_COLUMNS, VERSION_KEY
+from cellmill.operators.mapping import clock_stamp
+from cellmill.operators.versions import aggregate_by, precedence, retained_versions
 from cellmill.tables.loads import Load
-from cellmill.tables.table import CellTable
+from cellmill.tables.table import CellTable, create_table
 
 
 def compact_table(table: CellTable, now: int | None = None) -> Load:
@@ -17,7 +20,7 @@ def compact_table(table: CellTable, now: int | None = None) -> Load:
     Afterwards a scan needs no shuffle, and a lookup skips all but a few files. Kept versions
     remember their load and origin, so later ties are settled as they would have been before.
     """
-    now = time.time_ns() // 1_000_000 if now is None else now
+    now = clock_stamp() if now is None else now
     loads = table.live_loads()
     kept = retained_versions(table.writes(loads), table.families.values(), now)
     return table.append(kept, replaces=[load.cells_folder for load in loads], key_order=True)
@@ -29,13 +32,34 @@ def last_load_id(table: CellTable) -> int | None:
 
 
 def undo_load(table: CellTable, load_id: int) -> None:
-    """Take a load's writes out of a table.
+    """Take a load's writes and bad records out of a table, so that its input can be loaded again.
 
     Folders that hold nothing else are simply let go. Only those in which the load is mixed with
     others, as after a compaction, are written again.
     """
+    if not any(load.first_load_id <= load_id <= load.load_id for load in table.loads()):
+        return
     touched = [load for load in table.live_loads() if load.first_load_id <= load_id <= load.load_id]
-    if touched:
-        mixed = [load for load in touched if load.first_load_id < load.load_id]
-        others = table.writes(mixed).where(F.col("load_id") != load_id)
-        table.append(others, replaces=[load.cells_folder for load in touched])
+    mixed = [load for load in touched if load.first_load_id < load.load_id]
+    folders = [load.cells_folder for load in touched]
+    folders += [own.rejects_folder for own in table.quarantined_loads() if own.load_id == load_id]
+    others = table.writes(mixed).where(F.col("load_id") != load_id)
+    table.append(others, replaces=folders, undoes=load_id)
+
+
+def rekey_table(source: CellTable, path: str, new_key: Callable[[Column], Column]) -> CellTable:
+    """Move every version into a new table, under the key that ``new_key`` makes of its own.
+
+    Rows whose keys become equal merge. Where their versions meet, the usual precedence decides, and
+    then the least old key. Each version keeps its load id, and its old key as its ``source``.
+    """
+    writes = source.writes()
+    # With its digits reversed and a high end mark, the least key becomes the greatest.
+    digits = "0123456789ABCDEF"
+    least_key = F.concat(F.translate(F.hex("old_key"), digits, digits[::-1]), F.lit("Z"))
+    best = F.max(F.struct(*precedence(writes.drop("ts")), least_key, "old_key")).alias("best")
+    moved = writes.withColumns({"old_key": F.col("row_key"), "row_key": new_key(F.col("row_key"))})
+    merged = aggregate_by(moved, VERSION_KEY, best).select(*VERSION_KEY, "best.*")
+    target = create_table(source.spark, path, source.families.values(), source.binary)
+    target.append(merged.select(*CELL_COLUMNS, "load_id", F.col("old_key").alias("source")))
+    return target

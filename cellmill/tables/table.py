@@ -3,14 +3,14 @@
 An upsert is a plain append, without a shuffle and without reading what is there. Readers settle
 which write wins, and compaction spares them that work.
 
-Nothing here deletes a file. Dropping a table or replacing loads only adds to the journal, so
-running readers are safe; ``CellTable.retired_folders`` lists what may be cleared away afterwards.
+Dropping a table or replacing loads only adds to the journal, so running readers are safe.
+``retired_folders`` lists what may be cleared away afterwards, and ``purging`` does that.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, replace
 from functools import reduce
 
@@ -20,14 +20,18 @@ from pyspark.sql import functions as F
 from cellmill.errors import TableError
 from cellmill.functions.text import is_binary
 from cellmill.model import CELL_COLUMNS, CELL_KEY, RECORD_ORIGIN, Family, column_types, schema_of
+from cellmill.operators.joins import has_key
+from cellmill.operators.reads import cells_of_rows
 from cellmill.operators.versions import apply_writes, latest_cells, versions
 from cellmill.runtime.session import empty_frame
-from cellmill.runtime.storage import qualified
+from cellmill.runtime.storage import names_in, qualified
+from cellmill.runtime.workspace import own_folder
 from cellmill.tables.journal import Journal
 from cellmill.tables.loads import Contents, Load, measure_writes, write_load
 
-REJECT_COLUMNS = (*RECORD_ORIGIN, "ts", "reason", "record")
+REJECT_COLUMNS = (*RECORD_ORIGIN, "line_no", "ts", "reason", "record")
 
+_LOAD_PREFIX = "batch="
 _WRITE_COLUMNS = (*CELL_COLUMNS, "load_id")
 _ORIGIN_COLUMNS = (*RECORD_ORIGIN, "cell_no")
 
@@ -57,6 +61,33 @@ def drop_table(spark: SparkSession, path: str) -> bool:
     return found
 
 
+def retired_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that tables at ``path`` have written and no longer use, also after a drop.
+
+    They are those of replaced, undone and dropped loads, and of loads that never finished, among
+    which is any that is being written just now. Attached and adopted folders are never listed.
+    """
+    path = qualified(spark, path)
+    journal = Journal(spark, path)
+    present = [Load(**entry["load"]) for entry in _since_creation(journal)[1:]]
+    ever = [Load(**entry["load"]) for entry in journal.entries() if "load" in entry]
+    used = {load.cells_folder for load in _live(present)}
+    used |= {load.rejects_folder for load in _quarantined(present)}
+    attached = [f"{load.folder}/" for load in ever if load.attached]
+    unused = [
+        f"{path}/{batch}/{part}"
+        for batch in names_in(spark, path)
+        if batch.startswith(_LOAD_PREFIX)
+        for part in names_in(spark, f"{path}/{batch}")
+        if part != "_SUCCESS" and f"{batch}/{part}" not in used
+    ]
+    return [
+        folder
+        for folder in unused
+        if not any(own.startswith(f"{folder}/") or folder.startswith(own) for own in attached)
+    ]
+
+
 def adopt_table(
     spark: SparkSession, path: str, writes_path: str, families: Iterable[Family | str] = ()
 ) -> CellTable:
@@ -108,6 +139,20 @@ class CellTable:
         cells = cells.select(*CELL_COLUMNS, *origin)
         return cells.orderBy(*CELL_KEY, F.desc("ts")) if ordered else cells
 
+    def get(self, keys: Iterable[str | bytes | None] | DataFrame, *origin: str) -> DataFrame:
+        """The current cells of the rows with these keys, whatever columns they have.
+
+        Listed keys are pushed into the Parquet scans. In loads that were written in key order, as
+        compaction does, that skips all but a few pages. A frame may hold any number of ``row_key``.
+        """
+        writes = self.writes(extra=origin)
+        if isinstance(keys, DataFrame):
+            cells = cells_of_rows(writes, keys)
+        else:
+            listed = [keys] if isinstance(keys, str | bytes) else keys
+            cells = latest_cells(writes.where(has_key(listed, dict(writes.dtypes)["row_key"])))
+        return cells.select(*CELL_COLUMNS, *origin)
+
     def writes(self, loads: Sequence[Load] | None = None, extra: Sequence[str] = ()) -> DataFrame:
         """Every write in the table, or in some of its loads, old versions and repeats included.
 
@@ -137,8 +182,8 @@ class CellTable:
         *,
         run: str | None = None,
         step: str | None = None,
-        replaces: Sequence[str] = (),
         key_order: bool = False,
+        **details,
     ) -> Load:
         """Add cells as one load, which becomes visible whole or not at all.
 
@@ -152,14 +197,16 @@ class CellTable:
             raise TableError(f"{self.path} holds text and can't take binary cells")
         load_id = self.next_load_id(run)
         columns = [name for name in column_types() if name in (*rows.columns, "load_id")]
-        folder = f"batch={uuid.uuid4().hex}"
-        found = write_load(self._typed(rows, columns, load_id), f"{self.path}/{folder}", key_order)
-        return self._add(found, load_id, folder=folder, run=run, step=step, replaces=[*replaces])
+        typed = self._typed(rows, columns, load_id)
+        with own_folder(self.spark, self.path, _LOAD_PREFIX) as folder:
+            found = write_load(typed, f"{self.path}/{folder}", key_order)
+            self.require_families(found.families)
+        return self._add(found, load_id, folder=folder, run=run, step=step, **details)
 
     def attach(self, path: str) -> Load:
         """Add a Parquet folder of cells as one load, without copying it. It must stay in place.
 
-        Attaching the same folder again does nothing.
+        Attaching the same folder again does nothing, unless its load has been undone.
         """
         folder = qualified(self.spark, path)
         if done := self.finished(folder):
@@ -167,6 +214,7 @@ class CellTable:
         load_id = self.next_load_id()
         cells = self.spark.read.schema(schema_of(CELL_COLUMNS, self.binary)).parquet(folder)
         found = measure_writes(self._typed(cells, _WRITE_COLUMNS, load_id))
+        self.require_families(found.families)
         found = replace(found, columns=list(CELL_COLUMNS))
         return self._add(found, load_id, folder=folder, attached=True, run=folder)
 
@@ -181,24 +229,28 @@ class CellTable:
             raise TableError(f"families {missing} aren't declared in {self.path}")
 
     def loads(self, run: str | None = None) -> list[Load]:
-        """All finished loads, or those of one run, oldest first and whether replaced or not."""
+        """All finished loads, oldest first; or those of one run that haven't been undone."""
         entries = _since_creation(self._journal)
         if not entries or entries[0]["create"]["id"] != self._id:
             raise TableError(f"the table at {self.path} has been dropped")
         loads = [Load(**entry["load"]) for entry in entries[1:]]
-        return [load for load in loads if run in (None, load.run)]
+        if run is None:
+            return loads
+        steps: list[Load] = []
+        for load in loads:
+            if load.undoes is not None:
+                steps = [step for step in steps if step.load_id != load.undoes]
+            if load.run == run:
+                steps.append(load)
+        return steps
 
     def live_loads(self) -> list[Load]:
         """The loads whose cells make up the table."""
-        loads = self.loads()
-        gone = _replaced(loads)
-        return [load for load in loads if load.cell_count and load.cells_folder not in gone]
+        return _live(self.loads())
 
     def quarantined_loads(self) -> list[Load]:
         """The loads whose bad records make up the quarantine."""
-        loads = self.loads()
-        gone = _replaced(loads)
-        return [load for load in loads if load.bad_count and load.rejects_folder not in gone]
+        return _quarantined(self.loads())
 
     def finished(self, run: str | None, step: str | None = None) -> Load | None:
         """The load that a step of a run has left, if it has finished."""
@@ -212,16 +264,10 @@ class CellTable:
         return max((load.load_id for load in self.loads()), default=0) + 1
 
     def retired_folders(self) -> list[str]:
-        """The folders of replaced and dropped loads under the table's path."""
-        ever = [Load(**entry["load"]) for entry in self._journal.entries() if "load" in entry]
-        written = [load.cells_folder for load in ever if load.cell_count and not load.attached]
-        written += [load.rejects_folder for load in ever if load.bad_count]
-        used = {load.cells_folder for load in self.live_loads()}
-        used |= {load.rejects_folder for load in self.quarantined_loads()}
-        return [f"{self.path}/{folder}" for folder in written if folder not in used]
+        """The folders under the table's path that can be freed, also after it has been dropped."""
+        return retired_folders(self.spark, self.path)
 
     def _add(self, found: Contents, load_id: int, **details) -> Load:
-        self.require_families(found.families)
         if found.load_id is None:
             found = replace(found, first_load_id=load_id, load_id=load_id)
         return self.commit(Load(**asdict(found), **details))
@@ -258,5 +304,19 @@ def _since_creation(journal: Journal) -> list[dict]:
     return entries
 
 
-def _replaced(loads: Iterable[Load]) -> set[str]:
-    return {folder for load in loads for folder in load.replaces}
+def _live(loads: Iterable[Load]) -> list[Load]:
+    return [load for load in _unreplaced(loads, lambda own: own.cells_folder) if load.cell_count]
+
+
+def _quarantined(loads: Iterable[Load]) -> list[Load]:
+    return [load for load in _unreplaced(loads, lambda own: own.rejects_folder) if load.bad_count]
+
+
+def _unreplaced(loads: Iterable[Load], folder_of: Callable[[Load], str]) -> Iterable[Load]:
+    """The loads whose folder no later load has replaced. One may be attached anew later."""
+    standing: dict[str, Load] = {}
+    for load in loads:
+        for folder in load.replaces:
+            standing.pop(folder, None)
+        standing[folder_of(load)] = load
+    return standing.values()
