@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.errors import BadRecordError, OptionsError
+from cellmill.functions.arrays import constant_array
 from cellmill.functions.text import byte_size
 from cellmill.model import Family
 from cellmill.operators.records import cut_records, split_fields
@@ -23,6 +24,7 @@ from cellmill.operators.validation import bad_record_reason, import_stats
 from cellmill.options import ImportOptions
 from cellmill.plans.importing import ImportReport, load_mutations, map_records
 from cellmill.runtime.session import collect_settings, settings_frame, spread
+from cellmill.runtime.workspace import scratch_folder
 from cellmill.sources.frames import from_contents
 from cellmill.tables.table import CellTable
 
@@ -167,15 +169,18 @@ def import_feeds(
     """Import each feed into its target table. One that is refused or fails doesn't stop the rest.
 
     Feeds that go into the same table share a load id. Ties between them are thus settled by file,
-    not by which feed ran first, and ``at_once`` of them can run side by side.
+    not by which feed ran first, and ``at_once`` of them can run side by side. The deliveries are
+    scanned once, to sort the files of the accepted feeds into a scratch folder for each.
     """
     declared = {name: table.families for name, table in tables.items()}
     load_ids = {name: table.next_load_id() for name, table in tables.items()}
+    accepted = [feed.name for feed in feeds if feed.verdict(declared) == OK]
 
-    def import_feed(feed: Feed) -> FeedOutcome:
+    def import_feed(feed: Feed, files: DataFrame) -> FeedOutcome:
         if (verdict := feed.verdict(declared)) != OK:
             return FeedOutcome(feed.name, "refused", verdict)
-        records = from_contents(feed_files(deliveries, feed.name), feed.options.record_sep)
+        own = files.where(F.col("feed_no") == accepted.index(feed.name) + 1).drop("feed_no")
+        records = from_contents(own, feed.options.record_sep)
         origin = {"source": F.lit(feed.name), "load_id": F.lit(load_ids[feed.target_table])}
         records = records.withColumns(origin)
         try:
@@ -184,10 +189,22 @@ def import_feeds(
             return FeedOutcome(feed.name, "failed", str(error))
         return FeedOutcome(feed.name, "loaded", report=ImportReport.of([load]))
 
-    with ThreadPoolExecutor(at_once) as pool:
-        in_thread = inheritable_thread_target(deliveries.sparkSession)
-        futures = [pool.submit(in_thread(import_feed), feed) for feed in feeds]
+    spark = deliveries.sparkSession
+    with scratch_folder(spark, "feeds") as scratch, ThreadPoolExecutor(at_once) as pool:
+        files = _sort_by_feed(deliveries, accepted, f"{scratch}/files")
+        in_thread = inheritable_thread_target(spark)
+        futures = [pool.submit(in_thread(import_feed), feed, files) for feed in feeds]
         outcomes = [future.result() for future in futures]
     for outcome in outcomes:
         log.log(logging.INFO if outcome.report else logging.WARNING, "%s", outcome)
     return outcomes
+
+
+def _sort_by_feed(deliveries: DataFrame, names: Sequence[str], path: str) -> DataFrame:
+    """The named feeds' files, stored in a partition for each ``feed_no``, which counts from 1."""
+    feed_no = F.array_position(constant_array(names), F.col("feed")).alias("feed_no")
+    files = spread(deliveries, "file_id").select(
+        F.col("file_id").alias("source_id"), "ts", "content", feed_no
+    )
+    files.where("feed_no > 0").write.partitionBy("feed_no").parquet(path)
+    return deliveries.sparkSession.read.schema(files.schema).parquet(path)

@@ -13,13 +13,14 @@ from cellmill.errors import TableError
 from cellmill.operators.mapping import (
     Mapper,
     positional_mapper,
-    to_cells,
     to_cells_and_rejects,
     with_timestamp,
 )
 from cellmill.operators.regions import Regions
-from cellmill.operators.validation import keep_valid, raising_bad_records, rejects
+from cellmill.operators.validation import keep_valid, raising_bad_records
 from cellmill.options import ImportOptions
+from cellmill.runtime.storage import exists
+from cellmill.runtime.workspace import scratch_tables
 from cellmill.sources.files import read_records
 from cellmill.tables.bulk import write_bulk
 from cellmill.tables.loads import Load
@@ -60,7 +61,7 @@ def run_import(
 ) -> ImportReport:
     """Import files, or a frame of records, into an existing table or as bulk output.
 
-    Into a table it is a single pass without a shuffle. Bad records are counted and kept in the
+    Into a table, records are parsed once and never shuffled. Bad ones are counted and kept in the
     quarantine of the table or the bulk folder.
 
     Args:
@@ -78,6 +79,8 @@ def run_import(
     if table is not None:
         table = CellTable(spark, table) if isinstance(table, str) else table
         check_target(table, options)
+    if bulk_path is not None and exists(spark, bulk_path):
+        raise TableError(f"{bulk_path} exists already")
     records = read_records(spark, source, options) if isinstance(source, str) else source
     mutations = map_records(records, options, mapper)
     if bulk_path is None:
@@ -113,16 +116,17 @@ def load_mutations(table: CellTable, mutations: DataFrame, **load_options) -> Lo
 
 
 def _bulk_import(mutations: DataFrame, path: str, regions: Regions) -> ImportReport:
-    # Counts come from the pass that writes the rejects. It has no shuffle, so unlike the pass
-    # that sorts the cells, it counts no record twice when a stage is sampled or repeated.
+    """Parse the input once, into a scratch table, and take the rejects and the cells from it."""
     counts = Observation()
-    cells = F.when(F.col("reason").isNull(), F.size("cells"))
-    counted = mutations.observe(
+    rows = to_cells_and_rejects(mutations).observe(
         counts,
-        F.count("*").alias("record_count"),
+        F.expr("count_if(reason IS NOT NULL OR cell_no = 0) AS record_count"),
         F.count("reason").alias("bad_count"),
-        F.coalesce(F.sum(cells), F.lit(0)).alias("cell_count"),
+        F.count("cell_no").alias("cell_count"),
     )
-    with raising_bad_records():
-        write_bulk(to_cells(mutations), path, regions, rejects(counted))
+    with scratch_tables(mutations.sparkSession, "parsed") as store:
+        with raising_bad_records():
+            parsed = store(rows)
+        cells = parsed.where("reason IS NULL").drop("record", "reason")
+        write_bulk(cells, path, regions, parsed.where("reason IS NOT NULL"))
     return ImportReport(**counts.get)

@@ -7,19 +7,23 @@ large for a task. So consecutive blocks are joined into *segments* of bounded si
    of an unfinished separator that precede it.
 2. A window over these few numbers per segment finds the state that each really begins in, and
    the bytes and records before it.
-3. Each segment is divided after its first and its last separator. The middle holds whole records;
-   the two ends are joined with the other parts of their record.
+3. Each segment is divided after its first and its last separator. The middle holds whole records
+   and stays where it is. Only the two ends are shuffled, to the other parts of their record.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellmill.functions.text import byte_size, bytes_as_text, text_as_bytes
+from cellmill.functions.text import byte_size, join_bytes
+from cellmill.operators.joins import lookup_join
 from cellmill.operators.records import PROGRESS_COLUMNS
 from cellmill.runtime.session import core_count
+from cellmill.runtime.workspace import checkpoint
 from cellmill.sources.frames import from_contents
 
 MAX_SEGMENT_BYTES = 2 * 2**20
@@ -37,7 +41,10 @@ def from_blocks(
 
 
 def align_blocks(
-    blocks: DataFrame, record_sep: str, segment_blocks: int | None = None
+    blocks: DataFrame,
+    record_sep: str,
+    segment_blocks: int | None = None,
+    store: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> DataFrame:
     """Regroup blocks into chunks of whole records, in the form that ``cut_records`` takes.
 
@@ -47,11 +54,14 @@ def align_blocks(
     ``records_before``.
 
     ``segment_blocks`` is the number of blocks to a segment. Giving it saves a pass that measures
-    the blocks.
+    the blocks. ``store`` keeps the segments, so that they are built once.
     """
     if segment_blocks is None:
         segment_blocks = blocks.agg(blocks_per_segment(blocks.sparkSession)).first()[0]
-    segments = _segments(blocks, segment_blocks)
+    segments = store(_segments(blocks, segment_blocks))
+    place = F.struct(*_SEGMENT).alias("place")
+    layout = store(_layout(segments, record_sep.encode()).select(place, "*").drop(*_SEGMENT))
+    laid_out = lookup_join(segments.select(place, "*"), layout, "place", "segment")
     first_end, last_end, matches = F.col("first_end"), F.col("last_end"), F.col("matches")
 
     def part(start: Column, stop: Column, records: Column, closed: bool) -> Column:
@@ -62,24 +72,23 @@ def align_blocks(
             F.lit(closed).alias("closed"),
         )
 
-    parts = F.array(
+    def parts(*optional: Column) -> DataFrame:
+        found = laid_out.select("source_id", "last_block", F.inline(F.array(*optional)))
+        return found.where("closed IS NOT NULL")
+
+    middles = parts(F.when(matches > 1, part(first_end, last_end, F.lit(1), closed=True)))
+    ends = parts(
         F.when(matches > 0, part(F.lit(0), first_end, F.lit(0), closed=True)),
-        F.when(matches > 1, part(first_end, last_end, F.lit(1), closed=True)),
         part(last_end, F.octet_length("data"), matches, closed=False),
     )
     in_file_order = F.sort_array(F.collect_list(F.struct("bytes_before", "content")))
-    return (
-        segments.join(_layout(segments, record_sep.encode()), _SEGMENT)
-        .select("source_id", "last_block", F.inline(parts))
-        .where("closed IS NOT NULL")
-        .groupBy("source_id", "records_before")
-        .agg(
-            F.min("bytes_before").alias("bytes_before"),
-            _join_bytes(in_file_order).alias("content"),
-            F.max("closed").alias("closed"),
-            F.max("last_block").alias("last_block"),
-        )
+    joined = ends.groupBy("source_id", "records_before").agg(
+        F.min("bytes_before").alias("bytes_before"),
+        join_bytes(in_file_order["content"]).alias("content"),
+        F.max("closed").alias("closed"),
+        F.max("last_block").alias("last_block"),
     )
+    return joined.unionByName(middles)
 
 
 def blocks_per_segment(spark: SparkSession) -> Column:
@@ -93,26 +102,19 @@ def _segments(blocks: DataFrame, segment_blocks: int) -> DataFrame:
     """Each segment's ``data``, its ``last_block``, and what its first block says precedes it."""
     unstated = {name: F.lit(0) for name in PROGRESS_COLUMNS if name not in blocks.columns}
     block = F.struct("block_no", F.col("payload").alias("content"), *PROGRESS_COLUMNS)
-    # With a single aggregate, both users of the segments share one shuffle whatever they prune.
     return (
         blocks.withColumns({"segment": F.expr(f"block_no div {segment_blocks}"), **unstated})
         .groupBy(_SEGMENT)
         .agg(F.sort_array(F.collect_set(block)).alias("blocks"))
         .select(
             *_SEGMENT,
-            _join_bytes(F.col("blocks")).alias("data"),
+            join_bytes(F.col("blocks.content")).alias("data"),
             F.array_max("blocks.block_no").alias("last_block"),
             *(F.get(f"blocks.{name}", 0).alias(f"stated_{name}") for name in PROGRESS_COLUMNS),
         )
     )
 
 
-def _join_bytes(parts: Column) -> Column:
-    """Concatenate the binary ``content`` of an array of structs."""
-    characters = F.transform(parts, lambda part: bytes_as_text(part.content))
-    return text_as_bytes(F.array_join(characters, ""))
-
-
 def _layout(segments: DataFrame, separator: bytes) -> DataFrame:
     """Per segment: its separators, where the first and the last end, and what precedes it."""
 

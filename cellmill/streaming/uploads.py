@@ -1,9 +1,9 @@
 """Records from files that are still being uploaded, block by block and in any order.
 
 Keeping state per upload would send a whole large file through one task. Instead each batch goes
-through the distributed ``align_blocks``. What can't be used yet is *held* in a Parquet folder for
-the next batch: the blocks beyond a gap, and for each upload one *cursor* block with the bytes of
-its unfinished record and the counts of what came before.
+through the distributed ``align_blocks``. Blocks beyond a gap are written once, as *early* blocks,
+and wait in their batch's folder. Each upload also has a *cursor* block, with the bytes of its
+unfinished record and the counts of what came before.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cellmill.operators.joins import lookup_join
 from cellmill.operators.records import PROGRESS_COLUMNS, cut_records
 from cellmill.runtime.session import empty_frame
-from cellmill.runtime.workspace import checkpoint
+from cellmill.runtime.workspace import scratch_tables
 from cellmill.sources.blocks import align_blocks, blocks_per_segment
 from cellmill.tables.journal import Journal
 
@@ -45,40 +45,46 @@ class UploadCutter:
     def add(self, arrived: DataFrame) -> None:
         """Write the records that these blocks complete.
 
-        Records and held blocks are published in one step. Blocks that have been used before are
-        ignored, so a batch that is repeated after a crash adds nothing.
+        Records, cursors and early blocks are published in one step. Blocks that have been used
+        before are ignored, so a batch that is repeated after a crash adds no record.
         """
         if arrived.isEmpty():
             return
-        held = self._read(self._journal.entries()[-1:], "held", _HELD)
-        blocks = held.unionByName(arrived, allowMissingColumns=True)
+        last = self._journal.entries()[-1:]
+        cursors = self._read([entry["folder"] for entry in last], "cursors", _HELD)
+        waiting = self._read(last[0]["waiting"] if last else [], "early", _HELD)
+        folder = uuid.uuid4().hex
+        new = arrived.select("source_id", "block_no", "payload", F.lit(folder).alias("batch"))
+        blocks = cursors.union(waiting).unionByName(new, allowMissingColumns=True)
         sizes = Observation()
         measured = blocks.observe(sizes, blocks_per_segment(self._spark).alias("segment_blocks"))
-        ranges = checkpoint(_usable_ranges(measured, held))
-        blocks = lookup_join(blocks, ranges, "source_id", "block_no")
-        usable = blocks.where(f"{_IS_CURSOR} OR (block_no >= first AND block_no < gap)")
-        early = blocks.where("block_no > gap").select(held.columns)
-
-        chunks = align_blocks(usable, self._record_sep, sizes.get["segment_blocks"])
-        output = _records_and_cursors(chunks, self._record_sep).unionByName(
-            early, allowMissingColumns=True
-        )
-        part = F.when(F.isnull("record"), "held").otherwise("records")
-        folder = f"batch={uuid.uuid4().hex}"
-        output.withColumn("part", part).write.partitionBy("part").parquet(f"{self._path}/{folder}")
-        self._journal.append({"folder": folder})
+        with scratch_tables(self._spark, "uploads") as store:
+            ranges = store(_usable_ranges(measured, cursors))
+            blocks = lookup_join(blocks, ranges, "source_id", "block_no")
+            usable = blocks.where(f"{_IS_CURSOR} OR (block_no >= first AND block_no < gap)")
+            chunks = align_blocks(usable, self._record_sep, sizes.get["segment_blocks"], store)
+            early = blocks.where("block_no > gap")
+            newly_early = early.where(F.col("batch") == folder).select(
+                "source_id", "block_no", "payload", F.lit("early").alias("part")
+            )
+            output = _records_and_cursors(chunks, self._record_sep)
+            output = output.unionByName(newly_early, allowMissingColumns=True)
+            output.write.partitionBy("part").parquet(f"{self._path}/batch={folder}")
+            still_waiting = early.agg(F.collect_set("batch")).first()[0]
+        self._journal.append({"folder": folder, "waiting": sorted(still_waiting)})
 
     def records(self) -> DataFrame:
         """All records so far, with their ``record_no`` and ``end_offset`` in their upload."""
-        return self._read(self._journal.entries(), "records", _RECORDS)
+        folders = [entry["folder"] for entry in self._journal.entries()]
+        return self._read(folders, "records", _RECORDS).drop("batch")
 
-    def _read(self, entries: list[dict], part: str, schema: str) -> DataFrame:
-        if not entries:
-            return empty_frame(self._spark, schema)
+    def _read(self, folders: list[str], part: str, schema: str) -> DataFrame:
+        if not folders:
+            return empty_frame(self._spark, f"{schema}, batch string")
         reader = self._spark.read.schema(f"{schema}, batch string, part string")
-        folders = (f"{self._path}/{entry['folder']}" for entry in entries)
-        batches = reader.option("basePath", self._path).parquet(*folders)
-        return batches.where(F.col("part") == part).drop("batch", "part")
+        paths = (f"{self._path}/batch={folder}" for folder in folders)
+        batches = reader.option("basePath", self._path).parquet(*paths)
+        return batches.where(F.col("part") == part).drop("part")
 
 
 def _records_and_cursors(chunks: DataFrame, record_sep: str) -> DataFrame:
@@ -91,10 +97,11 @@ def _records_and_cursors(chunks: DataFrame, record_sep: str) -> DataFrame:
         {"cursor": F.when(~closed, cursor), "content": F.when(closed, content.cast("string"))}
     )
     rows = cut_records(sorted_out, record_sep, offsets=True, outer=True)
-    return rows.select("source_id", "record_no", "end_offset", "record", "cursor.*")
+    part = F.when(F.isnull("record"), "cursors").otherwise("records").alias("part")
+    return rows.select("source_id", "record_no", "end_offset", "record", "cursor.*", part)
 
 
-def _usable_ranges(blocks: DataFrame, held: DataFrame) -> DataFrame:
+def _usable_ranges(blocks: DataFrame, cursors: DataFrame) -> DataFrame:
     """Per upload, the ``first`` block number not yet used, and the next missing one as ``gap``."""
     # A block shows that its own number is present, and that its successor and 0 are needed.
     marks = "stack(3, block_no, true, block_no + 1, false, 0L, false) AS (number, present)"
@@ -104,9 +111,9 @@ def _usable_ranges(blocks: DataFrame, held: DataFrame) -> DataFrame:
         .agg(F.max("present").alias("present"))
         .where("NOT present")
     )
-    cursors = held.where(_IS_CURSOR).selectExpr("source_id", "block_no + 1 AS first")
+    firsts = cursors.selectExpr("source_id", "block_no + 1 AS first")
     return (
-        missing.join(cursors, "source_id", "left")
+        missing.join(firsts, "source_id", "left")
         .fillna(0, ["first"])
         .where("number >= first")
         .groupBy("source_id", "first")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmill.operators.records import cut_records
 from cellmill.sources.blocks import align_blocks
-from tests.helpers import cut, frame, rows_of
+from tests.helpers import counting_reads, cut, frame, rows_of
 
 BLOCKS = "source_id long, block_no long, payload binary"
 
@@ -37,3 +37,9 @@ def test_a_file_of_nothing_but_separators_is_never_gathered(spark):
     chunks = align_blocks(blocks, "###", segment_blocks=2).withColumn("size", F.length("content"))
     records = cut_records(chunks, "###")
     assert tuple(records.agg(F.max("size"), F.max("record_no")).first()) == (18, 1004)
+
+
+def test_blocks_are_read_once(spark):
+    blocks, reads = counting_reads(frame(spark, [(1, n, b"a###b") for n in range(30)], BLOCKS))
+    assert cut_records(align_blocks(blocks, "###", segment_blocks=4), "###").count() == 31
+    assert reads.value == 30
