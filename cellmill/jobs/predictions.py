@@ -12,6 +12,7 @@ from cellmill.learning.minor_edits import score_minor_edits
 from cellmill.operators.validation import import_stats
 from cellmill.plans.feeds import Feed, classify_deliveries, feed_layouts, read_feeds
 from cellmill.runtime.session import spread
+from cellmill.runtime.workspace import checkpoint
 from cellmill.sources.datasets import read_dataset
 
 
@@ -25,14 +26,18 @@ def learn_file_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_unnamed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a feed for each file without a known one, and count its bad records in a dry run."""
+    """Suggest a feed for each file without a known one, and count its bad records in a dry run.
+
+    Where there is nothing to learn from, the suggestion and the counts are null.
+    """
     files = _files_with_content(spark, data_dir)
     feeds = read_feeds(read_dataset(spark, data_dir, "feeds"))
     examples = files.where(_belongs_to([feed for feed in feeds if feed.options]))
     routed = predict_feeds(examples, files.where(~_belongs_to(feeds)))
-    renamed = routed.select("file_id", "content", F.col("predicted_feed").alias("feed"))
+    renamed = checkpoint(routed.selectExpr("file_id", "content", "predicted_feed AS feed"))
     records = classify_deliveries(renamed, feed_layouts(spark, feeds))
-    return import_stats(records, "file_id", "feed").withColumnRenamed("feed", "suggested_feed")
+    suggestions = renamed.select("file_id", F.col("feed").alias("suggested_feed"))
+    return suggestions.join(import_stats(records, "file_id"), "file_id", "left")
 
 
 def learn_minor_edits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Nothing is assumed about which separators exist. A *mark* is any run of punctuation or control
 characters, and a *layout* is a pair of marks taken as record and field separator. The right layout
-explains most of a file's marks and gives most records the same number of fields. A short file
-fits several layouts, so each file's evidence is weighed with that of all the others.
+gives many records the same number of fields, however few of the file's marks it accounts for, so
+every pair is tried. A short file fits several layouts, so each file's evidence is weighed with that
+of all the others.
 """
 
 from __future__ import annotations
@@ -22,9 +23,6 @@ from cellmill.runtime.workspace import checkpoint
 _TEXT = r"\p{L}\p{M}\p{N} _\-/@'\"()"
 _LABEL = rf"\A(?:[A-Z_]{{2,}}(?= )|[A-Za-z_]+(?! ))( |[^{_TEXT}]+)"
 
-# The least share of a file's marks that a record separator and a field separator can have.
-_RECORD_SHARE = 0.005
-_FIELD_SHARE = 0.15
 # The share of a file's non-key fields that must be labelled for a marker to be proposed.
 _LABELLED_SHARE = 0.6
 # Values that are longer than this don't look any more like a key for it.
@@ -66,63 +64,65 @@ def propose_options(files: DataFrame) -> DataFrame:
 
 def _best_layouts(files: DataFrame) -> DataFrame:
     fits = checkpoint(_layout_fits(files))
-    favourites = fits.groupBy("file_id").agg(F.max(F.struct("fit", "pair")).pair.alias("pair"))
+    # Where every line ends in a full stop, the stop isn't part of the separator.
+    brevity = -F.length("pair.record_sep")
+    favourite = F.max(F.struct("fit", brevity, "pair")).pair
+    favourites = fits.groupBy("file_id").agg(favourite.alias("pair"))
     votes = favourites.groupBy("pair").agg(F.count("*").alias("votes"))
     belief = F.col("fit") * F.sqrt(F.coalesce("votes", F.lit(0)) + 1)
     layout = F.struct("pair.record_sep", "pair.field_sep", "field_count").alias("layout")
     return (
         salted_join(fits, votes, "pair", "file_id", "left")
         .groupBy("file_id")
-        .agg(F.max(F.struct(belief, layout, "agreement")).alias("best"))
+        .agg(F.max(F.struct(belief, brevity, layout, "agreement")).alias("best"))
         .select("file_id", "best.layout", "best.agreement")
     )
 
 
 def _candidate_pairs(files: DataFrame) -> DataFrame:
-    """Each file's plausible pairs of separators, with the share of its marks that they explain."""
+    """Every ``pair`` of a file's marks, its ``records``, and the field mark's own ``uses``."""
     # The skeleton is the file with each stretch of text reduced to a space. It is cut in the same
     # places as the file, and is far shorter.
     skeleton = F.regexp_replace("content", f"[{_TEXT}]+", " ")
-
-    def with_share(least: float) -> Column:
-        return F.filter("tally", lambda mark: mark.uses >= least * F.col("mark_count"))
-
     # A file of one record may lack its separator, so the default one is always a candidate.
-    unseen_default = F.struct(F.lit(0).alias("uses"), F.lit(ReadOptions.record_sep).alias("item"))
+    record_seps = F.array_union("marks.item", F.array(F.lit(ReadOptions.record_sep)))
     return (
         files.select("file_id", skeleton.alias("skeleton"))
-        .withColumn("marks", words(F.col("skeleton")))
-        .withColumns({"tally": tally(F.col("marks")), "mark_count": F.size("marks")})
-        .withColumn("field", F.explode(with_share(_FIELD_SHARE)))
-        .withColumn("record", F.explode(F.array_append(with_share(_RECORD_SHARE), unseen_default)))
-        .where("record.item <> field.item")
-        .selectExpr(
-            "file_id",
-            "skeleton",
-            "struct(record.item AS record_sep, field.item AS field_sep) AS pair",
-            "(record.uses + field.uses) / mark_count AS explained",
-        )
+        .withColumn("marks", F.explode(F.array(tally(words(F.col("skeleton"))))))
+        .withColumn("record_sep", F.explode(record_seps))
+        .withColumn("records", F.array_remove(split_on(F.col("skeleton"), F.col("record_sep")), ""))
+        .select("file_id", "record_sep", "records", F.inline("marks"))
+        .selectExpr("file_id", "struct(record_sep, item AS field_sep) AS pair", "records", "uses")
     )
 
 
 def _layout_fits(files: DataFrame) -> DataFrame:
-    """How well each candidate ``pair`` of separators fits each file, from 0 to 1."""
-    records = F.array_remove(split_on(F.col("skeleton"), F.col("pair.record_sep")), "")
-    widths = F.transform(records, lambda record: F.size(split_on(record, F.col("pair.field_sep"))))
-    usual = F.array_max(F.filter(tally(F.col("widths")), lambda width: width.item > 1))
-    regularity = F.col("usual.uses") / (F.size("widths") + 1)
+    """How well each candidate ``pair`` of separators fits each file, as a positive ``fit``."""
+
+    def width(record: Column) -> Column:
+        removed = F.octet_length(record) - F.octet_length(F.replace(record, "pair.field_sep"))
+        return (removed / F.octet_length("pair.field_sep")).cast("int") + 1
+
+    count, regular, field_count = F.size("widths"), F.col("usual.uses"), F.col("usual.item")
+    usual = F.array_max(F.filter(tally(F.col("widths")), lambda own: own.item > 1))
+    short = F.size(F.filter("widths", lambda own: own.between(2, field_count - 1)))
+    regularity = (regular + short / 4 - 0.5) / (count + 1)
+    # A dot is no separator if it mostly stands inside longer marks, such as three dots.
+    cuts = F.aggregate("widths", -count, lambda total, own: total + own)
+    purity = F.col("uses") / F.greatest("uses", cuts)
+    evidence = F.log1p(regular * (field_count - 1) * purity) * F.pow(purity, 0.25)
     # Marks that take turns fit either way about, but a file begins and ends with a whole record.
     begins, ends = (F.when(F.element_at("widths", at) > 1, 1.0).otherwise(0.25) for at in (1, -1))
     return (
         _candidate_pairs(files)
-        .withColumn("widths", widths)
+        .withColumn("widths", F.transform("records", width))
         .withColumn("usual", F.explode(F.array_compact(F.array(usual))))
         .select(
             "file_id",
             "pair",
-            F.col("usual.item").alias("field_count"),
-            (F.col("usual.uses") / F.size("widths")).alias("agreement"),
-            (regularity * F.sqrt("explained") * begins * ends).alias("fit"),
+            field_count.alias("field_count"),
+            (regular / count).alias("agreement"),
+            (regularity * evidence * begins * ends).alias("fit"),
         )
     )
 
