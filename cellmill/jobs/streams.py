@@ -13,12 +13,12 @@ from cellmill.operators.validation import classify
 from cellmill.plans.feeds import feed_files
 from cellmill.runtime.workspace import new_folder, scratch_folder
 from cellmill.sources.datasets import read_dataset
-from cellmill.sources.files import few_listing_tasks, watch_records
+from cellmill.sources.files import few_listing_tasks
 from cellmill.sources.frames import from_source
 from cellmill.sources.landing import land_files
 from cellmill.streaming.backfill import arrival_waves, backfill, drain
 from cellmill.streaming.error_rates import read_error_rates, track_error_rates
-from cellmill.streaming.loading import stream_import, stream_into_table
+from cellmill.streaming.loading import stream_folder, stream_import, stream_into_table
 from cellmill.streaming.uploads import UploadCutter
 
 
@@ -28,7 +28,7 @@ def stream_import_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     table = empty_table(spark, options)
     files = read_dataset(spark, data_dir, "drop_files").where(F.col("feed") == "tagged")
     with scratch_folder(spark, "inbox") as inbox, scratch_folder(spark, "progress") as progress:
-        writer = stream_import(watch_records(spark, inbox, options), options, table, progress)
+        writer = stream_folder(inbox, options, table, progress)
         for wave in arrival_waves(files, "arrived_at"):
             land_files(feed_files(wave, "tagged"), inbox)
             with few_listing_tasks(spark):

@@ -6,10 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.functions.arrays import running_sums
-from cellmill.functions.text import is_binary, split_bytes_on, split_on
+from cellmill.functions.text import (
+    bytes_as_text,
+    is_binary,
+    split_bytes_on,
+    split_on,
+    text_as_bytes,
+)
 
 PROGRESS_COLUMNS = ("bytes_before", "records_before")
 
+_LINE = r"[^\r\n]*+(?:\r\n?|\n)|[^\r\n]+"
+_MARK_BYTES = "\xef\xbb\xbf"
+
 
 def cut_records(
     chunks: DataFrame, record_sep: Column | str, offsets: bool = False, outer: bool = False
@@ -27,10 +36,7 @@ def cut_records(
         outer: Keep rows that have no records, with a null ``record``.
     """
     explode = F.posexplode_outer if outer else F.posexplode
-    others = [name for name in chunks.columns if name not in ("content", *PROGRESS_COLUMNS)]
-    bytes_before, records_before = (
-        F.col(name) if name in chunks.columns else F.expr("0L") for name in PROGRESS_COLUMNS
-    )
+    others, bytes_before, records_before = _surroundings(chunks)
     pieces = _pieces(chunks, record_sep, keep_sizes=offsets)
     cut = chunks.withColumns({"_pieces": pieces, "_size": F.octet_length("content")})
     count = F.expr("size(_pieces) - int(octet_length(element_at(_pieces, -1)) = 0)")
@@ -51,6 +57,39 @@ def cut_records(
     return exploded.select(*others, record_no.alias("record_no"), *results)
 
 
+def cut_lines(chunks: DataFrame) -> DataFrame:
+    """Like ``cut_records``, for binary content whose lines end in LF, CRLF or CR.
+
+    Each binary ``record`` has its ``line_no``, from 1, and the bytes before it as ``position``. A
+    byte-order mark is dropped from a file's first line, but counts in the later positions.
+    """
+    others, bytes_before, records_before = _surroundings(chunks)
+    found = F.regexp_extract_all(bytes_as_text(F.col("content")), F.lit(_LINE), 0)
+    starts = running_sums(F.array_prepend(F.transform("_lines", lambda line: F.length(line)), 0))
+    cut = chunks.withColumn("_lines", found).withColumn("_starts", starts)
+    items = F.slice(F.arrays_zip("_lines", "_starts"), 1, F.size("_lines"))
+    line, line_no = F.col("_item._lines"), records_before + F.col("_index") + 1
+    marked = (line_no == 1) & line.startswith(_MARK_BYTES)
+    unmarked = F.when(marked, F.substr(line, F.lit(len(_MARK_BYTES) + 1))).otherwise(line)
+    return (
+        cut.select("*", F.posexplode(items).alias("_index", "_item"))
+        .where(unmarked != "")
+        .select(
+            *others,
+            line_no.alias("line_no"),
+            (bytes_before + F.col("_item._starts")).alias("position"),
+            text_as_bytes(F.btrim(unmarked, F.lit("\r\n"))).alias("record"),
+        )
+    )
+
+
+def _surroundings(chunks: DataFrame) -> tuple[list[str], Column, Column]:
+    """The columns that records inherit from their chunk, and the bytes and records before it."""
+    others = [name for name in chunks.columns if name not in ("content", *PROGRESS_COLUMNS)]
+    before = (F.col(name) if name in chunks.columns else F.expr("0L") for name in PROGRESS_COLUMNS)
+    return others, *before
+
+
 def _pieces(chunks: DataFrame, record_sep: Column | str, keep_sizes: bool) -> Column:
     content = F.col("content")
     if is_binary(chunks, "content"):

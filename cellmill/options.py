@@ -17,15 +17,16 @@ class ReadOptions:
 
     Attributes:
         record_sep: The literal text between records.
-        reader: ``"exact"`` reads the bytes as they are, takes any separator and knows each
-            record's byte position. ``"text"`` is Spark's text source cutting on ``record_sep``,
-            and ``"lines"`` the same cutting on LF, CRLF and CR. Those two decompress files and
-            drop a byte-order mark; their positions keep records in order but aren't offsets.
+        reader: ``"exact"`` reads the bytes as they are, takes any separator and knows where each
+            record ends. ``"lines"`` cuts on LF, CRLF and CR, and knows each line's number and where
+            it starts. ``"text"`` is Spark's text source alone, which is fastest; its positions keep
+            records in order but locate nothing. The last two decompress files and drop a
+            byte-order mark.
         binary: Treat keys and values as uninterpreted bytes rather than UTF-8 text.
         id_pattern: A regular expression whose first group finds a file's number in its name.
             Files rank by that number where stamps tie, and otherwise by path.
         ts_pattern: The same for a version stamp that applies to all of the file's cells.
-        chunk_bytes: The exact reader divides longer files into ranges of this size.
+        chunk_bytes: Files up to this size are read in one piece. It changes no record.
     """
 
     record_sep: str = "\n"
@@ -33,7 +34,7 @@ class ReadOptions:
     binary: bool = False
     id_pattern: str | None = None
     ts_pattern: str | None = None
-    chunk_bytes: int = 8 * 2**20
+    chunk_bytes: int = 4 * 2**20
 
     def __post_init__(self) -> None:
         if not self.record_sep:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.operators.mapping import Mapper, positional_mapper
+from cellmill.operators.mapping import Mapper, clock_stamp, positional_mapper, with_timestamp
 from cellmill.operators.ordering import sample_quantiles
 from cellmill.options import ImportOptions
 from cellmill.plans.importing import ImportReport, check_target, load_mutations, map_records
+from cellmill.runtime.session import collect_settings
 from cellmill.runtime.storage import qualified
+from cellmill.runtime.workspace import checkpoint, write_and_read
 from cellmill.sources.files import list_files, read_records
 from cellmill.tables.table import CellTable
 
@@ -30,11 +33,14 @@ def import_in_loads(
     stop_after: int | None = None,
     mapper: Mapper = positional_mapper,
 ) -> ImportReport:
-    """Import a folder in about ``loads`` loads, going on from wherever an earlier call ended.
+    """Import a folder in about ``loads`` loads, leaving out the files of earlier calls.
 
-    Files are taken in order of their paths. The table's journal notes the last path of each load
-    in the same step that makes the load visible, so after a stop or a crash no file is lost or
-    read twice. All the loads share one load id and settle ties as a single import would.
+    Each load's files are listed in a Parquet manifest, which the table's journal names in the same
+    step that makes the load visible. So after a stop or a crash no file is lost or read twice, and
+    a file that has come since is loaded whatever its name. All the loads share one load id and one
+    import time, and so settle ties as a single import would. After an undo the import starts over.
+
+    The paths of one load are read into the application; see ``collect_settings`` for the bound.
 
     Args:
         stop_after: End this call after so many loads, for instance to fit a maintenance window.
@@ -43,28 +49,33 @@ def import_in_loads(
         The totals of all calls so far.
     """
     check_target(table, options)
-    run = f"import of {qualified(table.spark, folder)}"
+    spark = table.spark
+    run = f"import of {qualified(spark, folder)}"
     finished = table.loads(run)
-    reached = finished[-1].step if finished else ""
-    pending = list_files(table.spark, folder).where(F.col("source") > reached)
-    ends = _last_paths(pending, loads - len(finished))[:stop_after]
-    for after, last in pairwise([reached, *ends]):
-
-        def in_load(path: Column, after: str = after, last: str = last) -> Column:
-            return (path > after) & (path <= last)
-
-        records = read_records(table.spark, folder, options, only=in_load)
-        load_mutations(table, map_records(records, options, mapper), run=run, step=last)
-        log.info("%s has reached %s", run, last)
+    started = finished[0].started if finished else clock_stamp()
+    pending = list_files(spark, folder)
+    if finished:
+        manifests = (f"{table.path}/{load.step}" for load in finished)
+        loaded = spark.read.schema(pending.schema).parquet(*manifests)
+        pending = pending.join(loaded, "path", "left_anti")
+    pending = checkpoint(pending)
+    for after, last in pairwise(["", *_last_paths(pending, loads - len(finished))[:stop_after]]):
+        step = f"_manifests/{uuid.uuid4().hex}"
+        files = pending.where((F.col("path") > after) & (F.col("path") <= last))
+        manifest = collect_settings(write_and_read(files, f"{table.path}/{step}"))
+        records = read_records(spark, [file.path for file in manifest], options)
+        mutations = map_records(with_timestamp(records, now=started), options, mapper)
+        load_mutations(table, mutations, run=run, step=step, started=started)
+        log.info("%s has loaded %d more files", run, len(manifest))
     return ImportReport.of(table.loads(run))
 
 
 def _last_paths(files: DataFrame, parts: int) -> list[str]:
     """The last path in each of about ``parts`` equally long stretches of a file listing."""
-    last = files.agg(F.max("source")).first()[0]
+    last = files.agg(F.max("path")).first()[0]
     if last is None:
         return []
     if parts < 2:
         return [last]
-    quantiles = sample_quantiles(files, ["source"], parts, parts * _SAMPLE_PER_LOAD)
-    return sorted({*quantiles.select("quantiles.source").first()[0], last})
+    quantiles = sample_quantiles(files, ["path"], parts, parts * _SAMPLE_PER_LOAD)
+    return sorted({*quantiles.select("quantiles.path").first()[0], last})

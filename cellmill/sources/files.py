@@ -1,59 +1,61 @@
-"""Records from files and folders of files."""
+"""Records from files and folders of files.
+
+Every byte is read by one of Spark's own file sources, with the session's file systems and
+credentials. A file that is too small to be worth dividing is read in one piece and one pass; see
+``splits`` for the others. Records and positions are the same either way.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import gzip
+import re
+import zlib
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmill.operators.records import cut_lines
 from cellmill.options import ReadOptions
-from cellmill.runtime.session import (
-    core_count,
-    estimated_bytes,
-    file_count,
-    session_setting,
-    tasks_for,
-)
-from cellmill.sources.byte_ranges import read_in_ranges
+from cellmill.runtime.session import core_count, estimated_bytes, session_setting, tasks_for
 from cellmill.sources.frames import from_contents
+from cellmill.sources.splits import COMPRESSED, SplitFiles, file_key
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_TINY_FILE_BYTES = 2**19
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # monotonically_increasing_id() keeps a row's number within its task in this many low bits.
 _ROW_BITS = 33
 
 
 def read_records(
-    spark: SparkSession,
-    path: str,
-    options: ReadOptions = ReadOptions(),
-    only: Callable[[Column], Column] | None = None,
+    spark: SparkSession, path: str | Sequence[str], options: ReadOptions = ReadOptions()
 ) -> DataFrame:
-    """Cut a file, a glob or a folder with its subfolders into records, in parallel.
+    """Cut a file, a glob, a folder with its subfolders, or a list of files into records.
 
     Each record has its place in its file as ``position``, and the file's path as ``source``, or
-    just its name if files are numbered. ``only`` is a test of the path; files that fail it aren't
-    opened. As everywhere in Spark, files whose names begin with ``_`` or ``.`` are passed over.
+    just its name if files are numbered. As everywhere in Spark, files whose names begin with ``_``
+    or ``.`` are passed over.
     """
-    exact = options.reader == "exact"
-    scan = _scan_files(spark, path) if exact else _scan_text(spark, path, options)
-    total_bytes = estimated_bytes(scan)
-    tasks = tasks_for(spark, total_bytes)
-    # Spark gives a task only a few dozen files however small they are, and every task of a load
-    # writes files of its own. Tiny files are regrouped so that they don't yield tiny Parquet files.
-    regroup = total_bytes < _TINY_FILE_BYTES * file_count(scan)
-    if only is not None:
-        scan = scan.where(only(F.col("_metadata.file_path")))
-    if not exact:
-        records = _text_records(scan, options)
-        return records.repartition(tasks, "source", "position") if regroup else records
-    small = _small_files(scan, options)
-    if regroup:
-        small = small.repartition(tasks, "source")
-    return _exact_records(small, _large_files(scan, options), options, tasks)
+    paths = [path] if isinstance(path, str) else [*map(_without_wildcards, path)]
+    if options.reader == "text":
+        with few_listing_tasks(spark):
+            text = spark.read.text(paths, lineSep=options.record_sep, recursiveFileLookup=True)
+        return _packed(_text_records(text, options), text)
+    files = _scan_files(spark, paths)
+    in_splits, about = _is_read_in_splits(options), _file_columns(options)
+    whole = files.where(~in_splits).select(*about, "content")
+    listing = files.where(in_splits).select(*about, file_key(), "_metadata.file_size")
+    divided = None if listing.isEmpty() else SplitFiles(paths, in_splits, listing)
+    if options.reader == "lines":
+        lines = cut_lines(_packed(whole, files).mapInArrow(_gunzip, whole.schema))
+        lines = lines.unionByName(divided.lines()) if divided else lines
+        return lines.withColumn("record", _typed("record", options))
+    records = from_contents(_packed(whole, files), options.record_sep, options.binary)
+    if divided:
+        return records.unionByName(divided.records(options.record_sep, options.binary))
+    return records
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -61,34 +63,60 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_records(spark, path, ReadOptions(reader="lines"))
 
 
-def watch_records(spark: SparkSession, folder: str, options: ReadOptions) -> DataFrame:
-    """A stream of the records of files as they appear in a folder. Files must appear whole."""
-    if options.reader != "exact":
-        raise ValueError("a watched folder is read with the exact reader")
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.load(folder, recursiveFileLookup=True)
-    small, large = _small_files(files, options), _large_files(files, options)
-    return _exact_records(small, large, options, core_count(spark))
-
-
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block in which a stream looks its new files up with one task per core, not one per file."""
+    """A block in which listed files are looked up with one task per core, not one per file."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     return session_setting(spark, setting, core_count(spark))
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``source`` of every non-empty file that ``read_records`` would read."""
-    return _scan_files(spark, path).select(F.col("_metadata.file_path").alias("source"))
+    """The ``path`` of every non-empty file that ``read_records`` would read."""
+    files = _scan_files(spark, [path])
+    return _packed(files.select("path"), files)
+
 
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
 
-def _scan_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
 
+def _scan_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    with few_listing_tasks(spark):
+        return spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
 
-def _scan_text(spark: SparkSession, path: str, options: ReadOptions) -> DataFrame:
-    line_sep = None if options.reader == "lines" else options.record_sep
-    return spark.read.text(path, lineSep=line_sep, recursiveFileLookup=True)
+
+def _packed(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Give each task a fair share of bytes, without a shuffle.
+
+    Spark gives a task only a few dozen files however small they are, and every task of a load
+    writes Parquet files of its own.
+    """
+    return rows.coalesce(tasks_for(scan.sparkSession, estimated_bytes(scan)))
+
+
+def _is_read_in_splits(options: ReadOptions) -> Column:
+    name = F.col("_metadata.file_name")
+    large = F.col("_metadata.file_size") > options.chunk_bytes
+    if options.reader == "lines":
+        return large | (name.rlike(COMPRESSED) & ~name.endswith(".gz"))
+    # The text source would unpack an archive, and the exact reader takes bytes as they are.
+    return large & ~name.rlike(COMPRESSED)
+
+
+def _gunzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unpack the gzipped files, and hand all on in batches about as large as those that came."""
+    for batch in batches:
+        files, size = [], 0
+        for number, file in enumerate(batch.to_pylist(), 1):
+            if file["source"].endswith(".gz"):
+                try:
+                    file = file | {"content": gzip.decompress(file["content"])}
+                except (OSError, EOFError, zlib.error) as error:
+                    raise OSError(f"{file['source']} is a damaged archive") from error
+            files.append(file)
+            size += len(file["content"])
+            if size > batch.nbytes or number == len(batch):
+                yield pa.RecordBatch.from_pylist(files, batch.schema)
+                files, size = [], 0
 
 
 def _file_columns(options: ReadOptions) -> list[Column]:
@@ -101,27 +129,6 @@ def _file_columns(options: ReadOptions) -> list[Column]:
     ]
 
 
-def _small_files(files: DataFrame, options: ReadOptions) -> DataFrame:
-    """The content of the files that can be read in one piece. The listing alone tells which."""
-    small = files.where(F.col("_metadata.file_size") <= options.chunk_bytes)
-    return small.select(*_file_columns(options), _typed("content", options).alias("content"))
-
-
-def _large_files(files: DataFrame, options: ReadOptions) -> DataFrame:
-    large = files.where(F.col("_metadata.file_size") > options.chunk_bytes)
-    return large.select(*_file_columns(options), "_metadata.file_path", "_metadata.file_size")
-
-
-def _exact_records(
-    small: DataFrame, large: DataFrame, options: ReadOptions, tasks: int
-) -> DataFrame:
-    records = from_contents(small, options.record_sep, options.binary)
-    if not large.isStreaming and large.isEmpty():
-        return records
-    ranged = read_in_ranges(large, options.record_sep, options.chunk_bytes, tasks)
-    return records.unionByName(ranged.withColumn("record", _typed("record", options)))
-
-
 def _typed(column: str, options: ReadOptions) -> Column:
     return F.col(column).cast("binary" if options.binary else "string")
 

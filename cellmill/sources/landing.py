@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.runtime.storage import as_uri, task_file_system
+from cellmill.runtime.storage import as_uri, make_folder, task_file_system
 
 # Landed files are named <source_id>_<ts>.<extension>; these patterns find the two numbers again.
 LANDED_ID = r"^(-?\d+)_"
@@ -23,6 +23,7 @@ def land_files(deliveries: DataFrame, folder: str, extension: Column | str = "da
     writes the same bytes to the same name, so the folder can be watched meanwhile. Deliveries
     with null or empty content hold no records and give no file.
     """
+    make_folder(deliveries.sparkSession, folder)
     uri = as_uri(deliveries.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

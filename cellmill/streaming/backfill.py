@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cellmill.runtime.workspace import scratch_folder
+from cellmill.streaming.folders import watch_folder
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -31,10 +32,11 @@ def backfill(
     """Stream ``rows`` through a job in waves. It is stopped after each and resumed for the next.
 
     ``job`` gets the stream, which has the schema of ``rows``, and a path to save its progress in.
+    A wave is taken in as many batches of bounded size as it needs.
     """
     spark = rows.sparkSession
     with scratch_folder(spark, "inbox") as inbox, scratch_folder(spark, "progress") as progress:
-        writer = job(spark.readStream.schema(rows.schema).parquet(inbox), progress)
+        writer = job(watch_folder(spark, inbox, "parquet", rows.schema), progress)
         for wave in arrival_waves(rows, clock):
             wave.write.mode("append").parquet(inbox)
             drain(writer)

@@ -15,9 +15,9 @@ _TOTALS = "sender string, hour_start bigint, record_count bigint, bad_count bigi
 def track_error_rates(classified: DataFrame, path: str, progress_path: str) -> DataStreamWriter:
     """Count streaming classified records by ``sender`` and hour of ``ts``, into ``path``.
 
-    Each ``record_id`` counts once, however late it comes again, so all ids are kept as state; on
-    a long stream, use the RocksDB state store. Every batch appends the totals that it changed.
-    Totals only grow, so a batch that is written twice, or in part, does no harm.
+    Each ``record_id`` counts once, however late it comes again, so all ids are kept as state, on
+    disk. Every batch appends the totals that it changed. Totals only grow, so a batch that is
+    written twice, or in part, does no harm.
     """
     hour_start = F.try_subtract("ts", F.pmod("ts", F.lit(_HOUR_MILLIS)))
     verdicts = classified.select("record_id", "sender", hour_start.alias("hour_start"), "reason")

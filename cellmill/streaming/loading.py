@@ -10,7 +10,9 @@ from cellmill.model import RECORD_ORIGIN
 from cellmill.operators.mapping import Mapper, positional_mapper, to_cells_and_rejects
 from cellmill.operators.validation import keep_valid, rejects
 from cellmill.options import ImportOptions
-from cellmill.plans.importing import check_target, map_records
+from cellmill.plans.importing import check_target, load_mutations, map_records
+from cellmill.sources.files import FILE_SCHEMA, read_records
+from cellmill.streaming.folders import watch_folder
 from cellmill.streaming.repeats import drop_repeats
 from cellmill.tables.table import CellTable
 
@@ -47,6 +49,31 @@ def stream_import(
     return stream_into_table(rows, table, progress_path)
 
 
+def stream_folder(
+    folder: str,
+    options: ImportOptions,
+    table: CellTable,
+    progress_path: str,
+    mapper: Mapper = positional_mapper,
+) -> DataStreamWriter:
+    """Import every file that appears in a folder, however old or large. Files must appear whole.
+
+    The stream carries only paths, which Spark's file source holds in the application anyway. Each
+    batch of them is read as a plain import would read it. Files without a stamp get their batch's.
+    """
+    check_target(table, options)
+
+    def import_batch(files: DataFrame, batch_id: int) -> None:
+        run, step = f"stream {stream_id(files)}", str(batch_id)
+        paths = [] if table.finished(run, step) else files.toArrow()["path"].to_pylist()
+        if paths:
+            mutations = map_records(read_records(table.spark, paths, options), options, mapper)
+            load_mutations(table, mutations, run=run, step=step)
+
+    files = watch_folder(table.spark, folder, "binaryFile", FILE_SCHEMA).select("path")
+    return files.writeStream.option("checkpointLocation", progress_path).foreachBatch(import_batch)
+
+
 def stream_into_table(writes: DataFrame, table: CellTable, progress_path: str) -> DataStreamWriter:
     """Append a stream of writes to a table.
 

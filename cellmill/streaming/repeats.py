@@ -7,13 +7,26 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ON_DISK = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def drop_repeats(stream: DataFrame, key: list[str]) -> DataFrame:
     """Let each key through once, however late it comes again. All keys are kept as state.
 
     On a stream, ``dropDuplicates`` shuffles every row, so a flood of copies of one row would all
     go to one task. Here each task first drops the copies that it can see for itself.
+
+    Such state would outgrow the heap, so the session is set to keep it in RocksDB, unless a state
+    store has been chosen already.
     """
+    settings = stream.sparkSession.conf
+    if settings.get(f"{_STATE_STORE}.providerClass", None) is None:
+        for name, value in _ON_DISK.items():
+            settings.set(f"{_STATE_STORE}.{name}", value)
     return stream.mapInArrow(distinct_within_batches, stream.schema).dropDuplicates(key)
 
 

@@ -1,9 +1,11 @@
 """Reading records from files, however the files are divided among tasks."""
 
+import bz2
 import gzip
 import random
+import uuid
+from itertools import product
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,9 +14,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cellmill import ReadOptions, read_lines, read_records
-from cellmill.sources.byte_ranges import range_chunks
 from cellmill.sources.landing import LANDED_ID, LANDED_TS, land_files
-from tests.helpers import cut, frame, rows_of, write_files
+from cellmill.sources.splits import divide_split
+from tests.helpers import cut, frame, lines_of, physical_plan, rows_of, write_files
 
 
 def texts(records):
@@ -23,43 +25,78 @@ def texts(records):
 
 @settings(max_examples=1500, deadline=None, database=None)
 @given(st.text("ab#", max_size=50), st.text("ab#", min_size=1, max_size=4), st.integers(1, 20))
-def test_ranges_meet_between_records_and_cover_the_file(text, separator_text, length):
+def test_splits_are_divided_between_records_and_cover_the_file(text, separator_text, length):
     content, separator = text.encode(), separator_text.encode()
-    found = [
-        (offset + end, record)
-        for start in range(0, len(content), length)
-        for offset, chunk in range_chunks(pa.BufferReader(content), start, length, separator)
-        for end, record in cut(chunk, separator)
-    ]
-    assert found == cut(content, separator)
+    chunks = [b""]
+    for start in range(0, len(content), length):
+        split = content[start : start + length]
+        blocks = (split[at : at + 3] for at in range(0, len(split), 3))
+        for kind, part in divide_split(blocks, separator):
+            chunks[-1] += part
+            chunks += [b""] * (kind != "tail")
+    assert b"".join(chunks) == content
+    found = [record for chunk in chunks for _, record in cut(chunk, separator)]
+    assert found == [record for _, record in cut(content, separator)]
 
 
 def test_a_long_run_of_separators_is_read_in_bounded_chunks():
-    content = b"a" + b"#" * 300_001 + b"b"
-    chunks = [chunk for _, chunk in range_chunks(pa.BufferReader(content), 0, 1000, b"###")]
+    content = b"key" + b"#" * 300_001 + b"b"
+    blocks = (content[at : at + 1000] for at in range(0, len(content), 1000))
+    chunks = [chunk for _, chunk in divide_split(blocks, b"###")]
     assert b"".join(chunks) == content
     assert max(map(len, chunks)) < 2100
 
 
-@pytest.mark.parametrize("chunk_bytes", [5, 16, 2**20])
-@pytest.mark.parametrize("separator", ["\n\n", "###"])
-def test_overlapping_separators_at_any_division(spark, tmp_path, separator, chunk_bytes):
-    draw = random.Random(2)
-    large = "".join(draw.choices([separator[0], "ż", "x"], [4, 1, 1], k=600))
-    files = {"a large 100%.dat": large, "b.dat": "x", "c.dat": ""}
+@pytest.mark.parametrize(
+    ("separator", "split_bytes"),
+    [("\n\n", 7), ("###", 16), ("###", 2**20), ("\n", 16), ("<>", 7), ("€", 29)],
+)
+def test_records_and_offsets_are_the_same_at_any_division(
+    spark, tmp_path, setting, separator, split_bytes
+):
+    setting("spark.sql.files.maxPartitionBytes", split_bytes)
+    draw, mark, encoded = random.Random(2), "\ufeff".encode(), separator.encode()
+    # The stray byte is made up for the test.
+    pieces = [encoded, encoded[:1], "ż".encode(), b"\xfe"]
+    files = {"b.dat": b"x", "c.dat": b"", "d.gz": b"taken as it is" * 3, "e": encoded[:1] * 50}
+    for number, (first, last) in enumerate(product([b"", mark], [b"z", encoded])):
+        files[f"large 100% {number}"] = first + b"".join(draw.choices(pieces, k=70)) + last
     folder = write_files(tmp_path / "in put" / "deeper", files)
-    options = ReadOptions(record_sep=separator, chunk_bytes=chunk_bytes)
+    options = ReadOptions(record_sep=separator, chunk_bytes=split_bytes, binary=True)
     found = rows_of(read_records(spark, folder, options), "source", "position", "record")
-    expected = cut(large.encode(), separator.encode()) + [(1, b"x")]
-    assert [(position, record.encode()) for _, position, record in found] == expected
+    expected = [record for name in sorted(files) for record in cut(files[name], encoded)]
+    assert [row[1:] for row in found] == expected
 
 
-def test_tasks_share_a_large_file(spark, tmp_path):
-    folder = write_files(tmp_path, {"large.dat": "key...value###" * 5000})
-    records = read_records(spark, folder, ReadOptions(record_sep="###", chunk_bytes=1000))
+@pytest.mark.parametrize("separator", ["\n", "###"])
+def test_tasks_share_a_large_file(spark, tmp_path, setting, separator):
+    setting("spark.sql.files.maxPartitionBytes", 5000)
+    folder = write_files(tmp_path, {"large.dat": f"key...value{separator}" * 5000})
+    records = read_records(spark, folder, ReadOptions(record_sep=separator, chunk_bytes=1000))
     shares = [count for _, count in records.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 5000
-    assert max(shares) < 5000 * 2 / spark.sparkContext.defaultParallelism
+    assert max(shares) < 500
+
+
+@pytest.mark.parametrize(
+    "options", [ReadOptions(), ReadOptions(record_sep="###"), ReadOptions(reader="lines")]
+)
+def test_files_of_any_size_are_read_from_storage_that_only_spark_knows(spark, tmp_path, options):
+    record = "k" * 997 + options.record_sep
+    write_files(tmp_path, {"small": record, "large": record * 9500})
+    mount = f"mount{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{mount}.link./in"
+    spark.sparkContext._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    landed = frame(spark, [(1, 1, record)], "source_id long, ts long, content string")
+    land_files(landed, f"viewfs://{mount}/in/landed")
+    records = read_records(spark, f"viewfs://{mount}/in", options)
+    assert rows_of(records.groupBy("record").count()) == [("k" * 997, 9502)]
+
+
+def test_many_small_files_are_packed_into_tasks_without_a_shuffle(spark, tmp_path):
+    records = read_records(spark, write_files(tmp_path, {str(n): "a\nb" for n in range(600)}))
+    assert "Exchange" not in physical_plan(records)
+    assert records.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
 
 
 @pytest.mark.parametrize("reader", ["exact", "text"])
@@ -83,11 +120,32 @@ def test_lines_end_in_any_way_and_may_be_compressed(spark, tmp_path):
     assert texts(read_lines(spark, folder)) == ["a", "b", "c\u2028d", "", "e"] * 2
 
 
-def test_a_damaged_archive_fails_the_read(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [19, 2**20])
+def test_lines_have_the_same_places_however_files_are_packed_or_divided(
+    spark, tmp_path, setting, split_bytes
+):
+    setting("spark.sql.files.maxPartitionBytes", split_bytes)
+    setting("spark.sql.files.openCostInBytes", 1)
+    draw = random.Random(4)
+    packings = {"bz2": bz2.compress, "gz": gzip.compress, "txt": bytes}
+    files, expected = {}, []
+    for number, (first, last) in enumerate(product(["", "\ufeff"], ["z", "\r", "\n"])):
+        lines = "".join(draw.choices(["\r\n", "\r", "\n", "ż", "x\ufeff"], k=40))
+        content = f"{first}{lines}{last}".encode()
+        files |= {f"{number}.{ending}": pack(content) for ending, pack in packings.items()}
+        expected += lines_of(content) * len(packings)
+    options = ReadOptions(reader="lines", chunk_bytes=split_bytes)
+    lines = read_records(spark, write_files(tmp_path, files), options)
+    found = rows_of(lines, "source", "line_no", "position", "record")
+    assert [row[1:] for row in found] == expected
+
+
+@pytest.mark.parametrize(("chunk_bytes", "error"), [(9, "FAILED_READ_FILE"), (999, "damaged")])
+def test_a_damaged_archive_fails_the_read(spark, tmp_path, chunk_bytes, error):
     # The archive is made up for the test, and cut short on purpose.
     folder = write_files(tmp_path, {"a.gz": gzip.compress(b"key$value\n" * 100)[:-12]})
-    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
-        read_lines(spark, folder).collect()
+    with pytest.raises((PySparkException, Py4JJavaError), match=error):
+        read_records(spark, folder, ReadOptions(reader="lines", chunk_bytes=chunk_bytes)).collect()
 
 
 def test_landed_files_keep_their_bytes_number_and_stamp(spark, tmp_path):

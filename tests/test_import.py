@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellmill import (
     BadRecordError,
+    BulkOutput,
     CellTable,
     ImportOptions,
     ImportReport,
@@ -23,7 +24,8 @@ from cellmill.plans.feeds import Feed, import_feeds
 from cellmill.plans.importing import map_records
 from cellmill.plans.quarantine import replay_quarantine
 from cellmill.plans.resumable import import_in_loads
-from tests.helpers import frame, physical_plan, rows_of, write_files
+from cellmill.tables.maintenance import compact_table, undo_load
+from tests.helpers import counting_reads, frame, physical_plan, rows_of, write_files
 
 PAIRS = ImportOptions("HBASE_ROW_KEY,f:a,f:b", record_sep="#", field_sep=".", ts=10)
 
@@ -154,6 +156,45 @@ def test_an_import_resumes_after_dying_before_a_commit(spark, tmp_path, table, m
     assert values(reopened)[0] == ("k", "a", "1")
 
 
+def test_a_resumed_import_takes_files_that_sort_before_its_stop(spark, tmp_path, table):
+    folder = write_files(tmp_path / "in", {f"{n}_x": f"k{n}.v" for n in range(5, 10)})
+    import_in_loads(table, folder, PAIRS, loads=2, stop_after=1)
+    write_files(tmp_path / "in", {"10_x [1]{a,b}* 100%": "k10.v"})
+    assert import_in_loads(table, folder, PAIRS, loads=2) == ImportReport(6, 0, 6, 1)
+    assert values(table) == sorted((f"k{n}", "a", "v") for n in range(5, 11))
+
+
+def test_a_resumed_import_keeps_its_first_stamp(spark, tmp_path, table):
+    folder = write_files(tmp_path / "in", {f"{n}_x": f"k.{n}" for n in range(7, 13)})
+    options = replace(PAIRS, ts=None, id_pattern=r"^(\d+)_")
+    import_in_loads(table, folder, options, loads=3, stop_after=1)
+    import_in_loads(CellTable(spark, table.path), folder, options, loads=3)
+    assert rows_of(table.scan(all_versions=True), "value") == [("12",)]
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+@pytest.mark.parametrize("way", ["in loads", "bulk"])
+def test_only_an_undo_lets_the_same_input_be_loaded_again(spark, tmp_path, table, way, compacted):
+    folder, bulk = write_files(tmp_path / "in", {"a": "k.1#bad"}), str(tmp_path / "bulk")
+    if way == "bulk":
+        run_import(spark, folder, PAIRS, bulk_path=bulk)
+
+    def load():
+        if way == "bulk":
+            return BulkOutput(spark, bulk).load_into(table).load_id
+        return import_in_loads(table, folder, PAIRS, loads=1).load_id
+
+    first = load()
+    if compacted:
+        compact_table(table)
+    assert load() == first
+    undo_load(table, first)
+    assert values(table) == []
+    assert load() > first
+    assert rows_of(table.writes(), "row_key", "value") == [("k", "1")]
+    assert table.rejects().count() == (way == "in loads")
+
+
 def test_feeds_end_independently_of_each_other(spark, table):
     files = [(2, "good", 0, "k.good#bad"), (3, "strict", 0, "k.strict#bad"), (1, "late", 0, "k.z")]
     feeds = [
@@ -162,8 +203,10 @@ def test_feeds_end_independently_of_each_other(spark, table):
         Feed("good", "t", PAIRS),
         Feed("late", "t", PAIRS),
     ]
-    deliveries = frame(spark, files, "file_id long, feed string, ts long, content string")
+    schema = "file_id long, feed string, ts long, content string"
+    deliveries, reads = counting_reads(frame(spark, files, schema))
     outcomes = import_feeds(deliveries, feeds, {"t": table}, at_once=1)
+    assert reads.value == len(files)
     assert [outcome.status for outcome in outcomes] == ["failed", "refused", "loaded", "loaded"]
     assert outcomes[2].report.bad_count == 1
     assert values(table) == [("k", "a", "good")]
@@ -182,4 +225,6 @@ def test_command_line(spark, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["bad_count"] == 1
     assert main(["load-bulk", table, bulk]) == main(["scan", table]) == main(["count", table]) == 0
     assert "|one" in capsys.readouterr().out
-    assert (main(["drop", table]), main(["scan", table])) == (0, 1)
+    assert main(["get", table, "k", "unknown"]) == 0
+    assert "|one" in capsys.readouterr().out
+    assert (main(["drop", table]), main(["scan", table]), main(["retired", table])) == (0, 1, 0)

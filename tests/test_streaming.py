@@ -1,18 +1,23 @@
 """Streams across restarts and crashes: nothing is lost, and nothing happens twice."""
 
+import os
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cellmill import CellTable, ImportOptions, create_table, from_source
-from cellmill.sources.files import watch_records
+from cellmill.jobs import streams, streams_sql
+from cellmill.sources.datasets import SCHEMAS
 from cellmill.streaming.backfill import drain
 from cellmill.streaming.error_rates import read_error_rates, track_error_rates
-from cellmill.streaming.loading import stream_import
+from cellmill.streaming.folders import MAX_BATCH_BYTES
+from cellmill.streaming.loading import stream_folder, stream_import
 from cellmill.streaming.uploads import UploadCutter
-from tests.helpers import frame, rows_of, write_files
+from tests.helpers import arrow_table, assert_matches_sql, frame, rows_of, write_files
+from tests.odd_data import odd_datasets
 
 OPTIONS = ImportOptions("HBASE_ROW_KEY,f", record_sep="##", field_sep=".", chunk_bytes=12)
 BLOCKS = "source_id long, block_no long, payload binary"
@@ -28,6 +33,18 @@ def progress(tmp_path):
     return str(tmp_path / "progress")
 
 
+@pytest.fixture(scope="module")
+def scattered_dir(spark, tmp_path_factory):
+    """The odd datasets in several files each, so that every wave of a stream has several too."""
+    folder = tmp_path_factory.mktemp("scattered")
+    for name, rows in odd_datasets().items():
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(3):
+            path = folder / f"{name}.parquet" / f"{part}.parquet"
+            pq.write_table(arrow_table(rows[part::3], SCHEMAS[name]), path)
+    return str(folder)
+
+
 class Queue:
     """A stream that a test can send rows to."""
 
@@ -42,7 +59,7 @@ class Queue:
 def test_a_watched_folder_takes_small_and_large_files(spark, tmp_path, table, progress):
     started = int(time.time() * 1000)
     inbox = write_files(tmp_path / "inbox", {"b": "k.9##bad"})
-    writer = stream_import(watch_records(spark, inbox, OPTIONS), OPTIONS, table, progress)
+    writer = stream_folder(inbox, OPTIONS, table, progress)
     drain(writer)
     write_files(tmp_path / "inbox", {"a": "l.1###m.2##k.3##worse##"})
     drain(writer)
@@ -53,6 +70,41 @@ def test_a_watched_folder_takes_small_and_large_files(spark, tmp_path, table, pr
     assert started <= first < second
 
 
+def test_a_file_is_taken_however_old_it_is(spark, tmp_path, table, progress):
+    inbox = write_files(tmp_path / "inbox", {"first": "a.1"})
+    drain(stream_folder(inbox, OPTIONS, table, progress))
+    write_files(tmp_path / "inbox", {"fresh": "b.2", "moved in": "c.3", "ancient": "d.4"})
+    os.utime(f"{inbox}/moved in", (0, time.time() - 30 * 86_400))
+    os.utime(f"{inbox}/ancient", (0, 0))
+    for _ in range(2):
+        drain(stream_folder(inbox, OPTIONS, table, progress))
+    assert rows_of(table.writes(), "row_key") == [("a",), ("b",), ("c",), ("d",)]
+
+
+def test_a_backlog_is_drained_in_batches_of_bounded_size(tmp_path, table, progress, setting):
+    setting(MAX_BATCH_BYTES, 7)
+    inbox = write_files(tmp_path / "inbox", {str(n): f"{n}.v" for n in range(5)})
+    drain(stream_folder(inbox, OPTIONS, table, progress))
+    assert [load.cell_count for load in table.loads()] == [2, 2, 1]
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (streams.stream_import_folder, streams_sql.TAGGED_TABLE),
+        (streams.stream_upsert_records, streams_sql.LIBRARY_WITH_QUEUE),
+        (streams.stream_replicate_table, streams_sql.REPLICATED_STANDBY),
+        (streams.stream_bad_record_rates, streams_sql.HOURLY_BAD_RECORDS),
+        (streams.stream_cut_uploads, streams_sql.CLOSED_UPLOAD_RECORDS),
+    ],
+    ids=["folder", "queue", "replica", "rates", "uploads"],
+)
+def test_many_small_batches_give_the_same_rows(spark, scattered_dir, setting, job, sql):
+    setting(MAX_BATCH_BYTES, 1)
+    setting("spark.sql.shuffle.partitions", 2)
+    assert_matches_sql(job(spark, scattered_dir), sql, scattered_dir)
+
+
 def test_a_batch_that_is_repeated_after_a_crash_counts_once(
     spark, tmp_path, table, progress, monkeypatch
 ):
@@ -97,6 +149,7 @@ def test_error_rates_are_up_to_date_after_every_batch(spark, tmp_path, progress)
     queue.send((1, None, -1, "No delimiter"), (3, None, -2, None))
     drain(track_error_rates(queue.stream, path, progress))
     assert rows_of(read_error_rates(spark, path))[0] == (None, -3_600_000, 2, 1, 0.5)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
 
 
 def test_upload_records_appear_in_the_batch_that_completes_them(spark, tmp_path):
@@ -110,6 +163,15 @@ def test_upload_records_appear_in_the_batch_that_completes_them(spark, tmp_path)
     assert add((1, 2, b"###c#"), (1, 3, b"##d"))[1:] == [(2, 9, "ż"), (3, 14, "#c")]
 
 
+def test_early_blocks_are_written_once_however_long_they_wait(spark, tmp_path):
+    cutter = UploadCutter(spark, str(tmp_path / "uploads"), "#")
+    for number in (3, 2, 0, 1):
+        cutter.add(frame(spark, [(1, number, b"%d#" % number)], BLOCKS))
+    assert rows_of(cutter.records(), "record_no", "record") == [(n + 1, str(n)) for n in range(4)]
+    stored = spark.read.parquet(str(tmp_path / "uploads"))
+    assert rows_of(stored.where("part = 'early'"), "block_no") == [(2,), (3,)]
+
+
 def test_uploads_are_cut_without_adaptive_execution_too(spark, tmp_path, setting):
     setting("spark.sql.adaptive.enabled", False)
     blocks = frame(spark, [(1, 0, b"a#b")], BLOCKS).withColumn("sender", F.lit("desk"))
