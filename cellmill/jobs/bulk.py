@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmill.jobs.inputs import FEEDS, import_feed, library_regions, stored_table
+from cellmill.jobs.inputs import FEEDS, bulk_import, library_regions, stored_table
 from cellmill.model import CELL_COLUMNS
 from cellmill.operators.reads import cells_of_rows
 from cellmill.runtime.workspace import new_folder
 from cellmill.sources.datasets import read_dataset
-from cellmill.tables.bulk import BulkOutput, write_bulk
+from cellmill.tables.bulk import write_bulk
 
 
 def import_bulk_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the catalog into sorted files per family and region, and list them in file order."""
-    return _bulk_import(spark, data_dir, "catalog").numbered_cells()
+    return bulk_import(spark, data_dir, "catalog").numbered_cells()
 
 
 def bulk_output_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +28,8 @@ def bulk_output_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_load_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the notes into the library table, and read back the rows that the load touched."""
-    output = _bulk_import(spark, data_dir, "notes")
+    output = bulk_import(spark, data_dir, "notes")
     table = stored_table(spark, data_dir, FEEDS["notes"].spec.families)
     load = output.load_into(table)
     touched = cells_of_rows(table.writes(), output.cells())
     return touched.select(*CELL_COLUMNS, (F.col("load_id") == load.load_id).alias("from_bulk"))
-
-
-def _bulk_import(spark: SparkSession, data_dir: str, feed: str) -> BulkOutput:
-    path = new_folder(spark, "bulk")
-    import_feed(spark, data_dir, feed, bulk_path=path, regions=library_regions(spark, data_dir))
-    return BulkOutput(spark, path)

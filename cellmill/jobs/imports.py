@@ -27,7 +27,7 @@ from cellmill.model import CELL_COLUMNS, schema_of
 from cellmill.operators.mapping import Mapper, positional_mapper
 from cellmill.operators.reads import to_wide
 from cellmill.options import ImportOptions
-from cellmill.plans.feeds import Feed, import_feeds, read_families, read_feeds
+from cellmill.plans.feeds import Feed, feed_files, import_feeds, read_families, read_feeds
 from cellmill.plans.importing import run_import
 from cellmill.plans.quarantine import replay_quarantine
 from cellmill.plans.resumable import import_in_loads
@@ -88,6 +88,14 @@ def import_line_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _import_extracts(spark, data_dir, "lines").scan()
 
 
+def locate_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the line files, and tell their senders the number and offset of each skipped line."""
+    rejects = _import_extracts(spark, data_dir, "lines").rejects()
+    return rejects.selectExpr(
+        "source_id AS blob_id", "line_no", "position AS start_offset", "reason", "record"
+    )
+
+
 def import_raw_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load files that aren't UTF-8 into a binary table, and show its cells in hexadecimal."""
     cells = _import_extracts(spark, data_dir, "legacy").scan()
@@ -114,6 +122,16 @@ def import_large_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.scan("source_id", "position").toDF(*CELL_COLUMNS, "upload_id", "end_offset")
 
 
+def import_split_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load full extracts of the catalog and the notes, each large file shared by several tasks."""
+    extracts = read_dataset(spark, data_dir, "large_files")
+    table = create_table(spark, new_folder(spark, "table"), ["m", "c", "cf"])
+    for feed in ("catalog", "notes"):
+        with input_folder(feed_files(extracts, feed)) as folder:
+            run_import(spark, folder, for_landed_files(FEEDS[feed]), table)
+    return table.scan()
+
+
 def stamp_import_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pairs without their files' stamps, so that all cells get the time of the import."""
     options = replace(FEEDS["pairs"], id_pattern=LANDED_ID)
@@ -199,8 +217,8 @@ def merge_feeds_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_wide(
         table.writes(),
         ["m:title", "m:year", "m:authors", "m:lang", "c:summary", "cf:cq"],
-        F.max("ts").alias("last_ts"),
-        sum(has_feed).alias("feed_count"),
+        last_ts=F.max("ts"),
+        feed_count=sum(has_feed),
     )
 
 

@@ -29,6 +29,14 @@ HOLDINGS_TABLE = imported(feed_cells("holdings"))
 QUEUE_TABLE = imported(QUEUE_CELLS)
 LIBRARY_WITH_CATALOG = f"SELECT {CELLS} FROM ({upserted(CURRENT_CELLS, CATALOG_TABLE)})"
 
+_EXTRACTS = "SELECT file_id AS source_id, ts, content FROM large_files WHERE feed = '{}'"
+EXTRACTS_TABLE = imported(
+    " UNION ALL ".join(
+        cells(records(_EXTRACTS.format(feed), f"'{LAYOUTS[feed].record_sep}'"), LAYOUTS[feed])
+        for feed in ("catalog", "notes")
+    )
+)
+
 PAIRS_IGNORING_STAMPS = f"""
     SELECT row_key, value
     FROM ({first(feed_cells("pairs"), "row_key", "source_id DESC, record_no DESC")})"""

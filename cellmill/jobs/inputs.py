@@ -20,6 +20,8 @@ from cellmill.runtime.session import spread
 from cellmill.runtime.workspace import new_folder, scratch_folder
 from cellmill.sources.datasets import dataset_path, read_dataset
 from cellmill.sources.landing import LANDED_ID, LANDED_TS, land_files
+from cellmill.tables.bulk import BulkOutput
+from cellmill.tables.loads import measure_writes
 from cellmill.tables.table import CellTable, adopt_table, create_table
 from cellmill.wiki.dumps import DUMP_OPTIONS
 
@@ -89,6 +91,17 @@ def stored_table(
     return adopt_table(spark, new_folder(spark, "table"), dataset_path(data_dir, dataset), families)
 
 
+def written_table(
+    spark: SparkSession, data_dir: str, families: Iterable[str] = (), key_order: bool = False
+) -> CellTable:
+    """A new table that holds all the library's writes in files of its own."""
+    writes = read_dataset(spark, data_dir, "stored_cells")
+    declared = [*families, *sorted(measure_writes(writes).families)]
+    table = create_table(spark, new_folder(spark, "table"), declared)
+    table.append(writes, key_order=key_order)
+    return table
+
+
 def for_landed_files(options: ImportOptions) -> ImportOptions:
     """The options, set to take each file's number and stamp from the name it was landed under."""
     return replace(options, id_pattern=LANDED_ID, ts_pattern=LANDED_TS)
@@ -108,3 +121,10 @@ def import_feed(
     """Land a feed's files in a folder and import it. Keywords are those of ``run_import``."""
     with input_folder(deliveries(spark, data_dir, feed)) as folder:
         return run_import(spark, folder, for_landed_files(FEEDS[feed]), table, **sink)
+
+
+def bulk_import(spark: SparkSession, data_dir: str, feed: str) -> BulkOutput:
+    """Turn a feed's files into bulk output for the library's regions, in a new folder."""
+    path = new_folder(spark, "bulk")
+    import_feed(spark, data_dir, feed, bulk_path=path, regions=library_regions(spark, data_dir))
+    return BulkOutput(spark, path)

@@ -29,7 +29,7 @@ LARGEST_ROWS = f"""
 
 # DuckDB lowers one character at a time, so Unicode's two special cases are spelt out before it:
 # a capital sigma at the end of a word, and the dotted capital I.
-_CLEAN_KEY = r"""
+CLEAN_KEY = r"""
     lower(replace(
         regexp_replace(nfc_normalize(trim(row_key, ' ' || chr(9) || chr(13) || chr(10))),
                        '([\p{Lu}\p{Ll}])Σ($|[^\p{Lu}\p{Ll}])', '\1ς\2', 'g'),
@@ -37,7 +37,7 @@ _CLEAN_KEY = r"""
 KEY_VARIANTS = f"""
     SELECT row_key, clean_key, count(*) OVER (PARTITION BY clean_key) AS variant_count, cell_count
     FROM (
-        SELECT row_key, {_CLEAN_KEY} AS clean_key, count(DISTINCT (family, qualifier)) AS cell_count
+        SELECT row_key, {CLEAN_KEY} AS clean_key, count(DISTINCT (family, qualifier)) AS cell_count
         FROM stored_cells GROUP BY row_key)
     QUALIFY variant_count > 1"""
 

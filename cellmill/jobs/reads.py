@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmill.functions.arrays import constant_array
+from cellmill.jobs.inputs import written_table
 from cellmill.operators import reads
 from cellmill.operators.versions import value_periods
 from cellmill.sources.datasets import read_dataset
 
+CACHED_ROWS = 20
+
 
 def table_scan_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """All current cells, numbered in order of key, family and qualifier."""
@@ -31,6 +35,15 @@ def table_get_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.get_rows(_writes(spark, data_dir), _requests(spark, data_dir, "get"), columns)
 
 
+def get_most_requested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the twenty rows that clients ask for most, to warm a cache, without a full scan."""
+    table = written_table(spark, data_dir, key_order=True)
+    asked = _requests(spark, data_dir, "get").dropna(subset="row_key").groupBy("row_key").count()
+    counts = dict(asked.orderBy(F.desc("count"), "row_key").take(CACHED_ROWS))
+    count_of = F.map_from_arrays(constant_array(counts), constant_array(counts.values(), "bigint"))
+    return table.get(counts).withColumn("request_count", count_of[F.col("row_key")])
+
+
 def table_get_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every lookup with the row's family ``m`` as it stood at the request's own stamp."""
     metadata = _writes(spark, data_dir).where(F.col("family") == "m")

@@ -33,6 +33,13 @@ REQUESTED_ROWS = f"""
     FROM read_requests LEFT JOIN ({CURRENT_CELLS}) USING (row_key)
     WHERE kind = 'get' GROUP BY ALL"""
 
+MOST_REQUESTED_ROWS = f"""
+    SELECT {CELLS}, request_count
+    FROM (SELECT row_key, count(*) AS request_count FROM read_requests
+          WHERE kind = 'get' AND row_key IS NOT NULL
+          GROUP BY row_key ORDER BY request_count DESC, row_key LIMIT 20)
+    JOIN ({CURRENT_CELLS}) USING (row_key)"""
+
 _VISIBLE_WRITES = """
     FROM read_requests JOIN stored_cells USING (row_key)
     WHERE kind = 'get' AND family = 'm' AND (as_of IS NULL OR ts <= as_of)"""

@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmill.jobs.inputs import FEEDS, library_regions, stored_table
-from cellmill.model import CELL_COLUMNS
+from cellmill.jobs.inputs import FEEDS, bulk_import, library_regions, stored_table, written_table
+from cellmill.model import CELL_COLUMNS, VERSION_KEY, schema_of
 from cellmill.operators.audits import diff_tables, preview_undo
-from cellmill.operators.profiles import load_history
-from cellmill.operators.regions import compare_region_digests
+from cellmill.operators.profiles import clean_key, load_history
+from cellmill.operators.regions import compare_range_digests
 from cellmill.plans.feeds import read_families
 from cellmill.plans.text_export import export_text, read_text_export
 from cellmill.runtime.session import spread
-from cellmill.runtime.workspace import new_folder
+from cellmill.runtime.workspace import checkpoint, new_folder
 from cellmill.sources.datasets import read_dataset
 from cellmill.tables.indexes import build_index
-from cellmill.tables.maintenance import compact_table, last_load_id, undo_load
-from cellmill.tables.table import create_table
+from cellmill.tables.maintenance import compact_table, last_load_id, rekey_table, undo_load
+from cellmill.tables.purging import purge_table
+from cellmill.tables.table import create_table, drop_table
 from cellmill.tables.transfer import copy_table, export_table, put_rows, restore_table
 
+log = logging.getLogger(__name__)
+
 # Times in epoch milliseconds: 1 February, 7 March and 15 March 2024.
 CATCH_UP_FROM = 1_706_745_600_000
 CATCH_UP_UNTIL = 1_709_769_600_000
 COMPACTION_TIME = 1_710_460_800_000
 
 REPLICATED_FAMILY = "m"
+# The library's keys are "art-" and hexadecimal digits, so this makes about 65,000 ranges.
+DIGEST_PREFIX_CHARS = 8
 
 
 def table_batch_put(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,15 +91,43 @@ def undo_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def table_rekey_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move all versions to a new table under cleaned keys, merging the rows that were split."""
+    table = rekey_table(stored_table(spark, data_dir), new_folder(spark, "table"), clean_key)
+    return table.writes().select(*CELL_COLUMNS, F.col("source").alias("old_key"))
+
+
+def table_drop_and_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop and purge a table with attached bulk output, and count what storage holds of each."""
+    table = written_table(spark, data_dir, FEEDS["pairs"].spec.families)
+    output = bulk_import(spark, data_dir, "pairs")
+    output.load_into(table)
+
+    def stored(name: str) -> DataFrame:
+        reader = spark.read.schema(schema_of(VERSION_KEY))
+        own, attached = (
+            reader.parquet(path).select(F.lit(place).alias("place"), *VERSION_KEY)
+            for place, path in (("table", table.path), ("bulk", output.path))
+        )
+        found = own.union(attached).fillna("", ["family"]).distinct()
+        return found.groupBy("place", "family").agg(F.count("*").alias(name))
+
+    before = checkpoint(stored("versions_before"))
+    drop_table(spark, table.path)
+    log.info("can be freed: %s", table.retired_folders())
+    log.info("freed %d bytes", purge_table(spark, table.path).freed_bytes)
+    return before.join(stored("versions_after"), ["place", "family"], "left").fillna(0)
+
+
 def replica_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells in which the standby table differs from the library."""
     return diff_tables(*_source_and_standby(spark, data_dir)).drop("family")
 
 
 def replica_region_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regions in which the standby is in step with the library, from one digest of each."""
-    source, standby = _source_and_standby(spark, data_dir)
-    return compare_region_digests(source, standby, library_regions(spark, data_dir))
+    """The narrow ranges of keys in which the standby differs from the library, by their digests."""
+    tables = _source_and_standby(spark, data_dir)
+    return compare_range_digests(*tables, library_regions(spark, data_dir), DIGEST_PREFIX_CHARS)
 
 
 def replica_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,11 @@ from cellmill.jobs.inputs_sql import (
     STORED_ORDER,
     STORED_VERSIONS,
     WEIGHT,
+    feed_cells,
     first,
     upserted,
 )
+from cellmill.jobs.planning_sql import CLEAN_KEY
 
 ORDER_CELLS = """
     SELECT * FROM (
@@ -64,6 +66,17 @@ UNDONE_CELLS = f"""
     LEFT JOIN ({first(f"FROM stored_cells WHERE load_id < {_LAST_LOAD}", CELL, STORED_ORDER)})
         AS rest USING ({CELL})"""
 
+_REKEYED = f"SELECT * REPLACE ({CLEAN_KEY} AS row_key), row_key AS old_key FROM stored_cells"
+REKEYED_VERSIONS = f"""
+    SELECT {CELLS}, old_key FROM ({first(_REKEYED, f"{CELL}, ts", f"{STORED_ORDER}, old_key")})"""
+
+VERSIONS_AROUND_PURGE = f"""
+    SELECT place, family, count(DISTINCT (row_key, qualifier, ts)) AS versions_before,
+           if(place = 'bulk', versions_before, 0) AS versions_after
+    FROM (SELECT 'table' AS place, {CELLS} FROM stored_cells
+          UNION ALL SELECT 'bulk', {CELLS} FROM ({feed_cells("pairs")}))
+    GROUP BY place, family"""
+
 _REPLICA_CELLS = first("FROM replica_cells", CELL, STORED_ORDER)
 REPLICA_DIFFERENCES = f"""
     SELECT row_key, qualifier,
@@ -75,12 +88,19 @@ REPLICA_DIFFERENCES = f"""
     FULL JOIN (FROM ({_REPLICA_CELLS}) WHERE family = 'm') AS r USING (row_key, qualifier)
     WHERE s.ts IS DISTINCT FROM r.ts OR s.value <> r.value"""
 
-REGIONS_IN_STEP = f"""
-    SELECT {REGION_START} AS region_start, count(s.load_id) AS source_cells,
+_CELL_DIGEST = f"""
+    CAST('0x' || md5(concat_ws(':', strlen(row_key), strlen(family), strlen(qualifier),
+                               strlen(CAST(ts AS VARCHAR)), strlen(value), {CELLS}))[:15]
+         AS BIGINT)"""
+KEY_RANGES_IN_STEP = f"""
+    SELECT {REGION_START} AS region_start, left(row_key, 8) AS key_prefix,
+           count(s.load_id) AS source_cells,
+           bit_xor(if(s.load_id IS NULL, 0, {_CELL_DIGEST})) AS source_digest,
            count(r.load_id) AS replica_cells,
+           bit_xor(if(r.load_id IS NULL, 0, {_CELL_DIGEST})) AS replica_digest,
            least(source_cells, replica_cells) = count(*) AS in_step
     FROM ({CURRENT_CELLS}) AS s FULL JOIN ({_REPLICA_CELLS}) AS r USING ({CELLS})
-    WHERE family = 'm' GROUP BY region_start"""
+    WHERE family = 'm' GROUP BY region_start, key_prefix"""
 
 _MISSED = "FROM stored_cells WHERE family = 'm' AND ts >= 1706745600000 AND ts < 1709769600000"
 CAUGHT_UP_REPLICA = f"""

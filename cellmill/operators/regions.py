@@ -13,6 +13,7 @@ from cellmill.operators.ordering import Slices, running
 from cellmill.operators.profiles import cell_bytes
 from cellmill.operators.versions import latest_cells
 from cellmill.runtime.session import collect_settings
+from cellmill.runtime.workspace import checkpoint
 
 
 class Regions:
@@ -63,30 +64,39 @@ def daily_write_load(writes: DataFrame, regions: Regions) -> DataFrame:
     )
 
 
-def region_digests(writes: DataFrame, regions: Regions) -> DataFrame:
-    """Per region, the number of current cells and a ``digest`` of them that ignores their order."""
-    region_start = regions.start_of(regions.number_of(F.col("row_key")))
-    digest = F.bit_xor(F.xxhash64(*CELL_COLUMNS))
+def range_digests(writes: DataFrame, regions: Regions, prefix_chars: int) -> DataFrame:
+    """Per range of keys, its current cells' number and a ``digest`` that ignores their order.
+
+    A range is the keys of one region that share their first ``prefix_chars`` characters.
+    """
+    region_start = regions.start_of(regions.number_of(F.col("row_key"))).alias("region_start")
+    texts = [F.col(name).cast("string") for name in CELL_COLUMNS]
+    spelled = F.concat_ws(":", *map(F.octet_length, texts), *texts)
+    digest = F.bit_xor(F.conv(F.substring(F.md5(spelled), 1, 15), 16, 10).cast("bigint"))
     return (
         latest_cells(writes)
-        .groupBy(region_start.alias("region_start"))
+        .groupBy(region_start, F.substring("row_key", 1, prefix_chars).alias("key_prefix"))
         .agg(F.count("*").alias("cell_count"), digest.alias("digest"))
     )
 
 
-def compare_region_digests(source: DataFrame, replica: DataFrame, regions: Regions) -> DataFrame:
-    """Whether two tables are ``in_step`` in each region where either has cells.
+def compare_range_digests(
+    source: DataFrame, replica: DataFrame, regions: Regions, prefix_chars: int
+) -> DataFrame:
+    """Both tables' digests for each range where either has cells, and whether they are ``in_step``.
 
-    No cell of one table meets a cell of the other, so each can be digested where it is kept, and
-    only the regions that differ need a full comparison.
+    No cell of one table meets a cell of the other, so each can be digested where it is kept. Only
+    the ranges that differ need a longer prefix, or a full comparison.
     """
-    ours = region_digests(source, regions).toDF("region_start", "source_cells", "ours")
-    theirs = region_digests(replica, regions).toDF("region_start", "replica_cells", "theirs")
-    return (
-        ours.join(theirs, "region_start", "full")
-        .selectExpr("region_start", "source_cells", "replica_cells", "ours <=> theirs AS in_step")
-        .fillna(0)
-    )
+    key_range = ["region_start", "key_prefix"]
+
+    def digests(writes: DataFrame, side: str) -> DataFrame:
+        found = range_digests(writes, regions, prefix_chars)
+        return found.toDF(*key_range, f"{side}_cells", f"{side}_digest")
+
+    both = digests(source, "source").join(digests(replica, "replica"), key_range, "full").fillna(0)
+    in_step = "source_cells = replica_cells AND source_digest = replica_digest"
+    return both.withColumn("in_step", F.expr(in_step))
 
 
 def even_regions(writes: DataFrame, count: int) -> DataFrame:
@@ -94,9 +104,10 @@ def even_regions(writes: DataFrame, count: int) -> DataFrame:
 
     A row is never divided, so a huge one leaves the numbers after its own unused.
     """
-    rows = latest_cells(writes).groupBy("row_key").agg(F.sum(cell_bytes()).alias("size"))
+    sizes = latest_cells(writes).groupBy("row_key").agg(F.sum(cell_bytes()).alias("size"))
+    rows = checkpoint(sizes)
     total = rows.agg(F.sum("size")).scalar()
-    slices = Slices.sample(writes, [], ["row_key"])
+    slices = Slices.sample(rows, [], ["row_key"])
     return (
         running(rows, slices, sums={"size_before": F.col("size")})
         .withColumn("total", total)

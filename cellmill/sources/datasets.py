@@ -17,6 +17,7 @@ SCHEMAS = {
         "file_id bigint, feed string, file_name string, arrived_at timestamp_ntz, ts bigint, "
         "content string"
     ),
+    "large_files": "file_id bigint, feed string, file_name string, ts bigint, content string",
     "byte_files": "blob_id bigint, kind string, file_name string, ts bigint, payload binary",
     "upload_blocks": "upload_id bigint, block_no bigint, arrived_at timestamp_ntz, payload binary",
     "queue_records": (

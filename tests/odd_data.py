@@ -79,6 +79,7 @@ def odd_datasets(seed: int = 0) -> dict[str, list[tuple]]:
         "stored_cells": draw.writes(900) + [("hot", "r", f"q{n}", 5, "", 1) for n in range(2100)],
         "replica_cells": draw.writes(500),
         "read_requests": draw.read_requests(),
+        "large_files": [(*file[:3], *file[4:]) for file in draw.drop_files()],
         "orders": [
             (-1, 7, "", 1.0, datetime(2024, 3, 10, 2, 30), " 1-HIGH "),
             (2, None, None, None, None, None),

@@ -36,6 +36,7 @@ STATED_RESULTS = {
     imports.import_raw_bytes: imports_sql.LEGACY_TABLE_IN_HEX,
     imports.import_custom_source: imports_sql.QUEUE_TABLE,
     imports.import_large_files: imports_sql.UPLOAD_TABLE,
+    imports.import_split_text_files: imports_sql.EXTRACTS_TABLE,
     imports.import_upsert_existing: imports_sql.LIBRARY_WITH_CATALOG,
     imports.import_strict: imports_sql.STRICT_OUTCOMES,
     imports.import_resume_after_stop: imports_sql.NOTES_VERSIONS,
@@ -63,6 +64,7 @@ STATED_RESULTS = {
     reads.table_scan_rows: reads_sql.ROW_PIECES,
     reads.table_row_count: reads_sql.ROW_COUNTS,
     reads.table_get_rows: reads_sql.REQUESTED_ROWS,
+    reads.get_most_requested_rows: reads_sql.MOST_REQUESTED_ROWS,
     reads.table_get_as_of: reads_sql.CELLS_AS_OF_REQUESTS,
     reads.table_range_scans: reads_sql.RANGE_SUMMARIES,
     reads.cell_version_history: reads_sql.VALUE_PERIODS,
@@ -73,8 +75,10 @@ STATED_RESULTS = {
     upkeep.table_compact_versions: upkeep_sql.RETAINED_VERSIONS,
     upkeep.table_load_history: upkeep_sql.LOAD_HISTORY,
     upkeep.undo_last_load: upkeep_sql.UNDONE_CELLS,
+    upkeep.table_rekey_rows: upkeep_sql.REKEYED_VERSIONS,
+    upkeep.table_drop_and_purge: upkeep_sql.VERSIONS_AROUND_PURGE,
     upkeep.replica_diff: upkeep_sql.REPLICA_DIFFERENCES,
-    upkeep.replica_region_digests: upkeep_sql.REGIONS_IN_STEP,
+    upkeep.replica_region_digests: upkeep_sql.KEY_RANGES_IN_STEP,
     upkeep.replica_catch_up: upkeep_sql.CAUGHT_UP_REPLICA,
     upkeep.build_secondary_index: upkeep_sql.AUTHOR_INDEX,
     planning.column_profile: planning_sql.COLUMN_PROFILES,

@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import random
 import re
 import time
 from bisect import bisect_left, bisect_right
@@ -21,8 +22,10 @@ from cellmill.jobs import (
     predictions,
     predictions_sql,
 )
+from cellmill.learning.layouts import propose_options
 from cellmill.sources.datasets import dataset_path
-from tests.helpers import cut, in_order, query, rows_of
+from tests.helpers import cut, frame, in_order, lines_of, query, rows_of
+from tests.odd_data import FEEDS, write_datasets
 
 
 @pytest.fixture(scope="module", params=["larger", "odd", "empty"])
@@ -66,6 +69,23 @@ def test_line_files(spark, folder):
     assert rows_of(imports.import_line_files(spark, folder)) == sorted(expected.values())
 
 
+def test_bad_lines_are_located_in_their_files(spark, folder):
+    files = pd.read_parquet(dataset_path(folder, "byte_files"))
+    expected = []
+    for blob_id, _, name, _, payload in files[files.kind == "lines"].itertuples(index=False):
+        data = gzip.decompress(payload or b"") if name.endswith(".gz") else payload or b""
+        for number, start, line in lines_of(data):
+            key, *values = line.split("$")
+            reasons = {
+                "No delimiter": not values,
+                "Excessive columns": len(values) > 1,
+                "Row key too long": len(key.encode()) > 32767,
+            }
+            if any(reasons.values()):
+                expected.append((blob_id, number, start, max(reasons, key=reasons.get), line))
+    assert rows_of(imports.locate_bad_lines(spark, folder)) == sorted(expected)
+
+
 def test_all_cells_get_one_import_time(spark, folder):
     started = int(time.time() * 1000)
     found = rows_of(imports.stamp_import_time(spark, folder))
@@ -148,6 +168,13 @@ def test_unnamed_files_are_tried_under_their_suggested_feed(predicted, folder, l
         assert sum(row[3] for row in found) < 0.25 * sum(row[2] for row in found)
 
 
+def test_unnamed_files_are_listed_even_without_a_suggestion(spark, tmp_path):
+    files = [(1, None, "a", None, 0, "k\tv"), (2, "unknown", "b", None, 0, "k.v#")]
+    folder = write_datasets(str(tmp_path), {"feeds": FEEDS, "drop_files": files})
+    found = rows_of(predictions.route_unnamed_files(spark, folder))
+    assert [row[:3] for row in found] == [(1, None, None), (2, None, None)]
+
+
 def test_minor_edits_are_scored_for_all_revisions_not_learnt_from(predicted, folder, larger_dir):
     found = predicted(predictions.learn_minor_edits)
     assert [row[:2] for row in found] == fetch(predictions_sql.REVISIONS_TO_SCORE, folder)
@@ -165,9 +192,26 @@ def test_proposed_options_agree_with_the_configured_ones(predicted, folder, larg
     assert [row[0] for row in found] == [file[0] for file in files]
     if folder == larger_dir:
         configured = {row[0]: row[1:5] for row in fetch(predictions_sql.FEED_LAYOUTS, folder)}
-        right = [
-            proposal[1:5] == configured[feed]
-            for proposal, (_, feed, _, _) in zip(found, files)
-            if feed in configured
-        ]
+        # The scoring was worked out on the files with odd ids, so only the others test it.
+        held_out = defaultdict(list)
+        for proposal, (number, feed, _, _) in zip(found, files):
+            if feed in configured and number % 2 == 0:
+                held_out[feed].append(proposal[1:5])
+        right = [own == configured[feed] for feed, given in held_out.items() for own in given]
         assert sum(right) / len(right) >= 0.9
+        for feed, given in held_out.items():
+            separators = [own[:2] == configured[feed][:2] for own in given]
+            assert len(given) < 30 or sum(separators) / len(given) >= 0.88, feed
+
+
+@pytest.mark.parametrize("line_count", [6, 40])
+def test_the_tab_is_found_in_a_file_that_is_mostly_prose(spark, line_count):
+    draw = random.Random(line_count)
+
+    def prose():
+        endings = draw.choices(["", "", ",", ";", "."], k=draw.randint(30, 200))
+        return " ".join(f"word{ending}" for ending in endings) + " end."
+
+    content = "".join(f"key-{n}\t{1990 + n}\t{prose()}\n" for n in range(line_count))
+    proposed = propose_options(frame(spark, [(1, content)], "file_id long, content string"))
+    assert rows_of(proposed, "record_sep", "field_sep", "agreement") == [("\n", "\t", 1.0)]

@@ -11,23 +11,31 @@ from cellmill import (
     Family,
     ImportOptions,
     IntegrityError,
+    PurgeReport,
+    Regions,
     TableError,
     adopt_table,
     copy_table,
     create_table,
     drop_table,
     export_table,
+    purge_table,
     restore_table,
+    retired_folders,
+    write_bulk,
 )
 from cellmill.model import CELL_COLUMNS, schema_of
 from cellmill.operators import joins
 from cellmill.operators.mapping import positional_mapper
-from cellmill.operators.reads import get_rows
+from cellmill.operators.reads import get_as_of, get_rows, numbered_scan, scan_rows
+from cellmill.operators.regions import compare_range_digests
+from cellmill.operators.versions import value_periods
 from cellmill.plans.importing import load_mutations
 from cellmill.plans.reconciliation import reconcile
 from cellmill.plans.text_export import export_text, read_text_export
+from cellmill.runtime import workspace
 from cellmill.tables.maintenance import compact_table, last_load_id, undo_load
-from tests.helpers import CELLS, WRITES, frame, physical_plan, rows_of
+from tests.helpers import CELLS, WRITES, counting_reads, frame, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -65,6 +73,40 @@ def test_a_dropped_table_is_gone_but_no_file_is_deleted(spark, table):
     assert list(Path(retired.removeprefix("file:")).rglob("*.parquet"))
 
 
+def data_files(folder):
+    return sorted(Path(folder.removeprefix("file:")).rglob("*.parquet"))
+
+
+def test_a_purge_frees_what_the_table_wrote_and_nothing_else(spark, tmp_path):
+    adopted, bulk = str(tmp_path / "writes"), str(tmp_path / "table" / "batch=bulk")
+    writes = frame(spark, [("k", "f", "a", 1, "x", 1)], WRITES)
+    writes.write.parquet(adopted)
+    table = adopt_table(spark, str(tmp_path / "table"), adopted)
+    write_bulk(writes, bulk).load_into(table)
+    foreign = data_files(str(tmp_path))
+    put(table, ("l", "f", "a", 1, "own"))
+    assert purge_table(spark, table.path) == PurgeReport([], 0, [])
+
+    drop_table(spark, table.path)
+    (retired,) = table.retired_folders()
+    size = sum(file.stat().st_size for file in data_files(retired))
+    assert purge_table(spark, table.path) == PurgeReport([retired], size, [])
+    assert data_files(str(tmp_path)) == foreign
+    assert purge_table(spark, table.path) == PurgeReport([], 0, [])
+    assert create_table(spark, table.path, ["f"]).scan().count() == 0
+
+
+def test_a_purge_leaves_live_loads_and_those_of_other_processes(spark, table, monkeypatch):
+    put(table, ("k", "f", "a", 1, "earlier"))
+    monkeypatch.setattr(workspace, "_own_folders", set())
+    put(table, ("l", "f", "a", 1, "now"))
+    compact_table(table)
+    report = purge_table(spark, table.path)
+    assert len(report.removed) == len(report.left) == 1
+    assert retired_folders(spark, table.path) == report.left and data_files(report.left[0])
+    assert rows_of(table.scan(), "value") == [("earlier",), ("now",)]
+
+
 def test_unfit_cells_never_become_visible(table):
     with pytest.raises(TableError, match="aren't declared"):
         put(table, ("k", "f", "a", 1, "x"), ("k", "F", "a", 1, "x"))
@@ -73,6 +115,7 @@ def test_unfit_cells_never_become_visible(table):
     with pytest.raises(TableError, match="binary"):
         table.append(frame(table.spark, [(b"k", "f", "a", 1, b"x")], schema_of(CELL_COLUMNS, True)))
     assert table.writes().count() == 0
+    assert data_files(table.path) == []
 
 
 def test_rows_are_looked_up_by_any_qualifier(spark, table):
@@ -82,6 +125,62 @@ def test_rows_are_looked_up_by_any_qualifier(spark, table):
     assert found == [(0, "k", True, "x"), (1, "l", True, None), (2, "m", False, None)]
 
 
+def test_columns_with_like_names_stay_apart(spark):
+    columns = ["a_b:c", "a:b_c", "row:key", "m:title", "m:Title", "found", ":salt"]
+    cells = [("k", *name.partition(":")[::2], 1, name) for name in columns]
+    requests = frame(spark, [(1, "k")], "request_id long, row_key string")
+    rows = get_rows(frame(spark, cells, CELLS), requests, columns)
+    assert rows.columns[3:] == "a_b_c a_b_c_2 row_key_2 m_title m_Title_2 found_2 _salt".split()
+    assert rows_of(rows) == [(1, "k", True, *columns)]
+
+
+def test_a_get_pushes_its_keys_into_the_files(spark, table):
+    cells = [(key, "f", "a", 2, "new") for key in ("", "it's\\", "k", "other")]
+    put(table, ("k", "f", "a", 1, "old"), *cells)
+    keys = ["k", "it's\\", "", None, "missing"]
+    for given in keys, frame(spark, zip(keys), "row_key string"):
+        assert "In(row_key, [" in physical_plan(table.get(given)).split("PushedFilters")[1]
+        assert rows_of(table.get(given)) == cells[:3]
+    assert (rows_of(table.get("other")), rows_of(table.get([]))) == (cells[3:], [])
+
+
+def test_a_get_of_very_many_keys_thins_the_table_before_any_shuffle(spark, table, monkeypatch):
+    for limit, value in {"PUSHED_KEYS": 5, "FILTER_WORDS": 8, "BROADCAST_BYTES": 0}.items():
+        monkeypatch.setattr(joins, f"MAX_{limit}", value)
+    put(table, *((str(number), "f", "a", 1, "x") for number in range(2000)))
+    keys = spark.range(0, 2000, 40).selectExpr("string(id) AS row_key")
+    assert 50 < joins.narrow_to_keys(table.writes(), keys).count() < 250
+    assert rows_of(table.get(keys), "row_key") == rows_of(keys)
+
+
+@pytest.mark.parametrize("read", [get_as_of, numbered_scan, scan_rows, value_periods])
+def test_ordered_reads_scan_the_table_once(spark, read):
+    cells = [(key, "f", "a", ts, str(ts)) for key in "kl" for ts in range(20)]
+    writes, reads = counting_reads(frame(spark, cells, CELLS))
+    requests = frame(spark, [(1, "k", 5)], "request_id long, row_key string, as_of long")
+    assert read(writes, *[requests] * (read is get_as_of)).collect()
+    assert reads.value == len(cells)
+
+
+@pytest.mark.parametrize(
+    ("changed", "flagged"),
+    [
+        ([("57x", "f", "a", 1, "v")], []),
+        ([("57x", "f", "a", 1, "w")], [("5", "57")]),
+        ([("57x", "f", "a", 2, "v")], [("5", "57")]),
+        ([], [("5", "57")]),
+    ],
+    ids=["equal", "value", "stamp", "missing"],
+)
+def test_digests_flag_only_the_range_that_differs(spark, changed, flagged):
+    cells = [(f"{number:03}", "f", "a", 1, "v") for number in range(1000)]
+    source = frame(spark, [*cells, ("57x", "f", "a", 1, "v")], CELLS)
+    replica = frame(spark, [*changed, *cells[::-1], ("000", "f", "a", 0, "old")], CELLS)
+    ranges = compare_range_digests(source, replica, Regions(["5"]), prefix_chars=2).collect()
+    assert len(ranges) == 100
+    assert [row[:2] for row in ranges if not row.in_step] == flagged
+
+
 def test_reads_skip_other_families_and_keys(table):
     put(table, ("k", "f", "a", 1, "x"), ("k", "007", "a", 1, "y"))
     lookup = table.scan().where("family = '007' AND row_key = 'k'")
@@ -127,7 +226,8 @@ def test_compaction_keeps_what_it_should_even_if_it_dies(spark, table, monkeypat
         compact_table(table)
         kept = rows_of(table.writes(), "ts", "value", "load_id")
         assert kept == [(2, "first", 1), (3, "again", 2)]
-    assert (len(table.live_loads()), len(table.retired_folders())) == (1, 3)
+    # Two loads, the compaction that died, and the first that didn't.
+    assert (len(table.live_loads()), len(table.retired_folders())) == (1, 4)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
