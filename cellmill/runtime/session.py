@@ -21,6 +21,7 @@ MAX_SETTINGS_ROWS = "spark.cellmill.maxSettingsRows"
 def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
     """A single-machine session for tests and trials. On a cluster, use ``spark-submit``'s own."""
     defaults = {
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -37,6 +38,10 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
 def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change one of the session's settings for the length of a block."""
     original = spark.conf.get(name, None)
+    if original == str(value):
+        # Another thread may be in the same block. Restoring its value would make it permanent.
+        yield
+        return
     spark.conf.set(name, value)
     try:
         yield
@@ -63,11 +68,6 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def file_count(scan: DataFrame) -> int:
-    """The number of files behind a scan. Unlike ``inputFiles``, it doesn't fetch their names."""
-    return len(scan._jdf.inputFiles())
-
-
 def tasks_for(spark: SparkSession, byte_count: int) -> int:
     """A task count that keeps every core busy and gives no task much over ``TASK_BYTES``."""
     return max(core_count(spark), math.ceil(byte_count / TASK_BYTES))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -18,13 +20,17 @@ _own_folders: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared folder. Only a single-machine session may go without the setting."""
+    """The session's shared folder. Only a single-machine session may go without the setting.
+
+    It then gets a temporary folder, which is removed when the process ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if not context.master.startswith("local"):
             raise CellmillError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cellmill-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
