@@ -31,7 +31,7 @@ from cellmill.plans.feeds import Feed, feed_files, import_feeds, read_families,
 from cellmill.plans.importing import run_import
 from cellmill.plans.quarantine import replay_quarantine
 from cellmill.plans.resumable import import_in_loads
-from cellmill.runtime.session import empty_frame, spread
+from cellmill.runtime.session import empty_frame, session_setting, spread
 from cellmill.runtime.storage import publish_json
 from cellmill.runtime.workspace import new_folder, session_folder
 from cellmill.sources.blocks import from_blocks
@@ -47,6 +47,8 @@ EXTRACTS = {
     "lines": ImportOptions("HBASE_ROW_KEY,cf:cq", field_sep="$", reader="lines"),
     "legacy": ImportOptions("HBASE_ROW_KEY,cf:cq", record_sep="#", field_sep="$", binary=True),
 }
+# Full extracts are few and of some tens of megabytes, so Spark's usual splits wouldn't divide them.
+EXTRACT_SPLIT_BYTES = 8 * 2**20
 
 
 def import_default_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +128,10 @@ def import_split_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load full extracts of the catalog and the notes, each large file shared by several tasks."""
     extracts = read_dataset(spark, data_dir, "large_files")
     table = create_table(spark, new_folder(spark, "table"), ["m", "c", "cf"])
-    for feed in ("catalog", "notes"):
-        with input_folder(feed_files(extracts, feed)) as folder:
-            run_import(spark, folder, for_landed_files(FEEDS[feed]), table)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", EXTRACT_SPLIT_BYTES):
+        for feed in ("catalog", "notes"):
+            with input_folder(feed_files(extracts, feed)) as folder:
+                run_import(spark, folder, for_landed_files(FEEDS[feed]), table)
     return table.scan()
 
 

@@ -59,8 +59,9 @@ class SplitFiles:
     def records(self, record_sep: str, binary: bool) -> DataFrame:
         """Each ``record`` with its end offset as ``position``. A byte-order mark is kept."""
         separator = record_sep.encode()
-        # A final separator as long as a mark couldn't be told from one by the file's size.
-        if overlap_shifts(separator) or len(separator) == len(_MARK):
+        # The source's matcher can also lose its place where a separator's first byte recurs in it.
+        # And a final separator as long as a mark couldn't be told from one by the file's size.
+        if separator[0] in separator[1:] or len(separator) == len(_MARK):
             return from_contents(self._chunks(separator), record_sep, binary)
         pieces = self._scan(separator).withColumn("lines", F.lit(1).cast("bigint"))
         placed = _place(_count_along(pieces), self._layout(_totals(pieces)))
