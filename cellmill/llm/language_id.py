@@ -109,8 +109,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The rows, unchanged, that have a language with a score of at least ``min_score``.
 
-    Texts without letters go. So do all texts if the model has no languages.
+    Texts without letters go. A model without languages can judge no others, so those stay.
     """
+    if not model.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     judged = identify_languages(carry(docs, [], text=whole_text()), model)
     return judged.where((F.size("languages") > 0) & (F.col("score") >= min_score)).select("row.*")
 

@@ -95,6 +95,7 @@ def test_a_model_of_no_rows_identifies_nothing(spark):
     model = fit_languages(frame(spark, [], LABELLED))
     assert identify_languages(frame(spark, [(1, "a")], TEXTS), model).first().lang_pred == "und"
     assert identify_languages(frame(spark, [], TEXTS), model).collect() == []
+    assert rows_of(keep_identified(frame(spark, [(1, "a"), (2, "3")], TEXTS), model)) == [(1, "a")]
 
 
 def test_too_many_labels_are_refused(spark):
