@@ -10,14 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellmill.operators.joins import lookup_join
 from cellmill.runtime.session import shuffle_partitions
+from cellmill.runtime.workspace import checkpoint
+
+_SLICES_PER_PARTITION = 4
 
 
 def with_slices(rows: DataFrame) -> DataFrame:
-    """Add each row's ``slice``. Every group has at least as many as a shuffle has partitions."""
-    bits = shuffle_partitions(rows.sparkSession).bit_length()
-    number = F.shiftright("draw", 64 - bits).alias("number")
-    return rows.withColumn("slice", F.struct("group", number))
+    """Add each row's ``slice``. A group gets slices by its share of the rows, and two at least."""
+    sizes = checkpoint(rows.groupBy("group").count())
+    share = F.col("count") / (sizes.agg(F.sum("count")).first()[0] or 1)
+    wanted = share * _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    bits = F.greatest(F.ceil(F.log2(wanted)).cast("int"), F.lit(1))
+    joined = lookup_join(rows, sizes.select("group", bits.alias("bits")), "group", "draw", "left")
+    number = F.expr("shiftright(draw, 64 - bits)").alias("number")
+    return joined.withColumn("slice", F.struct("group", number)).drop("bits")
 
 
 def slice_totals(sliced: DataFrame, amount: Column) -> DataFrame:

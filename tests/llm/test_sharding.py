@@ -84,9 +84,11 @@ def test_one_shard_is_numbered_by_many_tasks(spark, setting):
     assert max(tasks.values()) < 2000
 
 
-def test_written_shards_hold_all_rows(spark, tmp_path):
-    assigned = assign_shards(frame(spark, [(n, "x") for n in range(50)], TEXTS), even_tree(3))
+def test_written_shards_hold_all_rows_in_few_files(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assigned = assign_shards(frame(spark, [(n, "x") for n in range(900)], TEXTS), even_tree(30))
     write_shards(assigned, str(tmp_path / "shards"))
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 2 * 30
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert rows_of(written, *assigned.columns) == rows_of(assigned)
 
