@@ -31,8 +31,9 @@ from cellmill.runtime.session import core_count
 from cellmill.runtime.workspace import checkpoint
 from cellmill.sources.frames import from_contents
 
-# The endings by which Spark recognises a compressed file.
-COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+# The endings by which Spark recognises a compressed file. It can divide only those of bzip2.
+_INDIVISIBLE = r"(?i)\.(gz|gzip|deflate|lz4|snappy|zst|zstd)\z"
+COMPRESSED = rf"{_INDIVISIBLE}|\.bz2\z"
 
 _MARK = codecs.BOM_UTF8
 _PIECES = "file bigint, split bigint, content binary, size bigint, lines bigint"
@@ -64,7 +65,7 @@ class SplitFiles:
         if separator[0] in separator[1:] or len(separator) == len(_MARK):
             return from_contents(self._chunks(separator), record_sep, binary)
         pieces = self._scan(separator).withColumn("lines", F.lit(1).cast("bigint"))
-        placed = _place(_count_along(pieces), self._layout(_totals(pieces)))
+        placed = _place(_count_along(pieces), self._layout(_totals(pieces), len(separator)))
         return placed.select(
             *self._inherited,
             _with_mark().cast("binary" if binary else "string").alias("record"),
@@ -73,11 +74,16 @@ class SplitFiles:
 
     def lines(self) -> DataFrame:
         """The rows of ``cut_lines``, for plain and compressed files."""
-        text = F.col("content").cast("string")
-        inner_returns = F.regexp_count(text, F.lit(r"\r(?!\z)")).cast("bigint")
-        pieces = self._scan(b"\n").withColumn("lines", inner_returns + 1)
-        layout = self._layout(_totals(pieces), self._marked_archives())
-        placed = _place(_count_along(pieces), layout)
+        inner_returns = F.regexp_count(F.col("content").cast("string"), F.lit(r"\r(?!\z)"))
+        lines = {"lines": inner_returns.cast("bigint") + 1}
+        # Nothing precedes the only split of an archive, so that needn't be measured.
+        divisible = self._scan(b"\n", ~F.col("_metadata.file_name").rlike(_INDIVISIBLE))
+        archives = self._listing.where(F.col("source").rlike(_INDIVISIBLE))
+        totals = _totals(divisible.withColumns(lines)).unionByName(
+            archives.selectExpr("file", "0L AS split"), allowMissingColumns=True
+        )
+        layout = self._layout(totals, 1, self._marked_archives())
+        placed = _place(_count_along(self._scan(b"\n").withColumns(lines)), layout)
         return cut_lines(
             placed.select(
                 *self._inherited,
@@ -104,14 +110,16 @@ class SplitFiles:
         pieces = self._scan(_MARK, F.col("_metadata.file_name").rlike(COMPRESSED), **skip_others)
         return pieces.where(byte_size("content") == 0).select("file").distinct()
 
-    def _layout(self, totals: DataFrame, marked_archives: DataFrame | None = None) -> DataFrame:
+    def _layout(
+        self, totals: DataFrame, separator_size: int, marked_archives: DataFrame | None = None
+    ) -> DataFrame:
         """For each split, what precedes it and whether its file had a mark."""
         in_file = Window.partitionBy("file")
         earlier = in_file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
         splits = totals.join(self._listing, "file")
-        marked = (F.col("file_size") - F.sum("size").over(in_file)).isin(
-            F.lit(len(_MARK)), len(_MARK) - F.col("separator_size")
-        )
+        # The sizes count a separator after the last piece, whether the file has one or not.
+        unseen = F.col("file_size") - F.sum("size").over(in_file)
+        marked = unseen.isin(len(_MARK), len(_MARK) - separator_size)
         if marked_archives is not None:
             splits = splits.join(marked_archives.withColumn("found", F.lit(True)), "file", "left")
             is_archive = F.col("source").rlike(COMPRESSED)
@@ -139,9 +147,8 @@ class SplitFiles:
         totals = ends.groupBy("file", "split").agg(
             F.max(F.col("bytes_before") + byte_size("content")).alias("size"),
             F.lit(0).alias("lines"),
-            F.lit(1).alias("separator_size"),
         )
-        layout = self._layout(totals)
+        layout = self._layout(totals, 1)
 
         def restored(rows: DataFrame) -> DataFrame:
             # The last piece of a file may have been given a closing byte that it never had.
@@ -172,11 +179,8 @@ def _fix_split_size(spark: SparkSession) -> None:
 
 
 def _totals(pieces: DataFrame) -> DataFrame:
-    return pieces.groupBy("file", "split").agg(
-        F.sum("size").alias("size"),
-        F.sum("lines").alias("lines"),
-        F.min(F.col("size") - byte_size("content")).alias("separator_size"),
-    )
+    sums = (F.sum(name).alias(name) for name in ("size", "lines"))
+    return pieces.groupBy("file", "split").agg(*sums)
 
 
 def _place(rows: DataFrame, layout: DataFrame) -> DataFrame:
