@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cellmill.functions.arrays import count_not_above
+from cellmill.functions.text import byte_size
 from cellmill.runtime.session import shuffle_partitions
 
 SLICE = "_slice"
+MAX_SAMPLE_BYTES = 16 * 2**20
 
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 16384
@@ -32,10 +34,13 @@ def sample_quantiles(
     """One row whose array ``quantiles`` holds the keys that cut a frame into about equal parts.
 
     Keys are structs of ``columns``, of any type that can be ordered. The array is ascending, and
-    null for an empty frame. Only a random sample of about ``sample_size`` rows is sorted.
+    null for an empty frame. Only a random sample of about ``sample_size`` rows is sorted, or of
+    fewer if those would take over ``MAX_SAMPLE_BYTES``.
     """
-    keys = frame.select(F.struct(*columns).alias("key"))
-    sample = keys.sample(min(1.0, sample_size / max(1, keys.count())), _SEED)
+    key_bytes = sum(byte_size(F.col(name).cast("string")) for name in columns)
+    rows, total_bytes = frame.agg(F.count("*"), F.sum(key_bytes)).first()
+    share = min(1.0, sample_size / (rows or 1), MAX_SAMPLE_BYTES / (total_bytes or 1))
+    sample = frame.select(F.struct(*columns).alias("key")).sample(share, _SEED)
     size = F.size("sample").cast("bigint")
 
     def pick(part: Column) -> Column:
@@ -76,7 +81,7 @@ class Slices:
 
         cuts_json, hashes = (
             sample_quantiles(frame, columns, parts, parts * _SAMPLE_PER_SLICE)
-            .select(F.to_json("quantiles").alias("cuts"))
+            .select(F.to_json(F.array_distinct("quantiles")).alias("cuts"))
             .select("cuts", F.transform(parsed(F.col("cuts")), group_hash))
             .first()
         )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmill.jobs import bulk, bulk_sql, reads, reads_sql, records, records_sql
-from cellmill.operators import joins
+from cellmill.operators import joins, ordering
 from cellmill.operators.audits import sample_groups
 from cellmill.operators.ordering import Slices, running
 from cellmill.operators.versions import latest_cells, newest_versions, versions
@@ -59,6 +59,12 @@ def test_slices_divide_a_hot_group_evenly(spark):
     assert rows.groupBy(slices.number).count().agg(F.max("count")).first()[0] < 100_000 / 12
 
 
+def test_long_keys_make_the_sample_smaller(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_SAMPLE_BYTES", 5000)
+    rows = spark.range(5000).selectExpr("rpad(id, 1000, 'k') AS key")
+    assert 1 < rows.select(Slices.sample(rows, [], ["key"]).number).distinct().count() < 16
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, events, setting, how):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -70,11 +76,11 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, events,
     assert salted.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 3
 
 
-def test_keys_are_broadcast_only_while_they_are_small(spark, monkeypatch):
+def test_keys_are_written_into_a_plan_only_while_they_are_few(spark, monkeypatch):
     cells = frame(spark, [(key, "f", "q", 1, "v") for key in "abc"], CELLS)
     keys = frame(spark, [("a",), ("a",), (None,)], "row_key string")
     assert rows_of(joins.narrow_to_keys(cells, keys), "row_key") == [("a",)]
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", 1)
     thinned = joins.narrow_to_keys(cells, keys)
     assert "bit_or" in physical_plan(thinned)
     assert rows_of(thinned, "row_key") == [("a",)]
