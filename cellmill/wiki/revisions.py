@@ -110,8 +110,8 @@ def current_pages(page_table: CellTable) -> DataFrame:
     rows = to_wide(
         page_table.writes(),
         [f"m:{name}" for name in PAGE_COLUMNS],
-        F.max("ts").alias("ts"),
-        F.count_if(F.col("qualifier") == "rev_id").alias("revision_count"),
+        ts=F.max("ts"),
+        revision_count=F.count_if(F.col("qualifier") == "rev_id"),
     )
     return rows.select(
         F.col("row_key").cast("bigint").alias("page_id"),
