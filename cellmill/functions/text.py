@@ -5,6 +5,8 @@ Matches are leftmost and don't overlap. Nothing is quoted, escaped or trimmed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -23,6 +25,12 @@ def overlap_shifts(separator: bytes) -> list[int]:
     return [shift for shift in range(1, len(separator)) if separator.startswith(separator[shift:])]
 
 
+def certain_separator(separator: bytes) -> re.Pattern[bytes]:
+    """Matches an occurrence that no earlier one overlaps: a separator whatever came before it."""
+    guards = (b"(?<!%b)" % re.escape(separator[:shift]) for shift in overlap_shifts(separator))
+    return re.compile(b"".join(guards) + re.escape(separator))
+
+
 def split_on(text: Column, separator: Column | str, limit: int = -1) -> Column:
     """All pieces of ``text``, empty ones too. With a ``limit``, the last piece keeps the rest."""
     return F.split(text, F.regexp_replace(F.lit(separator), _REGEX_SYNTAX, r"\\$0"), limit)

@@ -1,0 +1,91 @@
+"""A shortcut for large files whose separator overlaps itself, on storage that tasks can open.
+
+``splits`` reads such files from any storage, but in two passes and in tiny pieces. A task that can
+seek needs one pass. It moves its byte range forward to the end of the next certain separator, at
+both ends, so neighbouring ranges meet between two records without knowing of each other.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cellmill.functions.text import certain_separator
+from cellmill.runtime.storage import task_file_system
+
+_SEARCH_BYTES = 2**16
+_CHUNK = "records array<struct<record: binary, position: bigint>>"
+
+
+def read_in_ranges(files: DataFrame, record_sep: str, range_bytes: int, tasks: int) -> DataFrame:
+    """Cut the files with the given ``file_path`` and ``file_size`` into records.
+
+    Each binary ``record`` has its end offset as ``position``, and its file's other columns. Only
+    the list of ranges is shuffled; each byte is read by the task that goes on to parse it.
+    """
+    separator = record_sep.encode()
+    kept = files.drop("file_path", "file_size").schema
+    names = kept.names
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, item in enumerate(batch.to_pylist()):
+                file_system, path = task_file_system(item["file_path"])
+                about = batch.slice(index, 1).select(names)
+                with file_system.open_input_file(path) as file:
+                    for offset, data in range_chunks(file, item["start"], range_bytes, separator):
+                        yield about.append_column("records", _cut_chunk(data, offset, separator))
+
+    starts = F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(range_bytes))
+    ranges = files.withColumn("start", F.explode(starts)).repartition(tasks)
+    chunks = ranges.mapInArrow(read, StructType([*kept, *StructType.fromDDL(_CHUNK)]))
+    return chunks.select(*names, F.inline("records"))
+
+
+def _cut_chunk(data: bytes, offset: int, separator: bytes) -> pa.ListArray:
+    """A chunk's records and their end offsets, as a single list."""
+    pieces = pc.split_pattern(pa.array([data], pa.binary()), separator).flatten()
+    records = pieces if pieces[-1].as_py() else pieces[:-1]
+    ends = np.cumsum(pc.binary_length(records).to_numpy() + len(separator), dtype=np.int64)
+    positions = pa.array(offset + np.minimum(ends, len(data)))
+    rows = pa.StructArray.from_arrays([records, positions], ["record", "position"])
+    return pa.ListArray.from_arrays([0, len(rows)], rows)
+
+
+def range_chunks(
+    file: pa.NativeFile, start: int, length: int, separator: bytes
+) -> Iterator[tuple[int, bytes]]:
+    """The offsets and bytes of the records that belong to one range of a file.
+
+    That is one chunk as a rule. A range that runs on through a very long run of separators is
+    handed over in several, so that memory is bounded by the range and the longest record.
+    """
+    offset = _next_boundary(file, start, start + length, separator) if start else 0
+    if offset is None:
+        return
+    end = _next_boundary(file, start + length, file.size(), separator) or file.size()
+    unfinished = b""
+    for position in range(offset, end, 2 * length):
+        stop = min(position + 2 * length, end)
+        data = unfinished + file.read_at(stop - position, position)
+        unfinished = data.split(separator)[-1] if stop < end else b""
+        if len(data) > len(unfinished):
+            yield stop - len(data), data[: len(data) - len(unfinished)]
+
+
+def _next_boundary(file: pa.NativeFile, start: int, stop: int, separator: bytes) -> int | None:
+    """The end of the first certain separator that begins from ``start`` and before ``stop``."""
+    certain = certain_separator(separator)
+    margin = len(separator) - 1
+    for position in range(start, min(stop, file.size()), _SEARCH_BYTES):
+        first = max(0, position - margin)
+        last = min(position + _SEARCH_BYTES, stop) + margin
+        if found := certain.search(file.read_at(last - first, first), position - first):
+            return first + found.end()
+    return None

@@ -14,7 +14,6 @@ separator on. The loose ends of the splits come from the first pass, and are joi
 from __future__ import annotations
 
 import codecs
-import re
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
@@ -24,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellmill.functions.text import byte_size, join_bytes, overlap_shifts
+from cellmill.functions.text import byte_size, certain_separator, join_bytes
 from cellmill.operators.joins import lookup_join
 from cellmill.operators.records import cut_lines
 from cellmill.runtime.session import core_count
@@ -37,7 +36,7 @@ COMPRESSED = rf"{_INDIVISIBLE}|\.bz2\z"
 
 _MARK = codecs.BOM_UTF8
 _PIECES = "file bigint, split bigint, content binary, size bigint, lines bigint"
-_CHUNKS = "file bigint, split bigint, bytes_before bigint, content binary, kind string"
+_PARTS = "file bigint, split bigint, is_head boolean, bytes_before bigint, content binary"
 
 
 def file_key() -> Column:
@@ -60,17 +59,24 @@ class SplitFiles:
     def records(self, record_sep: str, binary: bool) -> DataFrame:
         """Each ``record`` with its end offset as ``position``. A byte-order mark is kept."""
         separator = record_sep.encode()
+        end = F.col("bytes_before") + byte_size("content") + len(separator)
+
+        def located(placed: DataFrame, record: Column) -> DataFrame:
+            typed = record.cast("binary" if binary else "string").alias("record")
+            position = F.least(end, "file_size").alias("position")
+            return placed.select(*self._inherited, typed, position)
+
         # The source's matcher can also lose its place where a separator's first byte recurs in it.
         # And a final separator as long as a mark couldn't be told from one by the file's size.
-        if separator[0] in separator[1:] or len(separator) == len(_MARK):
-            return from_contents(self._chunks(separator), record_sep, binary)
-        pieces = self._scan(separator).withColumn("lines", F.lit(1).cast("bigint"))
-        placed = _place(_count_along(pieces), self._layout(_totals(pieces), len(separator)))
-        return placed.select(
-            *self._inherited,
-            _with_mark().cast("binary" if binary else "string").alias("record"),
-            F.least(F.col("bytes_before") + F.col("size"), "file_size").alias("position"),
-        )
+        if separator[0] not in separator[1:] and len(separator) != len(_MARK):
+            pieces = self._scan(separator).withColumn("lines", F.lit(1).cast("bigint"))
+            layout = self._layout(_totals(pieces), len(separator))
+            return located(_place(_count_along(pieces), layout), _with_mark())
+        whole, seams = self._rejoined(separator)
+        # The byte added after a file's last piece may have completed a separator that isn't there.
+        unfinished = F.when(end > F.col("file_size"), separator[:-1]).otherwise(b"")
+        inner = located(whole, F.concat("content", unfinished))
+        return inner.unionByName(from_contents(seams, record_sep, binary))
 
     def lines(self) -> DataFrame:
         """The rows of ``cut_lines``, for plain and compressed files."""
@@ -135,12 +141,12 @@ class SplitFiles:
             )
         )
 
-    def _chunks(self, separator: bytes) -> DataFrame:
-        """The files in parts that begin and end between records."""
+    def _rejoined(self, separator: bytes) -> tuple[DataFrame, DataFrame]:
+        """The records that lie whole in a split, and the stretches of content between those."""
         pieces = self._scan(separator[:1]).drop("size")
 
         def parts(*kinds: str) -> DataFrame:
-            found = pieces.mapInArrow(lambda rows: _divide(rows, separator, kinds), _CHUNKS)
+            found = pieces.mapInArrow(lambda rows: _divide(rows, separator, kinds), _PARTS)
             return found.withColumn("records_before", F.lit(0))
 
         ends = checkpoint(parts("head", "tail"))
@@ -149,26 +155,24 @@ class SplitFiles:
             F.lit(0).alias("lines"),
         )
         layout = self._layout(totals, 1)
-
-        def restored(rows: DataFrame) -> DataFrame:
-            # The last piece of a file may have been given a closing byte that it never had.
-            room = F.least(F.col("file_size") - _bytes_before_mark(), F.lit(2**31 - 1))
-            content = F.substring(_with_mark(), 1, room.cast("int"))
-            columns = {"content": content, "bytes_before": _bytes_before_mark()}
-            return _place(rows, layout).withColumns(columns)
-
-        earlier = Window.partitionBy("file").orderBy("split", "kind")
-        seam = F.count_if(F.col("kind") == "head").over(earlier) - F.expr("int(kind = 'head')")
+        room = F.least(F.col("file_size") - _bytes_before_mark(), F.lit(2**31 - 1))
+        restored = {
+            "content": F.substring(_with_mark(), 1, room.cast("int")),
+            "bytes_before": _bytes_before_mark(),
+        }
+        earlier = Window.partitionBy("file").orderBy("split", F.desc("is_head"))
         in_order = F.sort_array(F.collect_list(F.struct("bytes_before", "content")))
         seams = (
-            restored(ends)
-            .withColumn("seam", seam)
+            _place(ends, layout)
+            .withColumns(restored)
+            .withColumn("seam", F.count_if("is_head").over(earlier) - F.col("is_head").cast("int"))
             .groupBy("file", "seam", *self._inherited)
-            .agg(F.min("bytes_before"), join_bytes(in_order["content"]))
-            .drop("file", "seam")
+            .agg(
+                F.min("bytes_before").alias("bytes_before"),
+                join_bytes(in_order["content"]).alias("content"),
+            )
         )
-        whole = restored(parts("whole")).select(*self._inherited, "bytes_before", "content")
-        return whole.union(seams)
+        return _place(parts("whole"), layout), seams.drop("file", "seam")
 
 
 def _fix_split_size(spark: SparkSession) -> None:
@@ -242,16 +246,23 @@ def _count_along(pieces: DataFrame) -> DataFrame:
 def _divide(
     batches: Iterator[pa.RecordBatch], separator: bytes, kinds: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
+    """Some kinds of parts of a task's splits: a row for each head, tail or whole record."""
+
     def rejoined(rows: pa.RecordBatch) -> bytes:
         pieces = pa.ListArray.from_arrays([0, len(rows)], rows["content"].cast(pa.binary()))
         return pc.binary_join(pieces, separator[:1])[0].as_py() + separator[:1]
 
-    names = ["file", "split", "bytes_before", "content", "kind"]
+    names = ["file", "split", "is_head", "bytes_before", "content"]
     for place, slices in _by_split(batches):
         offset = 0
         for kind, content in divide_split(map(rejoined, slices), separator):
             if kind in kinds:
-                yield pa.record_batch([[value] for value in (*place, offset, content, kind)], names)
+                parts = pa.array([content], pa.binary())
+                if kind == "whole":
+                    parts = pc.split_pattern(parts, separator).flatten()[:-1]
+                sizes = pc.binary_length(parts).to_numpy() + np.int64(len(separator))
+                same = [pa.repeat(value, len(parts)) for value in (*place, kind == "head")]
+                yield pa.record_batch([*same, offset + np.cumsum(sizes) - sizes, parts], names)
             offset += len(content)
 
 
@@ -260,8 +271,7 @@ def divide_split(blocks: Iterator[bytes], separator: bytes) -> Iterator[tuple[st
 
     The head ends with the first certain separator. Without one, everything is the tail.
     """
-    guards = (b"(?<!%b)" % re.escape(separator[:shift]) for shift in overlap_shifts(separator))
-    certain = re.compile(b"".join(guards) + re.escape(separator))
+    certain = certain_separator(separator)
     margin = len(separator) - 1
     pending, in_step = bytearray(), False
     for block in blocks:
