@@ -1,8 +1,9 @@
 """Running totals along a seeded shuffle of each group's rows, without a task for a whole group.
 
 Rows have a ``group`` and a 64-bit hash, ``draw``, that orders them. The leading bits of the draw
-cut a group into even slices. The total before a row is that of the slices before its own, plus
-that of the rows before it there. How many slices there are changes no result.
+cut a group into even sections, and those into slices. The total before a row is that of the earlier
+sections, of the earlier slices in its section, and of the earlier rows in its slice. How many of
+them there are changes no result.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ def with_slices(rows: DataFrame) -> DataFrame:
     bits = F.greatest(F.ceil(F.log2(wanted)).cast("int"), F.lit(1))
     joined = lookup_join(rows, sizes.select("group", bits.alias("bits")), "group", "draw", "left")
     number = F.expr("shiftright(draw, 64 - bits)").alias("number")
-    return joined.withColumn("slice", F.struct("group", number)).drop("bits")
+    section = F.expr("shiftright(draw, 63 - int(bits div 2))").alias("section")
+    return joined.withColumn("slice", F.struct("group", section, number)).drop("bits")
 
 
 def slice_totals(sliced: DataFrame, amount: Column) -> DataFrame:
@@ -37,11 +39,18 @@ def with_total_before(
     sliced: DataFrame, totals: DataFrame, amount: Column, ties: Column
 ) -> DataFrame:
     """Add ``before``: the amount in the group's earlier rows, by ``draw`` and then by ``ties``."""
-    earlier = Window.unboundedPreceding, -1
-    slices = Window.partitionBy("slice.group").orderBy("slice.number").rowsBetween(*earlier)
-    rows = Window.partitionBy("slice").orderBy("draw", ties).rowsBetween(*earlier)
-    bases = totals.select("slice", F.sum("total").over(slices).alias("base"))
-    before = F.coalesce("base", F.lit(0)) + F.coalesce(F.sum(amount).over(rows), F.lit(0))
+    total, section = F.col("total"), ["group", "section"]
+    slices = totals.select("slice", "slice.*", total)
+    sections = slices.groupBy(*section).agg(F.sum(total).alias("total"))
+    sections = sections.select(*section, _sum_before(total, ["group"], "section").alias("base"))
+    base = F.col("base") + _sum_before(total, section, "number")
+    bases = slices.join(sections, section).select("slice", base.alias("base"))
     # The join and the window share one shuffle, by slice.
     joined = sliced.join(bases.hint("shuffle_hash"), "slice")
+    before = F.col("base") + _sum_before(amount, ["slice"], "draw", ties)
     return joined.withColumn("before", before).drop("base")
+
+
+def _sum_before(amount: Column, within: list[str], *order: Column | str) -> Column:
+    earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
