@@ -8,7 +8,7 @@ which nothing stands out.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,9 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 
+# The bits of a window's hash that make way for its start, so that both sort as one number.
+_START_BITS = 2**30 - 1
+
 
 class Rule(NamedTuple):
     """A ratio of two measures that mustn't be unusually high, or with ``two_sided`` also low.
@@ -107,30 +110,39 @@ def measure_quality(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
+    """Count exactly, but spell out and sort only the windows whose hashes repeat."""
+
     def window(start: Column) -> list[Column]:
         return [words[start + offset] for offset in range(REPEAT_WINDOW)]
 
-    def spelled(start: Column) -> Column:
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(_START_BITS).cast("int")
         return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
-    def count_covered(ordered: Column) -> Column:
+    def count(hashes: Column) -> Column:
+        entries = F.transform(hashes, lambda own, start: own.bitwiseAND(~_START_BITS) + start)
+        suspects = _with_twins(entries, lambda entry: entry.bitwiseAND(~_START_BITS))
+        repeats = _with_twins(F.transform(suspects, spelled), lambda own: own["text"])["start"]
+        inside = F.transform(repeats, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
+        covered = F.size(F.array_distinct(F.flatten(inside)))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered).otherwise(0)
+
+    last = F.size(words) - REPEAT_WINDOW
+    hashed = F.transform(F.sequence(F.lit(0), last), lambda start: F.xxhash64(*window(start)))
+    return F.when(last > 0, once(hashed, count)).otherwise(0)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, which must lead their sort order, with another."""
+
+    def pick(ordered: Column) -> Column:
         def has_twin(own: Column, index: Column) -> Column:
             before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
-            return (own["text"] == before["text"]) | (own["text"] == after["text"])
+            return (key(own) == key(before)) | (key(own) == key(after))
 
-        repeats = F.filter(ordered, has_twin)["start"]
-        inside = F.transform(repeats, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(inside)))
-
-    windows = F.size(words) - REPEAT_WINDOW + 1
-    starts = F.sequence(F.lit(0), windows - 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    # Distinct hashes prove that nothing repeats, which spares most texts the sort.
-    return (
-        F.when(windows < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == windows, 0)
-        .otherwise(once(F.sort_array(F.transform(starts, spelled)), count_covered))
-    )
+        return F.filter(ordered, has_twin)
+
+    return once(F.sort_array(items), pick)
 
 
 def _group() -> Column:
