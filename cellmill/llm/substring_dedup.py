@@ -36,7 +36,7 @@ _MERGE_BYTES = 2**17
 
 
 def remove_repeated_strings(
-    docs: DataFrame, min_bytes: int = 100, home_bytes: int = 2**20
+    docs: DataFrame, min_bytes: int = 100, home_bytes: int = 2 * _MERGE_BYTES
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` which also starts earlier.
 
