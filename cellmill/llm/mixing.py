@@ -24,7 +24,6 @@ from cellmill.llm.spans import covered
 from cellmill.llm.words import WORD
 from cellmill.operators.joins import lookup_join
 from cellmill.runtime.session import collect_settings, settings_frame
-from cellmill.runtime.workspace import checkpoint
 
 RESULTS = ("source_size", "target", "pieces", "taken", "copies")
 
@@ -105,7 +104,7 @@ def plan_mix(sized: DataFrame, mix: Mix) -> DataFrame:
             size=F.greatest(size.cast("bigint"), F.lit(0)),
         )
     )
-    totals = checkpoint(slice_totals(rows, size))
+    totals = slice_totals(rows, size)
     sizes = collect_settings(totals.groupBy("slice.group.source").sum("total"), mix.max_sources)
     quotas = settings_frame(sized.sparkSession, apportion(dict(sizes), mix), _QUOTAS)
     laid_out = with_total_before(rows, totals, size, row_digest())

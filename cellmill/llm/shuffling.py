@@ -31,8 +31,8 @@ def with_slices(rows: DataFrame) -> DataFrame:
 
 
 def slice_totals(sliced: DataFrame, amount: Column) -> DataFrame:
-    """The ``total`` of an amount in each ``slice``."""
-    return sliced.groupBy("slice").agg(F.sum(amount).alias("total"))
+    """The ``total`` of an amount in each ``slice``, computed once."""
+    return checkpoint(sliced.groupBy("slice").agg(F.sum(amount).alias("total")))
 
 
 def with_total_before(
