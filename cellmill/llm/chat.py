@@ -17,6 +17,7 @@ from cellmill.llm.documents import whole_text
 from cellmill.llm.spans import span
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
+TURNS_PER_PART = 256
 
 _OPEN, _MIDDLE, _CLOSE = "<turn><role>", "</role>", "</turn>\n"
 _REST_OF_TAG = r"(\\*/?(?:turn|role)>)"
@@ -37,6 +38,11 @@ def fold_events(events: DataFrame) -> DataFrame:
     text or role is empty, a null ``seq`` comes first, and null is an id like any other. At equal
     ``seq`` deltas come last, then kind, role and text decide. Other columns are ignored.
     """
+    return _fold(events)
+
+
+def _fold(events: DataFrame, *placed_by: Column) -> DataFrame:
+    """Fold each message. Grouping also by what the events are ``placed_by`` saves a shuffle."""
     kind = F.col("kind").cast("string")
     event = F.struct(
         "seq",
@@ -47,7 +53,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     )
     logs = (
         events.where(kind.isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
-        .groupBy("conv_id", "turn", "message_id")
+        .groupBy("conv_id", *placed_by, "turn", "message_id")
         .agg(F.sort_array(F.collect_set(event)).alias("log"))
     )
     # Only the last beginning and the deltas after it matter, so no text is copied twice.
@@ -64,7 +70,9 @@ def fold_events(events: DataFrame) -> DataFrame:
 
 
 def render_conversations(
-    messages: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int = 256
+    messages: DataFrame,
+    trained_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Render messages as ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
 
@@ -79,7 +87,7 @@ def render_conversations(
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     turns = messages.select(
         "conv_id",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        _part(turns_per_part).alias("part"),
         "turn",
         "message_id",
         role.isin(*trained_roles).alias("trained"),
@@ -105,16 +113,24 @@ def render_conversations(
     )
 
 
-def format_event_log(events: DataFrame, **options) -> DataFrame:
-    """``fold_events``, then ``render_conversations`` with its ``options``."""
-    return render_conversations(fold_events(events), **options)
+def format_event_log(
+    events: DataFrame,
+    trained_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """``fold_events``, then ``render_conversations``, with one shuffle of the texts for both."""
+    messages = _fold(_by_part(events, turns_per_part), _part(turns_per_part))
+    return render_conversations(messages, trained_roles, turns_per_part)
+
 
+def as_messages(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Give each row of ``conv_id``, ``turn``, ``role`` and ``text`` a ``message_id`` of its own.
 
-def as_messages(conversations: DataFrame) -> DataFrame:
-    """Give each row of ``conv_id``, ``turn``, ``role`` and ``text`` a ``message_id`` of its own."""
-    same_turn = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
+    Rendering the result with the same ``turns_per_part`` needs no further shuffle.
+    """
+    same_turn = Window.partitionBy("conv_id", _part(turns_per_part), "turn").orderBy("role", "text")
     rows = conversations.select("conv_id", "turn", "role", whole_text().alias("text"))
-    return rows.withColumn("message_id", F.row_number().over(same_turn))
+    return _by_part(rows, turns_per_part).withColumn("message_id", F.row_number().over(same_turn))
 
 
 def escape(text: Column) -> Column:
@@ -151,35 +167,66 @@ def loss_texts(formatted: Column, loss_spans: Column) -> Column:
     return once(formatted.cast("binary"), cut)
 
 
-def digest_conversations(rendered: DataFrame) -> DataFrame:
+def sole_parts(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``conv_id`` and ``part`` of the conversations whose turns all lie in one part."""
+    return (
+        rows.select("conv_id", _part(turns_per_part).alias("part"))
+        .groupBy("conv_id")
+        .agg(F.min(F.struct("part")).alias("first"), F.max(F.struct("part")).alias("last"))
+        .where(F.col("first") == F.col("last"))
+        .select("conv_id", "first.part")
+    )
+
+
+def digest_conversations(rendered: DataFrame, sole: DataFrame) -> DataFrame:
     """Read rendered parts back, and give counts and SHA-256 digests for each conversation.
 
-    They show that a training set holds the turns and the loss text that it should. SHA-256 can't
-    be merged from parts, so here, unlike in rendering, a conversation must fit in one row.
+    They show that a training set holds the turns and the loss text that it should. The parts listed
+    in ``sole``, which ``sole_parts`` finds, are digested where they lie. SHA-256 can't be merged,
+    so the texts of any other conversation are shuffled and, unlike in rendering, must fit in a row.
     """
     formatted = F.col("formatted")
-    lines = F.transform("turns", lambda own: F.concat_ws("\n", own["role"], own["text"], F.lit("")))
-    read = F.struct(
-        F.isnull("part"),
-        "part",
-        F.array_join(lines, "").alias("turns"),
-        F.array_join(loss_texts(formatted, F.col("loss_spans")), "").alias("loss"),
-    )
-    gathered = (
-        rendered.withColumn("turns", parse_turns(formatted))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length(formatted)).alias("formatted_chars"),
-            F.sort_array(F.collect_list(read)).alias("parts"),
-        )
+    lines = F.transform("read", lambda own: F.concat_ws("\n", own["role"], own["text"], F.lit("")))
+    sole = sole.select("conv_id", "part", F.lit(True).alias("sole")).hint("shuffle_hash")
+    parts = (
+        rendered.join(sole, ["conv_id", "part"], "left")
+        .withColumn("read", parse_turns(formatted))
+        .withColumn("turns", F.array_join(lines, ""))
+        .withColumn("loss", F.array_join(loss_texts(formatted, F.col("loss_spans")), ""))
     )
-    loss = F.array_join("parts.loss", "")
-    return gathered.select(
+
+    def sent(text: str) -> Column:
+        content = F.when(F.col("sole"), F.sha2(text, 256)).otherwise(F.col(text))
+        return F.struct(F.isnull("part"), "part", content.alias("content")).alias(text)
+
+    def digest(text: str) -> Column:
+        content = F.array_join(F.sort_array(F.collect_list(text))["content"], "")
+        return F.when(F.bool_or("sole"), content).otherwise(F.sha2(content, 256))
+
+    measured = parts.select(
         "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("bigint").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+        "sole",
+        sent("turns"),
+        sent("loss"),
+        F.size("read").alias("n_turns"),
+        F.length("loss").alias("loss_chars"),
+        F.length(formatted).alias("formatted_chars"),
     )
+    return measured.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        digest("turns").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+    )
+
+
+def _part(turns_per_part: int) -> Column:
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
+    return F.floor(F.col("turn") / turns_per_part)
+
+
+def _by_part(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Bring each part's rows together. Spark skips the shuffle where they lie so already."""
+    return rows.repartition("conv_id", _part(turns_per_part))

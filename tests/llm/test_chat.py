@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from cellmill.llm import chat
-from tests.helpers import frame, in_order, rows_of
+from tests.helpers import frame, in_order, physical_plan, rows_of
 from tests.llm import corpus
 
 EVENTS = "conv_id long, turn long, message_id int, seq long, kind string, role string, text string"
@@ -57,13 +57,14 @@ def test_a_streamed_edited_and_regenerated_exchange_is_rendered(spark):
         (1, 2, 3, 8, "message", "user", "oops"),
         (1, 2, 3, 9, "delete", None, None),
     ]
-    result = chat.format_event_log(frame(spark, events, EVENTS))
+    log = frame(spark, events, EVENTS)
+    result = chat.format_event_log(log)
     (row,) = result.collect()
     assert row.formatted == (
         "<turn><role>user</role>2+2? <\\/turn></turn>\n<turn><role>assistant</role>Four.</turn>\n"
     )
     assert [row.formatted.encode()[start:end] for start, end in row.loss_spans] == [b"Four."]
-    assert not corpus.runs_python(chat.digest_conversations(result))
+    assert not corpus.runs_python(chat.digest_conversations(result, chat.sole_parts(log)))
 
 
 def test_folding_random_events_equals_replaying_them(spark):
@@ -90,9 +91,21 @@ def test_any_roles_and_texts_are_read_back_exactly(spark, turns_per_part):
         for _ in range(500)
     ]
     rows += [*rows[:20], (1, 3, "assistant", None), (2, 4, "assistant", "<\\" * 200_000)]
+    rows += [(70, 0, "user", "alone"), (71, None, "assistant", "no turn")]
     messages = chat.as_messages(corpus.with_clashes(spark, rows, ROWS, "message_id", "part"))
     rendered = chat.render_conversations(messages, turns_per_part=turns_per_part)
-    assert rows_of(chat.digest_conversations(rendered).drop("formatted_chars")) == digests_of(rows)
+    sole = chat.sole_parts(messages, turns_per_part)
+    assert 0 < sole.count() < 60
+    digests = chat.digest_conversations(rendered, sole)
+    assert rows_of(digests.drop("formatted_chars")) == digests_of(rows)
+
+
+def test_numbering_folding_and_rendering_share_one_shuffle(spark):
+    rows = [(number % 7, number, "assistant", f"text {number}") for number in range(600)]
+    messages = chat.as_messages(frame(spark, rows, ROWS))
+    rendered = chat.format_event_log(messages.selectExpr("*", "0 AS seq", "'message' AS kind"))
+    assert physical_plan(rendered).count("Exchange") == 1
+    assert rows_of(rendered) == rows_of(chat.render_conversations(messages))
 
 
 def test_a_very_long_conversation_is_rendered_in_bounded_parts(spark):
