@@ -26,10 +26,18 @@ def bloom_filter(keys: DataFrame, hashed: Column, words: int) -> DataFrame:
 
 def thin(frame: DataFrame, keys: DataFrame, hashed: Column, words: int) -> DataFrame:
     """The rows of ``frame`` whose hash occurs in ``keys``, and a few others. None is shuffled."""
+    return divide(frame, keys, hashed, words)[0]
+
+
+def divide(
+    frame: DataFrame, keys: DataFrame, hashed: Column, words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``thin`` keeps, and the rest, whose hash certainly isn't in ``keys``."""
     table = bloom_filter(keys, hashed, words).toDF("_word", "_bits")
     mask = _mask(hashed)
     passes = (F.col("_word") == _word(hashed, words)) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return frame.join(F.broadcast(table), passes, "left_semi")
+    table = F.broadcast(table)
+    return frame.join(table, passes, "left_semi"), frame.join(table, passes, "left_anti")
 
 
 def task_filter(keys: DataFrame, hashed: Column, words: int) -> Callable[[np.ndarray], np.ndarray]:

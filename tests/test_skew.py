@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmill.jobs import bulk, bulk_sql, reads, reads_sql, records, records_sql
-from cellmill.operators import joins, ordering
+from cellmill.operators import bloom, joins, ordering
 from cellmill.operators.audits import sample_groups
 from cellmill.operators.ordering import Slices, running
 from cellmill.operators.versions import latest_cells, newest_versions, versions
@@ -86,6 +86,14 @@ def test_keys_are_written_into_a_plan_only_while_they_are_few(spark, monkeypatch
     assert rows_of(thinned, "row_key") == [("a",)]
 
 
+@pytest.mark.parametrize(("key_count", "words"), [(0, 64), (50, 64), (500, 1)])
+def test_a_filter_of_any_size_divides_rows_without_losing_one(spark, key_count, words):
+    rows, keys = spark.range(1000), spark.range(key_count)
+    passing, rest = map(rows_of, bloom.divide(rows, keys, F.xxhash64("id"), words))
+    assert passing[:key_count] == rows_of(keys)
+    assert in_order(passing + rest) == rows_of(rows)
+
+
 @pytest.mark.parametrize("most", [3, 1500])
 def test_newest_versions_below_and_above_sparks_limit_threshold(spark, most):
     writes = frame(spark, [("k", "f", "q", ts // 2, str(ts)) for ts in range(-2000, 2000)], CELLS)
