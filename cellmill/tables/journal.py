@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 from cellmill.errors import TableError
 from cellmill.runtime.storage import publish_json, read_json
 
+BUNDLE_ENTRIES = 128
+
 
 class Journal:
     """Numbered JSON files under ``<path>/_journal`` that are added to and never changed.
@@ -17,6 +20,9 @@ class Journal:
     A Parquet append that dies halfway leaves some of its files visible. So every write goes to a
     folder of its own and counts only once an entry here names it. Threads may share a journal,
     but only one process at a time should write to it.
+
+    Each full run of ``BUNDLE_ENTRIES`` entries is also copied into one file, so that opening a long
+    journal takes few reads. Where such a bundle is missing, the entries are read one by one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -28,19 +34,39 @@ class Journal:
     def entries(self) -> list[dict[str, Any]]:
         """All entries, oldest first. Only those that are new since the last call are read."""
         with self._lock:
-            while (entry := read_json(self._spark, self._next_file())) is not None:
-                self._entries.append(entry)
+            while following := self._read_on():
+                self._entries.extend(following)
             return list(self._entries)
 
     def append(self, entry: dict[str, Any]) -> None:
         """Add an entry, all at once."""
         with self._lock:
             self.entries()
+            self._bundle_full_run()
             try:
                 publish_json(self._spark, self._next_file(), entry)
             except FileExistsError as error:
                 raise TableError(f"another process is writing to {self._path}") from error
             self._entries.append(entry)
 
+    def _bundle_full_run(self) -> None:
+        """This comes before a new entry, so that an append which fails here has added nothing."""
+        first = len(self._entries) - BUNDLE_ENTRIES
+        if first >= 0 and first % BUNDLE_ENTRIES == 0:
+            with suppress(FileExistsError):
+                publish_json(self._spark, self._bundle_file(first), self._entries[first:])
+
+    def _read_on(self) -> list[dict[str, Any]]:
+        """The next bundle, or else the next entry, or else nothing."""
+        known = len(self._entries)
+        if known % BUNDLE_ENTRIES == 0:
+            if bundle := read_json(self._spark, self._bundle_file(known)):
+                return bundle
+        entry = read_json(self._spark, self._next_file())
+        return [] if entry is None else [entry]
+
+    def _bundle_file(self, first: int) -> str:
+        return f"{self._path}/_journal/{first:010d}.bundle.json"
+
     def _next_file(self) -> str:
         return f"{self._path}/_journal/{len(self._entries):010d}.json"
