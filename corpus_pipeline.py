@@ -1,8 +1,8 @@
 """From raw documents to a sharded training mix, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. The operators in ``cellmill.llm`` state what
-becomes of nulls, empty texts, ties and repeated rows.
+but the last return the columns that they were given. In every stage long texts are read whole,
+further columns pass through, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -16,27 +16,46 @@ from cellmill.runtime.workspace import new_folder, scratch_tables, write_and_rea
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the texts that have no letters or no main language."""
+    """Learn the labelled languages, and drop the texts that have no letters or no main language.
+
+    So null and empty texts go. A row with a null ``lang`` teaches nothing but is judged like any
+    other. Each row is judged on its own, repeated ones too.
+    """
     return llm.keep_identified(docs, llm.fit_languages(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    That is the smallest id, null last, with ties settled by a hash of the text. Of repeated rows
+    one stays, and texts without words are copies of each other.
+    """
     return llm.drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of a benchmark item."""
+    """Drop the documents that hold ten words in a row of a benchmark item.
+
+    A shorter item counts where it stands whole. Null and empty texts stay, such items hit nothing,
+    and repeated rows stay or go together.
+    """
     return llm.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights, by leaving out or repeating whole documents."""
+    """Bring the sources to their weights, by leaving out or repeating whole documents.
+
+    Null is a source like any other. Texts without words aren't taken, and rows with null or equal
+    ids count as separate documents.
+    """
     return llm.mix_documents(docs, STANDARD_MIX)
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's region, rack, shard and slot."""
+    """Add each row's region, rack, shard and slot, in place of any columns of those names.
+
+    No row goes. Rows with equal ids, or with none, share a shard and get a slot each.
+    """
     return llm.assign_shards(docs, llm.even_tree(SHARD_COUNT))
 
 
