@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from cellmill.operators.bloom import divide
+from cellmill.operators.joins import MAX_FILTER_WORDS
 from cellmill.sources.datasets import dataset_path
 
 NO_ID = 2**63 - 1
@@ -60,6 +62,15 @@ def row_digest() -> Column:
     return F.xxhash64(F.col("row").cast("string"))
 
 
+def set_aside(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc`` may be ``listed``, and those whose ``doc`` certainly isn't.
+
+    A Bloom filter of bounded size decides, without a shuffle. A very long list only makes the first
+    part larger than it need be.
+    """
+    return divide(rows, listed, F.xxhash64("doc"), MAX_FILTER_WORDS)
+
+
 def on_text(function: Callable[[bytes], object], result_type: str) -> Column:
     """``function`` of the UTF-8 bytes of each row's whole text. Texts travel in Arrow batches."""
     spark_type = DataType.fromDDL(result_type)

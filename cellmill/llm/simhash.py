@@ -10,10 +10,10 @@ from itertools import repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.llm.documents import NO_ID, carry, doc_key, on_text, row_digest
+from cellmill.llm.documents import NO_ID, carry, doc_key, on_text, row_digest, set_aside
 from cellmill.llm.pivot_join import close_pairs
 from cellmill.operators.graphs import connected_components
 from cellmill.operators.joins import salted_join
@@ -60,12 +60,15 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """Keep one row, unchanged, of each component of ``simhash_components``.
 
     It is that with the smallest id, null last. Ties are settled by a hash of the text and then of
-    the whole row, so of repeated rows one stays.
+    the whole row, so of repeated rows one stays. Each task reduces those before they are shuffled.
     """
-    firsts = _firsts(_link(_fingerprints(docs, shingle_words), max_distance)).select("doc")
-    number = F.row_number().over(Window.partitionBy("doc").orderBy(row_digest()))
-    kept = carry(docs, [], doc=doc_key()).join(firsts.hint("shuffle_hash"), "doc")
-    return kept.withColumn("number", number).where("number = 1").select("row.*")
+    prints = _fingerprints(docs, shingle_words)
+    firsts = _firsts(_link(prints, max_distance)).select("doc")
+    repeated = prints.groupBy("doc").count().where("count > 1")
+    several, single = set_aside(carry(docs, [], doc=doc_key()), repeated)
+    chosen = several.groupBy("doc").agg(F.min_by("row", row_digest()).alias("row"))
+    distinct = single.select("doc", "row").union(chosen)
+    return distinct.join(firsts.hint("shuffle_hash"), "doc").select("row.*")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
