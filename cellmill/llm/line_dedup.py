@@ -101,7 +101,7 @@ def _later_runs(extended: DataFrame) -> DataFrame:
     return (
         extended.join(firsts, ["doc", "start"], "left_anti")
         .groupBy("doc")
-        .agg(merge_spans(F.collect_list(lines)).alias("runs"))
+        .agg(merge_spans(F.collect_set(lines)).alias("runs"))
     )
 
 

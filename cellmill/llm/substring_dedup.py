@@ -57,7 +57,7 @@ def remove_repeated_strings(
         removed = checkpoint(
             _repeated_spans(texts, min_bytes, home_bytes, store)
             .groupBy(F.struct("id", "digest").alias("doc"))
-            .agg(merge_spans(F.collect_list(span(F.col("start"), F.col("end")))).alias("spans"))
+            .agg(merge_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias("spans"))
         )
     rows = carry(docs, RESULTS, doc=doc_key()).join(removed.hint("shuffle_hash"), "doc", "left")
     content = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
