@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cellmill.llm.apportionment import capped_targets, sainte_lague
 from cellmill.llm.documents import carry, row_digest, unpack, whole_text
-from cellmill.llm.shuffling import slice_totals, with_slices, with_total_before
+from cellmill.llm.shuffling import slice_totals, with_draws, with_slices, with_total_before
 from cellmill.llm.spans import covered
 from cellmill.llm.words import WORD
 from cellmill.operators.joins import lookup_join
@@ -95,15 +95,9 @@ def plan_mix(sized: DataFrame, mix: Mix) -> DataFrame:
     rows give no rows.
     """
     size = F.col("size")
-    rows = with_slices(
-        carry(
-            sized,
-            RESULTS,
-            group=F.struct(F.col("source").cast("string").alias("source")),
-            draw=F.xxhash64(F.lit("mix"), F.lit(mix.seed), F.col("doc_id").cast("string")),
-            size=F.greatest(size.cast("bigint"), F.lit(0)),
-        )
-    )
+    group = F.struct(F.col("source").cast("string").alias("source"))
+    rows = carry(sized, RESULTS, group=group, size=F.greatest(size.cast("bigint"), F.lit(0)))
+    rows = with_slices(with_draws(rows, "mix", mix.seed))
     totals = slice_totals(rows, size)
     sizes = collect_settings(totals.groupBy("slice.group.source").sum("total"), mix.max_sources)
     quotas = settings_frame(sized.sparkSession, apportion(dict(sizes), mix), _QUOTAS)

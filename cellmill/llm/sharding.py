@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cellmill.functions.arrays import constant_array, once
 from cellmill.llm.documents import carry, row_digest, unpack
-from cellmill.llm.shuffling import slice_totals, with_slices, with_total_before
+from cellmill.llm.shuffling import slice_totals, with_draws, with_slices, with_total_before
 
 RESULTS = ("region", "rack", "shard", "slot")
 
@@ -97,10 +97,10 @@ def assign_shards(
     follow a seeded shuffle by ``doc_id``, and many tasks share the numbering of a shard.
 
     Null is a key like any other. Rows with one id, repeated rows too, get a slot each, in the order
-    of a hash of the row. Texts pass through whatever they hold, and no rows give no rows.
+    of a hash of the row. By that hash, rows without an id are scattered among their shard's slots.
+    Texts pass through whatever they hold, and no rows give no rows.
     """
-    draw = F.xxhash64(F.lit("slot"), F.lit(seed), F.col("doc_id").cast("string"))
-    placed = carry(docs, RESULTS, place=place(F.col(key), tree, seed), draw=draw)
+    placed = with_draws(carry(docs, RESULTS, place=place(F.col(key), tree, seed)), "slot", seed)
     sliced = with_slices(placed.withColumn("group", F.col("place.shard")))
     numbered = with_total_before(sliced, slice_totals(sliced, F.lit(1)), F.lit(1), row_digest())
     return unpack(numbered, "place.*", F.col("before").alias("slot"))

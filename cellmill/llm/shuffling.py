@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellmill.llm.documents import row_digest
 from cellmill.operators.joins import lookup_join
 from cellmill.runtime.session import shuffle_partitions
 from cellmill.runtime.workspace import checkpoint
@@ -18,6 +19,21 @@ from cellmill.runtime.workspace import checkpoint
 _SLICES_PER_PARTITION = 4
 
 
+def with_draws(rows: DataFrame, purpose: str, seed: int) -> DataFrame:
+    """Add each carried row's ``draw``, a seeded hash of its ``doc_id``.
+
+    Rows without an id are drawn by all their columns, or they would crowd into one slice. They are
+    selected apart, so that counting the others still reads no texts.
+    """
+
+    def drawn(which: Column, by: Column) -> DataFrame:
+        return rows.where(which).withColumn("draw", F.xxhash64(F.lit(purpose), F.lit(seed), by))
+
+    doc_id = F.col("row.doc_id")
+    with_id = drawn(F.isnotnull(doc_id), doc_id.cast("string"))
+    return with_id.union(drawn(F.isnull(doc_id), row_digest()))
+
+
 def with_slices(rows: DataFrame) -> DataFrame:
     """Add each row's ``slice``. A group gets slices by its share of the rows, and two at least."""
     sizes = checkpoint(rows.groupBy("group").count())
