@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.llm.documents import carry, doc_key, on_text, whole_text
+from cellmill.llm.documents import carry, doc_key, on_text, set_aside, whole_text
 from cellmill.llm.spans import covered, merge_spans, or_no_spans, span
 from cellmill.llm.words import plain_words
 from cellmill.operators.bloom import task_filter
@@ -67,10 +67,15 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, max_changed: int = 0
 ) -> DataFrame:
-    """The rows, unchanged, in which ``find_contamination`` hits no word."""
+    """The rows, unchanged, in which ``find_contamination`` hits no word.
+
+    Only the rows that a Bloom filter of the hit documents lets through are shuffled.
+    """
     _, hits = _join(docs, benchmark, window_words, max_changed)
-    contaminated = hits.select("doc").hint("shuffle_hash")
-    return carry(docs, [], doc=doc_key()).join(contaminated, "doc", "left_anti").select("row.*")
+    contaminated = checkpoint(hits.select("doc"))
+    suspect, clean = set_aside(carry(docs, [], doc=doc_key()), contaminated)
+    cleared = suspect.join(contaminated.hint("shuffle_hash"), "doc", "left_anti")
+    return clean.select("row").union(cleared.select("row")).select("row.*")
 
 
 def _join(
