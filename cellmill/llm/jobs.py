@@ -23,8 +23,8 @@ STANDARD_MIX = Mix(lambda sources: [number % 3 + 1 for number in range(len(sourc
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three or more lines that the corpus has had before."""
-    return remove_repeated_lines(_documents(spark, data_dir)).select(
+    """Each text without any line that the corpus has had before, as one may be a paragraph."""
+    return remove_repeated_lines(_documents(spark, data_dir), min_lines=1).select(
         "doc_id", "n_lines", "n_removed", _count("removed_runs").alias("n_runs"), "kept_text"
     )
 

@@ -64,4 +64,22 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_job_matches_brute_force(spark, sample_dir):
     found = rows_of(jobs.line_dedup(spark, sample_dir).drop("n_runs"))
-    assert found == by_brute_force(corpus.sample_rows(sample_dir, "documents", "doc_id", "text"), 3)
+    assert found == by_brute_force(corpus.sample_rows(sample_dir, "documents", "doc_id", "text"), 1)
+
+
+def test_the_job_deletes_passages_of_one_and_two_lines(spark, tmp_path):
+    draw = random.Random(7)
+    paragraph, upper, lower = (corpus.prose(draw, words) for words in (60, 30, 30))
+    rows = [
+        (1, f"a\n{paragraph}\nb\n{upper}\n{lower}\nc\nshort line"),
+        (2, f"d\n{paragraph}\ne"),
+        (3, f"f\n{upper}\n\n{lower}\ng"),
+        (4, "h\nshort line\ni\nh"),
+    ]
+    frame(spark, rows, TEXTS).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(jobs.line_dedup(spark, str(tmp_path)).drop("n_lines")) == [
+        (1, 0, 0, rows[0][1]),
+        (2, 1, 1, "d\ne"),
+        (3, 3, 1, "f\ng"),
+        (4, 2, 2, "h\ni"),
+    ]
