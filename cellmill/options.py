@@ -27,9 +27,6 @@ class ReadOptions:
             Files rank by that number where stamps tie, and otherwise by path.
         ts_pattern: The same for a version stamp that applies to all of the file's cells.
         chunk_bytes: Files up to this size are read in one piece. It changes no record.
-        direct: Whether tasks may open larger files through PyArrow, where the separator can overlap
-            itself. That is faster, but PyArrow knows nothing of the session's file systems and
-            credentials, so by default it is done only for ``file:`` paths.
     """
 
     record_sep: str = "\n"
@@ -38,7 +35,6 @@ class ReadOptions:
     id_pattern: str | None = None
     ts_pattern: str | None = None
     chunk_bytes: int = 4 * 2**20
-    direct: bool | None = None
 
     def __post_init__(self) -> None:
         if not self.record_sep:

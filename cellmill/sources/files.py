@@ -2,7 +2,7 @@
 
 Spark's own file sources do the reading, with the session's file systems and credentials. A file
 that is too small to be worth dividing is read in one piece and one pass; see ``splits`` for the
-others, and ``byte_ranges`` for the one shortcut. Records and positions are the same every way.
+others. Records and positions are the same either way.
 """
 
 from __future__ import annotations
@@ -12,18 +12,14 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmill.functions.text import overlap_shifts
 from cellmill.operators.records import cut_lines
 from cellmill.options import ReadOptions
 from cellmill.runtime.session import core_count, estimated_bytes, session_setting, tasks_for
-from cellmill.runtime.storage import qualified
-from cellmill.sources.byte_ranges import read_in_ranges
 from cellmill.sources.frames import from_contents
 from cellmill.sources.splits import COMPRESSED, SplitFiles, file_key
 
@@ -59,11 +55,6 @@ def read_records(
     records = from_contents(_packed(whole, files), options.record_sep, options.binary)
     if listing.isEmpty():
         return records
-    if _is_read_directly(spark, paths, options):
-        large = files.where(in_splits).select(*about, "_metadata.file_path", "_metadata.file_size")
-        tasks = tasks_for(spark, estimated_bytes(files))
-        ranged = read_in_ranges(large, options.record_sep, options.chunk_bytes, tasks)
-        return records.unionByName(ranged.withColumn("record", _typed("record", options)))
     divided = SplitFiles(paths, in_splits, listing)
     return records.unionByName(divided.records(options.record_sep, options.binary))
 
@@ -112,15 +103,6 @@ def _is_read_in_splits(options: ReadOptions) -> Column:
     return large & ~name.rlike(COMPRESSED)
 
 
-def _is_read_directly(spark: SparkSession, paths: list[str], options: ReadOptions) -> bool:
-    if not overlap_shifts(options.record_sep.encode()):
-        return False
-    if options.direct is not None:
-        return options.direct
-    one_of_each_scheme = {urlsplit(path).scheme: path for path in paths}.values()
-    return all(qualified(spark, path).startswith("file:") for path in one_of_each_scheme)
-
-
 def _gunzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unpack the gzipped files, and hand all on in batches about as large as those that came."""
     for batch in batches:

@@ -6,7 +6,6 @@ import random
 import uuid
 from itertools import product
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +14,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cellmill import ReadOptions, read_lines, read_records
-from cellmill.sources.byte_ranges import range_chunks
 from cellmill.sources.landing import LANDED_ID, LANDED_TS, land_files
 from cellmill.sources.splits import divide_split
 from tests.helpers import cut, frame, lines_of, physical_plan, rows_of, write_files
@@ -41,38 +39,23 @@ def test_splits_are_divided_between_records_and_cover_the_file(text, separator_t
     assert found == [record for _, record in cut(content, separator)]
 
 
-@settings(max_examples=1500, deadline=None, database=None)
-@given(st.text("ab#", max_size=50), st.text("ab#", min_size=1, max_size=4), st.integers(1, 20))
-def test_ranges_meet_between_records_and_cover_the_file(text, separator_text, length):
-    content, separator = text.encode(), separator_text.encode()
-    found = [
-        (offset + end, record)
-        for start in range(0, len(content), length)
-        for offset, chunk in range_chunks(pa.BufferReader(content), start, length, separator)
-        for end, record in cut(chunk, separator)
-    ]
-    assert found == cut(content, separator)
-
-
 def test_a_long_run_of_separators_is_read_in_bounded_chunks():
     content = b"key" + b"#" * 300_001 + b"b"
     blocks = (content[at : at + 1000] for at in range(0, len(content), 1000))
-    file = pa.BufferReader(content)
-    for parts in divide_split(blocks, b"###"), range_chunks(file, 0, 1000, b"###"):
-        chunks = [chunk for _, chunk in parts]
-        assert b"".join(chunks) == content
-        assert max(map(len, chunks)) < 2100
+    chunks = [chunk for _, chunk in divide_split(blocks, b"###")]
+    assert b"".join(chunks) == content
+    assert max(map(len, chunks)) < 2100
 
 
 @pytest.mark.parametrize(
-    ("separator", "split_bytes", "direct"),
+    ("separator", "split_bytes"),
     [
-        *(("\n\n", 7, False), ("###", 16, False), ("\n\n", 16, True), ("###", 5, True)),
-        *(("###", 2**20, None), ("\n", 16, None), ("<>", 7, None), ("€", 29, None)),
+        *(("\n\n", 7), ("###", 16), ("\n\n", 16), ("###", 5)),
+        *(("###", 2**20), ("\n", 16), ("<>", 7), ("€", 29)),
     ],
 )
 def test_records_and_offsets_are_the_same_at_any_division(
-    spark, tmp_path, setting, separator, split_bytes, direct
+    spark, tmp_path, setting, separator, split_bytes
 ):
     setting("spark.sql.files.maxPartitionBytes", split_bytes)
     draw, mark, encoded = random.Random(2), "\ufeff".encode(), separator.encode()
@@ -83,17 +66,27 @@ def test_records_and_offsets_are_the_same_at_any_division(
     for number, (first, last) in enumerate(product([b"", mark], endings)):
         files[f"large 100% {number}"] = first + b"".join(draw.choices(pieces, k=70)) + last
     folder = write_files(tmp_path / "in put" / "deeper", files)
-    options = ReadOptions(record_sep=separator, chunk_bytes=split_bytes, binary=True, direct=direct)
+    options = ReadOptions(record_sep=separator, chunk_bytes=split_bytes, binary=True)
     found = rows_of(read_records(spark, folder, options), "source", "position", "record")
     expected = [record for name in sorted(files) for record in cut(files[name], encoded)]
     assert [row[1:] for row in found] == expected
 
 
-@pytest.mark.parametrize(("separator", "direct"), [("\n", None), ("###", None), ("###", False)])
-def test_tasks_share_a_large_file(spark, tmp_path, setting, separator, direct):
+@pytest.mark.parametrize("separator", ["###", "\n\n"])
+def test_the_text_source_reads_large_local_files(spark, tmp_path, setting, separator):
+    setting("spark.sql.files.maxPartitionBytes", 500)
+    content = f"key...value{separator}{separator[0]}".encode() * 200
+    options = ReadOptions(record_sep=separator, chunk_bytes=100, binary=True)
+    records = read_records(spark, write_files(tmp_path, {"large.dat": content}), options)
+    assert "Scan text" in physical_plan(records)
+    assert rows_of(records, "position", "record") == cut(content, separator.encode())
+
+
+@pytest.mark.parametrize("separator", ["\n", "###"])
+def test_tasks_share_a_large_file(spark, tmp_path, setting, separator):
     setting("spark.sql.files.maxPartitionBytes", 5000)
     folder = write_files(tmp_path, {"large.dat": f"key...value{separator}" * 5000})
-    options = ReadOptions(record_sep=separator, chunk_bytes=1000, direct=direct)
+    options = ReadOptions(record_sep=separator, chunk_bytes=1000)
     records = read_records(spark, folder, options)
     shares = [count for _, count in records.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 5000
