@@ -36,11 +36,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of what lies directly in a folder. A missing folder holds nothing."""
-    file_system, location = hadoop_path(spark, folder)
-    found = file_system.listStatus(location) if file_system.exists(location) else []
-    return sorted(status.getPath().getName() for status in found)
+def paths_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The qualified paths that match a glob, also those that Spark's listings pass over."""
+    file_system, location = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:

@@ -38,7 +38,7 @@ def read_records(
     just its name if files are numbered. As everywhere in Spark, files whose names begin with ``_``
     or ``.`` are passed over.
     """
-    paths = [path] if isinstance(path, str) else [*map(_without_wildcards, path)]
+    paths = [path] if isinstance(path, str) else [*map(without_wildcards, path)]
     if options.reader == "text":
         with few_listing_tasks(spark):
             text = spark.read.text(paths, lineSep=options.record_sep, recursiveFileLookup=True)
@@ -76,7 +76,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return _packed(files.select("path"), files)
 
 
-def _without_wildcards(path: str) -> str:
+def without_wildcards(path: str) -> str:
+    """A pattern that matches just this path."""
     return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
 
 

@@ -25,6 +25,7 @@ _RECORDS = "source_id bigint, record_no bigint, end_offset bigint, record string
 _HELD = (
     "source_id bigint, block_no bigint, payload binary, bytes_before bigint, records_before bigint"
 )
+_ENTRY = "folder string, waiting array<string>"
 _IS_CURSOR = "bytes_before IS NOT NULL"
 
 
@@ -50,7 +51,7 @@ class UploadCutter:
         """
         if arrived.isEmpty():
             return
-        last = self._journal.entries()[-1:]
+        last = self._journal.entries(_ENTRY).orderBy(F.desc("entry_no")).take(1)
         cursors = self._read([entry["folder"] for entry in last], "cursors", _HELD)
         waiting = self._read(last[0]["waiting"] if last else [], "early", _HELD)
         folder = uuid.uuid4().hex
@@ -75,7 +76,7 @@ class UploadCutter:
 
     def records(self) -> DataFrame:
         """All records so far, with their ``record_no`` and ``end_offset`` in their upload."""
-        folders = [entry["folder"] for entry in self._journal.entries()]
+        folders = [entry["folder"] for entry in self._journal.entries("folder string").collect()]
         return self._read(folders, "records", _RECORDS).drop("batch")
 
     def _read(self, folders: list[str], part: str, schema: str) -> DataFrame:

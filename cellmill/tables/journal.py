@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import threading
-from contextlib import suppress
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellmill.errors import TableError
-from cellmill.runtime.storage import publish_json, read_json
-
-BUNDLE_ENTRIES = 128
+from cellmill.runtime.session import empty_frame
+from cellmill.runtime.storage import exists, publish_json
+from cellmill.sources.files import few_listing_tasks, without_wildcards
 
 
 class Journal:
@@ -20,53 +20,47 @@ class Journal:
     A Parquet append that dies halfway leaves some of its files visible. So every write goes to a
     folder of its own and counts only once an entry here names it. Threads may share a journal,
     but only one process at a time should write to it.
-
-    Each full run of ``BUNDLE_ENTRIES`` entries is also copied into one file, so that opening a long
-    journal takes few reads. Where such a bundle is missing, the entries are read one by one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._entries: list[dict[str, Any]] = []
+        self._count = 0
         self._lock = threading.RLock()
 
-    def entries(self) -> list[dict[str, Any]]:
-        """All entries, oldest first. Only those that are new since the last call are read."""
+    def count(self) -> int:
+        """How many entries there are. Their numbers have no gaps, so a few probes find the end."""
         with self._lock:
-            while following := self._read_on():
-                self._entries.extend(following)
-            return list(self._entries)
+            stride = 1
+            while stride:
+                if exists(self._spark, self._file(self._count + stride - 1)):
+                    self._count += stride
+                    stride *= 2
+                else:
+                    stride //= 2
+            return self._count
+
+    def entries(self, schema: str) -> DataFrame:
+        """These fields of all entries so far, with an ``entry_no`` from 0. A damaged one fails."""
+        if not self.count():
+            return empty_frame(self._spark, f"{schema}, entry_no bigint")
+        pattern = f"{without_wildcards(self._path)}/_journal/{'[0-9]' * 10}.json"
+        # A lone pattern makes Spark log a stack trace. A recursive lookup lists no file twice.
+        files = [without_wildcards(self._file(0)), pattern]
+        reader = self._spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        with few_listing_tasks(self._spark):
+            entries = reader.json(
+                files, schema, multiLine=True, mode="FAILFAST", recursiveFileLookup=True
+            )
+        return entries.withColumn("entry_no", F.expr("bigint(left(_metadata.file_name, 10))"))
 
     def append(self, entry: dict[str, Any]) -> None:
         """Add an entry, all at once."""
         with self._lock:
-            self.entries()
-            self._bundle_full_run()
             try:
-                publish_json(self._spark, self._next_file(), entry)
+                publish_json(self._spark, self._file(self.count()), entry)
             except FileExistsError as error:
                 raise TableError(f"another process is writing to {self._path}") from error
-            self._entries.append(entry)
-
-    def _bundle_full_run(self) -> None:
-        """This comes before a new entry, so that an append which fails here has added nothing."""
-        first = len(self._entries) - BUNDLE_ENTRIES
-        if first >= 0 and first % BUNDLE_ENTRIES == 0:
-            with suppress(FileExistsError):
-                publish_json(self._spark, self._bundle_file(first), self._entries[first:])
-
-    def _read_on(self) -> list[dict[str, Any]]:
-        """The next bundle, or else the next entry, or else nothing."""
-        known = len(self._entries)
-        if known % BUNDLE_ENTRIES == 0:
-            if bundle := read_json(self._spark, self._bundle_file(known)):
-                return bundle
-        entry = read_json(self._spark, self._next_file())
-        return [] if entry is None else [entry]
-
-    def _bundle_file(self, first: int) -> str:
-        return f"{self._path}/_journal/{first:010d}.bundle.json"
 
-    def _next_file(self) -> str:
-        return f"{self._path}/_journal/{len(self._entries):010d}.json"
+    def _file(self, entry_no: int) -> str:
+        return f"{self._path}/_journal/{entry_no:010d}.json"

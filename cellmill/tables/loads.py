@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 from cellmill.errors import TableError
 from cellmill.model import CELL_COLUMNS
 
+# The fields of a ``Load``, as Spark reads them from the journal.
+LOAD_SCHEMA = (
+    "columns array<string>, families array<string>, first_load_id bigint, load_id bigint, "
+    "cell_count bigint, record_count bigint, bad_count bigint, folder string, attached boolean, "
+    "run string, step string, replaces array<string>, undoes bigint, started bigint"
+)
+
 
 @dataclass(frozen=True, kw_only=True)
 class Contents:

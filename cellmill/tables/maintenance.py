@@ -37,7 +37,7 @@ def undo_load(table: CellTable, load_id: int) -> None:
     Folders that hold nothing else are simply let go. Only those in which the load is mixed with
     others, as after a compaction, are written again.
     """
-    if not any(load.first_load_id <= load_id <= load.load_id for load in table.loads()):
+    if not table.has_had(load_id):
         return
     touched = [load for load in table.live_loads() if load.first_load_id <= load_id <= load.load_id]
     mixed = [load for load in touched if load.first_load_id < load.load_id]

@@ -9,29 +9,33 @@ Dropping a table or replacing loads only adds to the journal, so running readers
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.errors import TableError
+from cellmill.functions.arrays import constant_array
 from cellmill.functions.text import is_binary
 from cellmill.model import CELL_COLUMNS, CELL_KEY, RECORD_ORIGIN, Family, column_types, schema_of
 from cellmill.operators.joins import has_key
 from cellmill.operators.reads import cells_of_rows
 from cellmill.operators.versions import apply_writes, latest_cells, versions
 from cellmill.runtime.session import empty_frame
-from cellmill.runtime.storage import names_in, qualified
+from cellmill.runtime.storage import exists, paths_matching, qualified
 from cellmill.runtime.workspace import own_folder
+from cellmill.sources.files import list_files, without_wildcards
 from cellmill.tables.journal import Journal
-from cellmill.tables.loads import Contents, Load, measure_writes, write_load
+from cellmill.tables.loads import LOAD_SCHEMA, Contents, Load, measure_writes, write_load
 
 REJECT_COLUMNS = (*RECORD_ORIGIN, "line_no", "ts", "reason", "record")
 
 _LOAD_PREFIX = "batch="
+_PART_PATTERN = f"^{_LOAD_PREFIX}[^/]*/[^/]+"
 _WRITE_COLUMNS = (*CELL_COLUMNS, "load_id")
 _ORIGIN_COLUMNS = (*RECORD_ORIGIN, "cell_no")
 
@@ -41,7 +45,7 @@ def create_table(
 ) -> CellTable:
     """Create an empty table. A ``binary`` one keeps its keys and values as bytes."""
     journal = Journal(spark, path)
-    if _since_creation(journal):
+    if _Snapshot(journal).definition:
         raise TableError(f"there is a table at {path} already")
     declared = {}
     for given in families:
@@ -55,7 +59,7 @@ def create_table(
 def drop_table(spark: SparkSession, path: str) -> bool:
     """Drop the table at ``path``, so that another can be created there. False if there is none."""
     journal = Journal(spark, path)
-    found = bool(_since_creation(journal))
+    found = bool(_Snapshot(journal).definition)
     if found:
         journal.append({"drop": True})
     return found
@@ -68,24 +72,20 @@ def retired_folders(spark: SparkSession, path: str) -> list[str]:
     which is any that is being written just now. Attached and adopted folders are never listed.
     """
     path = qualified(spark, path)
-    journal = Journal(spark, path)
-    present = [Load(**entry["load"]) for entry in _since_creation(journal)[1:]]
-    ever = [Load(**entry["load"]) for entry in journal.entries() if "load" in entry]
-    used = {load.cells_folder for load in _live(present)}
-    used |= {load.rejects_folder for load in _quarantined(present)}
-    attached = [f"{load.folder}/" for load in ever if load.attached]
-    unused = [
-        f"{path}/{batch}/{part}"
-        for batch in names_in(spark, path)
-        if batch.startswith(_LOAD_PREFIX)
-        for part in names_in(spark, f"{path}/{batch}")
-        if part != "_SUCCESS" and f"{batch}/{part}" not in used
-    ]
-    return [
-        folder
-        for folder in unused
-        if not any(own.startswith(f"{folder}/") or folder.startswith(own) for own in attached)
-    ]
+    if not exists(spark, path):
+        return []
+    snapshot, pattern = _Snapshot(Journal(spark, path)), without_wildcards(path)
+    # Spark's listings pass over the folder in which a write keeps its files until it ends.
+    unfinished = constant_array(paths_matching(spark, f"{pattern}/{_LOAD_PREFIX}*/_temporary"))
+    stored = list_files(spark, pattern).union(spark.range(1).select(F.explode(unfinished)))
+    part = F.regexp_substr(F.substr("path", F.lit(len(path) + 2)), F.lit(_PART_PATTERN))
+    used = snapshot.live().select("part").union(snapshot.quarantined().select("part"))
+    unused = stored.select(part.alias("part")).dropna().distinct().join(used, "part", "left_anti")
+    folder = F.concat(F.lit(f"{path}/"), "part", F.lit("/"))
+    attached = snapshot.entries.where("load.attached").selectExpr("load.folder || '/' AS other")
+    overlaps = F.col("other").startswith(folder) | folder.startswith(F.col("other"))
+    retired = unused.join(attached, overlaps, "left_anti")
+    return sorted(f"{path}/{row.part}" for row in retired.collect())
 
 
 def adopt_table(
@@ -111,10 +111,10 @@ class CellTable:
         self.spark = spark
         self.path = qualified(spark, path)
         self._journal = Journal(spark, self.path)
-        entries = _since_creation(self._journal)
-        if not entries:
+        self._snapshot = _Snapshot(self._journal)
+        definition = self._snapshot.definition
+        if not definition:
             raise TableError(f"there is no table at {self.path}")
-        definition = entries[0]["create"]
         self._id = definition["id"]
         self.families = {item["name"]: Family(**item) for item in definition["families"]}
         self.binary: bool = definition["binary"]
@@ -160,7 +160,7 @@ class CellTable:
         with any ``extra`` model columns. What a load lacks is null.
         """
         loads = self.live_loads() if loads is None else loads
-        recorded = {name for load in self.loads() for name in load.columns}
+        recorded = self._current().columns
         origin = (name for name in _ORIGIN_COLUMNS if name in recorded)
         columns = list(dict.fromkeys([*_WRITE_COLUMNS, *origin, *extra]))
         frames = [self._read_attached(load, columns) for load in loads if load.attached]
@@ -230,43 +230,47 @@ class CellTable:
 
     def loads(self, run: str | None = None) -> list[Load]:
         """All finished loads, oldest first; or those of one run that haven't been undone."""
-        entries = _since_creation(self._journal)
-        if not entries or entries[0]["create"]["id"] != self._id:
-            raise TableError(f"the table at {self.path} has been dropped")
-        loads = [Load(**entry["load"]) for entry in entries[1:]]
-        if run is None:
-            return loads
-        steps: list[Load] = []
-        for load in loads:
-            if load.undoes is not None:
-                steps = [step for step in steps if step.load_id != load.undoes]
-            if load.run == run:
-                steps.append(load)
-        return steps
+        snapshot = self._current()
+        return _collect(snapshot.loads if run is None else snapshot.steps(run))
 
     def live_loads(self) -> list[Load]:
         """The loads whose cells make up the table."""
-        return _live(self.loads())
+        return _collect(self._current().live())
 
     def quarantined_loads(self) -> list[Load]:
         """The loads whose bad records make up the quarantine."""
-        return _quarantined(self.loads())
+        return _collect(self._current().quarantined())
+
+    def has_had(self, load_id: int) -> bool:
+        """Whether a load id lies within those of any finished load, live or not."""
+        within = F.lit(load_id).between(F.col("load.first_load_id"), F.col("load.load_id"))
+        return not self._current().loads.where(within).isEmpty()
 
     def finished(self, run: str | None, step: str | None = None) -> Load | None:
         """The load that a step of a run has left, if it has finished."""
-        steps = self.loads(run) if run is not None else []
-        return next((load for load in steps if load.step == step), None)
+        if run is None:
+            return None
+        return _oldest(self._current().steps(run).where(F.col("load.step").eqNullSafe(step)))
 
     def next_load_id(self, run: str | None = None) -> int:
         """The load id that a run has already, or else one above all that the table has had."""
-        if run is not None and (earlier := self.loads(run)):
-            return earlier[0].load_id
-        return max((load.load_id for load in self.loads()), default=0) + 1
+        snapshot = self._current()
+        if run is not None and (earlier := _oldest(snapshot.steps(run))):
+            return earlier.load_id
+        return snapshot.last_load_id + 1
 
     def retired_folders(self) -> list[str]:
         """The folders under the table's path that can be freed, also after it has been dropped."""
         return retired_folders(self.spark, self.path)
 
+    def _current(self) -> _Snapshot:
+        snapshot = self._snapshot
+        if snapshot.entry_count != self._journal.count():
+            snapshot = self._snapshot = _Snapshot(self._journal)
+        if snapshot.definition.get("id") != self._id:
+            raise TableError(f"the table at {self.path} has been dropped")
+        return snapshot
+
     def _add(self, found: Contents, load_id: int, **details) -> Load:
         if found.load_id is None:
             found = replace(found, first_load_id=load_id, load_id=load_id)
@@ -293,30 +297,60 @@ class CellTable:
         return self._typed(cells, columns, load.load_id)
 
 
-def _since_creation(journal: Journal) -> list[dict]:
-    """The entries of the present table, its definition first. Empty if there is no table."""
-    entries: list[dict] = []
-    for entry in journal.entries():
-        if "drop" in entry:
-            entries.clear()
-        else:
-            entries.append(entry)
-    return entries
+class _Snapshot:
+    """Queries over a journal as it stands now. Only their answers leave the executors.
 
+    ``definition`` and ``loads`` are those of the present table, and empty if there is none.
+    """
 
-def _live(loads: Iterable[Load]) -> list[Load]:
-    return [load for load in _unreplaced(loads, lambda own: own.cells_folder) if load.cell_count]
+    def __init__(self, journal: Journal):
+        self.entry_count = journal.count()
+        self.entries = journal.entries(f"create string, load struct<{LOAD_SCHEMA}>")
+        created_or_dropped = self.entries.where("load IS NULL").orderBy(F.desc("entry_no"))
+        since, created = created_or_dropped.select("entry_no", "create").first() or (0, None)
+        self.definition: dict = json.loads(created or "{}")
+        later = F.isnotnull("load") & (F.col("entry_no") > since)
+        self.loads = self.entries.where(later).select("entry_no", "load")
+
+    @cached_property
+    def columns(self) -> set[str]:
+        """The columns that any load has recorded."""
+        names = self.loads.select(F.explode("load.columns").alias("name"))
+        return set(names.agg(F.collect_set("name")).first()[0])
+
+    @cached_property
+    def last_load_id(self) -> int:
+        """The highest load id so far, or 0."""
+        return self.loads.agg(F.max("load.load_id")).first()[0] or 0
+
+    def steps(self, run: str) -> DataFrame:
+        """The loads of a run that no later load has undone."""
+        undone = self.loads.selectExpr("load.undoes AS undone", "entry_no AS undone_at")
+        steps = self.loads.where(F.col("load.run") == run)
+        is_undone = F.expr("load.load_id = undone AND entry_no < undone_at")
+        return steps.join(undone, is_undone, "left_anti")
+
+    def live(self) -> DataFrame:
+        """The loads whose cells count, with the folder of those as ``part``."""
+        cells = "if(load.attached, load.folder, load.folder || '/part=cells')"
+        return self._unreplaced(cells).where("load.cell_count > 0")
+
+    def quarantined(self) -> DataFrame:
+        """The loads whose bad records count, with the folder of those as ``part``."""
+        return self._unreplaced("load.folder || '/part=rejects'").where("load.bad_count > 0")
+
+    def _unreplaced(self, part: str) -> DataFrame:
+        """The loads whose folder no later load has replaced. One may be attached anew later."""
+        loads = self.loads.withColumn("part", F.expr(part))
+        ended = loads.selectExpr(
+            "explode(array_append(load.replaces, part)) AS ended", "entry_no AS ended_at"
+        )
+        return loads.join(ended, F.expr("part = ended AND entry_no < ended_at"), "left_anti")
 
 
-def _quarantined(loads: Iterable[Load]) -> list[Load]:
-    return [load for load in _unreplaced(loads, lambda own: own.rejects_folder) if load.bad_count]
+def _collect(loads: DataFrame) -> list[Load]:
+    return [Load(**load.asDict()) for _, load in sorted(loads.select("entry_no", "load").collect())]
 
 
-def _unreplaced(loads: Iterable[Load], folder_of: Callable[[Load], str]) -> Iterable[Load]:
-    """The loads whose folder no later load has replaced. One may be attached anew later."""
-    standing: dict[str, Load] = {}
-    for load in loads:
-        for folder in load.replaces:
-            standing.pop(folder, None)
-        standing[folder_of(load)] = load
-    return standing.values()
+def _oldest(loads: DataFrame) -> Load | None:
+    return next(iter(_collect(loads.orderBy("entry_no").limit(1))), None)

@@ -1,10 +1,13 @@
-"""A long journal is read in bundles, and means the same without them."""
+"""A journal is one file for each entry, and Spark reads them."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
-from cellmill.runtime.storage import read_json
-from cellmill.tables import journal
 from cellmill.tables.journal import Journal
+from tests.helpers import physical_plan, rows_of, write_files
+
+NUMBERS = "number bigint"
 
 
 def write_entries(spark, path, numbers):
@@ -12,27 +15,31 @@ def write_entries(spark, path, numbers):
         Journal(spark, path).append({"number": number})
 
 
-@pytest.mark.parametrize(("count", "files_read"), [(0, 0), (4, 4), (5, 2), (14, 5)])
-def test_opening_a_journal_reads_bundles(spark, tmp_path, monkeypatch, count, files_read):
-    monkeypatch.setattr(journal, "BUNDLE_ENTRIES", 4)
+@pytest.mark.parametrize("count", [0, 4, 5, 14, 130])
+def test_entries_are_single_files_that_the_json_source_reads(spark, tmp_path, count):
     write_entries(spark, str(tmp_path), range(count))
-    contents = []
-
-    def recording_read(spark, path):
-        contents.append(read_json(spark, path))
-        return contents[-1]
-
-    monkeypatch.setattr(journal, "read_json", recording_read)
-    assert Journal(spark, str(tmp_path)).entries() == [{"number": n} for n in range(count)]
-    assert sum(content is not None for content in contents) == files_read
+    entries = Journal(spark, str(tmp_path)).entries(NUMBERS)
+    assert len(list(tmp_path.glob("_journal/*.json"))) == count
+    assert rows_of(entries) == [(number, number) for number in range(count)]
+    assert ("Scan json" in physical_plan(entries)) == bool(count)
 
 
-def test_missing_bundles_and_open_readers_lose_no_entry(spark, tmp_path, monkeypatch):
+def test_other_files_and_open_readers_change_no_entry(spark, tmp_path):
     path = str(tmp_path)
     write_entries(spark, path, range(6))
     reader = Journal(spark, path)
-    assert len(reader.entries()) == 6
-    monkeypatch.setattr(journal, "BUNDLE_ENTRIES", 4)
+    assert reader.entries(NUMBERS).count() == 6
+    # The stray files are made up for the test.
+    strays = {"0000000000.bundle.json": '[{"number": 0}]', "0000000006.json.1.draft": "{"}
+    write_files(tmp_path / "_journal", strays)
     write_entries(spark, path, range(6, 14))
-    expected = [{"number": number} for number in range(14)]
-    assert reader.entries() == Journal(spark, path).entries() == expected
+    for journal in reader, Journal(spark, path):
+        assert rows_of(journal.entries(NUMBERS)) == [(number, number) for number in range(14)]
+
+
+def test_a_damaged_entry_fails_the_read(spark, tmp_path, setting):
+    setting("spark.sql.files.ignoreCorruptFiles", "true")
+    # The entry is made up for the test, and cut short on purpose.
+    write_files(tmp_path / "_journal", {"0000000000.json": '{"number": '})
+    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
+        Journal(spark, str(tmp_path)).entries(NUMBERS).collect()

@@ -21,7 +21,7 @@ def test_a_scratch_folder_takes_nothing_else_with_it(spark):
 def test_a_second_writer_cannot_overwrite_a_journal_entry(spark, tmp_path, monkeypatch):
     first, second = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     first.append({"by": "first"})
-    monkeypatch.setattr(second, "entries", list)
+    monkeypatch.setattr(second, "count", lambda: 0)
     with pytest.raises(TableError, match="another process"):
         second.append({"by": "second"})
     assert read_json(spark, f"{tmp_path}/_journal/0000000000.json") == {"by": "first"}

@@ -1,5 +1,6 @@
 """Tables: creating, upserting, moving and rewriting them."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -33,9 +34,9 @@ from cellmill.operators.versions import value_periods
 from cellmill.plans.importing import load_mutations
 from cellmill.plans.reconciliation import reconcile
 from cellmill.plans.text_export import export_text, read_text_export
-from cellmill.runtime import workspace
+from cellmill.runtime import storage, workspace
 from cellmill.tables.maintenance import compact_table, last_load_id, undo_load
-from tests.helpers import CELLS, WRITES, counting_reads, frame, physical_plan, rows_of
+from tests.helpers import CELLS, WRITES, counting_reads, frame, physical_plan, rows_of, write_files
 
 
 @pytest.fixture
@@ -107,6 +108,35 @@ def test_a_purge_leaves_live_loads_and_those_of_other_processes(spark, table, mo
     assert rows_of(table.scan(), "value") == [("earlier",), ("now",)]
 
 
+def test_retired_folders_are_found_without_a_call_for_each_load(spark, table, monkeypatch):
+    first = put(table, ("k", "f", "a", 1, "x"))
+    root = Path(table.path.removeprefix("file:"))
+    loads = [replace(first, folder=f"batch={number}") for number in range(80)]
+    for load in loads:
+        # The file is made up for the test, and never read.
+        write_files(root / load.cells_folder / "family=f", {"cells.parquet": "x"})
+        table.commit(load)
+    replaced = [load.cells_folder for load in loads[1:]]
+    table.commit(replace(first, folder="batch=last", cell_count=0, replaces=replaced))
+    calls, hadoop_path = [], storage.hadoop_path
+    monkeypatch.setattr(storage, "hadoop_path", lambda *at: calls.append(at) or hadoop_path(*at))
+    assert table.retired_folders() == sorted(f"{table.path}/{part}" for part in replaced)
+    assert len(calls) < 30
+    assert CellTable(spark, table.path).live_loads() == [first, loads[0]]
+
+
+def test_loads_that_never_finished_are_retired(spark, tmp_path):
+    root = tmp_path / "100% [a] {table}"
+    assert retired_folders(spark, str(root)) == []
+    table = create_table(spark, str(root), ["f"])
+    assert table.retired_folders() == []
+    # The remains of two writes are made up for the test.
+    write_files(root / "batch=a/_temporary/0/_temporary/attempt", {"cells.parquet": ""})
+    write_files(root / "batch=b/part=cells/family=f", {"cells.parquet": "x"})
+    parts = ["batch=a/_temporary", "batch=b/part=cells"]
+    assert table.retired_folders() == [f"{table.path}/{part}" for part in parts]
+
+
 def test_unfit_cells_never_become_visible(table):
     with pytest.raises(TableError, match="aren't declared"):
         put(table, ("k", "f", "a", 1, "x"), ("k", "F", "a", 1, "x"))
