@@ -53,12 +53,12 @@ def import_in_loads(
     run = f"import of {qualified(spark, folder)}"
     finished = table.loads(run)
     started = finished[0].started if finished else clock_stamp()
-    pending = list_files(spark, folder)
+    # Stored first, or Spark would move the join into the scan and set it up for every few files.
+    pending = checkpoint(list_files(spark, folder))
     if finished:
         manifests = (f"{table.path}/{load.step}" for load in finished)
         loaded = spark.read.schema(pending.schema).parquet(*manifests)
-        pending = pending.join(loaded, "path", "left_anti")
-    pending = checkpoint(pending)
+        pending = checkpoint(pending.join(loaded.hint("merge"), "path", "left_anti"))
     for after, last in pairwise(["", *_last_paths(pending, loads - len(finished))[:stop_after]]):
         step = f"_manifests/{uuid.uuid4().hex}"
         files = pending.where((F.col("path") > after) & (F.col("path") <= last))

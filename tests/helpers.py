@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import codecs
+import json
 import os
-from collections.abc import Iterable, Iterator
+import tempfile
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 from pathlib import Path
 
@@ -72,6 +74,28 @@ def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     return rows.mapInArrow(count, rows.schema), counter
 
 
+def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """Run an action, and return what Spark's event log says about each of its tasks."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows, or some of their columns, as tuples in a fixed order."""
     return in_order(map(tuple, (result.select(*columns) if columns else result).collect()))

@@ -25,7 +25,7 @@ from cellmill.plans.importing import map_records
 from cellmill.plans.quarantine import replay_quarantine
 from cellmill.plans.resumable import import_in_loads
 from cellmill.tables.maintenance import compact_table, undo_load
-from tests.helpers import counting_reads, frame, physical_plan, rows_of, write_files
+from tests.helpers import counting_reads, frame, physical_plan, rows_of, task_metrics, write_files
 
 PAIRS = ImportOptions("HBASE_ROW_KEY,f:a,f:b", record_sep="#", field_sep=".", ts=10)
 
@@ -228,3 +228,19 @@ def test_command_line(spark, tmp_path, capsys):
     assert main(["get", table, "k", "unknown"]) == 0
     assert "|one" in capsys.readouterr().out
     assert (main(["drop", table]), main(["scan", table]), main(["retired", table])) == (0, 1, 0)
+
+
+def test_resuming_takes_no_more_memory_in_a_task_for_more_files(spark, tmp_path, setting):
+    setting("spark.sql.files.openCostInBytes", "128m")
+
+    def peak_memory(file_count):
+        files = {f"{number}.dat": f"k{number}.v#" for number in range(file_count)}
+        folder = write_files(tmp_path / f"in{file_count}", files)
+        table = create_table(spark, str(tmp_path / f"table{file_count}"), ["f"])
+        import_in_loads(table, folder, PAIRS, loads=2, stop_after=1)
+        tasks = task_metrics(spark, lambda: import_in_loads(table, folder, PAIRS, loads=2))
+        assert rows_of(table.writes(), "row_key") == sorted((f"k{n}",) for n in range(file_count))
+        return max(task["Peak Execution Memory"] for task in tasks)
+
+    cores = spark.sparkContext.defaultParallelism
+    assert peak_memory(20 * cores) < 2 * peak_memory(2 * cores)
