@@ -26,6 +26,7 @@ from cellmill.plans.importing import ImportReport, load_mutations, map_records
 from cellmill.runtime.session import collect_settings, settings_frame, spread
 from cellmill.runtime.workspace import scratch_folder
 from cellmill.sources.frames import from_contents
+from cellmill.tables.loads import unsorted_writes
 from cellmill.tables.table import CellTable
 
 log = logging.getLogger(__name__)
@@ -193,8 +194,10 @@ def import_feeds(
     with scratch_folder(spark, "feeds") as scratch, ThreadPoolExecutor(at_once) as pool:
         files = _sort_by_feed(deliveries, accepted, f"{scratch}/files")
         in_thread = inheritable_thread_target(spark)
-        futures = [pool.submit(in_thread(import_feed), feed, files) for feed in feeds]
-        outcomes = [future.result() for future in futures]
+        # Held for all threads, or the first load to finish would end it for the others.
+        with unsorted_writes(spark):
+            futures = [pool.submit(in_thread(import_feed), feed, files) for feed in feeds]
+            outcomes = [future.result() for future in futures]
     for outcome in outcomes:
         log.log(logging.INFO if outcome.report else logging.WARNING, "%s", outcome)
     return outcomes

@@ -6,13 +6,18 @@ A load's writes lie in ``part=cells/family=<name>`` and the records that it skip
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.errors import TableError
 from cellmill.model import CELL_COLUMNS
+from cellmill.runtime.session import session_setting
+
+# The most files that a task writes side by side. With more families, Spark sorts the other rows.
+MAX_OPEN_FILES = 32
 
 # The fields of a ``Load``, as Spark reads them from the journal.
 LOAD_SCHEMA = (
@@ -102,18 +107,23 @@ def write_load(rows: DataFrame, path: str, key_order: bool = False) -> Contents:
         F.expr(f"count_if(NOT ({is_cell}) OR {opens_record}) AS record_count"),
         F.expr(f"count_if({is_cell} AND ({has_null})) AS incomplete"),
     )
-    (
-        counted.selectExpr("*", f"if({is_cell}, 'cells', 'rejects') AS part")
-        .sortWithinPartitions("part", "family", *order[1:])
-        .write.partitionBy("part", "family")
-        .parquet(path)
-    )
+    routed = counted.selectExpr("*", f"if({is_cell}, 'cells', 'rejects') AS part")
+    if key_order:
+        routed = routed.sortWithinPartitions("part", *order)
+    writer = routed.write.partitionBy("part", "family")
+    with unsorted_writes(rows.sparkSession):
+        writer.parquet(path)
     found = observation.get
     if incomplete := found.pop("incomplete"):
         raise TableError(f"{incomplete} cells have a null in one of {CELL_COLUMNS}")
     return Contents(columns=columns, **found)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a task keeps a file open for each folder, and so needn't hold its rows."""
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
+
+
 def measure_writes(writes: DataFrame) -> Contents:
     """What a frame of writes holds. Only their families and load ids are read."""
     return Contents(columns=writes.columns, **writes.agg(*_summary("true")).first().asDict())

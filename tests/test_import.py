@@ -244,3 +244,28 @@ def test_resuming_takes_no_more_memory_in_a_task_for_more_files(spark, tmp_path,
 
     cores = spark.sparkContext.defaultParallelism
     assert peak_memory(20 * cores) < 2 * peak_memory(2 * cores)
+
+
+def memory_of_writing_tasks(spark, action):
+    tasks = task_metrics(spark, action)
+    writing = (task for task in tasks if task["Output Metrics"]["Records Written"])
+    return {task["Peak Execution Memory"] for task in writing}
+
+
+def test_an_import_holds_no_cells_in_memory_while_it_writes(spark, tmp_path):
+    options = ImportOptions("HBASE_ROW_KEY,f:a,g:b", record_sep="#", field_sep=".")
+    table = create_table(spark, str(tmp_path / "table"), ["f", "g"])
+    folder = write_files(tmp_path / "in", {"a": "k.1.2#bad#l.3.4#"})
+    assert memory_of_writing_tasks(spark, lambda: run_import(spark, folder, options, table)) == {0}
+    assert values(table) == [("k", "a", "1"), ("k", "b", "2"), ("l", "a", "3"), ("l", "b", "4")]
+    assert rows_of(table.rejects(), "record") == [("bad",)]
+
+
+def test_an_import_may_have_more_families_than_open_files(spark, tmp_path):
+    families = [f"f{number:02}" for number in range(40)]
+    options = ImportOptions(",".join(["HBASE_ROW_KEY", *families]))
+    table = create_table(spark, str(tmp_path / "table"), families)
+    content = "\n".join("\t".join([key, *families]) for key in "kl")
+    run_import(spark, write_files(tmp_path / "in", {"a": content}), options, table)
+    found = rows_of(table.scan(), "row_key", "family", "value")
+    assert found == [(key, family, family) for key in "kl" for family in families]
