@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.errors import CellmillError
 
 TASK_BYTES = 128 * 2**20
+# About as many cells as take ``TASK_BYTES`` in a sort, with their keys and origins.
+TASK_ROWS = 500_000
 
 # The session setting that bounds the tables which are read into the application's own memory.
 MAX_SETTINGS_ROWS = "spark.cellmill.maxSettingsRows"
@@ -73,6 +75,26 @@ def tasks_for(spark: SparkSession, byte_count: int) -> int:
     return max(core_count(spark), math.ceil(byte_count / TASK_BYTES))
 
 
+def scan_by_rows(
+    spark: SparkSession, row_count: int, read: Callable[[DataFrameReader], DataFrame]
+) -> DataFrame:
+    """Read files of ``row_count`` rows in splits of about ``TASK_ROWS``, without a shuffle.
+
+    Spark sizes splits by bytes on disk, which say little about rows that compress well. It takes
+    the number of splits from the session that opened the files, and only when the scan runs. So a
+    large scan gets a copy of the session for that setting; the frame belongs to ``spark``.
+    """
+    setting, tasks = "spark.sql.files.minPartitionNum", math.ceil(row_count / TASK_ROWS)
+    if tasks <= int(spark.conf.get(setting, None) or core_count(spark)):
+        return read(spark.read)
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    copy.conf.set(setting, tasks)
+    rows = read(copy.read)
+    return empty_frame(spark, rows.schema.toDDL()).union(rows)
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Deal a small scan out to all cores, by a unique key, ahead of heavy work on each row.
 

@@ -18,6 +18,9 @@ from cellmill.runtime.session import session_setting
 
 # The most files that a task writes side by side. With more families, Spark sorts the other rows.
 MAX_OPEN_FILES = 32
+# What each open file buffers, and the least that a reading task takes. Cells compress so well that
+# a row group of Parquet's usual size would unpack to gigabytes.
+ROW_GROUP_BYTES = 4 * 2**20
 
 # The fields of a ``Load``, as Spark reads them from the journal.
 LOAD_SCHEMA = (
@@ -112,7 +115,7 @@ def write_load(rows: DataFrame, path: str, key_order: bool = False) -> Contents:
         routed = routed.sortWithinPartitions("part", *order)
     writer = routed.write.partitionBy("part", "family")
     with unsorted_writes(rows.sparkSession):
-        writer.parquet(path)
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     found = observation.get
     if incomplete := found.pop("incomplete"):
         raise TableError(f"{incomplete} cells have a null in one of {CELL_COLUMNS}")

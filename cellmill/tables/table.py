@@ -15,7 +15,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict, replace
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.errors import TableError
@@ -25,7 +25,7 @@ from cellmill.model import CELL_COLUMNS, CELL_KEY, RECORD_ORIGIN, Family, column
 from cellmill.operators.joins import has_key
 from cellmill.operators.reads import cells_of_rows
 from cellmill.operators.versions import apply_writes, latest_cells, versions
-from cellmill.runtime.session import empty_frame
+from cellmill.runtime.session import empty_frame, scan_by_rows
 from cellmill.runtime.storage import exists, paths_matching, qualified
 from cellmill.runtime.workspace import own_folder
 from cellmill.sources.files import list_files, without_wildcards
@@ -164,9 +164,10 @@ class CellTable:
         origin = (name for name in _ORIGIN_COLUMNS if name in recorded)
         columns = list(dict.fromkeys([*_WRITE_COLUMNS, *origin, *extra]))
         frames = [self._read_attached(load, columns) for load in loads if load.attached]
-        own = [load.cells_folder for load in loads if not load.attached]
+        own = [load for load in loads if not load.attached]
         if own or not frames:
-            frames.append(self._read(own, columns))
+            cell_count = sum(load.cell_count for load in own)
+            frames.append(self._read([load.cells_folder for load in own], columns, cell_count))
         writes = reduce(DataFrame.union, frames)
         # A partition folder can't tell the empty name from null.
         return writes.fillna("", ["family"]) if "" in self.families else writes
@@ -174,7 +175,9 @@ class CellTable:
     def rejects(self, loads: Sequence[Load] | None = None) -> DataFrame:
         """The quarantine: every skipped record with its origin, stamp, reason and load."""
         loads = self.quarantined_loads() if loads is None else loads
-        return self._read([load.rejects_folder for load in loads], [*REJECT_COLUMNS, "load_id"])
+        folders = [load.rejects_folder for load in loads]
+        bad_count = sum(load.bad_count for load in loads)
+        return self._read(folders, [*REJECT_COLUMNS, "load_id"], bad_count)
 
     def append(
         self,
@@ -284,13 +287,17 @@ class CellTable:
             *(f"CAST({given.get(name, 'NULL')} AS {types[name]}) AS {name}" for name in columns)
         )
 
-    def _read(self, folders: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    def _read(self, folders: Sequence[str], columns: Sequence[str], row_count: int) -> DataFrame:
         schema = schema_of(columns, self.binary)
         if not folders:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(f"{schema}, batch string, part string")
-        paths = (f"{self.path}/{folder}" for folder in folders)
-        return reader.option("basePath", self.path).parquet(*paths).select(*columns)
+
+        def read(reader: DataFrameReader) -> DataFrame:
+            reader = reader.schema(f"{schema}, batch string, part string")
+            paths = (f"{self.path}/{folder}" for folder in folders)
+            return reader.option("basePath", self.path).parquet(*paths).select(*columns)
+
+        return scan_by_rows(self.spark, row_count, read)
 
     def _read_attached(self, load: Load, columns: Sequence[str]) -> DataFrame:
         cells = self.spark.read.schema(schema_of(load.columns, self.binary)).parquet(load.folder)
