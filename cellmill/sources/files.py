@@ -8,10 +8,12 @@ others. Records and positions are the same either way.
 from __future__ import annotations
 
 import gzip
+import math
 import re
 import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,8 @@ FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content b
 
 # monotonically_increasing_id() keeps a row's number within its task in this many low bits.
 _ROW_BITS = 33
+# Files below this size count as equally small. Above it, each size class spans a factor of four.
+_SMALL_FILE_BYTES = 4096
 
 
 def read_records(
@@ -45,14 +49,14 @@ def read_records(
         return _packed(_text_records(text, options), text)
     files = _scan_files(spark, paths)
     in_splits, about = _is_read_in_splits(options), _file_columns(options)
-    whole = files.where(~in_splits).select(*about, "content")
+    whole = _whole_files(files, options)
     listing = files.where(in_splits).select(*about, file_key(), "_metadata.file_size")
     if options.reader == "lines":
-        lines = cut_lines(_packed(whole, files).mapInArrow(_gunzip, whole.schema))
+        lines = cut_lines(whole.mapInArrow(_gunzip, whole.schema))
         if not listing.isEmpty():
             lines = lines.unionByName(SplitFiles(paths, in_splits, listing).lines())
         return lines.withColumn("record", _typed("record", options))
-    records = from_contents(_packed(whole, files), options.record_sep, options.binary)
+    records = from_contents(whole, options.record_sep, options.binary)
     if listing.isEmpty():
         return records
     divided = SplitFiles(paths, in_splits, listing)
@@ -86,8 +90,36 @@ def _scan_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         return spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
 
 
+def _whole_files(scan: DataFrame, options: ReadOptions) -> DataFrame:
+    """The files that are read in one piece, with a fair share of bytes and files for each task.
+
+    Spark lines files up by size, so ``_packed`` would hand all the largest to one task. Instead
+    each class of sizes gets tasks of its own, in proportion to what it holds. No content is
+    shuffled.
+    """
+    files = scan.where(~_is_read_in_splits(options))
+    columns = [*_file_columns(options), "content"]
+    size = F.col("_metadata.file_size")
+    size_class = F.ceil(F.log(4.0, F.greatest(size / _SMALL_FILE_BYTES, F.lit(1))))
+    classes = []
+    if estimated_bytes(scan) > options.chunk_bytes:
+        sizes = _packed(files.select(size_class.alias("number"), size.alias("size")), scan)
+        classes = sorted(sizes.groupBy("number").agg(F.count("*"), F.sum("size")).collect())
+    if len(classes) < 2:
+        return _packed(files.select(*columns), scan)
+    _, all_files, all_bytes = map(sum, zip(*classes))
+    tasks = tasks_for(scan.sparkSession, all_bytes)
+    packed = (
+        files.where(size_class == number)
+        .select(*columns)
+        .coalesce(math.ceil(tasks * max(file_count / all_files, byte_count / all_bytes)))
+        for number, file_count, byte_count in reversed(classes)
+    )
+    return reduce(DataFrame.union, packed)
+
+
 def _packed(rows: DataFrame, scan: DataFrame) -> DataFrame:
-    """Give each task a fair share of bytes, without a shuffle.
+    """Merge a scan's tasks into as many as its bytes call for, without a shuffle.
 
     Spark gives a task only a few dozen files however small they are, and every task of a load
     writes Parquet files of its own.

@@ -173,3 +173,18 @@ def test_landed_files_keep_their_bytes_number_and_stamp(spark, tmp_path):
         (-3, -(2**63), b"\xef\xbb\xbf\xfe"),
         (2**63 - 1, 6, b"x"),
     ]
+
+
+@pytest.mark.parametrize("options", [ReadOptions(), ReadOptions(reader="lines")])
+def test_the_largest_files_of_a_folder_do_not_meet_in_one_task(
+    spark, tmp_path, monkeypatch, options
+):
+    monkeypatch.setattr("cellmill.runtime.session.core_count", lambda _: 8)
+    line_counts = [1] * 600 + [4, 5, 16, 17, 64, 65] + [100] * 256 + [2] * 1500
+    line = "x" * 1023 + "\n"
+    folder = write_files(tmp_path, {f"{n}.dat": line * c for n, c in enumerate(line_counts)})
+    records = read_records(spark, folder, options)
+    per_task = rows_of(records.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task)[0] < sum(line_counts) / 3
+    assert rows_of(records.groupBy("source").count(), "count") == sorted(zip(line_counts))
+    assert "Exchange" not in physical_plan(records)
