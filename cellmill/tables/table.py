@@ -300,7 +300,10 @@ class CellTable:
         return scan_by_rows(self.spark, row_count, read)
 
     def _read_attached(self, load: Load, columns: Sequence[str]) -> DataFrame:
-        cells = self.spark.read.schema(schema_of(load.columns, self.binary)).parquet(load.folder)
+        schema = schema_of(load.columns, self.binary)
+        cells = scan_by_rows(
+            self.spark, load.cell_count, lambda reader: reader.schema(schema).parquet(load.folder)
+        )
         return self._typed(cells, columns, load.load_id)
 
 

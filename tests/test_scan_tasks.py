@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from cellmill import create_table
+from cellmill.tables.table import adopt_table
 from tests.helpers import physical_plan, rows_of
 
 CELL_COUNT = 3_000_000
@@ -35,3 +36,10 @@ def test_a_large_load_is_divided_by_its_cells_even_within_one_file(spark, tmp_pa
     table = create_table(spark, str(tmp_path / "table"), ["f"])
     table.append(many_cells(spark, 1))
     assert_read_in_small_parts(spark, table)
+
+
+def test_adopted_writes_are_divided_by_their_cells(spark, tmp_path, setting):
+    setting("spark.sql.files.minPartitionNum", 1)
+    folder = str(tmp_path / "writes")
+    many_cells(spark, 8).withColumn("load_id", F.expr("1L")).write.parquet(folder)
+    assert_read_in_small_parts(spark, adopt_table(spark, str(tmp_path / "table"), folder))
