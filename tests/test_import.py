@@ -269,3 +269,11 @@ def test_an_import_may_have_more_families_than_open_files(spark, tmp_path):
     run_import(spark, write_files(tmp_path / "in", {"a": content}), options, table)
     found = rows_of(table.scan(), "row_key", "family", "value")
     assert found == [(key, family, family) for key in "kl" for family in families]
+
+
+def test_a_replay_holds_no_cells_in_memory_while_it_writes(spark, tmp_path, table):
+    first = run_import(spark, write_files(tmp_path / "in", {"a": "k.1.2.3#bad#"}), PAIRS, table)
+    memory = memory_of_writing_tasks(spark, lambda: replay_quarantine(table, first.load_id, PAIRS))
+    assert memory == {0}
+    assert values(table) == [("k", "a", "1"), ("k", "b", "2.3")]
+    assert rows_of(table.rejects(), "record") == [("bad",)]
