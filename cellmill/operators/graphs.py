@@ -94,6 +94,9 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     This is a breadth-first search from all nodes at once, with one pass for each depth. A pair is
     extended only once, by single edges, so even on a dense graph with cycles the joins make no
     more rows than the result has, times the edges that leave a node.
+
+    The pairs found so far are never broadcast, and the edges only until the copies of all passes
+    add up to the bound on one broadcast.
     """
     spark = edges.sparkSession
     with scratch_folder(spark, "closure") as scratch:
@@ -105,7 +108,9 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
             known = spark.read.schema(schema).parquet(scratch)
             if frontier.isEmpty():
                 return checkpoint(known)
-            longer = lookup_join(frontier.toDF("src", "via"), steps, "via", "src")
+            # Without the hints Spark would broadcast whatever is small on disk, in every pass.
+            reached = frontier.toDF("src", "via").hint("merge")
+            longer = lookup_join(reached, steps, "via", "src", "inner", depth - 1)
             pairs = longer.where("src <> dst").select("src", "dst").distinct()
-            new = pairs.join(known, ["src", "dst"], "left_anti")
+            new = pairs.join(known.hint("merge"), ["src", "dst"], "left_anti")
             frontier = write_and_read(new, f"{scratch}/depth={depth}")

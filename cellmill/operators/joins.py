@@ -32,11 +32,11 @@ def salted_join(many: DataFrame, few: DataFrame, key: str, salt_by: str, how: st
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a frame, and tell whether every executor can hold a copy of it."""
+def fits_broadcast(frame: DataFrame, copies: int = 1) -> bool:
+    """Measure a frame, and tell whether every executor can hold so many copies of it."""
     sizes = [F.coalesce(_value_bytes(name, kind), F.lit(0)) for name, kind in frame.dtypes]
     size = frame.agg(F.sum(sum(sizes, F.lit(_ENTRY_BYTES)))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    return copies * (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def _value_bytes(name: str, kind: str) -> Column:
@@ -49,10 +49,14 @@ def _value_bytes(name: str, kind: str) -> Column:
 
 
 def lookup_join(
-    many: DataFrame, few: DataFrame, key: str, salt_by: str, how: str = "inner"
+    many: DataFrame, few: DataFrame, key: str, salt_by: str, how: str = "inner", uses: int = 1
 ) -> DataFrame:
-    """A join that broadcasts ``few`` if it measures small enough, and is salted if not."""
-    if fits_broadcast(few):
+    """A join that broadcasts ``few`` if it measures small enough, and is salted if not.
+
+    A loop counts its joins with ``few`` so far as ``uses``, this one included. Each sends a new
+    copy, so the bound on a broadcast then holds for all of them together.
+    """
+    if fits_broadcast(few, uses):
         return many.join(F.broadcast(few), key, how)
     return salted_join(many, few, key, salt_by, how)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellmill.operators import graphs, joins
 from cellmill.operators.graphs import connected_components, page_rank, relabel, transitive_closure
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, task_metrics
 
 EDGES = "src long, dst long"
 
@@ -77,3 +77,23 @@ def test_the_edges_of_a_hub_are_spread_over_tasks(spark, setting, monkeypatch, b
 def test_a_node_without_edges_shares_its_score_with_all(spark):
     ranked = page_rank(spark.range(3), frame(spark, [(0, 1)], EDGES), iterations=1, damping=0.5)
     assert dict(rows_of(ranked)) == pytest.approx({0: 5 / 18, 1: 8 / 18, 2: 5 / 18})
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "copies"), [(0, 0), (8 * 2**20, 1)])
+def test_closure_does_not_send_the_graph_to_the_application_in_every_pass(
+    spark, monkeypatch, broadcast_bytes, copies
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    draw, found = random.Random(8), []
+    chains = [[draw.randbytes(500).hex() for _ in range(5)] for _ in range(750)]
+    steps = [step for chain in chains for step in zip(chain, chain[1:])]
+    edges = frame(spark, steps, "src string, dst string")
+    tasks = task_metrics(spark, lambda: found.append(transitive_closure(edges)))
+    edge_bytes = sum(len(src + dst) for src, dst in steps)
+    assert sum(task["Result Size"] for task in tasks) < (copies + 1) * edge_bytes
+    assert rows_of(found[0]) == sorted(
+        (chain[start], chain[end], end - start)
+        for chain in chains
+        for end in range(5)
+        for start in range(end)
+    )
