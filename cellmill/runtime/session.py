@@ -89,7 +89,8 @@ def scan_by_rows(
         return read(spark.read)
     copy = spark.newSession()
     for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
-        copy.conf.set(name, value)
+        if copy.conf.isModifiable(name) or not name.startswith("spark."):
+            copy.conf.set(name, value)
     copy.conf.set(setting, tasks)
     rows = read(copy.read)
     return empty_frame(spark, rows.schema.toDDL()).union(rows)
