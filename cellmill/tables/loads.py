@@ -6,7 +6,10 @@ A load's writes lie in ``part=cells/family=<name>`` and the records that it skip
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +25,11 @@ MAX_OPEN_FILES = 32
 # a row group of Parquet's usual size would unpack to gigabytes.
 ROW_GROUP_BYTES = 4 * 2**20
 
+# By session, how many threads are within ``unsorted_writes``, and how to restore its setting.
+_writer_counts: Counter[str] = Counter()
+_writer_settings: dict[str, ExitStack] = {}
+_writer_lock = threading.Lock()
+
 # The fields of a ``Load``, as Spark reads them from the journal.
 LOAD_SCHEMA = (
     "columns array<string>, families array<string>, first_load_id bigint, load_id bigint, "
@@ -122,9 +130,27 @@ def write_load(rows: DataFrame, path: str, key_order: bool = False) -> Contents:
     return Contents(columns=columns, **found)
 
 
-def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block in which a task keeps a file open for each folder, and so needn't hold its rows."""
-    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """A block in which a task keeps a file open for each folder, and so needn't hold its rows.
+
+    A write fails if the setting ends between its planning and its start, so only the last thread
+    to leave restores it.
+    """
+    key, name = spark._jsparkSession.sessionUUID(), "spark.sql.maxConcurrentOutputFileWriters"
+    with _writer_lock:
+        if not _writer_counts[key]:
+            _writer_settings[key] = ExitStack()
+            _writer_settings[key].enter_context(session_setting(spark, name, MAX_OPEN_FILES))
+        _writer_counts[key] += 1
+    try:
+        yield
+    finally:
+        with _writer_lock:
+            _writer_counts[key] -= 1
+            if not _writer_counts[key]:
+                del _writer_counts[key]
+                _writer_settings.pop(key).close()
 
 
 def measure_writes(writes: DataFrame) -> Contents:

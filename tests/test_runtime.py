@@ -7,6 +7,7 @@ from cellmill.runtime import session
 from cellmill.runtime.storage import exists, publish_json, read_json
 from cellmill.runtime.workspace import scratch_folder, shared_root
 from cellmill.tables.journal import Journal
+from cellmill.tables.loads import MAX_OPEN_FILES, unsorted_writes
 
 
 def test_a_scratch_folder_takes_nothing_else_with_it(spark):
@@ -33,3 +34,13 @@ def test_a_large_table_is_refused_as_settings(spark, setting):
     assert len(session.collect_settings(spark.range(5))) == 5
     with pytest.raises(CellmillError, match="at most 5"):
         session.collect_settings(spark.range(6))
+
+
+def test_a_load_that_ends_leaves_the_setting_to_one_that_still_runs(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    original, earlier = spark.conf.get(name), unsorted_writes(spark)
+    earlier.__enter__()
+    with unsorted_writes(spark):
+        earlier.__exit__(None, None, None)
+        assert spark.conf.get(name) == str(MAX_OPEN_FILES)
+    assert spark.conf.get(name) == original
